@@ -1,0 +1,273 @@
+"""Parquet tables that a job changes together, batch by batch.
+
+A batch writes only its new and changed rows, with Spark's own writer, into fresh folders::
+
+    <root>/<table>/batch=<number>-<attempt>/
+    <root>/_commits/<number>.json
+
+The commit file, written last, lists the folders that count. A batch that dies half-way is therefore
+never seen, and doing it again is harmless. Nothing is ever overwritten or deleted.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any, NamedTuple, TypeVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from runledger import schemas
+from runledger.sources import files
+
+COMMIT_TRIES = 5
+
+# A table's small parts are folded together once there are more than this many. A part of an
+# append-only table that has reached SEALED_ROWS is never rewritten, which bounds the pause.
+MOST_PARTS = 16
+SEALED_ROWS = 50_000_000
+
+Result = TypeVar("Result")
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed first, so this batch worked from stale rows."""
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table.
+
+    Without a ``key``, batches append. With one, a batch's rows replace all earlier rows of the same
+    key. ``seed`` reads rows that exist outside the store and count as older than any batch.
+    """
+
+    schema: StructType
+    key: tuple[str, ...] = ()
+    seed: Callable[[], DataFrame] | None = None
+
+
+class Part(NamedTuple):
+    """One folder of a table."""
+
+    name: str
+    rows: int
+
+
+class Written(NamedTuple):
+    """Rows just written, read back from their files, with the metrics observed on the way."""
+
+    rows: DataFrame
+    count: int
+    metrics: dict[str, Any]
+
+
+class StreamPosition(NamedTuple):
+    """Names a micro-batch. Spark repeats both values when it replays one."""
+
+    query_id: str
+    batch_id: int
+
+
+class Store:
+    """A group of tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
+        self.spark = spark
+        self.root = root
+        self.tables = tables
+        self._version = 0
+
+    def commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
+
+    def part_path(self, table: str, part: str) -> str:
+        return f"{self.root}/{table}/batch={part}"
+
+    def version(self) -> int:
+        """The number of commits, found by probing so that their folder is never listed."""
+        version, stride = self._version, 1
+        while stride:
+            if files.exists(self.spark, self.commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._version = version
+        return version
+
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self)
+
+    def read(self, table: str) -> DataFrame:
+        return self.snapshot().read(table)
+
+    def transact(
+        self, update: Callable[["Batch"], Result], position: StreamPosition | None = None
+    ) -> Result | None:
+        """Run ``update`` and commit all that it writes, or nothing if it raises.
+
+        It runs again on fresh rows if another writer got in between, and not at all if the
+        micro-batch at ``position`` is already committed.
+        """
+        for _ in range(COMMIT_TRIES):
+            batch = Batch(self)
+            if position and batch.has_applied(position):
+                return None
+            result = update(batch)
+            if batch.commit(position):
+                return result
+        raise ConcurrentCommit(f"other writers keep changing {self.root}")
+
+    def compact(self, *tables: str, most_parts: int = MOST_PARTS) -> None:
+        """Fold the small, recent parts of each table that has more than ``most_parts``."""
+
+        def fold(batch: Batch) -> None:
+            for table in tables or self.tables:
+                batch.fold(table, most_parts)
+
+        self.transact(fold)
+
+    def unreferenced_folders(self) -> list[str]:
+        """Folders of failed or folded batches, which may be deleted once no query reads them."""
+        snapshot = self.snapshot()
+        unfinished = f"batch={snapshot.version + 1:012d}"
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in self.tables
+            for folder in files.list_names(self.spark, f"{self.root}/{table}")
+            if folder < unfinished
+            and folder not in {f"batch={part.name}" for part in snapshot.parts(table)}
+        ]
+
+
+class Snapshot:
+    """All tables of a store as of one commit."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.version = store.version()
+        self._state = {"parts": {}, "streams": {}}
+        if self.version:
+            self._state = json.loads(files.read_text(store.spark, store.commit_path(self.version)))
+
+    def has_applied(self, position: StreamPosition) -> bool:
+        return self._state["streams"].get(position.query_id, -1) >= position.batch_id
+
+    def parts(self, table: str) -> list[Part]:
+        """The table's folders, oldest first."""
+        return [Part(*part) for part in self._state["parts"].get(table, [])]
+
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's present rows.
+
+        ``matching`` narrows them to those that agree with one of its rows in all its columns,
+        which must be part of the key if there is one. That happens right at the scan, so a small
+        batch does not shuffle a large table.
+        """
+        return self._present(table, self.parts(table), self.store.tables[table].seed, matching)
+
+    def read_changes(self, table: str) -> DataFrame:
+        """The present rows that batches wrote, without those that only the seed has."""
+        return self._present(table, self.parts(table))
+
+    def _scan(self, table: str, parts: list[Part]) -> DataFrame:
+        store = self.store
+        batch_column = schemas.columns(batch=schemas.STRING)
+        schema = StructType(store.tables[table].schema.fields + batch_column.fields)
+        if not parts:
+            return store.spark.range(0).select().to(schema).limit(0)
+        reader = store.spark.read.schema(schema).option("basePath", f"{store.root}/{table}")
+        return reader.parquet(*(store.part_path(table, part.name) for part in parts))
+
+    def _present(
+        self,
+        table: str,
+        parts: list[Part],
+        seed: Callable[[], DataFrame] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        spec = self.store.tables[table]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is None or not (parts or seed):
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi")
+
+        rows = self._scan(table, parts)
+        if seed:
+            rows = rows.unionByName(seed().withColumn("batch", F.lit("")))
+        rows = narrowed(rows)
+
+        overriding = parts if seed else parts[1:]
+        if spec.key and overriding:
+            newer = narrowed(self._scan(table, overriding)).select(
+                *(F.col(name).alias(f"newer_{name}") for name in (*spec.key, "batch"))
+            )
+            replaced = [F.col(name) == F.col(f"newer_{name}") for name in spec.key]
+            rows = rows.join(newer, [*replaced, F.col("batch") < F.col("newer_batch")], "left_anti")
+        return rows.select(*spec.schema.names)
+
+
+class Batch(Snapshot):
+    """A snapshot to which each table can be written once. Reads show the rows before the batch."""
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self._name = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
+        self._added: dict[str, list[Part]] = {}
+        self._removed: dict[str, list[Part]] = {}
+
+    def write(self, table: str, rows: DataFrame, *metrics: Column) -> Written:
+        """Append or upsert rows. Different tables may be written from different threads."""
+        observation = Observation()
+        rows.select(*self.store.tables[table].schema.names).observe(
+            observation, F.count("*").alias("rows"), *metrics
+        ).write.parquet(self.store.part_path(table, self._name))
+        observed = observation.get
+        count = observed.pop("rows")
+        self._added[table] = [Part(self._name, count)] if count else []
+        return Written(self._present(table, self._added[table]), count, observed)
+
+    def take(self, table: str, matching: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Remove the parts of an append-only table that hold a row ``matching``.
+
+        Returns all rows of those parts, of which the caller writes back what should stay, and the
+        rows of the untouched parts.
+        """
+        parts = self.parts(table)
+        hits = self._scan(table, parts).join(matching, matching.columns, "left_semi")
+        names = {row.batch for row in hits.select("batch").distinct().collect()} if parts else set()
+        self._removed[table] = [part for part in parts if part.name in names]
+        untouched = [part for part in parts if part.name not in names]
+        return self._present(table, self._removed[table]), self._present(table, untouched)
+
+    def fold(self, table: str, most_parts: int) -> None:
+        """Rewrite the newest parts as one, sparing old parts larger than all that follows them."""
+        keyed = self.store.tables[table].key
+        parts = [part for part in self.parts(table) if keyed or part.rows < SEALED_ROWS]
+        if len(parts) <= most_parts:
+            return
+        start = most_parts - 1
+        while start and parts[start - 1].rows <= sum(part.rows for part in parts[start:]):
+            start -= 1
+        self._removed[table] = parts[start:]
+        self.write(table, self._present(table, parts[start:]))
+
+    def commit(self, position: StreamPosition | None = None) -> bool:
+        """Make the writes visible. Returns false if another batch took this batch's number."""
+        if not any(self._added.values()) and not any(self._removed.values()):
+            return True
+        parts = self._state["parts"] | {
+            table: [part for part in self.parts(table) if part not in self._removed.get(table, [])]
+            + self._added.get(table, [])
+            for table in self.store.tables
+        }
+        streams = self._state["streams"] | dict([position] if position else [])
+        content = json.dumps({"parts": parts, "streams": streams}).encode()
+        try:
+            files.write_new(self.store.spark, self.store.commit_path(self.version + 1), content)
+        except FileExistsError:
+            return False
+        return True
