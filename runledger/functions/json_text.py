@@ -7,7 +7,11 @@ Spark's JSON functions accept single quotes, stop reading after the first value
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 STRING_MARK = "$"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -23,12 +27,18 @@ _PLAIN_OBJECT = rf"\A\{{(?:{PLAIN_MEMBER}(?:,{PLAIN_MEMBER})*+)?\}}\z"
 def parse_object(text: Column, data_type: str) -> Column:
     """Read an object as the struct or map ``data_type``; null for any other text.
 
-    The text is parsed as the first of two list items. Anything left over after the object then
-    breaks the list, and the item is taken from the end so that a list closed early has none.
+    The text is parsed as the first of two list items, so anything left over after the object
+    breaks the list. What Spark salvages from a damaged text is thrown away.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{data_type}>", _STRICT)
-    whole = F.filter(F.array(items), lambda parsed: F.size(parsed) == 2)
-    return F.get(F.get(whole, 0), 0)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
+    parsed = F.from_json(wrapped, f"items array<{data_type}>, damaged string", _STRICT)
+
+    def if_whole(result: Column) -> Column:
+        items = result["items"]
+        return F.when(result["damaged"].isNull() & (F.size(items) == 2), items[0])
+
+    # Going through a lambda lets the three uses share one run of the parser.
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def is_object(text: Column) -> Column:

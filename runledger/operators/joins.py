@@ -1,4 +1,4 @@
-"""Putting per-key figures side by side."""
+"""Lookups, and putting per-key figures side by side."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame) -> DataFrame:
+    """Broadcast a lookup with at most one short row per row of ``bounded_by``, if that is small.
+
+    Spark takes the size of a join to be the product of its sides. It would therefore shuffle a
+    tiny joined lookup, or even broadcast the events in its place. Above the session's broadcast
+    threshold no hint is given: both sides are shuffled, and hot keys are split at run time.
+    """
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = bounded_by._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if int(str(size)) <= threshold else lookup
+
+
 def with_figures(groups: DataFrame, keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key, where a null key is a group like any other."""
     aliases = {key: f"_{key}" for key in keys}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.events import stored_payload, task_outcome
 from runledger.operators.dedup import distinct_messages
+from runledger.operators.joins import broadcast_if_small
 
 
 def run_ids(runs: DataFrame) -> DataFrame:
@@ -18,10 +19,16 @@ def run_jobs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("id").alias("execution_run_id"), "unified_job_id")
 
 
-def run_templates(runs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """``run_jobs`` with the job's ``unified_job_template_id``, null if there is none."""
-    links = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
-    return run_jobs(runs).join(links, "unified_job_id", "left")
+def run_templates(runs: DataFrame, jobs: DataFrame, *per_template: DataFrame) -> DataFrame:
+    """``run_jobs`` with the job's ``unified_job_template_id`` and that id's row in each table.
+
+    Linking runs first means that their far more numerous events take part in one join only.
+    """
+    templates = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
+    links = run_jobs(runs).join(templates, "unified_job_id", "left")
+    for table in per_template:
+        links = links.join(table, "unified_job_template_id", "left")
+    return broadcast_if_small(links, bounded_by=runs)
 
 
 def run_organizations(runs: DataFrame, jobs: DataFrame, templates: DataFrame) -> DataFrame:
@@ -29,7 +36,7 @@ def run_organizations(runs: DataFrame, jobs: DataFrame, templates: DataFrame) ->
     owners = templates.groupBy("unified_job_template_id").agg(
         F.min_by("organization_id", "id").alias("organization_id")
     )
-    return run_templates(runs, jobs).join(owners, "unified_job_template_id", "left")
+    return run_templates(runs, jobs, owners)
 
 
 def resolve_jobs(events: DataFrame, run_links: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def resolve_hosts(
     Events without a match stay, with a null id, and no event is ever multiplied.
     """
     scopes = inventory_scopes(templates)
-    run_scopes = run_templates(runs, jobs).join(scopes, "unified_job_template_id", "left")
+    run_scopes = run_templates(runs, jobs, scopes)
     return (
         resolve_jobs(events, run_scopes.drop("unified_job_template_id"))
         .join(scoped_hosts(scopes, hosts), ["scope", "host"], "left")
@@ -98,6 +105,18 @@ def with_stored_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("event_data", payload).drop("diagnostic")
 
 
+def without_replaced_data(messages: DataFrame) -> DataFrame:
+    """Blank the ``event_data`` that a diagnostic will replace, so that it is not shuffled."""
+    needed = F.when(F.col("diagnostic").isNull(), F.col("event_data"))
+    return messages.withColumn("event_data", needed)
+
+
+def event_log_rows(events: DataFrame) -> DataFrame:
+    """Shape events that went through ``resolve_hosts`` into rows of the stored event log."""
+    shaped = with_stored_payload(with_outcome(events)).withColumnRenamed("ts", "created_at")
+    return shaped.select(*schemas.STORED_EVENT_LOG.names)
+
+
 def chunk_index_rows(chunks: DataFrame) -> DataFrame:
     """Shape chunk pointers into rows of the chunk index."""
     return chunks.withColumnRenamed("ts", "created_at").select(*schemas.CHUNK_INDEX.names)

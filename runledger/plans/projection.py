@@ -11,7 +11,7 @@ from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, resolve
 from runledger.operators.dedup import key_blocks, keys_per_run
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
-from runledger.plans.incremental import IncrementalJob, new_messages
+from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
 from runledger.plans.views import live_subscriptions
 from runledger.session import concurrently
 from runledger.sources.store import Batch, Store, Table, Written
@@ -83,15 +83,10 @@ class Projection(IncrementalJob):
 
     def log_events(self, batch: Batch, messages: DataFrame, runs: DataFrame) -> Written:
         """Append the new events of known runs to the log."""
-        slim = resolve.with_stored_payload(resolve.with_outcome(messages))
-        events = resolve.resolve_hosts(
-            new_messages(batch, EVENT_KEYS, slim),
-            runs,
-            self.tables.jobs,
-            self.tables.templates,
-            self.tables.hosts,
-        )
-        return batch.write(EVENT_LOG, events.withColumnRenamed("ts", "created_at"))
+        tables = self.tables
+        fresh = new_messages(batch, EVENT_KEYS, resolve.without_replaced_data(messages))
+        events = resolve.resolve_hosts(fresh, runs, tables.jobs, tables.templates, tables.hosts)
+        return batch.write(EVENT_LOG, resolve.event_log_rows(events))
 
     def hold_events(
         self, batch: Batch, messages: DataFrame, runs: DataFrame, still_held: DataFrame
@@ -105,41 +100,40 @@ class Projection(IncrementalJob):
         if not logged.count:
             return Counters(0, dict.fromkeys(TERMINAL_STATES, 0))
         events = logged.rows.withColumnRenamed("created_at", "ts")
-        stored_runs = batch.read(RUNS, events.select(F.col("execution_run_id").alias("id")))
-        moves, *_ = concurrently(
+        endings, *_ = concurrently(
             self.spark,
-            lambda: self.record_moves(batch, events, stored_runs),
-            lambda: self.advance_runs(batch, events, stored_runs),
+            lambda: self.advance_runs(batch, events),
             lambda: self.count_outcomes(batch, events),
             lambda: batch.write(EVENT_KEYS, key_blocks(events)),
         )
-        return Counters(logged.count, moves.metrics)
+        return Counters(logged.count, endings)
 
     def count_outcomes(self, batch: Batch, events: DataFrame) -> None:
+        """Add the events' task outcomes to the stored summaries of their jobs."""
         stored = batch.read(HOST_SUMMARIES, events.select("unified_job_id"))
         batch.write(HOST_SUMMARIES, add_host_summaries(stored, events))
 
-    def advance_runs(self, batch: Batch, events: DataFrame, stored_runs: DataFrame) -> None:
-        batch.write(RUNS, lifecycle.next_runs(lifecycle.run_progress(events, stored_runs)))
-
-    def record_moves(self, batch: Batch, events: DataFrame, stored_runs: DataFrame) -> Written:
-        progress = lifecycle.run_progress(lifecycle.lifecycle_events(events), stored_runs)
-        moves = batch.write(
-            TRANSITIONS, lifecycle.accepted_transitions(progress), *lifecycle.terminal_counts()
-        )
-        if moves.count:
-            concurrently(
+    def advance_runs(self, batch: Batch, events: DataFrame) -> dict[str, int]:
+        """Write the runs heard from and all that follows from their moves. Returns the endings."""
+        stored = batch.read(RUNS, events.select(F.col("execution_run_id").alias("id")))
+        with computed_once(lifecycle.run_progress(events, stored)) as progress:
+            moves = lifecycle.accepted_transitions(progress)
+            *_, recorded = concurrently(
                 self.spark,
-                lambda: self.queue_deliveries(batch, moves.rows),
-                lambda: self.advance_jobs(batch, moves.rows),
+                lambda: self.queue_deliveries(batch, moves),
+                lambda: self.advance_jobs(batch, moves),
+                lambda: batch.write(RUNS, lifecycle.next_runs(progress)),
+                lambda: batch.write(TRANSITIONS, moves, *lifecycle.terminal_counts()),
             )
-        return moves
+        return recorded.metrics
 
     def advance_jobs(self, batch: Batch, moves: DataFrame) -> None:
+        """Write the jobs that these moves apply to."""
         stored = batch.read(JOBS, moves.select(F.col("unified_job_id").alias("id")))
         batch.write(JOBS, lifecycle.changed_jobs(moves, stored))
 
     def queue_deliveries(self, batch: Batch, moves: DataFrame) -> None:
+        """Append a pending delivery for each move and policy that has none yet."""
         if not self.notify:
             return
         queued = batch.read(OUTBOX)

@@ -81,7 +81,7 @@ def purge_finished_jobs(
     """Purge the stored jobs and runs and the log and index of their streams; count the rows."""
     tables = Tables(spark, data_dir)
     events = resolve.resolve_hosts(
-        first_copies(resolve.with_stored_payload(tables.event_stream)),
+        first_copies(resolve.without_replaced_data(tables.event_stream)),
         tables.runs,
         tables.jobs,
         tables.templates,
@@ -90,7 +90,7 @@ def purge_finished_jobs(
     history = History(
         tables.jobs,
         tables.runs,
-        events.withColumnRenamed("ts", "created_at").select(*schemas.EVENT_LOG.names),
+        resolve.event_log_rows(events).select(*schemas.EVENT_LOG.names),
         resolve.chunk_index_rows(first_copies(tables.chunk_stream)),
     )
     report = purge(history, retain_from, output_folder(spark, output))

@@ -132,12 +132,18 @@ class DeliveryWorker:
         results = sent.unionByName(delivery.unsendable_results(planned))
         return write_table(results, f"{self.ledger.store.root}/send_results", uuid.uuid4().hex)
 
+    def record(self, results: DataFrame, finished_at: Instant) -> None:
+        """Log and settle the results of ``send``, for the deliveries this worker still holds."""
+        finished = results.withColumn("finished_at", instant(finished_at))
+        self.ledger.store.transact(lambda batch: self.ledger.record(batch, finished))
+        self.ledger.store.compact()
+
     def run_cycle(self) -> int:
         """Take what is due now through one attempt. Returns the number of deliveries handled."""
         claimed = self.claim()
         if claimed.count:
             results = self.send(claimed.rows)
-            self._record(results, finished_at=self.clock.now())
+            self.record(results, finished_at=self.clock.now())
         return claimed.count
 
     def drain(self) -> None:
@@ -155,7 +161,7 @@ class DeliveryWorker:
         Deliveries do not affect each other, so one pass does what a pass per due time would.
         """
         claimed = self._claim(due_by=None, at=F.greatest("due_at", instant(self.clock.now())))
-        self._record(self.send(claimed.rows, ATTEMPTS_PER_CLAIM), finished_at="started_at")
+        self.record(self.send(claimed.rows, ATTEMPTS_PER_CLAIM), finished_at="started_at")
 
     def _claim(self, due_by: datetime | None, at: Instant) -> Written:
         def pick(deliveries: DataFrame) -> DataFrame:
@@ -165,7 +171,3 @@ class DeliveryWorker:
         claimed = self.ledger.claim(pick, self.name, at, self.lease_seconds)
         logger.info("worker %s took %d deliveries", self.name, claimed.count)
         return claimed
-
-    def _record(self, results: DataFrame, finished_at: Instant) -> None:
-        finished = results.withColumn("finished_at", instant(finished_at))
-        self.ledger.store.transact(lambda batch: self.ledger.record(batch, finished))

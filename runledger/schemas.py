@@ -202,7 +202,6 @@ TRANSITIONS = columns(
     execution_run_id=STRING,
     seq=BIGINT,
     unified_job_id=BIGINT,
-    step=INT,
     from_state=STRING,
     to_state=STRING,
     terminal=BOOLEAN,

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from runledger.sources import files
 
-# No job gives a broadcast hint. Adaptive execution measures each side of a join, broadcasts it if
-# it is small, and otherwise splits the partitions that a hot run, host or target makes too large.
+# Adaptive execution measures each side of a join, broadcasts it if it is small, and otherwise
+# splits the partitions that a hot run, host or target makes too large.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -51,7 +51,7 @@ class Tables:
     send_results = _table("send_results")
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))

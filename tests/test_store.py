@@ -1,0 +1,113 @@
+"""Stored tables: upserts, atomic batches, competing writers and folding."""
+
+from pathlib import Path
+
+import pytest
+
+from runledger.schemas import BIGINT, STRING, columns
+from runledger.sources import files
+from runledger.sources.store import ConcurrentCommit, Store, StreamPosition, Table
+from tests.support.compare import tuples
+from tests.support.rows import frame
+
+ROW = columns(id=BIGINT, value=STRING)
+
+
+@pytest.fixture
+def store(spark, output):
+    def seed():
+        return frame(spark, ROW, [(1, "seed"), (2, "seed")])
+
+    return Store(spark, output, {"state": Table(ROW, ("id",), seed), "log": Table(ROW)})
+
+
+def write(store, *rows, position=None):
+    def update(batch):
+        return [batch.write(name, frame(store.spark, ROW, rows)).count for name in store.tables]
+
+    return store.transact(update, position)
+
+
+def test_keyed_tables_upsert_over_their_seed_and_others_append(spark, store):
+    assert tuples(store.read("log")) == []
+    write(store, (2, "a"), (3, "a"))
+    earlier = store.snapshot()
+    write(store, (3, "b"))
+
+    reopened = Store(spark, store.root, store.tables).snapshot()
+    assert tuples(reopened.read("state")) == [(1, "seed"), (2, "a"), (3, "b")]
+    assert tuples(reopened.read_changes("state")) == [(2, "a"), (3, "b")]
+    wanted = frame(spark, "id bigint", [(1,), (3,), (3,), (4,)])
+    assert tuples(reopened.read("state", wanted)) == [(1, "seed"), (3, "b")]
+    assert tuples(reopened.read("log")) == [(2, "a"), (3, "a"), (3, "b")]
+    assert tuples(earlier.read("state")) == [(1, "seed"), (2, "a"), (3, "a")]
+
+
+def test_a_batch_that_fails_between_writes_is_never_seen(spark, store):
+    def update(batch):
+        batch.write("log", frame(spark, ROW, [(9, "lost")]))
+        raise OSError
+
+    with pytest.raises(OSError):
+        store.transact(update)
+    assert store.unreferenced_folders() == []
+    write(store, (1, "kept"))
+    assert tuples(store.read("log")) == [(1, "kept")]
+    [leftover] = store.unreferenced_folders()
+    assert tuples(spark.read.parquet(leftover)) == [(9, "lost")]
+
+
+def test_a_replayed_micro_batch_is_skipped(store):
+    assert write(store, (1, "a"), position=StreamPosition("stream", 0)) == [1, 1]
+    assert write(store, (1, "a"), position=StreamPosition("stream", 0)) is None
+    write(store, (1, "b"), position=StreamPosition("other stream", 0))
+    assert tuples(store.read("log")) == [(1, "a"), (1, "b")]
+
+
+def test_a_batch_overtaken_by_another_writer_is_done_again_on_fresh_rows(spark, store):
+    rival, seen = Store(spark, store.root, store.tables), []
+
+    def update(batch):
+        seen.append(dict(tuples(batch.read("state")))[1])
+        batch.write("state", frame(spark, ROW, [(1, seen[-1] + "+mine")]))
+        if len(seen) == 1:
+            write(rival, (1, "rival"))
+
+    store.transact(update)
+    assert tuples(store.read("state")) == [(1, "rival+mine"), (2, "seed")]
+
+
+def test_a_batch_that_is_always_overtaken_gives_up(spark, store):
+    def update(batch):
+        batch.write("log", frame(spark, ROW, [(1, "mine")]))
+        store.transact(lambda rival: rival.write("log", frame(spark, ROW, [(1, "rival")])))
+
+    with pytest.raises(ConcurrentCommit):
+        store.transact(update)
+
+
+def test_folding_keeps_the_rows_and_spares_large_old_parts(store):
+    write(store, *((n, "bulk") for n in range(2, 50)))
+    for turn in range(3):
+        write(store, (2, f"turn {turn}"))
+    before = store.snapshot()
+    store.compact(most_parts=3)
+    after = store.snapshot()
+    for table in store.tables:
+        assert len(after.parts(table)) == 2
+        assert after.parts(table)[0] == before.parts(table)[0]
+        assert tuples(after.read(table)) == tuples(before.read(table))
+
+
+def test_scratch_space_lies_under_the_sessions_checkpoint_folder(spark):
+    folder = files.scratch_folder(spark, "test")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert folder.startswith(root) and files.exists(spark, folder)
+
+
+def test_an_existing_file_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "note")
+    files.write_new(spark, path, b"first")
+    with pytest.raises(FileExistsError):
+        files.write_new(spark, path, b"second")
+    assert Path(path).read_text() == files.read_text(spark, path) == "first"
