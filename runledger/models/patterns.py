@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runledger import defaults
 from runledger.functions.text import without_colors
 from runledger.functions.times import instant, utc_date
+from runledger.operators.joins import aggregate_apart
 from runledger.plans import views
 from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
@@ -50,7 +51,7 @@ def line_patterns(lines: DataFrame) -> DataFrame:
         "shape",
         F.posexplode(F.regexp_extract_all(line, F.lit(WORD), 0)).alias("position", "word"),
     )
-    shared = words.groupBy(*place).agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
+    shared = aggregate_apart(words, place, F.count("*").alias("lines")).where(F.col("lines") > 1)
     in_order = F.collect_list(F.struct("position", F.coalesce("lines", F.lit(1)).alias("lines")))
     supports = (
         words.join(shared, place, "left")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.joins import aggregate_apart
 from runledger.sources.files import materialize
 
 # Throughout, a link points from a "high" node to a lower "low" node.
@@ -21,7 +22,7 @@ def _links(rows: DataFrame, high: str, low: str) -> DataFrame:
 
 
 def _lowest_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return aggregate_apart(links, [F.col("high").alias("node")], F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def linked_groups(memberships: DataFrame, node: str, shared: Sequence[str]) -> D
     lowest ones. Nodes that share a value are linked to the lowest among them rather than in
     pairs, and hubs are handled by map-side minima and joins that Spark can split.
     """
-    hubs = memberships.groupBy(*shared).agg(F.min(node).alias("hub"))
+    hubs = aggregate_apart(memberships, shared, F.min(node).alias("hub"))
     links = materialize(_links(memberships.join(hubs, list(shared)), node, "hub").distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))

@@ -1,8 +1,8 @@
-"""Lookups, and putting per-key figures side by side."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,16 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if int(str(size)) <= threshold else lookup
 
 
+def aggregate_apart(rows: DataFrame, keys: Sequence[str | Column], *figures: Column) -> DataFrame:
+    """``groupBy(keys).agg(figures)`` for use right before or after a join on the same keys.
+
+    Spark splits a join's hot key over many tasks only if the join has both its shuffles to itself.
+    Grouping by a struct of the keys keeps the aggregation from sharing one of them.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.count("*").alias("_rows"), *figures)
+    return grouped.select("_key.*", "*").drop("_key", "_rows")
+
+
 def with_figures(groups: DataFrame, keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key, where a null key is a group like any other."""
     aliases = {key: f"_{key}" for key in keys}

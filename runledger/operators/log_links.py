@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runledger.functions.times import MICROS_PER_SECOND, micros, time_bucket
 from runledger.operators.ordered import SlicedOrder
 
-_SLICE_SECONDS = 10
+_SLICE_SECONDS = 1
 
 
 def link_next_chunk(failures: DataFrame, chunks: DataFrame, within_seconds: int) -> DataFrame:
@@ -14,7 +14,8 @@ def link_next_chunk(failures: DataFrame, chunks: DataFrame, within_seconds: int)
 
     That is the earliest chunk from the failure's ``ts`` to ``within_seconds`` later, and among
     equals the one with the lowest ``seq``. Both sides are walked backwards through time together,
-    so no failure is ever paired with more than one chunk.
+    so no failure is ever paired with more than one chunk. Each span of ``within_seconds`` is walked
+    on its own, with the chunks of the following span added, which spreads a long run over tasks.
     """
     # Complementing the bits reverses an order, so the greatest struct is the earliest chunk.
     candidate = F.struct(
@@ -24,13 +25,17 @@ def link_next_chunk(failures: DataFrame, chunks: DataFrame, within_seconds: int)
         "seq",
         "storage_key",
     )
-    timeline = failures.select("execution_run_id", "seq", "ts").unionByName(
-        chunks.select("execution_run_id", "seq", "ts", candidate.alias("chunk")),
+    span = time_bucket("ts", within_seconds)
+    spans_served = F.explode(F.array(span - 1, span)).alias("span")
+    timeline = failures.select("execution_run_id", "seq", "ts", span.alias("span")).unionByName(
+        chunks.select("execution_run_id", "seq", "ts", spans_served, candidate.alias("chunk")),
         allowMissingColumns=True,
     )
     is_failure = F.col("chunk").isNull()
     backwards = SlicedOrder(
-        ["execution_run_id"], [-micros("ts"), is_failure, "seq"], -time_bucket("ts", _SLICE_SECONDS)
+        ["execution_run_id", "span"],
+        [-micros("ts"), is_failure, "seq"],
+        -time_bucket("ts", _SLICE_SECONDS),
     )
     near = micros("next_chunk.ts") - micros("ts") <= within_seconds * MICROS_PER_SECOND
     return (

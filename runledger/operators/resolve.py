@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.events import stored_payload, task_outcome
 from runledger.operators.dedup import distinct_messages
-from runledger.operators.joins import broadcast_if_small
+from runledger.operators.joins import aggregate_apart, broadcast_if_small
 
 
 def run_ids(runs: DataFrame) -> DataFrame:
@@ -33,9 +33,8 @@ def run_templates(runs: DataFrame, jobs: DataFrame, *per_template: DataFrame) ->
 
 def run_organizations(runs: DataFrame, jobs: DataFrame, templates: DataFrame) -> DataFrame:
     """``run_templates`` with the ``organization_id`` of the lowest-id template the job names."""
-    owners = templates.groupBy("unified_job_template_id").agg(
-        F.min_by("organization_id", "id").alias("organization_id")
-    )
+    owner = F.min_by("organization_id", "id").alias("organization_id")
+    owners = aggregate_apart(templates, ["unified_job_template_id"], owner)
     return run_templates(runs, jobs, owners)
 
 
@@ -59,10 +58,10 @@ def inventory_scopes(templates: DataFrame) -> DataFrame:
     the host lookup holds each host once per scope rather than once per template.
     """
     inventories = F.sort_array(F.collect_set(F.col("inventory_id").cast("string")))
-    return (
-        templates.dropna(subset=["unified_job_template_id", "inventory_id"])
-        .groupBy("unified_job_template_id")
-        .agg(F.array_join(inventories, ",").alias("scope"))
+    return aggregate_apart(
+        templates.dropna(subset=["unified_job_template_id", "inventory_id"]),
+        ["unified_job_template_id"],
+        F.array_join(inventories, ",").alias("scope"),
     )
 
 
@@ -70,11 +69,10 @@ def scoped_hosts(scopes: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per ``scope`` and non-empty ``host`` name, the lowest ``host_id`` that bears it."""
     inventories = F.split("scope", ",").cast("array<bigint>")
     members = scopes.select("scope").distinct().withColumn("inventory_id", F.explode(inventories))
-    return (
-        hosts.where(F.col("name") != "")
-        .join(members, "inventory_id")
-        .groupBy("scope", F.col("name").alias("host"))
-        .agg(F.min("id").alias("host_id"))
+    return aggregate_apart(
+        hosts.where(F.col("name") != "").join(members, "inventory_id"),
+        ["scope", F.col("name").alias("host")],
+        F.min("id").alias("host_id"),
     )
 
 

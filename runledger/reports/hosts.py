@@ -8,6 +8,7 @@ from runledger.functions.times import micros, utc_date
 from runledger.operators import resolve
 from runledger.operators.components import linked_groups
 from runledger.operators.intervals import bad_stretches, overlapping_pairs
+from runledger.operators.joins import aggregate_apart
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.operators.summaries import host_results
 from runledger.plans import views
@@ -42,7 +43,7 @@ def unmatched_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     suggestions = resolve.scoped_hosts(
         scopes, hosts.withColumn("name", spellings["name"])
     ).withColumnsRenamed({"host": "spelling", "host_id": "suggested_host_id"})
-    names = hosts.select(F.col("name").alias("host"), F.lit(True).alias("exists")).distinct()
+    names = aggregate_apart(hosts, [F.col("name").alias("host")], F.lit(True).alias("exists"))
     reason = (
         F.when(F.col("scope").isNull(), "no_inventory")
         .when(F.col("suggested_host_id").isNotNull(), "spelling")
@@ -138,7 +139,7 @@ def failing_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     groups = linked_groups(failures, "host_id", shared=["execution_run_id", "day"])
-    followers = groups.groupBy("group_id").agg(F.count("*").alias("followers"))
+    followers = aggregate_apart(groups, ["group_id"], F.count("*").alias("followers"))
     return (
         failures.groupBy("host_id")
         .agg(F.sum("count").alias("failures"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import defaults
@@ -19,8 +19,8 @@ from runledger.functions.times import (
 )
 from runledger.operators.delivery import ATTEMPT_KEY
 from runledger.operators.intervals import bad_stretches
-from runledger.operators.joins import with_counts, with_figures
-from runledger.operators.ordered import SlicedOrder, balanced_slices
+from runledger.operators.joins import aggregate_apart, with_counts, with_figures
+from runledger.operators.ordered import SlicedOrder, balanced_slices, counter_slices
 from runledger.operators.outbox import match_policies
 from runledger.operators.quantiles import percentile, values_at
 from runledger.plans import views
@@ -242,9 +242,7 @@ def outbox_backlog(
 def retry_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further attempt gains per type of target, to help choose the attempt limit."""
     outcome, delivered = F.col("outcome"), F.col("delivered")
-    of_type = Window.partitionBy("target_type")
-    so_far = F.sum(delivered).over(of_type.orderBy("attempt_number"))
-    return (
+    steps = (
         _attempts_with(Tables(spark, data_dir), "target_type")
         .groupBy("target_type", "attempt_number")
         .agg(
@@ -253,11 +251,18 @@ def retry_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(outcome == "transient_failure").alias("transient_failures"),
             F.count_if(outcome == "permanent_failure").alias("permanent_failures"),
         )
-        .withColumns(
-            {
-                "success_rate": delivered / F.col("attempts"),
-                "cumulative_share": F.try_divide(so_far, F.sum(delivered).over(of_type)),
-            }
+    )
+    # Inside a struct, a null type is a key like any other.
+    keyed = materialize(steps).withColumn("kind", F.struct("target_type"))
+    in_turn = SlicedOrder(["kind"], ["attempt_number"], counter_slices(F.col("attempt_number")))
+    totals = aggregate_apart(keyed, ["kind"], F.sum(delivered).alias("all_delivered"))
+    return (
+        in_turn.with_preceding(keyed, sums={"earlier": delivered})
+        .join(totals, "kind")
+        .select(
+            *steps.columns,
+            (delivered / F.col("attempts")).alias("success_rate"),
+            F.try_divide(F.col("earlier") + delivered, "all_delivered").alias("cumulative_share"),
         )
     )
 
@@ -269,15 +274,12 @@ def outbox_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     finished = F.greatest(count.cast("bigint") - (status == "sending").cast("int"), F.lit(0))
     deliveries = tables.deliveries.withColumnRenamed("id", "delivery_id")
     # Attempt numbers are unique per delivery, so counting the expected ones shows if any is absent.
-    logged = (
-        tables.attempts.join(deliveries, "delivery_id", "left")
-        .groupBy(F.struct("delivery_id").alias("key"))
-        .agg(
-            F.count_if(number.between(1, finished)).alias("expected"),
-            F.count_if(F.col("outcome") == "delivered").alias("successes"),
-            F.max(number).alias("highest"),
-        )
-        .select("key.delivery_id", "expected", "successes", "highest")
+    logged = aggregate_apart(
+        tables.attempts.join(deliveries, "delivery_id", "left"),
+        ["delivery_id"],
+        F.count_if(number.between(1, finished)).alias("expected"),
+        F.count_if(F.col("outcome") == "delivered").alias("successes"),
+        F.max(number).alias("highest"),
     )
     has_lease = F.col("lease_owner").isNotNull() | F.col("lease_expires_at").isNotNull()
     rules = {

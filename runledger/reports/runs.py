@@ -35,10 +35,7 @@ def lost_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the runs marked lost or reconciling once their events were applied."""
     tables = Tables(spark, data_dir)
     doubted = tables.runs.where(F.col("state").isin("lost", "reconciling"))
-    their_messages = tables.event_stream.join(
-        doubted.select("id"), F.col("execution_run_id") == F.col("id"), "left_semi"
-    )
-    progress = lifecycle.run_progress(first_copies(their_messages), doubted).withColumn(
+    progress = lifecycle.run_progress(views.distinct_events(tables), doubted).withColumn(
         "finish_shift_seconds", seconds_between("finished_at", "ending.ts")
     )
     verdict = (

@@ -8,6 +8,7 @@ from runledger.functions.text import message_signature
 from runledger.functions.times import as_seconds, micros, micros_between
 from runledger.operators import resolve
 from runledger.operators.dedup import first_copies
+from runledger.operators.joins import aggregate_apart
 from runledger.operators.ordered import SlicedOrder, balanced_slices, counter_slices
 from runledger.operators.quantiles import percentile, values_at
 from runledger.plans import views
@@ -186,22 +187,17 @@ def configuration_drift(spark: SparkSession, data_dir: str, *, least_runs: int =
     """Tasks that have changed a host in run after run since they last found it in order."""
     results = _results_on_hosts(Tables(spark, data_dir), WORKING_OUTCOMES)
     turn, last_ok = F.struct("ts", "arrival"), F.col("last_ok")
-    settled = (
-        results.where(F.col("outcome") == "ok")
-        .groupBy(*TASK_ON_HOST)
-        .agg(F.max(turn).alias("last_ok"))
+    settled = aggregate_apart(
+        results.where(F.col("outcome") == "ok"), TASK_ON_HOST, F.max(turn).alias("last_ok")
     )
-    return (
+    streaks = aggregate_apart(
         results.where(F.col("outcome") == "changed")
         .join(settled, TASK_ON_HOST, "left")
-        .where(last_ok.isNull() | (turn > last_ok))
-        .groupBy(F.struct(*TASK_ON_HOST).alias("task_on_host"))
-        .agg(
-            F.count_distinct("execution_run_id").alias("runs"),
-            F.count("*").alias("changes"),
-            F.min("ts").alias("first_at"),
-            F.max("ts").alias("last_at"),
-        )
-        .where(F.col("runs") >= least_runs)
-        .select("task_on_host.*", "runs", "changes", "first_at", "last_at")
+        .where(last_ok.isNull() | (turn > last_ok)),
+        TASK_ON_HOST,
+        F.count_distinct("execution_run_id").alias("runs"),
+        F.count("*").alias("changes"),
+        F.min("ts").alias("first_at"),
+        F.max("ts").alias("last_at"),
     )
+    return streaks.where(F.col("runs") >= least_runs)

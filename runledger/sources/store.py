@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import schemas
+from runledger.operators.joins import aggregate_apart
 from runledger.sources import files
 
 COMMIT_TRIES = 5
@@ -193,7 +194,8 @@ class Snapshot:
         def narrowed(rows: DataFrame) -> DataFrame:
             if matching is None or not (parts or seed):
                 return rows
-            return rows.join(matching.distinct(), matching.columns, "left_semi")
+            keys = matching.columns
+            return rows.join(aggregate_apart(matching, keys), keys, "left_semi")
 
         rows = self._scan(table, parts)
         if seed:
