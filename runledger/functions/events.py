@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runledger.functions.json_text import PLAIN_MEMBER, parse_object
+from runledger.functions.json_text import SCALAR, parse_object
 from runledger.functions.text import recode
 from runledger.vocabulary import (
     NOTIFICATION_BY_STATE,
@@ -13,7 +13,7 @@ from runledger.vocabulary import (
 )
 
 # The layout in which executors write nearly every diagnostic. It needs no JSON parser.
-_USUAL_DIAGNOSTIC = rf'\A\{{"outcome":"\w*+"(?:,(?!"outcome"){PLAIN_MEMBER})*+\}}\z'
+_USUAL_DIAGNOSTIC = rf'\A\{{"outcome":"\w*+"(?:,"(?!outcome")\w*+":{SCALAR})*+\}}\z'
 
 
 def target_state(event_type: Column) -> Column:

@@ -13,24 +13,36 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
-STRING_MARK = "$"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-
-# Compact objects of scalars without escapes. Most payloads have this form, and matching it costs
-# a small fraction of parsing.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# The grammar of compact JSON, two levels deep. Most payloads keep within it, and matching them
+# costs a small fraction of parsing them.
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'"{_STRING_CONTENT}"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|{_NUMBER}|true|false|null)"
-_PLAIN_OBJECT = rf"\A\{{(?:{PLAIN_MEMBER}(?:,{PLAIN_MEMBER})*+)?\}}\z"
+SCALAR = f"(?:{_STRING}|{_NUMBER}|true|false|null)"
+
+
+def _listed(item: str) -> str:
+    return f"(?:{item}(?:,{item})*+)?"
+
+
+_FLAT_VALUE = rf"(?:{SCALAR}|\[{_listed(SCALAR)}\]|\{{{_listed(f'{_STRING}:{SCALAR}')}\}})"
+_COMPACT_OBJECT = rf"\A\{{{_listed(f'{_STRING}:{_FLAT_VALUE}')}\}}\z"
+
+# A member name, the quotes of any other string, or the start of a run of digits.
+_OUTLINE_OF_TOKEN = rf'({_STRING})(?=\s*:)|("){_STRING_CONTENT}(")|(\.[0-9]|[1-9])[0-9]*+'
+
+
+def _first_of_two(text: Column) -> Column:
+    """A JSON list that starts with the text. Anything after the text's first value breaks it."""
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
 
 
 def parse_object(text: Column, data_type: str) -> Column:
     """Read an object as the struct or map ``data_type``; null for any other text.
 
-    The text is parsed as the first of two list items, so anything left over after the object
-    breaks the list. What Spark salvages from a damaged text is thrown away.
+    What Spark salvages from a damaged text is thrown away. Member names may repeat.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
+    wrapped = F.concat(F.lit('{"items":'), _first_of_two(text), F.lit("}"))
     parsed = F.from_json(wrapped, f"items array<{data_type}>, damaged string", _STRICT)
 
     def if_whole(result: Column) -> Column:
@@ -45,7 +57,7 @@ def is_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object; null for null."""
     return F.when(
         text.isNotNull(),
-        text.rlike(_PLAIN_OBJECT) | parse_object(text, "struct<_:string>").isNotNull(),
+        text.rlike(_COMPACT_OBJECT) | parse_object(text, "struct<_:string>").isNotNull(),
     )
 
 
@@ -55,32 +67,58 @@ def integer_member(text: Column, name: str) -> Column:
     return F.when(may_have_it, parse_object(text, f"struct<`{name}`:bigint>")[name])
 
 
-def mark_strings(text: Column) -> Column:
-    """Put ``STRING_MARK`` in front of every string in the JSON text, member names included.
+def outline(text: Column) -> Column:
+    """The text with empty string values and shortened numbers.
 
-    When members are then read as text, exactly those that were strings begin with the mark.
+    Names, types and any damage stay, so payloads can be grouped by outline before parsing them.
     """
-    return F.regexp_replace(text, _STRING_LITERAL, rf'"\{STRING_MARK}$1"')
+    return F.regexp_replace(text, _OUTLINE_OF_TOKEN, "$1$2$3$4")
 
 
-def unmarked(value: Column) -> Column:
-    """The content of a string marked by ``mark_strings``; null for a value of any other type."""
-    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
+def member_types(outlined: Column) -> Column:
+    """An array of ``member`` and ``json_type`` with one entry per name in an ``outline``."""
 
+    def json_type(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
 
-def marked_members(text: Column) -> Column:
-    """The top-level members as a map of marked text; null unless the text is an object."""
-    return parse_object(mark_strings(text), "map<string,string>")
+    def entries(members: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.map_keys(members)),
+            lambda name: F.struct(name.alias("member"), json_type(members[name]).alias("json_type")),
+        )
 
+    return F.transform(F.array(parse_object(outlined, "map<string,string>")), entries)[0]
 
-def marked_type(value: Column) -> Column:
-    """The JSON type of a value of ``marked_members``."""
-    lead = F.substring(value, 1, 1)
+
+def parse_record(text: Column) -> Column:
+    """Parse the text once for ``is_record`` and any number of calls of ``record_member``."""
+    return F.try_parse_json(_first_of_two(text))
+
+
+def is_record(text: Column, parsed: Column) -> Column:
+    """Whether the text is one well-formed JSON object in which no member name repeats."""
     return (
-        F.when(value.isNull(), "null")
-        .when(lead == STRING_MARK, "string")
-        .when(lead == "{", "object")
-        .when(lead == "[", "array")
-        .when(lead.isin("t", "f"), "boolean")
-        .otherwise("number")
+        text.rlike(r"\A\s*\{")
+        & F.try_variant_get(parsed, "$[1]", "variant").isNotNull()
+        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    )
+
+
+def record_member(parsed: Column, name: str, as_type: str) -> Column:
+    """A struct of a member's own ``type``, such as ``STRING`` or ``BIGINT``, and its ``value``.
+
+    The type is ``VOID`` if the member is absent or null.
+    """
+    path = f"$[0].{name}"
+    own_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.struct(
+        F.coalesce(own_type, F.lit("VOID")).alias("type"),
+        F.try_variant_get(parsed, path, as_type).alias("value"),
     )

@@ -1,15 +1,15 @@
 """Calling a sender on the executors. This is the only step in which rows leave the JVM."""
 
-import queue
 import threading
+import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -76,64 +76,97 @@ _ANSWER_TYPES = (pa.string(), pa.string(), pa.string(), pa.bool_())
 _NEVER_STORED = ("config", "payload", "context")
 
 
-def _answer_in_time(send: Callable, request: SendRequest) -> _Answer:
-    """Call the sender, and leave it behind on a daemon thread if it hangs."""
-    answers: queue.SimpleQueue[_Answer] = queue.SimpleQueue()
-
-    def call() -> None:
-        try:
-            send(request)
-        except SendError as error:
-            answers.put(_Answer("typed", error.code, error.reason, error.retryable))
-        except BaseException:
-            # The text of an unknown error may quote a secret, so it never leaves this thread.
-            answers.put(_Answer("untyped"))
-        else:
-            answers.put(_Answer())
-
-    threading.Thread(target=call, daemon=True).start()
+def _ask(send: Callable, request: SendRequest) -> _Answer:
     try:
-        return answers.get(timeout=request.timeout_seconds)
-    except queue.Empty:
+        send(request)
+    except SendError as error:
+        return _Answer("typed", error.code, error.reason, error.retryable)
+    except BaseException:
+        # The text of an unknown error may quote a secret, so it goes no further.
         return _Answer("untyped")
+    return _Answer()
+
 
+class _SendPool:
+    """Sends a list of requests from a few threads, and writes off any thread that hangs.
+
+    A delivery's requests are adjacent, and each is released only by the failure of the one before.
+    """
 
-def _try_in_turn(
-    send: Callable, attempts: list[tuple[int, SendRequest]]
-) -> list[tuple[int, _Answer]]:
-    """Make one delivery's attempts until one settles it."""
-    answered = []
-    for row, request in attempts:
-        answer = _answer_in_time(send, request)
-        answered.append((row, answer))
-        if answer.is_final:
-            break
-    return answered
+    def __init__(self, send: Callable, requests: list[SendRequest]):
+        self._send = send
+        self._requests = requests
+        self._ready = deque(row for row in range(len(requests)) if not self._continues(row))
+        self._sending: dict[threading.Thread, tuple[int, float]] = {}
+        self._answers: dict[int, _Answer] = {}
+        self._changed = threading.Condition()
+
+    def run(self, concurrency: int) -> dict[int, _Answer]:
+        """The answer to each request that was sent, by its place in the list."""
+        with self._changed:
+            while self._ready or self._sending:
+                while self._ready and len(self._sending) < concurrency:
+                    thread = threading.Thread(target=self._work, args=[self._ready[0]], daemon=True)
+                    self._assign(thread)
+                    thread.start()
+                thread, (_, deadline) = min(self._sending.items(), key=lambda item: item[1][1])
+                if deadline <= time.monotonic():
+                    self._conclude(thread, _Answer("untyped"))
+                else:
+                    self._changed.wait(deadline - time.monotonic())
+        return self._answers
+
+    def _continues(self, row: int) -> bool:
+        pair = self._requests[max(row - 1, 0) : row + 1]
+        return len(pair) == 2 and pair[0].delivery_id == pair[1].delivery_id
+
+    def _assign(self, thread: threading.Thread) -> int:
+        row = self._ready.popleft()
+        self._sending[thread] = (row, time.monotonic() + self._requests[row].timeout_seconds)
+        return row
+
+    def _conclude(self, thread: threading.Thread, answer: _Answer) -> None:
+        row, _ = self._sending.pop(thread)
+        self._answers[row] = answer
+        if not answer.is_final and self._continues(row + 1):
+            self._ready.append(row + 1)
+
+    def _work(self, row: int) -> None:
+        thread = threading.current_thread()
+        while True:
+            answer = _ask(self._send, self._requests[row])
+            with self._changed:
+                if thread not in self._sending:
+                    return
+                self._conclude(thread, answer)
+                if not self._ready:
+                    self._changed.notify()
+                    return
+                row = self._assign(thread)
 
 
 def _send_batches(
     batches: Iterable[pa.RecordBatch], send: Callable, timeout_seconds: float, concurrency: int
 ) -> Iterator[pa.RecordBatch]:
     settled_id = None
-    with ThreadPoolExecutor(concurrency) as lanes:
-        for batch in batches:
-            given = [name for name in SendRequest.__slots__ if name in batch.schema.names]
-            requests = [
-                SendRequest(timeout_seconds=timeout_seconds, **values)
-                for values in batch.select(given).to_pylist()
-            ]
-            by_delivery = groupby(enumerate(requests), key=lambda item: item[1].delivery_id)
-            series = [list(attempts) for key, attempts in by_delivery if key != settled_id]
-            if not series:
-                continue
-            rows, answers = zip(*chain(*lanes.map(partial(_try_in_turn, send), series)))
-            # The attempts of the last delivery may go on in the next batch.
-            settled_id = requests[rows[-1]].delivery_id if answers[-1].is_final else None
-
-            kept = [name for name in batch.schema.names if name not in _NEVER_STORED]
-            columns = batch.select(kept).take(list(rows)).columns
-            columns += map(pa.array, zip(*answers), _ANSWER_TYPES)
-            yield pa.RecordBatch.from_arrays(columns, [*kept, *_Answer._fields])
+    for batch in batches:
+        if settled_id is not None:
+            batch = batch.filter(pc.not_equal(batch["delivery_id"], settled_id))
+        if not batch.num_rows:
+            continue
+        given = [name for name in SendRequest.__slots__ if name in batch.schema.names]
+        requests = [
+            SendRequest(timeout_seconds=timeout_seconds, **values)
+            for values in batch.select(given).to_pylist()
+        ]
+        rows, answers = zip(*sorted(_SendPool(send, requests).run(concurrency).items()))
+        # The attempts of the last delivery may go on in the next batch.
+        settled_id = requests[-1].delivery_id if answers[-1].is_final else None
+
+        kept = [name for name in batch.schema.names if name not in _NEVER_STORED]
+        columns = batch.select(kept).take(list(rows)).columns
+        columns += map(pa.array, zip(*answers), _ANSWER_TYPES)
+        yield pa.RecordBatch.from_arrays(columns, [*kept, *_Answer._fields])
 
 
 def dispatch(requests: DataFrame, sender: Sender) -> DataFrame:

@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows fit the session's broadcast threshold, by file or cache size. Runs no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame) -> DataFrame:
     """Broadcast a lookup with at most one short row per row of ``bounded_by``, if that is small.
 
@@ -13,9 +19,7 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame) -> DataFrame:
     tiny joined lookup, or even broadcast the events in its place. Above the session's broadcast
     threshold no hint is given: both sides are shuffled, and hot keys are split at run time.
     """
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = bounded_by._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= threshold else lookup
+    return F.broadcast(lookup) if is_small(bounded_by) else lookup
 
 
 def aggregate_apart(rows: DataFrame, keys: Sequence[str | Column], *figures: Column) -> DataFrame:
@@ -28,6 +32,15 @@ def aggregate_apart(rows: DataFrame, keys: Sequence[str | Column], *figures: Col
     return grouped.select("_key.*", "*").drop("_key", "_rows")
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns.
+
+    Few keys are broadcast, so that a large table is filtered at the scan instead of shuffled.
+    """
+    wanted = broadcast_if_small(aggregate_apart(keys, keys.columns), bounded_by=keys)
+    return rows.join(wanted, keys.columns, "left_semi")
+
+
 def with_figures(groups: DataFrame, keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key, where a null key is a group like any other."""
     aliases = {key: f"_{key}" for key in keys}

@@ -98,13 +98,13 @@ def match_policies(occurrences: DataFrame, jobs: DataFrame, subscribed: DataFram
         F.lit("job_template"),
         F.col("unified_job_template_id"),
         F.lit("inventory_source"),
-        F.col("source_id"),
+        _named_source(),
     )
     linked_jobs = jobs.select(
         F.col("id").alias("unified_job_id"),
         F.col("name").alias("job_name"),
         "unified_job_template_id",
-        _named_source().alias("source_id"),
+        "job_args",
     )
     return (
         occurrences.join(linked_jobs, "unified_job_id")

@@ -1,12 +1,36 @@
 """Tying events to their jobs and hosts, and shaping them into log rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.events import stored_payload, task_outcome
 from runledger.operators.dedup import distinct_messages
-from runledger.operators.joins import aggregate_apart, broadcast_if_small
+from runledger.operators.joins import aggregate_apart, broadcast_if_small, is_small, matching_rows
+
+
+class Registry(NamedTuple):
+    """The stored tables in which events are looked up."""
+
+    runs: DataFrame
+    jobs: DataFrame
+    templates: DataFrame
+    hosts: DataFrame
+
+    def mentioned_in(self, messages: DataFrame) -> "Registry":
+        """Cut large tables down to what a small batch names, so that it does not shuffle them."""
+        named_runs = messages.select(F.col("execution_run_id").alias("id"))
+        if not is_small(named_runs) or all(map(is_small, (self.runs, self.jobs, self.hosts))):
+            return self
+        runs = matching_rows(self.runs, named_runs)
+        their_jobs = runs.select(F.col("unified_job_id").alias("id"))
+        jobs = matching_rows(self.jobs, broadcast_if_small(their_jobs, bounded_by=named_runs))
+        hosts = self.hosts
+        if "host" in messages.columns:
+            hosts = matching_rows(hosts, messages.select(F.col("host").alias("name")))
+        return Registry(runs, jobs, self.templates, hosts)
 
 
 def run_ids(runs: DataFrame) -> DataFrame:
@@ -19,23 +43,28 @@ def run_jobs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("id").alias("execution_run_id"), "unified_job_id")
 
 
-def run_templates(runs: DataFrame, jobs: DataFrame, *per_template: DataFrame) -> DataFrame:
+def run_templates(registry: Registry, *per_template: DataFrame) -> DataFrame:
     """``run_jobs`` with the job's ``unified_job_template_id`` and that id's row in each table.
 
     Linking runs first means that their far more numerous events take part in one join only.
     """
-    templates = jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
-    links = run_jobs(runs).join(templates, "unified_job_id", "left")
+    jobs = registry.jobs.select(F.col("id").alias("unified_job_id"), "unified_job_template_id")
+    links = run_jobs(registry.runs).join(jobs, "unified_job_id", "left")
     for table in per_template:
         links = links.join(table, "unified_job_template_id", "left")
-    return broadcast_if_small(links, bounded_by=runs)
+    return broadcast_if_small(links, bounded_by=registry.runs)
+
+
+def templated_runs(registry: Registry) -> DataFrame:
+    """The ``run_templates`` whose job names a template."""
+    return run_templates(registry).where(F.col("unified_job_template_id").isNotNull())
 
 
-def run_organizations(runs: DataFrame, jobs: DataFrame, templates: DataFrame) -> DataFrame:
+def run_organizations(registry: Registry) -> DataFrame:
     """``run_templates`` with the ``organization_id`` of the lowest-id template the job names."""
     owner = F.min_by("organization_id", "id").alias("organization_id")
-    owners = aggregate_apart(templates, ["unified_job_template_id"], owner)
-    return run_templates(runs, jobs, owners)
+    owners = aggregate_apart(registry.templates, ["unified_job_template_id"], owner)
+    return run_templates(registry, owners)
 
 
 def resolve_jobs(events: DataFrame, run_links: DataFrame) -> DataFrame:
@@ -76,18 +105,16 @@ def scoped_hosts(scopes: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_hosts(
-    events: DataFrame, runs: DataFrame, jobs: DataFrame, templates: DataFrame, hosts: DataFrame
-) -> DataFrame:
+def resolve_hosts(events: DataFrame, registry: Registry) -> DataFrame:
     """``resolve_jobs``, plus the ``host_id`` named exactly ``host`` in the job's inventories.
 
     Events without a match stay, with a null id, and no event is ever multiplied.
     """
-    scopes = inventory_scopes(templates)
-    run_scopes = run_templates(runs, jobs, scopes)
+    scopes = inventory_scopes(registry.templates)
+    run_scopes = run_templates(registry, scopes)
     return (
         resolve_jobs(events, run_scopes.drop("unified_job_template_id"))
-        .join(scoped_hosts(scopes, hosts), ["scope", "host"], "left")
+        .join(scoped_hosts(scopes, registry.hosts), ["scope", "host"], "left")
         .drop("scope")
     )
 

@@ -113,7 +113,7 @@ def job_event_log(spark: SparkSession, data_dir: str, *, output: str | None = No
     tables = projection.tables
 
     def append(batch: Batch) -> None:
-        logged = projection.log_events(batch, tables.event_stream, tables.runs)
+        logged = projection.log_events(batch, tables.event_stream, views.registry(tables))
         batch.write(EVENT_KEYS, key_blocks(logged.rows))
 
     projection.store.transact(append)

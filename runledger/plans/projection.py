@@ -11,8 +11,8 @@ from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, resolve
 from runledger.operators.dedup import key_blocks, keys_per_run
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
+from runledger.plans import views
 from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
-from runledger.plans.views import live_subscriptions
 from runledger.session import concurrently
 from runledger.sources.store import Batch, Store, Table, Written
 from runledger.sources.tables import Tables
@@ -70,22 +70,22 @@ class Projection(IncrementalJob):
         self.max_attempts = max_attempts
 
     def update(self, batch: Batch, rows: DataFrame) -> Counters:
-        runs = self.tables.runs
-        retried, still_held = batch.take(HELD_EVENTS, matching=resolve.run_ids(runs))
+        stored = views.registry(self.tables)
+        retried, still_held = batch.take(HELD_EVENTS, matching=resolve.run_ids(stored.runs))
         messages = rows.unionByName(retried)
+        registry = stored.mentioned_in(messages)
         counters, held = concurrently(
             self.spark,
-            lambda: self.derive_tables(batch, self.log_events(batch, messages, runs)),
-            lambda: self.hold_events(batch, messages, runs, still_held),
+            lambda: self.derive_tables(batch, self.log_events(batch, messages, registry)),
+            lambda: self.hold_events(batch, messages, registry.runs, still_held),
         )
         logger.info("projected %s and set %d messages aside", counters, held.count)
         return counters
 
-    def log_events(self, batch: Batch, messages: DataFrame, runs: DataFrame) -> Written:
+    def log_events(self, batch: Batch, messages: DataFrame, registry: resolve.Registry) -> Written:
         """Append the new events of known runs to the log."""
-        tables = self.tables
         fresh = new_messages(batch, EVENT_KEYS, resolve.without_replaced_data(messages))
-        events = resolve.resolve_hosts(fresh, runs, tables.jobs, tables.templates, tables.hosts)
+        events = resolve.resolve_hosts(fresh, registry)
         return batch.write(EVENT_LOG, resolve.event_log_rows(events))
 
     def hold_events(
@@ -137,7 +137,7 @@ class Projection(IncrementalJob):
         if not self.notify:
             return
         queued = batch.read(OUTBOX)
-        subscribed = live_subscriptions(self.tables)
+        subscribed = views.live_subscriptions(self.tables)
         notices = outbox.unqueued_notices(moves, self.tables.jobs, subscribed, queued)
         now = self.clock.now()
         batch.write(OUTBOX, outbox.pending_deliveries(notices, queued, now, self.max_attempts))

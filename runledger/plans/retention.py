@@ -12,6 +12,7 @@ from runledger.functions.events import is_terminal
 from runledger.functions.times import instant
 from runledger.operators import resolve
 from runledger.operators.dedup import first_copies
+from runledger.plans import views
 from runledger.session import concurrently, small_table
 from runledger.sources.files import output_folder, write_table
 from runledger.sources.tables import Tables
@@ -80,13 +81,8 @@ def purge_finished_jobs(
 ) -> DataFrame:
     """Purge the stored jobs and runs and the log and index of their streams; count the rows."""
     tables = Tables(spark, data_dir)
-    events = resolve.resolve_hosts(
-        first_copies(resolve.without_replaced_data(tables.event_stream)),
-        tables.runs,
-        tables.jobs,
-        tables.templates,
-        tables.hosts,
-    )
+    distinct = first_copies(resolve.without_replaced_data(tables.event_stream))
+    events = resolve.resolve_hosts(distinct, views.registry(tables))
     history = History(
         tables.jobs,
         tables.runs,

@@ -13,6 +13,11 @@ from runledger.operators.outbox import subscriptions
 from runledger.sources.tables import Tables
 
 
+def registry(tables: Tables) -> resolve.Registry:
+    """The runs, jobs, templates and hosts as they are stored right now."""
+    return resolve.Registry(tables.runs, tables.jobs, tables.templates, tables.hosts)
+
+
 def distinct_events(tables: Tables) -> DataFrame:
     """Each event once, with its task ``outcome``, whether or not its run is known."""
     return first_copies(resolve.with_outcome(tables.event_stream))
@@ -25,8 +30,7 @@ def known_events(tables: Tables) -> DataFrame:
 
 def templated_runs(tables: Tables) -> DataFrame:
     """The runs whose job names a ``unified_job_template_id``, with it."""
-    links = resolve.run_templates(tables.runs, tables.jobs)
-    return links.where(F.col("unified_job_template_id").isNotNull())
+    return resolve.templated_runs(registry(tables))
 
 
 def templated_events(tables: Tables) -> DataFrame:
@@ -36,9 +40,7 @@ def templated_events(tables: Tables) -> DataFrame:
 
 def hosted_events(tables: Tables) -> DataFrame:
     """The ``known_events`` with their ``host_id``, null where no host matches."""
-    return resolve.resolve_hosts(
-        distinct_events(tables), tables.runs, tables.jobs, tables.templates, tables.hosts
-    )
+    return resolve.resolve_hosts(distinct_events(tables), registry(tables))
 
 
 def lifecycle_progress(tables: Tables) -> DataFrame:

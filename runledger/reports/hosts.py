@@ -31,7 +31,7 @@ def unmatched_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("host") != "")
         .groupBy("execution_run_id", "host")
         .count()
-        .join(resolve.run_templates(tables.runs, tables.jobs), "execution_run_id")
+        .join(resolve.run_templates(views.registry(tables)), "execution_run_id")
         .groupBy(TEMPLATE, "host")
         .agg(F.sum("count").alias("events"), F.count("*").alias("runs"))
     )
@@ -164,7 +164,7 @@ def approx_active_hosts(
     can be read from those with ``hll_union_agg``, without going back to the events.
     """
     tables = Tables(spark, data_dir)
-    owners = resolve.run_organizations(tables.runs, tables.jobs, tables.templates)
+    owners = resolve.run_organizations(views.registry(tables))
     sketches = write_table(
         resolve.resolve_jobs(views.distinct_events(tables).where(F.col("host") != ""), owners)
         .groupBy("organization_id", utc_date("ts").alias("day"))

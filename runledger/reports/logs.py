@@ -7,6 +7,7 @@ from runledger.functions.times import utc_date
 from runledger.operators import resolve
 from runledger.operators.dedup import MESSAGE_KEY, first_copies, first_per, key_blocks, keys_per_run
 from runledger.operators.ordered import SlicedOrder, counter_slices
+from runledger.plans import views
 from runledger.sources.tables import Tables
 
 
@@ -79,7 +80,7 @@ def unreferenced_log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log storage by organization, template and day, with subtotals at each ``level``."""
     tables = Tables(spark, data_dir)
-    owners = resolve.run_organizations(tables.runs, tables.jobs, tables.templates)
+    owners = resolve.run_organizations(views.registry(tables))
     run_days = (
         first_copies(tables.chunk_stream)
         .groupBy("execution_run_id", utc_date("ts").alias("day"))

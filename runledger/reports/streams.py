@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.events import is_ending, target_state
-from runledger.functions.json_text import is_object, marked_members, marked_type, unmarked
+from runledger.functions.json_text import is_object, member_types, outline
 from runledger.functions.times import seconds_between, utc_date
 from runledger.operators import resolve
 from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks
@@ -152,22 +152,22 @@ def conflicting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members and JSON types the data of each event type carries, and since when."""
-    members = F.col("members")
+    messages = Tables(spark, data_dir).event_stream
     return (
-        views.distinct_events(Tables(spark, data_dir))
-        .where(F.col("event_data").isNotNull())
-        .select("event_type", "ts", marked_members(F.col("event_data")).alias("members"))
-        .withColumn("name", F.explode(F.array_distinct(F.map_keys(members))))
-        .groupBy(
-            "event_type",
-            unmarked(F.col("name")).alias("member"),
-            marked_type(members[F.col("name")]).alias("json_type"),
-        )
+        first_copies(messages.withColumn("outline", outline(F.col("event_data"))))
+        .groupBy("event_type", "outline")
         .agg(
             F.count("*").alias("events"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
+        .select("*", F.inline(member_types(F.col("outline"))))
+        .groupBy("event_type", "member", "json_type")
+        .agg(
+            F.sum("events").alias("events"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType, StructType
 
 from runledger import schemas
-from runledger.functions.json_text import STRING_MARK, mark_strings, parse_object, unmarked
+from runledger.functions.json_text import is_record, parse_record, record_member
 
 _RFC_3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d:\d\d)\z"
 
@@ -27,14 +27,17 @@ EVENT_FORMAT = MessageFormat(
 CHUNK_FORMAT = MessageFormat(schemas.CHUNK_MESSAGES, tuple(schemas.CHUNK_MESSAGES.names))
 
 
-def _typed(marked: Column, data_type: DataType) -> Column:
-    """A member's value, or null if the JSON holds another type. Nothing is coerced."""
-    text = unmarked(marked)
-    if data_type == schemas.STRING:
-        return text
+def _wire_type(data_type: DataType) -> str:
+    """The JSON type in which a column travels. Times are text."""
+    return "BIGINT" if data_type == schemas.BIGINT else "STRING"
+
+
+def _typed(member: Column, data_type: DataType) -> Column:
+    """A ``record_member``'s value, or null if the JSON holds another type. Nothing is coerced."""
+    fits, value = member["type"] == _wire_type(data_type), member["value"]
     if data_type == schemas.TIMESTAMP:
-        return F.when(text.rlike(_RFC_3339), text.try_cast(data_type))
-    return marked.try_cast(data_type)
+        return F.when(fits & value.rlike(_RFC_3339), value.try_cast(data_type))
+    return F.when(fits, value)
 
 
 def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
@@ -43,27 +46,25 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     Every message gives one row. A valid one fills the format's columns. Any other has its ``raw``
     text and a ``reason``: ``malformed_json``, ``wrong_type:<member>`` or ``missing:<member>``.
     """
-    fields = message_format.schema.fields
-    as_text = ",".join(f"`{STRING_MARK}{field.name}`:string" for field in fields)
-    raw, members, row = F.col("raw"), F.col("members"), F.col("row")
-    given = {field.name: members[f"{STRING_MARK}{field.name}"] for field in fields}
-    typed = F.struct(*(_typed(given[f.name], f.dataType).alias(f.name) for f in fields))
+    types = {field.name: field.dataType for field in message_format.schema}
+    raw, parsed, row = F.col("raw"), F.col("parsed"), F.col("row")
+    members = [record_member(parsed, name, _wire_type(t)).alias(name) for name, t in types.items()]
+    typed = F.struct(*(_typed(F.col(name), t).alias(name) for name, t in types.items()))
+    absent = {name: F.col(name)["type"] == "VOID" for name in types}
     reason = F.coalesce(
-        F.when(members.isNull(), "malformed_json"),
-        *(
-            F.when(value.isNotNull() & row[name].isNull(), f"wrong_type:{name}")
-            for name, value in given.items()
-        ),
-        *(F.when(given[name].isNull(), f"missing:{name}") for name in message_format.required),
+        F.when(~F.col("well_formed").eqNullSafe(True), "malformed_json"),
+        *(F.when(~absent[name] & row[name].isNull(), f"wrong_type:{name}") for name in types),
+        *(F.when(absent[name], f"missing:{name}") for name in message_format.required),
     )
     valid = F.col("reason").isNull()
     return (
         messages.select(F.col("value").cast("string").alias("raw"))
-        .withColumn("members", parse_object(mark_strings(raw), f"struct<{as_text}>"))
+        .withColumn("parsed", parse_record(raw))
+        .select(raw, is_record(raw, parsed).alias("well_formed"), *members)
         .withColumn("row", typed)
         .withColumn("reason", reason)
         .select(
-            *(F.when(valid, row[name]).alias(name) for name in given),
+            *(F.when(valid, row[name]).alias(name) for name in types),
             F.when(~valid, raw).alias("raw"),
             "reason",
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import schemas
-from runledger.operators.joins import aggregate_apart
+from runledger.operators.joins import matching_rows
 from runledger.sources import files
 
 COMMIT_TRIES = 5
@@ -192,10 +192,8 @@ class Snapshot:
         spec = self.store.tables[table]
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None or not (parts or seed):
-                return rows
-            keys = matching.columns
-            return rows.join(aggregate_apart(matching, keys), keys, "left_semi")
+            is_empty = not parts and not seed
+            return rows if matching is None or is_empty else matching_rows(rows, matching)
 
         rows = self._scan(table, parts)
         if seed:
@@ -239,7 +237,8 @@ class Batch(Snapshot):
         rows of the untouched parts.
         """
         parts = self.parts(table)
-        hits = self._scan(table, parts).join(matching, matching.columns, "left_semi")
+        held_keys = self._scan(table, parts).select("batch", *matching.columns).distinct()
+        hits = held_keys.join(matching, matching.columns)
         names = {row.batch for row in hits.select("batch").distinct().collect()} if parts else set()
         self._removed[table] = [part for part in parts if part.name in names]
         untouched = [part for part in parts if part.name not in names]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.times import MINUTE, time_bucket
 from runledger.operators.dedup import MESSAGE_KEY, key_blocks
+from runledger.operators.joins import matching_rows
 from runledger.operators.log_links import link_next_chunk
 from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
 from runledger.schemas import BIGINT, STRING, TIMESTAMP, columns
@@ -71,31 +72,28 @@ class FailureLogLinks(IncrementalJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         is_chunk = F.col("is_chunk")
-        fresh = new_messages(batch, EVENT_KEYS, rows.where(~is_chunk)).unionByName(
-            new_messages(batch, CHUNK_KEYS, rows.where(is_chunk))
+        events, chunks = rows.where(~is_chunk), rows.where(is_chunk)
+        # Noting a key a second time does no harm, so the keys need not wait for deduplication.
+        concurrently(
+            self.spark,
+            lambda: self._link(batch, events.drop("storage_key"), chunks),
+            lambda: batch.write(EVENT_KEYS, key_blocks(events)),
+            lambda: batch.write(CHUNK_KEYS, key_blocks(chunks)),
         )
-        with computed_once(fresh):
-            events, chunks = fresh.where(~is_chunk), fresh.where(is_chunk)
-            concurrently(
-                self.spark,
-                lambda: batch.write(LINKS, self._changed_links(batch, events, chunks)),
-                lambda: batch.write(CHUNKS, chunks),
-                lambda: batch.write(EVENT_KEYS, key_blocks(events)),
-                lambda: batch.write(CHUNK_KEYS, key_blocks(chunks)),
-            )
-
-    def _changed_links(self, batch: Batch, events: DataFrame, chunks: DataFrame) -> DataFrame:
-        failures = events.where(F.col("event_type").isin(*FAILURE_EVENT_TYPES))
-        stored_failures = batch.read(LINKS, _spans_near(chunks, -1, 0))
-        stored_chunks = batch.read(
-            CHUNKS, _spans_near(failures, 0, 1).union(_spans_near(chunks, -1, 0, 1))
-        )
-        links = link_next_chunk(
-            failures.unionByName(stored_failures, allowMissingColumns=True),
-            chunks.unionByName(stored_chunks, allowMissingColumns=True),
-            REACH_SECONDS,
+
+    def _link(self, batch: Batch, events: DataFrame, chunks: DataFrame) -> None:
+        new_chunks = batch.write(CHUNKS, new_messages(batch, CHUNK_KEYS, chunks)).rows
+        new_failures = new_messages(batch, EVENT_KEYS, events).where(
+            F.col("event_type").isin(*FAILURE_EVENT_TYPES)
         )
-        return links.withColumn("span", time_bucket("ts", REACH_SECONDS))
+        stored_failures = batch.read(LINKS, _spans_near(new_chunks, -1, 0))
+        identity = [*MESSAGE_KEY, "span", "ts"]
+        affected = new_failures.select(*identity).union(stored_failures.select(*identity))
+        with computed_once(affected) as failures:
+            all_chunks = batch.read(CHUNKS).unionByName(new_chunks)
+            with computed_once(matching_rows(all_chunks, _spans_near(failures, 0, 1))) as near:
+                links = link_next_chunk(failures, near, REACH_SECONDS)
+                batch.write(LINKS, links.withColumn("span", time_bucket("ts", REACH_SECONDS)))
 
     def read(self) -> DataFrame:
         return self.store.read(LINKS).drop("span")

@@ -13,6 +13,7 @@ from runledger.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from runledger.operators import resolve
 from runledger.operators.dedup import MESSAGE_KEY, key_blocks
 from runledger.operators.intervals import extend_sessions
+from runledger.operators.joins import broadcast_if_small, matching_rows
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, add_totals
 from runledger.plans import views
 from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
@@ -20,7 +21,7 @@ from runledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, column
 from runledger.session import concurrently
 from runledger.sources.store import Batch, Store, Table
 from runledger.sources.tables import Tables
-from runledger.vocabulary import FAILING_OUTCOMES, TASK_OUTCOMES
+from runledger.vocabulary import FAILING_OUTCOMES
 
 EVENT_KEYS = "event_keys"
 FIGURES = "figures"
@@ -70,11 +71,11 @@ class HostSummaryMonitor(EventMonitor):
     reads = (*ENVELOPE, "host", "diagnostic")
 
     def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        tables, runs = self.tables, self.tables.runs
-        hosted = resolve.resolve_hosts(events, runs, tables.jobs, tables.templates, tables.hosts)
-        heard_from = events.select("execution_run_id").distinct()
-        jobs = resolve.resolve_jobs(heard_from, resolve.run_jobs(runs)).select("unified_job_id")
-        return add_host_summaries(batch.read(FIGURES, jobs), hosted)
+        registry = views.registry(self.tables).mentioned_in(events)
+        heard_from = events.select(F.col("execution_run_id").alias("id"))
+        jobs = matching_rows(registry.runs, heard_from).select("unified_job_id")
+        stored = batch.read(FIGURES, broadcast_if_small(jobs, bounded_by=heard_from))
+        return add_host_summaries(stored, resolve.resolve_hosts(events, registry))
 
 
 class ThroughputMonitor(EventMonitor):
@@ -151,7 +152,8 @@ class FailureAlertMonitor(EventMonitor):
             )
         )
         window_start = F.window("quarter", "1 hour", "15 minutes").start.alias("window_start")
-        fresh = quarters.join(views.templated_runs(self.tables), "execution_run_id").select(
+        runs = resolve.templated_runs(views.registry(self.tables).mentioned_in(events))
+        fresh = quarters.join(runs, "execution_run_id").select(
             window_start, "unified_job_template_id", results, failures
         )
         stored = batch.read(FIGURES, quarters.select(window_start))
