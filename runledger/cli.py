@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run the service."""
+"""The command line: list the queries, run one, run the service, or export its tables."""
 
 import argparse
 import inspect
@@ -14,8 +14,11 @@ from typing import Any, get_args
 from runledger import catalog
 from runledger.clocks import Clock
 from runledger.operators.dispatch import Sender
+from runledger.plans.warehouse import Warehouse
 from runledger.session import get_session
-from runledger.streaming.service import Service, Settings
+from runledger.sources import files
+from runledger.sources.tables import Tables
+from runledger.streaming.service import INBOX_FORMATS, Service, Settings
 
 
 def _moment(text: str) -> datetime:
@@ -85,6 +88,13 @@ def _serve(args: argparse.Namespace) -> None:
     print(service.run(stop))
 
 
+def _export(args: argparse.Namespace) -> None:
+    spark = get_session(args.master)
+    if not files.exists(spark, args.output):
+        raise ValueError(f"{args.output} does not exist")
+    Warehouse(Tables(spark, args.data_dir), args.output).export(args.to)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="runledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -105,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.set_defaults(command=_serve)
     serve.add_argument("--event-inbox", required=True, help="folder watched for event files")
     serve.add_argument("--chunk-inbox", required=True, help="folder watched for chunk pointers")
+    serve.add_argument("--inbox-format", choices=INBOX_FORMATS, help="Parquet or JSON lines")
     serve.add_argument("--output", required=True, help="folder for all tables and checkpoints")
     serve.add_argument("--sender", required=True, metavar="MODULE:NAME", help="returns a Sender")
     serve.add_argument("--until-idle", action="store_true", help="stop when nothing is left to do")
@@ -113,6 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--poll-seconds", type=float, help="pause of an idle worker")
     serve.add_argument("--max-batch-bytes", type=int, help="input read per micro-batch")
     serve.add_argument("--deliveries-per-pass", type=int, help="deliveries claimed at a time")
+
+    export = commands.add_parser("export", parents=[common], help="write plain Parquet tables")
+    export.set_defaults(command=_export)
+    export.add_argument("--output", required=True, help="folder that jobs or the service wrote to")
+    export.add_argument("--to", required=True, help="new data folder for the present state")
     return parser
 
 

@@ -1,5 +1,6 @@
 """Calling a sender on the executors. This is the only step in which rows leave the JVM."""
 
+import math
 import threading
 import time
 from collections import deque
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from runledger import schemas
-from runledger.session import ship_package, task_count
+from runledger.session import ship_package
 from runledger.vocabulary import SEND_TIMEOUT_SECONDS
 
+MOST_TASKS = 100_000
+
 
 @dataclass(frozen=True, slots=True)
 class SendRequest:
@@ -49,15 +52,17 @@ class SendError(Exception):
 class Sender:
     """How messages get to their targets.
 
-    ``send`` returns on success and raises on failure. Each task calls it from up to ``concurrency``
-    threads. ``context`` optionally supplies ``SendRequest.context`` through a join: a table of key
-    columns, such as ``delivery_id`` or ``notification_type``, with one ``context`` value per key.
+    ``send`` returns on success and raises on failure. A task takes about ``deliveries_per_task``,
+    which is also how many are sent twice if it is retried, and calls ``send`` from up to
+    ``concurrency`` threads. ``context`` optionally supplies ``SendRequest.context`` through a join:
+    a table of key columns, such as ``notification_type``, with one ``context`` value per key.
     """
 
     send: Callable[[SendRequest], Any]
     context: DataFrame | None = None
     timeout_seconds: float = SEND_TIMEOUT_SECONDS
     concurrency: int = 16
+    deliveries_per_task: int = 256
 
 
 class _Answer(NamedTuple):
@@ -169,15 +174,16 @@ def _send_batches(
         yield pa.RecordBatch.from_arrays(columns, [*kept, *_Answer._fields])
 
 
-def dispatch(requests: DataFrame, sender: Sender) -> DataFrame:
+def dispatch(requests: DataFrame, sender: Sender, deliveries: int) -> DataFrame:
     """Send each row that has the columns of a ``SendRequest``, and add the raw answer.
 
-    A delivery's rows are sent in order of ``attempt_number``; those after a success or a permanent
-    failure are not sent and give no row. Config and payload are dropped, other columns pass
-    through. Every evaluation of the result sends again, so write it once and read that back.
+    The rows are spread over as many tasks as their number of ``deliveries`` calls for. A delivery's
+    rows are sent in order of ``attempt_number``; those after a success or a permanent failure are
+    not sent and give no row. Config and payload are dropped, other columns pass through. Every
+    evaluation of the result sends again, so write it once and read that back.
     """
-    spark = requests.sparkSession
-    ship_package(spark)
+    ship_package(requests.sparkSession)
+    tasks = min(max(math.ceil(deliveries / sender.deliveries_per_task), 1), MOST_TASKS)
     if sender.context is not None:
         keys = [name for name in sender.context.columns if name != "context"]
         requests = requests.join(sender.context, keys, "left")
@@ -189,7 +195,7 @@ def dispatch(requests: DataFrame, sender: Sender) -> DataFrame:
         concurrency=sender.concurrency,
     )
     return (
-        requests.repartition(task_count(spark), "delivery_id")
+        requests.repartition(tasks, "delivery_id")
         .sortWithinPartitions("delivery_id", "attempt_number")
         .mapInArrow(send_batches, schema.toNullable())
     )

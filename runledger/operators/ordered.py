@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runledger.session import task_count
-
 MOST_SLICES = 4096
 SAMPLED_ROWS_PER_SLICE = 24
 
@@ -32,7 +30,8 @@ def balanced_slices(rows: DataFrame, *position: Column, slices: int | None = Non
     ``rows`` whose size depends on the number of slices alone. They are fixed in the expression, so
     retried tasks agree on them, and a poor sample can only cost balance, never correctness.
     """
-    slices = slices or min(4 * task_count(rows.sparkSession), MOST_SLICES)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or min(4 * partitions, MOST_SLICES)
     place = F.array(*(part.cast("bigint") for part in position))
     share = min(1.0, max(slices, 32) * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
     sample = sorted(tuple(row[0]) for row in rows.sample(share, seed=1).select(place).collect())

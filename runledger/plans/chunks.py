@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger import schemas
 from runledger.operators.dedup import key_blocks, keys_per_run
 from runledger.operators.resolve import chunk_index_rows
-from runledger.plans.incremental import IncrementalJob, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.sources.files import output_folder
 from runledger.sources.store import Batch, Store, Table
 from runledger.sources.tables import Tables
@@ -18,7 +18,11 @@ class ChunkIndex(IncrementalJob):
     """Keeps the first copy of each pointer under ``<output>/chunks``. Runs are not looked up."""
 
     def __init__(self, tables: Tables, output: str):
-        stored = {CHUNK_INDEX: Table(schemas.CHUNK_INDEX), CHUNK_KEYS: Table(schemas.KEY_BLOCKS)}
+        earlier_index = tables.history(CHUNK_INDEX)
+        stored = {
+            CHUNK_INDEX: Table(schemas.CHUNK_INDEX, seed=earlier_index),
+            CHUNK_KEYS: key_table(earlier_index),
+        }
         super().__init__(Store(tables.spark, f"{output}/chunks", stored))
 
     def update(self, batch: Batch, rows: DataFrame) -> int:

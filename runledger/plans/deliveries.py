@@ -215,7 +215,7 @@ def dispatch_messages(
     """Claim and send every due message that has a target, and return the stored raw results."""
     worker = open_worker(spark, data_dir, output, now, sender)
     return (
-        worker.send(worker.claim().rows)
+        worker.send(worker.claim())
         .where("target_available")
         .select(
             *ATTEMPT_KEY,

@@ -1,14 +1,14 @@
 """The shape shared by all jobs that keep stored tables current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from runledger.operators.dedup import first_copies, unseen
-from runledger.sources.store import Batch, Store, StreamPosition
+from runledger import schemas
+from runledger.operators.dedup import first_copies, key_blocks, unseen
+from runledger.sources.store import Batch, Store, StreamPosition, Table
 
 
 class IncrementalJob(ABC):
@@ -40,18 +40,13 @@ class IncrementalJob(ABC):
         return result
 
 
+def key_table(logged_before: Callable[[], DataFrame] | None = None) -> Table:
+    """A table of the ``key_blocks`` seen so far, starting with those of an existing log."""
+    seed = (lambda: key_blocks(logged_before())) if logged_before else None
+    return Table(schemas.KEY_BLOCKS, seed=seed, copy_seed=True)
+
+
 def new_messages(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
-    """The first copies whose key no earlier batch recorded in the table of ``key_blocks``."""
+    """The first copies whose key no earlier batch recorded in the named ``key_table``."""
     seen = batch.read(keys_table, matching=messages.select("execution_run_id"))
     return unseen(first_copies(messages), seen)
-
-
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that feed several writes. They keep their lineage in case an executor is lost."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

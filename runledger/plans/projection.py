@@ -12,8 +12,9 @@ from runledger.operators import lifecycle, outbox, resolve
 from runledger.operators.dedup import key_blocks, keys_per_run
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
 from runledger.plans import views
-from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.session import concurrently
+from runledger.sources.files import computed_once
 from runledger.sources.store import Batch, Store, Table, Written
 from runledger.sources.tables import Tables
 from runledger.vocabulary import MAX_ATTEMPTS, TERMINAL_STATES
@@ -53,11 +54,12 @@ class Projection(IncrementalJob):
         notify: bool = True,
         max_attempts: int = MAX_ATTEMPTS,
     ):
+        earlier_log, earlier_summaries = tables.history(EVENT_LOG), tables.history(HOST_SUMMARIES)
         stored = {
-            EVENT_LOG: Table(schemas.STORED_EVENT_LOG),
-            EVENT_KEYS: Table(schemas.KEY_BLOCKS),
+            EVENT_LOG: Table(schemas.STORED_EVENT_LOG, seed=earlier_log),
+            EVENT_KEYS: key_table(earlier_log),
             HELD_EVENTS: Table(schemas.EVENT_MESSAGES),
-            HOST_SUMMARIES: Table(schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY),
+            HOST_SUMMARIES: Table(schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY, earlier_summaries),
             TRANSITIONS: Table(schemas.TRANSITIONS),
             RUNS: Table(schemas.RUNS, ("id",), lambda: tables.runs),
             JOBS: Table(schemas.JOBS, ("id",), lambda: tables.jobs),

@@ -11,7 +11,7 @@ from runledger import defaults, schemas
 from runledger.functions.events import is_terminal
 from runledger.functions.times import instant
 from runledger.operators import resolve
-from runledger.operators.dedup import first_copies
+from runledger.operators.dedup import first_copies, key_blocks, unseen
 from runledger.plans import views
 from runledger.session import concurrently, small_table
 from runledger.sources.files import output_folder, write_table
@@ -72,6 +72,25 @@ def purge(history: History, retain_from: datetime, output: str) -> list[Purged]:
     return concurrently(history.unified_jobs.sparkSession, *writes)
 
 
+def stored_history(tables: Tables) -> History:
+    """The stored jobs and runs, and the log and index with the archived streams added to them."""
+
+    def completed(name: str, from_stream: DataFrame) -> DataFrame:
+        if not tables.has(name):
+            return from_stream
+        stored = tables.read(name).select(*from_stream.columns)
+        return stored.union(unseen(from_stream, key_blocks(stored)))
+
+    distinct = first_copies(resolve.without_replaced_data(tables.event_stream))
+    events = resolve.event_log_rows(resolve.resolve_hosts(distinct, views.registry(tables)))
+    return History(
+        tables.jobs,
+        tables.runs,
+        completed("job_events", events.select(*schemas.EVENT_LOG.names)),
+        completed("job_output_chunks", resolve.chunk_index_rows(first_copies(tables.chunk_stream))),
+    )
+
+
 def purge_finished_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -79,16 +98,8 @@ def purge_finished_jobs(
     output: str | None = None,
     retain_from: datetime = defaults.RETAIN_FROM,
 ) -> DataFrame:
-    """Purge the stored jobs and runs and the log and index of their streams; count the rows."""
-    tables = Tables(spark, data_dir)
-    distinct = first_copies(resolve.without_replaced_data(tables.event_stream))
-    events = resolve.resolve_hosts(distinct, views.registry(tables))
-    history = History(
-        tables.jobs,
-        tables.runs,
-        resolve.event_log_rows(events).select(*schemas.EVENT_LOG.names),
-        resolve.chunk_index_rows(first_copies(tables.chunk_stream)),
-    )
+    """Drop long-finished jobs with their runs, events and chunk pointers, and count the rows."""
+    history = stored_history(Tables(spark, data_dir))
     report = purge(history, retain_from, output_folder(spark, output))
     schema = schemas.columns(
         table_name=schemas.STRING, rows_deleted=schemas.BIGINT, rows_kept=schemas.BIGINT

@@ -52,7 +52,7 @@ class DeliveryLedger:
     ):
         stored = {
             DELIVERIES: Table(schemas.DELIVERIES, ("id",), outbox or (lambda: tables.deliveries)),
-            ATTEMPTS: Table(schemas.ATTEMPTS, seed=lambda: tables.attempts),
+            ATTEMPTS: Table(schemas.ATTEMPTS, seed=tables.history(ATTEMPTS)),
         }
         self.tables = tables
         self.store = Store(tables.spark, f"{output}/delivery", stored | further_tables)
@@ -123,12 +123,12 @@ class DeliveryWorker:
         now = self.clock.now()
         return self._claim(due_by=now, at=now)
 
-    def send(self, claimed: DataFrame, attempts: int = 1) -> DataFrame:
+    def send(self, claimed: Written, attempts: int = 1) -> DataFrame:
         """Send leased deliveries and store the raw results, so reading them sends nothing."""
         planned = delivery.with_targets(
-            delivery.plan_attempts(claimed, attempts), self.ledger.tables.targets
+            delivery.plan_attempts(claimed.rows, attempts), self.ledger.tables.targets
         )
-        sent = dispatch(planned.where("target_available"), self.sender)
+        sent = dispatch(planned.where("target_available"), self.sender, claimed.count)
         results = sent.unionByName(delivery.unsendable_results(planned))
         return write_table(results, f"{self.ledger.store.root}/send_results", uuid.uuid4().hex)
 
@@ -142,7 +142,7 @@ class DeliveryWorker:
         """Take what is due now through one attempt. Returns the number of deliveries handled."""
         claimed = self.claim()
         if claimed.count:
-            results = self.send(claimed.rows)
+            results = self.send(claimed)
             self.record(results, finished_at=self.clock.now())
         return claimed.count
 
@@ -161,7 +161,7 @@ class DeliveryWorker:
         Deliveries do not affect each other, so one pass does what a pass per due time would.
         """
         claimed = self._claim(due_by=None, at=F.greatest("due_at", instant(self.clock.now())))
-        self.record(self.send(claimed.rows, ATTEMPTS_PER_CLAIM), finished_at="started_at")
+        self.record(self.send(claimed, ATTEMPTS_PER_CLAIM), finished_at="started_at")
 
     def _claim(self, due_by: datetime | None, at: Instant) -> Written:
         def pick(deliveries: DataFrame) -> DataFrame:

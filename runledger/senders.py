@@ -17,6 +17,9 @@ from runledger.operators.dispatch import Sender, SendError, SendRequest
 # HTTP statuses below 500 after which the same request may still succeed.
 RETRYABLE_STATUSES = (408, 425, 429)
 
+# A dry run never waits for a network, so it needs few threads and tasks.
+_DRY_RUN_PACE = {"concurrency": 1, "deliveries_per_task": 10_000}
+
 
 def _accept(request: SendRequest) -> None:
     """Report success and send nothing."""
@@ -24,7 +27,7 @@ def _accept(request: SendRequest) -> None:
 
 def accepting_sender() -> Sender:
     """A sender for which every message succeeds."""
-    return Sender(_accept, concurrency=1)
+    return Sender(_accept, **_DRY_RUN_PACE)
 
 
 def _answer_as_recorded(request: SendRequest) -> None:
@@ -43,7 +46,7 @@ def recorded_sender(send_results: DataFrame) -> Sender:
     answers = first_per(send_results, ATTEMPT_KEY, "arrival").select(
         *ATTEMPT_KEY, answer.alias("context")
     )
-    return Sender(_answer_as_recorded, answers, concurrency=1)
+    return Sender(_answer_as_recorded, answers, **_DRY_RUN_PACE)
 
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):

@@ -23,7 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark would otherwise average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -41,12 +40,6 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy when work must be spread by rows, not by bytes."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of figures as a DataFrame. They go through Arrow, so no Python worker starts."""
     records = [dict(zip(schema.names, row)) for row in rows]

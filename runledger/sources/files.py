@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,13 +78,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    path = f"{_shared_root(spark)}/runledger-{purpose}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    return path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/runledger-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    own_folder = _new_folder(spark, purpose)
+    file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
-    return path
+    return own_folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -103,3 +110,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and tells Spark their real size.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, "step"), "rows")
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves no scratch files behind."""
+    own_folder = _new_folder(rows.sparkSession, "batch")
+    try:
+        yield write_table(rows, own_folder, "rows")
+    finally:
+        file_system, location = _locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)

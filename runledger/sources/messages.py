@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from runledger import schemas
@@ -73,42 +73,47 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with a table of valid messages and, beside it, a quarantine of the others.
+    """A folder of decoded messages: the valid ones, and a quarantine of the others.
 
-    One write fills both, so each message is parsed once and can never be in neither.
+    Both go out in one write, so each message is parsed once and can never be in neither.
     """
 
     spark: SparkSession
     folder: str
     message_format: MessageFormat
 
-    def _routed(self, messages: DataFrame) -> DataFrame:
-        verdict = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-        return decode(messages, self.message_format).withColumn("verdict", verdict)
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/messages"
 
     def load(self, messages: DataFrame) -> None:
         """Decode and append a batch of messages."""
-        writer = self._routed(messages).write.mode("append").partitionBy("verdict")
-        writer.parquet(f"{self.folder}/messages")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that decodes and appends a stream, each message once across restarts."""
-        return (
-            self._routed(stream)
-            .writeStream.format("parquet")
-            .partitionBy("verdict")
-            .option("path", f"{self.folder}/messages")
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
-        )
+        decode(messages, self.message_format).write.mode("append").parquet(self._path)
 
-    def _read(self, verdict: str) -> DataFrame:
-        extra = schemas.columns(raw=schemas.STRING, reason=schemas.STRING, verdict=schemas.STRING)
-        schema = StructType(self.message_format.schema.fields + extra.fields)
-        landed = self.spark.read.schema(schema).parquet(f"{self.folder}/messages")
-        return landed.where(F.col("verdict") == verdict)
+    def start(self, stream: DataFrame, until_idle: bool = False) -> StreamingQuery:
+        """Decode and append a stream of messages, each once across restarts."""
+        writer = decode(stream, self.message_format).writeStream.format("parquet")
+        if until_idle:
+            writer = writer.trigger(availableNow=True)
+        return writer.start(self._path, checkpointLocation=f"{self.folder}/_checkpoint")
 
     def valid(self) -> DataFrame:
-        return self._read("valid").select(*self.message_format.schema.names)
+        """The valid messages landed so far."""
+        return self._valid(self.spark.read)
+
+    def follow(self) -> DataFrame:
+        """The valid messages as a stream. Call this after ``start``, to see whole batches only."""
+        return self._valid(self.spark.readStream)
 
     def quarantined(self) -> DataFrame:
-        return self._read("quarantined").select("raw", "reason")
+        """The ``raw`` text of each message that could not be decoded, with the ``reason``."""
+        landed = self._read(self.spark.read)
+        return landed.where(F.col("reason").isNotNull()).select("raw", "reason")
+
+    def _valid(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._read(reader).where(F.col("reason").isNull()).drop("raw", "reason")
+
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        verdict = schemas.columns(raw=schemas.STRING, reason=schemas.STRING)
+        schema = StructType(self.message_format.schema.fields + verdict.fields)
+        return reader.schema(schema).parquet(self._path)

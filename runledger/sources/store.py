@@ -42,12 +42,14 @@ class Table:
     """A stored table.
 
     Without a ``key``, batches append. With one, a batch's rows replace all earlier rows of the same
-    key. ``seed`` reads rows that exist outside the store and count as older than any batch.
+    key. ``seed`` reads rows that exist outside the store and count as older than any batch. If it
+    is costly, ``copy_seed`` has the first batch of an append-only table take them over for good.
     """
 
     schema: StructType
     key: tuple[str, ...] = ()
     seed: Callable[[], DataFrame] | None = None
+    copy_seed: bool = False
 
 
 class Part(NamedTuple):
@@ -167,7 +169,9 @@ class Snapshot:
         which must be part of the key if there is one. That happens right at the scan, so a small
         batch does not shuffle a large table.
         """
-        return self._present(table, self.parts(table), self.store.tables[table].seed, matching)
+        spec, parts = self.store.tables[table], self.parts(table)
+        seed = None if spec.copy_seed and parts else spec.seed
+        return self._present(table, parts, seed, matching)
 
     def read_changes(self, table: str) -> DataFrame:
         """The present rows that batches wrote, without those that only the seed has."""
@@ -221,10 +225,12 @@ class Batch(Snapshot):
 
     def write(self, table: str, rows: DataFrame, *metrics: Column) -> Written:
         """Append or upsert rows. Different tables may be written from different threads."""
-        observation = Observation()
-        rows.select(*self.store.tables[table].schema.names).observe(
-            observation, F.count("*").alias("rows"), *metrics
-        ).write.parquet(self.store.part_path(table, self._name))
+        spec, observation = self.store.tables[table], Observation()
+        rows = rows.select(*spec.schema.names)
+        if spec.copy_seed and spec.seed and not self.parts(table):
+            rows = rows.unionByName(spec.seed())
+        counted = rows.observe(observation, F.count("*").alias("rows"), *metrics)
+        counted.write.parquet(self.store.part_path(table, self._name))
         observed = observation.get
         count = observed.pop("rows")
         self._added[table] = [Part(self._name, count)] if count else []

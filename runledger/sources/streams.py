@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from runledger.operators.ordered import balanced_slices
 from runledger.sources import files
@@ -10,14 +10,10 @@ from runledger.sources import files
 LOADS = 3
 
 
-def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below ``inbox``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(inbox)
+def inbox_reader(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that streams the files that appear anywhere below a folder, oldest first."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 class Replay:
@@ -38,7 +34,7 @@ class Replay:
         archive.withColumn("load", load).write.partitionBy("load").parquet(f"{self._folder}/staged")
 
     def stream(self) -> DataFrame:
-        return read_inbox(self.spark, self.inbox, self.schema)
+        return inbox_reader(self.spark).schema(self.schema).parquet(self.inbox)
 
     def release(self, load: int) -> None:
         """Let the load with this number, counted from 0, arrive in the inbox."""

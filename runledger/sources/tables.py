@@ -1,10 +1,13 @@
 """The input tables of one installation."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
+from runledger.sources import files
 
 INPUT_SCHEMAS = {
     "job_event_stream": schemas.EVENT_MESSAGES,
@@ -21,6 +24,13 @@ INPUT_SCHEMAS = {
     "send_results": schemas.SEND_RESULTS,
 }
 
+# Tables that an installation has only once events were projected, here or by an earlier system.
+HISTORY_SCHEMAS = {
+    "job_events": schemas.STORED_EVENT_LOG,
+    "job_host_summaries": schemas.HOST_SUMMARIES,
+    "job_output_chunks": schemas.CHUNK_INDEX,
+}
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The ``{name}`` table.")
@@ -53,5 +63,13 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        schema = (INPUT_SCHEMAS | HISTORY_SCHEMAS)[name]
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def history(self, name: str) -> Callable[[], DataFrame] | None:
+        """A reader for a table of earlier work, or ``None`` if there has been none."""
+        return partial(self.read, name) if self.has(name) else None

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.functions.times import MINUTE, time_bucket
 from runledger.operators.dedup import MESSAGE_KEY, key_blocks
 from runledger.operators.joins import matching_rows
 from runledger.operators.log_links import link_next_chunk
-from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.schemas import BIGINT, STRING, TIMESTAMP, columns
 from runledger.session import concurrently
+from runledger.sources.files import computed_once
 from runledger.sources.store import Batch, Store, Table
 
 EVENT_KEYS = "event_keys"
@@ -25,8 +25,8 @@ EVENT_COLUMNS = ("arrival", *MESSAGE_KEY, "ts", "event_type")
 CHUNK_COLUMNS = ("arrival", *MESSAGE_KEY, "ts", "storage_key")
 
 _STORED = {
-    EVENT_KEYS: Table(schemas.KEY_BLOCKS),
-    CHUNK_KEYS: Table(schemas.KEY_BLOCKS),
+    EVENT_KEYS: key_table(),
+    CHUNK_KEYS: key_table(),
     CHUNKS: Table(
         columns(execution_run_id=STRING, span=BIGINT, seq=BIGINT, ts=TIMESTAMP, storage_key=STRING)
     ),

@@ -16,9 +16,10 @@ from runledger.operators.intervals import extend_sessions
 from runledger.operators.joins import broadcast_if_small, matching_rows
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, add_totals
 from runledger.plans import views
-from runledger.plans.incremental import IncrementalJob, computed_once, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
 from runledger.session import concurrently
+from runledger.sources.files import computed_once
 from runledger.sources.store import Batch, Store, Table
 from runledger.sources.tables import Tables
 from runledger.vocabulary import FAILING_OUTCOMES
@@ -37,7 +38,7 @@ class EventMonitor(IncrementalJob):
     reads: tuple[str, ...]
 
     def __init__(self, tables: Tables, output: str):
-        stored = {EVENT_KEYS: Table(schemas.KEY_BLOCKS), FIGURES: self.figures}
+        stored = {EVENT_KEYS: key_table(), FIGURES: self.figures}
         super().__init__(Store(tables.spark, f"{output}/{self.name}", stored))
         self.tables = tables
 

@@ -16,6 +16,7 @@ from runledger.operators.joins import with_counts
 from runledger.plans.chunks import CHUNK_INDEX, ChunkIndex
 from runledger.plans.events import open_projection
 from runledger.plans.projection import RUNS
+from runledger.plans.warehouse import Warehouse
 from runledger.plans.worker import DELIVERIES
 from runledger.senders import accepting_sender
 from runledger.session import concurrently
@@ -48,12 +49,11 @@ def run_event_service(
         lambda: Replay(tables.chunk_stream, loads),
     )
     settings = Settings(data_dir, events.inbox, chunks.inbox, output_folder(spark, output))
-    service = Service(spark, settings, sender or accepting_sender(), FixedClock(now))
     for load in range(loads):
         events.release(load)
         chunks.release(load)
-        service.run_until_idle()
-    return service.run_overview()
+        Service(spark, settings, sender or accepting_sender(), FixedClock(now)).run_until_idle()
+    return Warehouse(tables, settings.output).run_overview()
 
 
 def stream_event_projection(

@@ -3,39 +3,28 @@
 import logging
 import threading
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger import schemas
 from runledger.clocks import Clock, SystemClock
-from runledger.functions.deliveries import run_of_occurrence
 from runledger.operators.dispatch import Sender
-from runledger.operators.joins import with_counts
-from runledger.plans.chunks import ChunkIndex
-from runledger.plans.projection import OUTBOX, RUNS, Counters, Projection
-from runledger.plans.worker import DELIVERIES, DeliveryLedger, DeliveryWorker
+from runledger.plans.projection import JOBS, OUTBOX, RUNS, Counters
+from runledger.plans.warehouse import CONFIGURATION, Warehouse
+from runledger.plans.worker import DeliveryWorker
 from runledger.sources import files
-from runledger.sources.streams import read_inbox
+from runledger.sources.messages import CHUNK_FORMAT, EVENT_FORMAT, Landing
+from runledger.sources.streams import inbox_reader
 from runledger.sources.tables import Tables
 from runledger.streaming import runner
 from runledger.vocabulary import LEASE_SECONDS, MAX_ATTEMPTS, POLL_SECONDS
 
 logger = logging.getLogger(__name__)
 
-REQUIRED_TABLES = (
-    "execution_runs",
-    "unified_jobs",
-    "job_templates",
-    "hosts",
-    "inventory_sources",
-    "notification_policies",
-    "notification_templates",
-    "notification_deliveries",
-)
+REQUIRED_TABLES = (RUNS, JOBS, OUTBOX, *CONFIGURATION)
+INBOX_FORMATS = ("parquet", "json")
 
 
 @dataclass(frozen=True)
@@ -46,6 +35,7 @@ class Settings:
     event_inbox: str
     chunk_inbox: str
     output: str
+    inbox_format: str = "parquet"
     max_attempts: int = MAX_ATTEMPTS
     lease_seconds: int = LEASE_SECONDS
     poll_seconds: float = POLL_SECONDS
@@ -62,8 +52,11 @@ class Settings:
             elif name != "output" and not files.exists(spark, path):
                 found.append(f"{name} {path} does not exist")
         if not found:
-            paths = map(Tables(spark, self.data_dir).path, REQUIRED_TABLES)
-            found += [f"{path} does not exist" for path in paths if not files.exists(spark, path)]
+            tables = Tables(spark, self.data_dir)
+            absent = [name for name in REQUIRED_TABLES if not tables.has(name)]
+            found += [f"{tables.path(name)} does not exist" for name in absent]
+        if self.inbox_format not in INBOX_FORMATS:
+            found.append(f"inbox_format must be one of {', '.join(INBOX_FORMATS)}")
         for name in ("max_attempts", "poll_seconds", "max_batch_bytes", "deliveries_per_pass"):
             if (value := getattr(self, name)) is not None and value <= 0:
                 found.append(f"{name} must be positive")
@@ -86,19 +79,14 @@ class Service:
     ):
         if problems := settings.problems(spark, sender):
             raise ValueError("cannot start: " + "; ".join(problems))
+        clock = clock or SystemClock()
         self.spark = spark
         self.settings = settings
-        clock = clock or SystemClock()
-        tables = Tables(spark, settings.data_dir)
-        self.projection = Projection(
-            tables, settings.output, clock, max_attempts=settings.max_attempts
-        )
-        self.chunk_index = ChunkIndex(tables, settings.output)
-        self.ledger = DeliveryLedger(
-            tables, settings.output, outbox=lambda: self.projection.store.read(OUTBOX)
+        self.warehouse = Warehouse(
+            Tables(spark, settings.data_dir), settings.output, clock, settings.max_attempts
         )
         self.worker = DeliveryWorker(
-            self.ledger,
+            self.warehouse.ledger,
             sender,
             clock,
             lease_seconds=settings.lease_seconds,
@@ -124,43 +112,35 @@ class Service:
                     stop.wait(self.settings.poll_seconds)
         return self._report()
 
-    def run_overview(self) -> DataFrame:
-        """Each run's state, with the events, chunks and delivered notices handled for it here."""
-        queued_here = self.projection.store.snapshot().read_changes(OUTBOX)
-        notices = (
-            self.ledger.store.snapshot()
-            .read_changes(DELIVERIES)
-            .where(F.col("status") == "delivered")
-            .join(queued_here, "id", "left_semi")
-            .groupBy(run_of_occurrence(F.col("occurrence_id")).alias("run"))
-            .agg(F.count("*").alias("notices_delivered"))
-        )
-        return with_counts(
-            self.projection.store.read(RUNS).select("id", "state"),
-            "id",
-            self.projection.events_per_run(),
-            self.chunk_index.chunks_per_run(),
-            notices,
-        )
-
     @contextmanager
     def _streams(self, until_idle: bool) -> Iterator[list[StreamingQuery]]:
-        inputs = (
-            (self.projection, self.settings.event_inbox, schemas.EVENT_MESSAGES),
-            (self.chunk_index, self.settings.chunk_inbox, schemas.CHUNK_MESSAGES),
-        )
-        with ExitStack() as running:
-            queries = []
-            for job, inbox, schema in inputs:
-                stream = read_inbox(self.spark, inbox, schema, self.settings.max_batch_bytes)
+        """Start the streams, and stop them afterwards. JSON is landed by a stream of its own."""
+        spark, settings, queries = self.spark, self.settings, []
+        inputs = {
+            "events": (self.warehouse.projection, settings.event_inbox, EVENT_FORMAT),
+            "chunks": (self.warehouse.chunk_index, settings.chunk_inbox, CHUNK_FORMAT),
+        }
+        try:
+            for name, (job, inbox, message_format) in inputs.items():
+                reader = inbox_reader(spark, settings.max_batch_bytes)
+                if settings.inbox_format == "json":
+                    landing = Landing(spark, f"{settings.output}/landed_{name}", message_format)
+                    queries.append(landing.start(reader.text(inbox), until_idle))
+                    if until_idle:
+                        queries[-1].awaitTermination()
+                    stream = landing.follow()
+                else:
+                    stream = reader.schema(message_format.schema).parquet(inbox)
                 queries.append(runner.start(job, stream, until_idle=until_idle))
-                running.callback(queries[-1].stop)
             yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
     def _deliver_due(self) -> bool:
         """Make one pass if anything is due. A failed pass must not take the streams down."""
         try:
-            next_due_at = self.ledger.next_due_at()
+            next_due_at = self.warehouse.ledger.next_due_at()
             if next_due_at is None or next_due_at > self.worker.clock.now():
                 return False
             return self.worker.run_cycle() > 0
@@ -169,6 +149,6 @@ class Service:
             return False
 
     def _report(self) -> Counters:
-        counters = self.projection.counters()
+        counters = self.warehouse.projection.counters()
         logger.info("totals: %s", counters)
         return counters

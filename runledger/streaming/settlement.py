@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from runledger.clocks import Clock
 from runledger.operators import delivery
-from runledger.plans.incremental import IncrementalJob, computed_once
+from runledger.plans.incremental import IncrementalJob
 from runledger.plans.worker import DeliveryLedger
 from runledger.schemas import BIGINT, INT, columns
 from runledger.session import concurrently
+from runledger.sources.files import computed_once
 from runledger.sources.store import Batch, Table
 from runledger.sources.tables import Tables
 

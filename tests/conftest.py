@@ -24,7 +24,7 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone that is not a whole number of hours from UTC exposes any reliance on it.

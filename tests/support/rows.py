@@ -1,5 +1,6 @@
 """Small hand-made tables. Columns that a row leaves out are null."""
 
+import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -42,6 +43,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def json_line(row: dict) -> str:
+    present = {name: value for name, value in row.items() if value is not None}
+    return json.dumps(present, default=datetime.isoformat, ensure_ascii=False)
+
+
 def event(arrival: int, seq: int, event_type: str, run: str = "r1", **more) -> dict:
     key = {"arrival": arrival, "execution_run_id": run, "seq": seq}
     return key | {"event_type": event_type, "ts": at(arrival), "received_at": at(arrival)} | more

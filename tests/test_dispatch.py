@@ -28,8 +28,8 @@ def test_no_error_or_hang_of_a_sender_stops_the_job(spark):
         if request.delivery_id % 5 == 3:
             raise SendError(503, "busy", 1)
 
-    sender = Sender(send, timeout_seconds=0.5, concurrency=2)
-    results = dispatch(requests(spark, [(n, 1) for n in range(40)]), sender)
+    sender = Sender(send, timeout_seconds=0.5, concurrency=2, deliveries_per_task=20)
+    results = dispatch(requests(spark, [(n, 1) for n in range(40)]), sender, 40)
     assert not {"config", "payload"} & set(results.columns)
     success, unknown = (None, None, None, None), ("untyped", None, None, None)
     answers = [success, unknown, unknown, ("typed", "503", "busy", True), success]
@@ -44,7 +44,7 @@ def test_nothing_is_sent_after_a_final_answer_even_across_batches(spark):
 
     planned = requests(spark, [(n, number) for n in range(30) for number in range(9, -1, -1)])
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        made = tuples(dispatch(planned, Sender(send)), "delivery_id", "attempt_number")
+        made = tuples(dispatch(planned, Sender(send), 30), "delivery_id", "attempt_number")
     assert made == [(n, number) for n in range(30) for number in range(n % 10 + 1)]
 
 

@@ -11,7 +11,7 @@ from runledger.sources.messages import CHUNK_FORMAT, EVENT_FORMAT, Landing, deco
 from runledger.sources.tables import Tables
 from runledger.vocabulary import TASK_OUTCOMES
 from tests.support.compare import assert_matches_sql, records, tuples
-from tests.support.rows import chunk, event, frame
+from tests.support.rows import chunk, event, frame, json_line
 
 DOCUMENTS = [
     '{"outcome":"ok","scope":"task","n":7}',
@@ -56,28 +56,23 @@ def test_damaged_documents_read_as_with_a_strict_parser(spark):
         assert number == (n if type(n) is int and -(2**63) <= n < 2**63 else None), text
 
 
-def line(row: dict) -> str:
-    present = {name: value for name, value in row.items() if value is not None}
-    return json.dumps(present, default=lambda moment: moment.isoformat(), ensure_ascii=False)
-
-
 def test_each_bad_message_gets_its_reason(spark):
     good = event(1, 1, "TASK_OK")
     reasons = {
-        line(good | {"unknown": [1]}): None,
-        line(good | {"ts": "2025-03-01T05:45:01+05:45"}): None,
-        line(good)[:-1]: "malformed_json",
-        line(good) + line(good): "malformed_json",
-        f"[{line(good)}]": "malformed_json",
+        json_line(good | {"unknown": [1]}): None,
+        json_line(good | {"ts": "2025-03-01T05:45:01+05:45"}): None,
+        json_line(good)[:-1]: "malformed_json",
+        json_line(good) + json_line(good): "malformed_json",
+        f"[{json_line(good)}]": "malformed_json",
         "": "malformed_json",
-        line(good | {"seq": "1"}): "wrong_type:seq",
-        line(good | {"seq": 1.5}): "wrong_type:seq",
-        line(good | {"seq": 2**63}): "wrong_type:seq",
-        line(good | {"host": 7}): "wrong_type:host",
-        line(good | {"ts": 1740787200}): "wrong_type:ts",
-        line(good | {"ts": "2025-03-01T00:00:01"}): "wrong_type:ts",
-        line(good | {"ts": "2025-02-30T00:00:00Z"}): "wrong_type:ts",
-        line(good | {"execution_run_id": None}): "missing:execution_run_id",
+        json_line(good | {"seq": "1"}): "wrong_type:seq",
+        json_line(good | {"seq": 1.5}): "wrong_type:seq",
+        json_line(good | {"seq": 2**63}): "wrong_type:seq",
+        json_line(good | {"host": 7}): "wrong_type:host",
+        json_line(good | {"ts": 1740787200}): "wrong_type:ts",
+        json_line(good | {"ts": "2025-03-01T00:00:01"}): "wrong_type:ts",
+        json_line(good | {"ts": "2025-02-30T00:00:00Z"}): "wrong_type:ts",
+        json_line(good | {"execution_run_id": None}): "missing:execution_run_id",
     }
     values = frame(spark, "value binary", [(text.encode(),) for text in reasons])
     assert tuples(decode(values, EVENT_FORMAT), "raw", "reason", "ts") == [
@@ -87,7 +82,7 @@ def test_each_bad_message_gets_its_reason(spark):
 
 
 def test_events_survive_a_trip_through_json_lines(spark, odd_dir, tmp_path, output):
-    lines = [line(row) for row in records(Tables(spark, odd_dir).event_stream)]
+    lines = [json_line(row) for row in records(Tables(spark, odd_dir).event_stream)]
     path = tmp_path / "events.jsonl"
     path.write_text("\n".join([*lines, "not json"]), encoding="utf-8")
     landing = Landing(spark, output, EVENT_FORMAT)
@@ -102,9 +97,8 @@ def test_a_restarted_stream_lands_no_message_twice(spark, tmp_path, output):
     landing = Landing(spark, output, CHUNK_FORMAT)
     for number in (1, 2):
         pointer = chunk(number, number)
-        lines = [line(pointer), line(pointer), line(pointer | {"storage_key": None})]
+        lines = [json_line(pointer), json_line(pointer), json_line(pointer | {"storage_key": None})]
         (inbox / f"{number}.jsonl").write_text("\n".join(lines))
-        writer = landing.writer(spark.readStream.text(str(inbox)))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        landing.start(spark.readStream.text(str(inbox)), until_idle=True).awaitTermination()
     assert tuples(landing.valid(), "arrival") == [(1,), (1,), (2,), (2,)]
     assert tuples(landing.quarantined(), "reason") == [("missing:storage_key",)] * 2

@@ -12,6 +12,7 @@ from runledger import catalog, cli, schemas
 from runledger.operators.dispatch import Sender, SendError
 from runledger.plans.worker import ATTEMPTS
 from runledger.senders import accepting_sender
+from runledger.sources.messages import EVENT_FORMAT, Landing
 from runledger.streaming.service import Service, Settings
 from tests.support.compare import tuples
 from tests.support.rows import (
@@ -19,6 +20,7 @@ from tests.support.rows import (
     chunk,
     event,
     job,
+    json_line,
     policy,
     run,
     target,
@@ -54,6 +56,7 @@ def command(spark, monkeypatch):
         ({"output": ""}, "output is not set"),
         ({"event_inbox": "/no/such/folder"}, "event_inbox /no/such/folder does not exist"),
         ({"data_dir": "/"}, "execution_runs.parquet does not exist"),
+        ({"inbox_format": "xml"}, "inbox_format must be one of"),
         ({"max_attempts": 0}, "max_attempts must be positive"),
         ({"lease_seconds": 30}, "shorter than the lease"),
     ],
@@ -85,23 +88,38 @@ def test_a_restarted_service_resumes_and_retries_without_new_input(spark, settin
             raise SendError("busy", "try again", True)
 
     service, stop = Service(spark, settings, Sender(busy_at_first)), threading.Event()
-    assert tuples(service.run_overview()) == [("r1", "running", 1, 1, 1)]
+    assert tuples(service.warehouse.run_overview()) == [("r1", "running", 1, 1, 1)]
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(service.run, stop)
         try:
             later = [event(2, 1, "JOB_STARTED"), event(3, 2, "JOB_COMPLETED")]
             write_rows(Path(settings.event_inbox, "2.parquet"), schemas.EVENT_MESSAGES, later)
             deadline = time.monotonic() + 180
-            while len(service.ledger.store.snapshot().parts(ATTEMPTS)) < 3 and not running.done():
+            ledger = service.warehouse.ledger.store
+            while len(ledger.snapshot().parts(ATTEMPTS)) < 3 and not running.done():
                 assert time.monotonic() < deadline
                 time.sleep(0.2)
         finally:
             stop.set()
     assert running.result().terminal_transitions["successful"] == 1
-    assert tuples(service.run_overview()) == [("r1", "successful", 2, 1, 2)]
+    assert tuples(service.warehouse.run_overview()) == [("r1", "successful", 2, 1, 2)]
     assert not spark.streams.active
 
 
+def test_the_service_takes_json_lines_and_quarantines_what_it_cannot_read(spark, settings, tmp_path):
+    inboxes = {"event_inbox": tmp_path / "event_lines", "chunk_inbox": tmp_path / "chunk_lines"}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+    lines = [json_line(event(1, 1, "JOB_COMPLETED")), "made-up garbage"]
+    (inboxes["event_inbox"] / "1.jsonl").write_text("\n".join(lines))
+    paths = {name: str(inbox) for name, inbox in inboxes.items()}
+    service = Service(spark, replace(settings, inbox_format="json", **paths), accepting_sender())
+    assert service.run_until_idle().events_projected == 1
+    assert tuples(service.warehouse.run_overview()) == [("r1", "successful", 1, 0, 1)]
+    landing = Landing(spark, f"{settings.output}/landed_events", EVENT_FORMAT)
+    assert tuples(landing.quarantined()) == [("made-up garbage", "malformed_json")]
+
+
 def test_the_command_line_lists_every_query_with_its_purpose(command, capsys):
     command("list")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,6 +1,7 @@
 """The delivery worker: retries, exhaustion, leases and what must never be stored."""
 
 import json
+import os
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -119,13 +120,28 @@ def test_a_live_lease_is_respected_and_an_expired_one_counts_as_an_attempt(stage
 def test_the_result_of_a_worker_that_lost_its_lease_is_ignored(stage):
     scene = stage(delivery())
     slow = scene.worker(0, name="slow")
-    results = slow.send(slow.claim().rows)
+    results = slow.send(slow.claim())
     scene.worker(50, name="successor").claim()
     slow.record(results, finished_at=at(60))
     assert scene.deliveries("status", "lease_owner") == [("sending", "successor")]
     assert scene.attempts("failure_code") == [(1, "worker_lease_expired")]
 
 
+def test_a_task_that_dies_sends_again_but_is_recorded_once(stage):
+    scene = stage(delivery())
+    calls = scene.calls
+
+    def die_after_first_send(request):
+        earlier = len(list(calls.iterdir()))
+        (calls / f"{request.idempotency_key} #{earlier}").touch()
+        if not earlier:
+            os._exit(1)
+
+    DeliveryWorker(scene.ledger, Sender(die_after_first_send), FixedClock(at(0))).run_cycle()
+    assert scene.sends() == ["key-1 #0", "key-1 #1"]
+    assert scene.attempts("outcome") == [(1, "delivered")]
+
+
 def test_a_limited_pass_takes_the_longest_due_and_leaves_the_rest_for_the_next(stage):
     scene = stage(delivery(1), delivery(2), delivery(3, next_attempt_at=at(-1)))
     worker = scene.worker(0, limit=2)
