@@ -91,7 +91,7 @@ def member_types(outlined: Column) -> Column:
     def entries(members: Column) -> Column:
         return F.transform(
             F.array_distinct(F.map_keys(members)),
-            lambda name: F.struct(name.alias("member"), json_type(members[name]).alias("json_type")),
+            lambda key: F.struct(key.alias("member"), json_type(members[key]).alias("json_type")),
         )
 
     return F.transform(F.array(parse_object(outlined, "map<string,string>")), entries)[0]

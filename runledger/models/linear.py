@@ -38,42 +38,50 @@ def traits(**values: Column) -> Column:
 
 
 def _fit(
-    estimator: LogisticRegression | LinearRegression,
-    examples: DataFrame,
-    penalty: float,
-    prior_labels: tuple[float, float],
+    estimator: LogisticRegression | LinearRegression, weighted: DataFrame, penalty: float
 ) -> PipelineModel:
-    """Fit on the columns ``traits`` and ``label``.
+    """Fit on examples that were added up into rows of ``traits``, ``label`` and ``weight``.
 
-    The penalty weighs like a fixed number of examples, so rare traits are pulled towards the mean
-    and common ones are not. Two examples without traits stand for what is believed without data;
-    they keep the fit defined when there are no examples, or all have the same label.
+    The iterations then cost the same however many examples there are. The penalty weighs like a
+    fixed number of examples, so rare traits are pulled towards the mean and common ones are not.
     """
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("traits"),
-        F.explode(F.array(*map(F.lit, prior_labels))).alias("label"),
-    )
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(
-        regParam=penalty / (examples.count() + len(prior_labels)),
+        weightCol="weight",
+        regParam=penalty / weighted.agg(F.sum("weight")).first()[0],
         standardization=False,
         maxIter=MOST_ITERATIONS,
         tol=TOLERANCE,
     )
-    training = hashing.transform(examples.select("traits", "label").unionByName(prior))
-    return PipelineModel([hashing, estimator.fit(training)])
+    return PipelineModel([hashing, estimator.fit(hashing.transform(weighted))])
+
+
+def _with_prior(examples: DataFrame, labels: tuple[float, float]) -> DataFrame:
+    """Add two examples without traits, which stand for what is believed without any data.
+
+    They keep the fit defined when there are no examples, or when all have the same label.
+    """
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array().cast("array<string>").alias("traits"),
+        F.explode(F.array(*map(F.lit, labels))).alias("label"),
+    )
+    return examples.select("traits", "label").unionByName(prior)
 
 
 def fit_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
-    """A logistic regression for labels 0 and 1."""
-    return _fit(LogisticRegression(family="binomial"), examples, penalty, (0.0, 1.0))
+    """A logistic regression from ``traits`` to a ``label`` of 0 or 1."""
+    tallies = _with_prior(examples, (0.0, 1.0)).groupBy("traits", "label")
+    weighted = tallies.agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression(family="binomial"), weighted, penalty)
 
 
 def fit_regressor(
     examples: DataFrame, penalty: float, prior_labels: tuple[float, float]
 ) -> PipelineModel:
-    """A ridge regression."""
-    return _fit(LinearRegression(solver="l-bfgs"), examples, penalty, prior_labels)
+    """A ridge regression from ``traits`` to a numeric ``label``."""
+    bands = _with_prior(examples, prior_labels).groupBy("traits", F.floor("label").alias("band"))
+    weighted = bands.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return _fit(LinearRegression(solver="l-bfgs"), weighted, penalty)
 
 
 def positive_probability() -> Column:

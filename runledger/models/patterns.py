@@ -25,6 +25,9 @@ PARAMETER = "<*>"
 # A word is fixed if it is in this share of as many lines as the common words of its line are.
 FIXED_WORD_SHARE = 0.6
 
+# A place that never holds more than this many words tells messages apart; it is no parameter.
+MOST_KEYWORDS = 3
+
 # A day surges if it has this many times the expected lines, by this many standard deviations.
 SURGE_FACTOR = 3
 SURGE_SCORE = 5
@@ -43,7 +46,7 @@ def output_lines(events: DataFrame) -> DataFrame:
 
 def line_patterns(lines: DataFrame) -> DataFrame:
     """The ``pattern`` of each distinct ``line``. ``lines`` is read several times."""
-    line, support = F.col("line"), F.col("support")
+    line = F.col("line")
     distinct = lines.select(line).distinct().withColumn("line_id", F.unhex(F.md5(line)))
     place = ["shape", "position", "word"]
     words = distinct.withColumn("shape", F.xxhash64(F.regexp_replace(line, WORD, "w"))).select(
@@ -51,25 +54,32 @@ def line_patterns(lines: DataFrame) -> DataFrame:
         "shape",
         F.posexplode(F.regexp_extract_all(line, F.lit(WORD), 0)).alias("position", "word"),
     )
-    shared = aggregate_apart(words, place, F.count("*").alias("lines")).where(F.col("lines") > 1)
-    in_order = F.collect_list(F.struct("position", F.coalesce("lines", F.lit(1)).alias("lines")))
-    supports = (
+    tallies = words.groupBy(*place).agg(F.count("*").alias("lines"))
+    variety = aggregate_apart(tallies, ["shape", "position"], F.count("*").alias("choices"))
+    shared = tallies.where(F.col("lines") > 1).join(variety, ["shape", "position"])
+    evidence = F.struct("position", F.coalesce("lines", F.lit(1)).alias("lines"), "choices")
+    support = F.col("evidence.lines")
+    upper_quartile = F.get(F.sort_array(support), (F.size(support) * 0.75).cast("int"))
+    fixed = F.zip_with(
+        "evidence",
+        F.array_repeat(upper_quartile * FIXED_WORD_SHARE, F.size(support)),
+        lambda word, needed: (word["lines"] >= needed) | (word["choices"] <= MOST_KEYWORDS),
+    )
+    verdicts = (
         words.join(shared, place, "left")
         .groupBy("line_id")
-        .agg(F.sort_array(in_order)["lines"].alias("support"))
+        .agg(F.sort_array(F.collect_list(evidence)).alias("evidence"))
+        .select("line_id", fixed.alias("fixed"))
     )
 
-    upper_quartile = F.get(F.sort_array(support), (F.size(support) * 0.75).cast("int"))
     masked = F.zip_with(
         F.regexp_extract_all(line, F.lit(WORD), 0),
-        support,
-        lambda word, n: F.when(n >= F.col("common") * FIXED_WORD_SHARE, word).otherwise(PARAMETER),
+        "fixed",
+        lambda word, stays: F.when(stays, word).otherwise(PARAMETER),
     )
     pieces = F.zip_with(F.split(line, WORD), masked, lambda gap, word: F.concat_ws("", gap, word))
-    return (
-        distinct.join(supports, "line_id", "left")
-        .withColumn("common", upper_quartile)
-        .select(line, F.coalesce(F.array_join(pieces, ""), line).alias("pattern"))
+    return distinct.join(verdicts, "line_id", "left").select(
+        line, F.coalesce(F.array_join(pieces, ""), line).alias("pattern")
     )
 
 

@@ -26,10 +26,11 @@ def seasonal_forecast(hours: DataFrame) -> DataFrame:
     """
     weekday = F.weekday(utc_date("hour_start"))
     hour_of_day = F.pmod(time_bucket("hour_start", HOUR), F.lit(HOURS_PER_DAY))
+    alike_hours = Window.partitionBy(weekday >= 5, hour_of_day)
     usual, known = F.col("usual"), F.col("known")
     day_factor = F.median(F.try_divide(known, usual)).over(Window.partitionBy(weekday))
     return (
-        hours.withColumn("usual", F.median(known).over(Window.partitionBy(weekday >= 5, hour_of_day)))
+        hours.withColumn("usual", F.median(known).over(alike_hours))
         .withColumn("predicted_events", F.coalesce(usual * day_factor, usual, F.lit(0.0)))
         .drop("usual")
     )

@@ -38,14 +38,17 @@ def _given_up(at: Instant) -> Changes:
     return _failed(at) | _failure("attempts_exhausted") | _released(at)
 
 
-def _update(deliveries: DataFrame, *cases: tuple[Column, Changes]) -> DataFrame:
+def _update(deliveries: DataFrame, *cases: tuple[Column, Changes], otherwise: Changes) -> DataFrame:
     """Give each row the changes of the first case that it meets, as one projection."""
     updated = {}
-    for name in dict.fromkeys(name for _, changes in cases for name in changes):
-        value = F.col(name)
-        for condition, changes in reversed(cases):
-            value = F.when(condition, changes.get(name, F.col(name))).otherwise(value)
-        updated[name] = value
+    for name in dict.fromkeys(name for _, changes in cases for name in changes) | otherwise:
+        stored = F.col(name)
+        (condition, changes), *others = cases
+        value = F.when(condition, changes.get(name, stored))
+        for condition, changes in others:
+            value = value.when(condition, changes.get(name, stored))
+        value = value.otherwise(otherwise.get(name, stored))
+        updated[name] = value.cast(schemas.DELIVERIES[name].dataType.simpleString())
     return deliveries.withColumns(updated)
 
 
@@ -88,7 +91,8 @@ def unlogged(new_attempts: DataFrame, attempt_log: DataFrame) -> DataFrame:
 
 def give_up(due_rows: DataFrame, at: Instant) -> DataFrame:
     """Only the due rows that are ``out_of_attempts``, as failed deliveries."""
-    return _update(due_rows.where(out_of_attempts()), (F.lit(True), _given_up(at)))
+    spent = out_of_attempts()
+    return _update(due_rows.where(spent), (spent, _given_up(at)), otherwise={})
 
 
 def claim(
@@ -106,7 +110,7 @@ def claim(
         "failure_reason": None,
         "updated_at": instant(at),
     }
-    claimed = _update(due_rows, (out_of_attempts(), _given_up(at)), (F.lit(True), leased))
+    claimed = _update(due_rows, (out_of_attempts(), _given_up(at)), otherwise=leased)
     return claimed.select(*schemas.DELIVERIES.names)
 
 
@@ -218,10 +222,10 @@ def plan_attempts(claimed: DataFrame, most: int = 1) -> DataFrame:
 
 def unsendable_results(planned: DataFrame) -> DataFrame:
     """A permanent failure, without a send, for each planned delivery whose target is gone."""
-    lacks_target = ~F.col("target_available") & (F.col("attempt_number") == F.col("claimed_attempt"))
+    is_first = F.col("attempt_number") == F.col("claimed_attempt")
     answer = {"error_kind": "typed", **_failure("target_unavailable"), "retryable": False}
     return (
-        planned.where(lacks_target)
+        planned.where(~F.col("target_available") & is_first)
         .drop("config", "payload")
         .withColumns({name: F.lit(value) for name, value in answer.items()})
     )
@@ -282,5 +286,5 @@ def settle(answered_rows: DataFrame) -> DataFrame:
         (F.col("result.outcome") == "delivered", reported | delivered),
         (retryable & (F.col("attempt_count") < F.col("max_attempts")), reported | retrying),
         (retryable, _given_up(at)),
-        (F.lit(True), reported | _failed(at)),
+        otherwise=reported | _failed(at),
     )

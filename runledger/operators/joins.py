@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows fit the session's broadcast threshold, by file or cache size. Runs no job."""
+    """Whether the rows fit the session's broadcast threshold, by file size. Runs no job."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -43,7 +43,8 @@ def balanced_slices(rows: DataFrame, *position: Column, slices: int | None = Non
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(borders).bit_length()))))
 
     def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+        further = passed + stride
+        return F.when(F.get(listed, further - 1) <= place, further).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), bisect)
 

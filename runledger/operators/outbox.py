@@ -14,8 +14,8 @@ from runledger.functions.json_text import integer_member
 from runledger.functions.times import Instant, instant
 from runledger.vocabulary import MAX_ATTEMPTS, SUBJECT_NAME_LENGTH
 
-# New ids are dealt out in this many interleaved lanes, each numbered by a task of its own.
-ID_LANES = 1024
+# New ids are dealt out in this many interleaved lanes, each of which is numbered by itself.
+ID_LANES = 1 << 16
 
 
 def _named_source() -> Column:
@@ -100,6 +100,7 @@ def match_policies(occurrences: DataFrame, jobs: DataFrame, subscribed: DataFram
         F.lit("inventory_source"),
         _named_source(),
     )
+    each_link = F.explode(links).alias("resource_type", "link_id")
     linked_jobs = jobs.select(
         F.col("id").alias("unified_job_id"),
         F.col("name").alias("job_name"),
@@ -108,7 +109,7 @@ def match_policies(occurrences: DataFrame, jobs: DataFrame, subscribed: DataFram
     )
     return (
         occurrences.join(linked_jobs, "unified_job_id")
-        .select(*occurrences.columns, "job_name", F.explode(links).alias("resource_type", "link_id"))
+        .select(*occurrences.columns, "job_name", each_link)
         .join(subscribed, ["resource_type", "link_id", "event"])
         .drop("link_id")
     )

@@ -130,15 +130,17 @@ def with_stored_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("event_data", payload).drop("diagnostic")
 
 
-def without_replaced_data(messages: DataFrame) -> DataFrame:
-    """Blank the ``event_data`` that a diagnostic will replace, so that it is not shuffled."""
-    needed = F.when(F.col("diagnostic").isNull(), F.col("event_data"))
-    return messages.withColumn("event_data", needed)
+def event_log_rows(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """The log rows of ``events``, which are some of ``messages`` after ``resolve_hosts``.
 
-
-def event_log_rows(events: DataFrame) -> DataFrame:
-    """Shape events that went through ``resolve_hosts`` into rows of the stored event log."""
-    shaped = with_stored_payload(with_outcome(events)).withColumnRenamed("ts", "created_at")
+    Only the ids are taken from ``events``, so choosing and resolving them never carries a payload.
+    Payloads are shuffled once, by ``arrival``, on which no value is hot.
+    """
+    chosen = events.select("arrival", "unified_job_id", "host_id")
+    unreplaced_data = F.when(F.col("diagnostic").isNull(), F.col("event_data"))
+    whole = distinct_messages(messages.withColumn("event_data", unreplaced_data))
+    rows = whole.drop("unified_job_id").join(chosen.hint("merge"), "arrival")
+    shaped = with_stored_payload(with_outcome(rows)).withColumnRenamed("ts", "created_at")
     return shaped.select(*schemas.STORED_EVENT_LOG.names)
 
 

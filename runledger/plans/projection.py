@@ -10,6 +10,7 @@ from runledger import schemas
 from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, resolve
 from runledger.operators.dedup import key_blocks, keys_per_run
+from runledger.operators.joins import matching_rows
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
 from runledger.plans import views
 from runledger.plans.incremental import IncrementalJob, key_table, new_messages
@@ -86,9 +87,8 @@ class Projection(IncrementalJob):
 
     def log_events(self, batch: Batch, messages: DataFrame, registry: resolve.Registry) -> Written:
         """Append the new events of known runs to the log."""
-        fresh = new_messages(batch, EVENT_KEYS, resolve.without_replaced_data(messages))
-        events = resolve.resolve_hosts(fresh, registry)
-        return batch.write(EVENT_LOG, resolve.event_log_rows(events))
+        events = resolve.resolve_hosts(new_messages(batch, EVENT_KEYS, messages), registry)
+        return batch.write(EVENT_LOG, resolve.event_log_rows(events, messages))
 
     def hold_events(
         self, batch: Batch, messages: DataFrame, runs: DataFrame, still_held: DataFrame
@@ -144,6 +144,16 @@ class Projection(IncrementalJob):
         now = self.clock.now()
         batch.write(OUTBOX, outbox.pending_deliveries(notices, queued, now, self.max_attempts))
 
+    def retry_held(self) -> None:
+        """Project the held events whose run has appeared, without waiting for another batch."""
+        stored = self.store.snapshot()
+        if not stored.parts(HELD_EVENTS):
+            return
+        held = stored.read(HELD_EVENTS)
+        awaited = held.select(F.col("execution_run_id").alias("id"))
+        if not matching_rows(self.tables.runs, awaited).isEmpty():
+            self.apply(held.limit(0))
+
     def take_in(self, runs: DataFrame | None = None, jobs: DataFrame | None = None) -> None:
         """Store whole run or job rows that were changed from outside, as by a reconciler.
 

@@ -81,8 +81,7 @@ def stored_history(tables: Tables) -> History:
         stored = tables.read(name).select(*from_stream.columns)
         return stored.union(unseen(from_stream, key_blocks(stored)))
 
-    distinct = first_copies(resolve.without_replaced_data(tables.event_stream))
-    events = resolve.event_log_rows(resolve.resolve_hosts(distinct, views.registry(tables)))
+    events = resolve.event_log_rows(views.hosted_events(tables), tables.event_stream)
     return History(
         tables.jobs,
         tables.runs,

@@ -5,7 +5,6 @@ reading or parsing them.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runledger.operators import lifecycle, resolve
 from runledger.operators.dedup import first_copies

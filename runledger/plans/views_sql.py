@@ -27,7 +27,8 @@ def floor_time(ts: str, span: int) -> str:
 
 def nearest_rank(value: str, percent: int) -> str:
     """SQL for the aggregate that picks the value at ascending place ``ceil(percent * n / 100)``."""
-    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[(count({value}) * {percent} + 99) // 100]"
+    place = f"(count({value}) * {percent} + 99) // 100"
+    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[{place}]"
 
 
 VIEWS = f"""
@@ -82,7 +83,8 @@ turns AS (
 moves AS (
     SELECT *, target_state IN {TERMINAL} AS terminal,
         CASE target_state
-            WHEN 'running' THEN 'started' WHEN 'successful' THEN 'success' WHEN 'failed' THEN 'error'
+            WHEN 'running' THEN 'started' WHEN 'successful' THEN 'success'
+            WHEN 'failed' THEN 'error'
         END AS notification_event
     FROM turns
     WHERE run_state NOT IN {TERMINAL} AND run_state <> target_state

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.clocks import Clock, SystemClock
+from runledger.functions.deliveries import due_at
 from runledger.functions.times import Instant, instant, micros
 from runledger.operators import delivery
 from runledger.operators.dispatch import Sender, dispatch
 from runledger.session import concurrently
 from runledger.sources.files import write_table
-from runledger.sources.store import Batch, Store, Table, Written
+from runledger.sources.store import Batch, Snapshot, Store, Table, Written
 from runledger.sources.tables import Tables
 from runledger.vocabulary import LEASE_SECONDS
 
@@ -56,13 +57,29 @@ class DeliveryLedger:
         }
         self.tables = tables
         self.store = Store(tables.spark, f"{output}/delivery", stored | further_tables)
+        self._lowest_open_id: int | None = None
 
     def next_due_at(self) -> datetime | None:
-        """When a worker is needed next, or ``None`` if no delivery will ever be due."""
-        due_rows = delivery.due(self.store.read(DELIVERIES), None)
-        earliest = due_rows.agg(micros(F.min("due_at"))).first()[0]
+        """When a worker is needed next, or ``None`` if no delivery will ever be due.
+
+        Ids only grow and settled deliveries stay settled. This therefore also notes the lowest id
+        that can still fall due, and later passes skip the files of all the history below it.
+        """
+        earliest, lowest_id = (
+            self._of_interest(self.store.snapshot())
+            .agg(
+                micros(F.min(due_at())),
+                F.coalesce(F.min(F.when(due_at().isNotNull(), F.col("id"))), F.max("id")),
+            )
+            .first()
+        )
+        self._lowest_open_id = lowest_id
         return None if earliest is None else _EPOCH + timedelta(microseconds=earliest)
 
+    def _of_interest(self, snapshot: Snapshot) -> DataFrame:
+        deliveries, lowest = snapshot.read(DELIVERIES), self._lowest_open_id
+        return deliveries if lowest is None else deliveries.where(F.col("id") >= lowest)
+
     def claim(
         self,
         pick: Callable[[DataFrame], DataFrame],
@@ -76,7 +93,7 @@ class DeliveryLedger:
         """
 
         def update(batch: Batch) -> Written:
-            due_rows = pick(batch.read(DELIVERIES))
+            due_rows = pick(self._of_interest(batch))
             claimed = batch.write(DELIVERIES, delivery.claim(due_rows, owner, at, lease_seconds))
             if claimed.count:
                 logged = batch.read(ATTEMPTS, claimed.rows.select(F.col("id").alias("delivery_id")))

@@ -61,7 +61,7 @@ def unmatched_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inventory host with its latest result and when it last worked, if any job reached it."""
+    """Every inventory host with its latest result, if any, and when it last worked."""
     tables = Tables(spark, data_dir)
     result = F.struct("ts", "arrival", "outcome", "unified_job_id")
     good_at = F.when(F.col("outcome").isin(*WORKING_OUTCOMES), F.col("ts"))
@@ -95,7 +95,8 @@ def host_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     results = materialize(
         host_results(views.hosted_events(Tables(spark, data_dir)))
         .withColumn("bad", F.col("outcome") == "unreachable")
-        .select("host_id", "ts", "arrival", bad, F.when(bad, F.col("execution_run_id")).alias("run"))
+        .withColumn("run", F.when(bad, F.col("execution_run_id")))
+        .select("host_id", "ts", "arrival", "bad", "run")
     )
     slices = balanced_slices(results, micros("ts"), F.col("arrival"))
     figures = [

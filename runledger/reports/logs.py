@@ -67,7 +67,9 @@ def unreferenced_log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded objects that no row of the chunk index points to, so their space can be freed."""
     pointers = Tables(spark, data_dir).chunk_stream
     kept = F.col("kept_storage_key")
-    index = first_copies(pointers).select(*MESSAGE_KEY, F.col("storage_key").alias("kept_storage_key"))
+    index = first_copies(pointers).select(
+        *MESSAGE_KEY, F.col("storage_key").alias("kept_storage_key")
+    )
     indexed_objects = index.select(kept.alias("storage_key")).distinct()
     return (
         first_per(pointers, ["storage_key"], "arrival")

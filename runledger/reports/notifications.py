@@ -40,7 +40,10 @@ def _attempts_with(tables: Tables, column: str) -> DataFrame:
 def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which policies job events can never trigger or only duplicate, and how much each was used."""
     tables = Tables(spark, data_dir)
-    resource_tables = {"job_template": tables.templates, "inventory_source": tables.inventory_sources}
+    resource_tables = {
+        "job_template": tables.templates,
+        "inventory_source": tables.inventory_sources,
+    }
     templates, sources = (
         table.select(F.lit(kind).alias("resource_type"), F.col("id").alias("resource_id"))
         for kind, table in resource_tables.items()
@@ -124,7 +127,7 @@ def missing_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, how many attempts were logged, how many delivered and how many leases expired."""
+    """Per delivery, the attempts logged, those that delivered and those whose lease expired."""
     tables = Tables(spark, data_dir)
     logged = tables.attempts.groupBy("delivery_id").agg(
         F.count("*").alias("logged_attempts"),

@@ -88,7 +88,8 @@ SELECT notification_template_id, count(*) AS deliveries,
     {nearest_rank("took", 50)} AS p50_seconds, {nearest_rank("took", 95)} AS p95_seconds
 FROM (
     SELECT notification_template_id, status,
-        CASE WHEN status = 'delivered' THEN {seconds("first_attempt_at", "delivered_at")} END AS took
+        CASE WHEN status = 'delivered' THEN {seconds("first_attempt_at", "delivered_at")} END
+            AS took
     FROM notification_deliveries
 ) d
 GROUP BY notification_template_id

@@ -164,8 +164,8 @@ def run_duration_outliers(
     duration, median_x2, spread_x4 = F.col("duration"), F.col("median_x2"), F.col("spread_x4")
     runs = _timed_runs(Tables(spark, data_dir)).dropna(subset=[TEMPLATE, "duration"])
     established = runs.groupBy(TEMPLATE).count().where(F.col("count") >= least_runs)
-    medians = _twice_the_median(runs, duration, "median_x2").join(established, TEMPLATE, "left_semi")
-    compared = runs.join(materialize(medians), TEMPLATE)
+    medians = _twice_the_median(runs, duration, "median_x2")
+    compared = runs.join(materialize(medians.join(established, TEMPLATE, "left_semi")), TEMPLATE)
     deviations = _twice_the_median(compared, F.abs(2 * duration - median_x2), "spread_x4")
     return (
         compared.join(deviations, TEMPLATE)

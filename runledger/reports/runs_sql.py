@@ -33,8 +33,9 @@ HAVING last_heard_at < TIMESTAMPTZ '{PERIOD_CLOSED_AT}' - to_hours(1)
 DAILY_RUN_STATES = f"""{VIEWS},
 run_days AS (
     SELECT id, state,
-        unnest(generate_series(DATE '{PERIOD_FIRST_DAY}', DATE '{PERIOD_LAST_DAY}', to_days(1)))::DATE
-            AS day
+        unnest(
+            generate_series(DATE '{PERIOD_FIRST_DAY}', DATE '{PERIOD_LAST_DAY}', to_days(1))
+        )::DATE AS day
     FROM execution_runs
 )
 SELECT day, state, count(*) AS runs

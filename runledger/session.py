@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs, and helpers for working with any session."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHIPPING = threading.Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,17 +51,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it already came as an archive."""
-    package = Path(__file__).parent
+    package, context = Path(__file__).parent, spark.sparkContext
     name = f"{package.name}.zip"
-    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{files.scratch_folder(spark, 'package')}/{name}"
-    files.write_new(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{files.scratch_folder(spark, 'package')}/{name}"
+        files.write_new(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

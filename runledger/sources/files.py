@@ -114,7 +114,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream leaves no scratch files behind."""
+    """``materialize`` for the length of a block, so that streams leave no scratch files."""
     own_folder = _new_folder(rows.sparkSession, "batch")
     try:
         yield write_table(rows, own_folder, "rows")

@@ -226,7 +226,7 @@ class Batch(Snapshot):
     def write(self, table: str, rows: DataFrame, *metrics: Column) -> Written:
         """Append or upsert rows. Different tables may be written from different threads."""
         spec, observation = self.store.tables[table], Observation()
-        rows = rows.select(*spec.schema.names)
+        rows = rows.select(*spec.schema.names).to(spec.schema)
         if spec.copy_seed and spec.seed and not self.parts(table):
             rows = rows.unionByName(spec.seed())
         counted = rows.observe(observation, F.count("*").alias("rows"), *metrics)

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 REQUIRED_TABLES = (RUNS, JOBS, OUTBOX, *CONFIGURATION)
 INBOX_FORMATS = ("parquet", "json")
+RETRY_HELD_SECONDS = 30
 
 
 @dataclass(frozen=True)
@@ -98,16 +100,23 @@ class Service:
         with self._streams(until_idle=True) as queries:
             for query in queries:
                 query.awaitTermination()
+        self.warehouse.projection.retry_held()
         self.worker.drain()
         return self._report()
 
     def run(self, stop: threading.Event) -> Counters:
         """Keep going until ``stop`` is set or a stream fails. Retries fall due without input."""
+        retry_held_at = time.monotonic()
         with self._streams(until_idle=False) as queries:
             while not stop.is_set():
                 for query in queries:
                     if failure := query.exception():
                         raise failure
+                # A busy stream retries held events itself, with every batch.
+                busy = any(query.status["isDataAvailable"] for query in queries)
+                if not busy and time.monotonic() >= retry_held_at:
+                    self.warehouse.projection.retry_held()
+                    retry_held_at = time.monotonic() + RETRY_HELD_SECONDS
                 if not self._deliver_due():
                     stop.wait(self.settings.poll_seconds)
         return self._report()

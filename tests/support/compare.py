@@ -16,7 +16,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(pattern)).create_view(name)
         return pa.table(database.sql(sql))
 
 
@@ -32,7 +33,9 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def _kind(data_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return str(data_type).removeprefix("large_")
 
 
 def _same(column: str, actual, expected) -> bool:

@@ -69,6 +69,7 @@ JOB_ARGS = [None, "{}", "[]", "{", '{"vars":{"inventory_source_id":1}}'] + [
 RUN_STATES = ["pending"] * 5 + ["running", "lost", "reconciling", "queued", "failed", "canceled"]
 NOTIFICATIONS = ["started", "success", "error"] * 3 + ["approval", "timeout", "Error"]
 STATUSES = ["pending", "retrying", "sending", "sending", "delivered", "failed", "Pending"]
+ATTEMPT_OUTCOMES = ["delivered", "permanent_failure", "lost"] + ["transient_failure"] * 4
 WORKERS = ["w1", "w1", "w1", "w2", None]
 CODES = ["busy", "refused", "worker_lease_expired", "", None]
 
@@ -88,7 +89,8 @@ def _stream(draw: random.Random, run_ids: list[str], size: int, content) -> list
         ts = moment()
         key = {"arrival": arrival, "execution_run_id": run_id, "seq": seq}
         rows.append(key | {"ts": ts, "received_at": draw.choice([ts, moment()])} | content())
-    resent = [row | {"arrival": size * 9 + n} for n, row in enumerate(draw.sample(rows, size // 20))]
+    originals = draw.sample(rows, size // 20)
+    resent = [row | {"arrival": size * 9 + n} for n, row in enumerate(originals)]
     rows += resent + draw.choices(rows, k=size // 10) + [rows[0]] * 50
     draw.shuffle(rows)
     return rows
@@ -158,6 +160,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         return {"storage_key": key, "byte_length": pick([0, 7, 2**33])}
 
     run_ids = [f"{n % 16:x}-run-{n}" for n in range(5, 165)]
+    reporting_runs = run_ids[:90] + ["0-unknown", "UNKNOWN"]
     attempt_keys = {(draw.randint(1, 310), pick([0, 1, 1, 1, 2, 2, 3, 4, 40])) for _ in range(700)}
     results = [
         {
@@ -174,7 +177,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
     ]
     return write_tables(
         folder,
-        job_event_stream=_stream(draw, run_ids[:90] + ["0-unknown", "UNKNOWN"], 3000, event_content),
+        job_event_stream=_stream(draw, reporting_runs, 3000, event_content),
         log_chunk_stream=_stream(draw, run_ids[:1] + run_ids[20:100] + [""], 700, chunk_content),
         execution_runs=[stored_run(run_ids[0]) | {"unified_job_id": 1, "state": "pending"}]
         + [stored_run(run_id) for run_id in run_ids[1:]]
@@ -233,7 +236,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
             {
                 "delivery_id": delivery_id,
                 "attempt_number": number,
-                "outcome": pick(["delivered", "permanent_failure", "lost"] + ["transient_failure"] * 4),
+                "outcome": pick(ATTEMPT_OUTCOMES),
                 "failure_code": pick(CODES),
                 "started_at": at(-draw.randint(1, 90)),
                 "finished_at": at(-draw.uniform(0, 90)),

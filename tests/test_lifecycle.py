@@ -81,7 +81,8 @@ def test_the_first_run_to_end_decides_its_job(spark, progress):
     moves = lifecycle.accepted_transitions(applied)
     jobs = frame(spark, schemas.JOBS, [job(1, status="error"), job(2, status="canceled"), job(3)])
     assert moves.count() == 4
-    assert tuples(lifecycle.next_jobs(moves, jobs), "id", "status", "started_at", "finished_at") == [
+    after = lifecycle.next_jobs(moves, jobs)
+    assert tuples(after, "id", "status", "started_at", "finished_at") == [
         (1, "failed", at(1), at(2)),
         (2, "canceled", None, None),
         (3, "pending", None, None),

@@ -44,7 +44,9 @@ SELECT host_id, count(*), {", ".join(f"avg((outcome = '{o}')::INT)" for o in TAS
 FROM host_results GROUP BY host_id HAVING count(*) >= 10
 """
 
-HOURLY_VOLUMES = f"{VIEWS} SELECT {floor_time('received_at', 3600)}, count(*) FROM first_events GROUP BY 1"
+HOURLY_VOLUMES = f"""{VIEWS}
+SELECT {floor_time("received_at", 3600)}, count(*) FROM first_events GROUP BY 1
+"""
 
 
 def area_under_roc(predictions) -> float:

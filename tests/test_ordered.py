@@ -24,8 +24,8 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 @pytest.mark.parametrize("slices", [1, 3, 500])
 def test_slicing_does_not_change_totals_or_neighbors(spark, slices):
-    draw = random.Random(slices)
-    rows = [(draw.choice("aaaabc"), n // 7, n, draw.choice([None, -3, 0, 5, n])) for n in range(400)]
+    pick = random.Random(slices).choice
+    rows = [(pick("aaaabc"), n // 7, n, pick([None, -3, 0, 5, n])) for n in range(400)]
     table = frame(spark, "key string, major bigint, minor bigint, value bigint", rows)
     slice_of = balanced_slices(table, F.col("major"), F.col("minor"), slices=slices)
     order, value = SlicedOrder(["key"], ["major", "minor"], slice_of), F.col("value")
@@ -74,7 +74,8 @@ def test_key_blocks_hold_exactly_the_keys_given(spark, numbers):
 
     counted = sorted(n for n in numbers if n >= 1)
     gaps = [(low + 1, high - 1) for low, high in zip([0, *counted], counted) if high - low > 1]
-    assert tuples(missing_ranges(key_blocks(keys(counted))), "first_missing", "last_missing") == gaps
+    ranges = missing_ranges(key_blocks(keys(counted)))
+    assert tuples(ranges, "first_missing", "last_missing") == gaps
 
 
 def test_overlaps_are_those_found_by_comparing_all_pairs(spark):
@@ -89,7 +90,9 @@ def test_overlaps_are_those_found_by_comparing_all_pairs(spark):
         F.least("earlier.label", "later.label"), F.greatest("earlier.label", "later.label")
     )
     assert tuples(pairs) == [
-        (a[1], b[1]) for a, b in combinations(spans, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]
+        (a[1], b[1])
+        for a, b in combinations(spans, 2)
+        if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]
     ]
 
 
@@ -107,7 +110,8 @@ def test_long_chains_and_large_hubs_collapse_into_groups(spark):
     shuffled = random.Random(0).sample(range(1000, 1150), 150)
     memberships = [(n, 0) for n in range(2000, 2200)] + [(5000, 1)]
     for offset, chain in ((10, range(130)), (500, shuffled)):
-        memberships += [(node, offset + n + step) for n, node in enumerate(chain) for step in (0, 1)]
+        for link, node in enumerate(chain, start=offset):
+            memberships += [(node, link), (node, link + 1)]
     groups = linked_groups(frame(spark, "node bigint, link int", memberships), "node", ["link"])
     expected = lowest_of_each_group(memberships)
     assert tuples(groups) == sorted(item for item in expected.items() if item[0] != item[1])

@@ -104,8 +104,8 @@ def test_both_kinds_of_policy_queue_one_pending_delivery_each(spark, projection)
         ("job-event:r1:5:policy:1", "success", "n" * 255, "job"),
         ("job-event:sync:8:policy:2", "error", "Ops / cloud scan", "inventory sync"),
     ]
-    fresh = ("pending", 0, 5, at(100))
-    assert tuples(queued, "status", "attempt_count", "max_attempts", "next_attempt_at") == [fresh] * 2
+    retry_state = tuples(queued, "status", "attempt_count", "max_attempts", "next_attempt_at")
+    assert retry_state == [("pending", 0, 5, at(100))] * 2
     ids = [row["id"] for row in records(projection.store.read(OUTBOX))]
     assert len(set(ids)) == 3 and min(ids) == 5000
 
@@ -118,7 +118,7 @@ def test_nothing_is_queued_when_notifications_are_off(spark, tables, output):
 
 def test_events_wait_for_their_run_and_are_then_projected_once(spark, projection, tmp_path):
     early = messages(
-        spark, event(1, 1, "JOB_FAILED", "late"), event(2, 1, "JOB_STARTED", "never-registered")
+        spark, event(1, 1, "JOB_FAILED", "late"), event(2, 1, "JOB_STARTED", "later still")
     )
     projection.apply(early)
     projection.apply(early)
@@ -131,6 +131,13 @@ def test_events_wait_for_their_run_and_are_then_projected_once(spark, projection
     assert tuples(stored.read(EVENT_LOG), "event_type") == [("JOB_FAILED",)]
     assert tuples(stored.read(HELD_EVENTS), "arrival") == [(2,)]
 
+    projection.retry_held()
+    assert projection.store.version() == stored.version
+    write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run("later still")])
+    projection.retry_held()
+    assert projection.store.read(HELD_EVENTS).isEmpty()
+    assert projection.counters().events_projected == 2
+
 
 def test_only_news_revives_a_run_that_was_marked_lost(spark, projection):
     def state():
@@ -178,11 +185,12 @@ def test_a_stream_that_crashes_between_writes_ends_with_the_tables_of_a_backfill
     assert any(f"/{OUTBOX}/" in path for path in projection.store.unreferenced_folders())
 
     stored = projection.store.snapshot()
+    job_states = stored.read(JOBS).select("id", "status", "started_at", "finished_at")
     expectations = [
         (stored.read(EVENT_LOG).select(*schemas.EVENT_LOG.names), events_sql.EVENT_LOG),
         (stored.read(HOST_SUMMARIES), events_sql.HOST_SUMMARIES),
         (stored.read(RUNS), events_sql.RUN_TABLE),
-        (stored.read(JOBS).select("id", "status", "started_at", "finished_at"), events_sql.JOB_STATES),
+        (job_states, events_sql.JOB_STATES),
         (stored.read_changes(OUTBOX).select(*NOTICE_COLUMNS), events_sql.QUEUED_DELIVERIES),
         (
             stored.read(TRANSITIONS).drop("arrival"),

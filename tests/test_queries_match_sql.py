@@ -127,7 +127,8 @@ def results(request, spark):
     def result_of(query, data_dir):
         return query(spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["query"], case["tables"]): pool.submit(

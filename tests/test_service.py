@@ -106,7 +106,7 @@ def test_a_restarted_service_resumes_and_retries_without_new_input(spark, settin
     assert not spark.streams.active
 
 
-def test_the_service_takes_json_lines_and_quarantines_what_it_cannot_read(spark, settings, tmp_path):
+def test_the_service_takes_json_lines_and_quarantines_bad_ones(spark, settings, tmp_path):
     inboxes = {"event_inbox": tmp_path / "event_lines", "chunk_inbox": tmp_path / "chunk_lines"}
     for inbox in inboxes.values():
         inbox.mkdir()

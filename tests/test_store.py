@@ -57,6 +57,11 @@ def test_a_batch_that_fails_between_writes_is_never_seen(spark, store):
     assert tuples(spark.read.parquet(leftover)) == [(9, "lost")]
 
 
+def test_rows_are_stored_with_the_declared_types(spark, store):
+    store.transact(lambda batch: batch.write("log", spark.sql("SELECT NULL AS value, 1 AS id")))
+    assert tuples(store.read("log")) == [(1, None)]
+
+
 def test_a_replayed_micro_batch_is_skipped(store):
     assert write(store, (1, "a"), position=StreamPosition("stream", 0)) == [1, 1]
     assert write(store, (1, "a"), position=StreamPosition("stream", 0)) is None

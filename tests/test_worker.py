@@ -64,7 +64,8 @@ def stage(spark, tmp_path):
 
 def test_backoff_doubles_from_five_seconds_up_to_five_minutes(spark):
     number = F.col("id")
-    rows = tuples(spark.range(-2, 70).select(number, retry_delay_seconds(number), backoff_before(number)))
+    waits = spark.range(-2, 70).select(number, retry_delay_seconds(number), backoff_before(number))
+    rows = tuples(waits)
     delays = {n: delay for n, delay, _ in rows}
     assert [delays[n] for n in (0, 1, 2, 3, 6, 7, 10, 69)] == [5, 5, 10, 20, 160, 300, 300, 300]
     assert all(after[2] - before[2] == before[1] for before, after in zip(rows, rows[1:]))
@@ -79,7 +80,9 @@ def test_a_failed_send_is_retried_after_its_backoff_and_leaks_nothing(stage):
     assert scene.worker(4.999).run_cycle() == 0
     assert scene.worker(5).run_cycle() == 1
 
-    assert scene.deliveries("status", "delivered_at", "failure_code") == [("delivered", at(5), None)]
+    assert scene.deliveries("status", "delivered_at", "failure_code") == [
+        ("delivered", at(5), None)
+    ]
     assert scene.attempts("outcome") == [(1, "transient_failure"), (2, "delivered")]
     kind, config, payload = json.loads((scene.calls / "1-2").read_text())
     assert (kind, config) == ("webhook", SECRET)
@@ -91,7 +94,9 @@ def test_a_failed_send_is_retried_after_its_backoff_and_leaks_nothing(stage):
 
 def test_a_permanent_error_and_a_missing_target_fail_at_once(stage):
     scene = stage(
-        delivery(1), delivery(2, notification_template_id=6), delivery(3, notification_template_id=9)
+        delivery(1),
+        delivery(2, notification_template_id=6),
+        delivery(3, notification_template_id=9),
     )
     scene.worker(0, permanent=True).run_cycle()
     assert scene.deliveries("id", "status", "failure_code") == [
