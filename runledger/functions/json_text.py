@@ -4,6 +4,8 @@ Spark's JSON functions accept single quotes, stop reading after the first value
 ``"7"`` into the same string. Here a text counts only if all of it is one well-formed object.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ _COMPACT_OBJECT = rf"\A\{{{_listed(f'{_STRING}:{_FLAT_VALUE}')}\}}\z"
 _OUTLINE_OF_TOKEN = rf'({_STRING})(?=\s*:)|("){_STRING_CONTENT}(")|(\.[0-9]|[1-9])[0-9]*+'
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _first_of_two(text: Column) -> Column:
     """A JSON list that starts with the text. Anything after the text's first value breaks it."""
     return F.concat(F.lit("["), text, F.lit(",{}]"))
@@ -49,8 +56,7 @@ def parse_object(text: Column, data_type: str) -> Column:
         items = result["items"]
         return F.when(result["damaged"].isNull() & (F.size(items) == 2), items[0])
 
-    # Going through a lambda lets the three uses share one run of the parser.
-    return F.transform(F.array(parsed), if_whole)[0]
+    return _let(parsed, if_whole)
 
 
 def is_object(text: Column) -> Column:
@@ -94,31 +100,14 @@ def member_types(outlined: Column) -> Column:
             lambda key: F.struct(key.alias("member"), json_type(members[key]).alias("json_type")),
         )
 
-    return F.transform(F.array(parse_object(outlined, "map<string,string>")), entries)[0]
+    return _let(parse_object(outlined, "map<string,string>"), entries)
 
 
-def parse_record(text: Column) -> Column:
-    """Parse the text once for ``is_record`` and any number of calls of ``record_member``."""
-    return F.try_parse_json(_first_of_two(text))
+def variant_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members as variants, which remember their JSON type.
 
-
-def is_record(text: Column, parsed: Column) -> Column:
-    """Whether the text is one well-formed JSON object in which no member name repeats."""
-    return (
-        text.rlike(r"\A\s*\{")
-        & F.try_variant_get(parsed, "$[1]", "variant").isNotNull()
-        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    )
-
-
-def record_member(parsed: Column, name: str, as_type: str) -> Column:
-    """A struct of a member's own ``type``, such as ``STRING`` or ``BIGINT``, and its ``value``.
-
-    The type is ``VOID`` if the member is absent or null.
+    It is null unless the text is one well-formed object in which no member name repeats.
     """
-    path = f"$[0].{name}"
-    own_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    return F.struct(
-        F.coalesce(own_type, F.lit("VOID")).alias("type"),
-        F.try_variant_get(parsed, path, as_type).alias("value"),
-    )
+    members = ",".join(f"`{name}`:variant" for name in names)
+    items = F.try_parse_json(_first_of_two(text)).try_cast(f"array<struct<{members}>>")
+    return _let(items, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))

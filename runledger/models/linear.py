@@ -1,4 +1,4 @@
-"""Regularized linear models over hashed traits, and the way they are kept and judged.
+"""Regularized linear models over hashed traits, and the way they are kept and measured.
 
 A trait is a text such as ``template=7001``. Hashing needs no vocabulary, so a model has a fixed
 size however many values there are, and null or unseen values can be scored like any other.
@@ -90,7 +90,7 @@ def positive_probability() -> Column:
 
 
 def saved(model: PipelineModel, folder: str) -> PipelineModel:
-    """Write ``<folder>/model`` and load it back, so that what is judged is what was kept."""
+    """Write ``<folder>/model`` and load it back, so that what is measured is what was kept."""
     model.save(f"{folder}/model")
     return PipelineModel.load(f"{folder}/model")
 

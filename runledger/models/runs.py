@@ -16,7 +16,7 @@ from runledger.plans import views
 from runledger.sources.files import materialize, output_folder, write_table
 from runledger.sources.tables import Tables
 
-# A run is judged by its events up to this number.
+# A run is scored on its events up to this number.
 EARLY_EVENTS = 10
 
 # Without any history, a run is taken to last between one and ten minutes.

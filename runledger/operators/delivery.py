@@ -153,7 +153,7 @@ def classify(results: DataFrame) -> DataFrame:
     )
 
 
-def judge_reports(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
+def report_verdicts(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Give each worker report a ``verdict``: ``current``, or why it may not settle anything."""
     claim_key = [*ATTEMPT_KEY, "lease_owner"]
     signed = reports.where(F.col("lease_owner").isNotNull()).select("arrival", *claim_key)

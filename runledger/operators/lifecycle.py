@@ -22,10 +22,17 @@ _STATE_NUMBERS = {state: number for number, state in _STATES.items()}
 
 
 def lifecycle_events(events: DataFrame) -> DataFrame:
-    """Keep the events that ask for a state, and add ``target_state`` and ``terminal``."""
+    """The events that ask for a state, with ``target_state`` and ``terminal`` but no payload."""
     event_type = F.col("event_type")
-    return events.where(event_type.isin(*STATE_BY_EVENT_TYPE)).withColumns(
-        {"target_state": target_state(event_type), "terminal": is_ending(event_type)}
+    return events.where(event_type.isin(*STATE_BY_EVENT_TYPE)).select(
+        "execution_run_id",
+        "seq",
+        "arrival",
+        event_type,
+        target_state(event_type).alias("target_state"),
+        is_ending(event_type).alias("terminal"),
+        "ts",
+        "received_at",
     )
 
 

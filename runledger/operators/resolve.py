@@ -75,9 +75,10 @@ def resolve_jobs(events: DataFrame, run_links: DataFrame) -> DataFrame:
     return events.drop("unified_job_id").join(run_links, "execution_run_id")
 
 
-def unresolved(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The whole messages that must wait because their run is not registered, each once."""
-    return distinct_messages(messages.join(run_ids(runs), "execution_run_id", "left_anti"))
+def unknown_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct ``execution_run_id`` that messages name but that is not registered."""
+    named = messages.select("execution_run_id").distinct()
+    return named.join(run_ids(runs), "execution_run_id", "left_anti")
 
 
 def inventory_scopes(templates: DataFrame) -> DataFrame:

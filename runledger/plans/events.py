@@ -182,7 +182,7 @@ def host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of known runs that ask for a state, whether or not they get it."""
     requests = lifecycle.lifecycle_events(views.known_events(Tables(spark, data_dir)))
-    return requests.select(*MESSAGE_KEY, "arrival", "event_type", "target_state", "terminal", "ts")
+    return requests.drop("received_at")
 
 
 def accepted_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,8 @@ def accepted_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle events that were logged but changed no state, and why."""
     tables = Tables(spark, data_dir)
-    return lifecycle.rejected_transitions(views.distinct_events(tables), tables.runs)
+    requests = materialize(lifecycle.lifecycle_events(views.distinct_events(tables)))
+    return lifecycle.rejected_transitions(requests, tables.runs)
 
 
 def run_state(spark: SparkSession, data_dir: str) -> DataFrame:

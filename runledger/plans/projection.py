@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, resolve
-from runledger.operators.dedup import key_blocks, keys_per_run
+from runledger.operators.dedup import distinct_messages, key_blocks, keys_per_run
 from runledger.operators.joins import matching_rows
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
 from runledger.plans import views
@@ -93,9 +93,13 @@ class Projection(IncrementalJob):
     def hold_events(
         self, batch: Batch, messages: DataFrame, runs: DataFrame, still_held: DataFrame
     ) -> Written:
-        """Set the messages of unknown runs aside until a later batch finds their run."""
-        waiting = resolve.unresolved(messages, runs)
-        return batch.write(HELD_EVENTS, waiting.join(still_held, "arrival", "left_anti"))
+        """Set the whole messages of unknown runs aside until a later batch finds their run.
+
+        These runs are found first. They are few, so the other payloads never reach a shuffle.
+        """
+        with computed_once(resolve.unknown_runs(messages, runs)) as unknown:
+            waiting = distinct_messages(matching_rows(messages, unknown))
+            return batch.write(HELD_EVENTS, waiting.join(still_held, "arrival", "left_anti"))
 
     def derive_tables(self, batch: Batch, logged: Written) -> Counters:
         """Let the newly logged events, and only these, take effect."""

@@ -77,6 +77,7 @@ def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     is_start, duration = F.col("event_type") == "TASK_STARTED", F.col("duration")
     task_events = views.distinct_events(tables).where(
         F.col("event_type").isin("TASK_STARTED", "TASK_OK", "TASK_FAILED")
+        & F.col("execution_run_id").isNotNull()
         & F.col("task_name").isNotNull()
     )
     in_turn = SlicedOrder(["execution_run_id", "task_name"], ["seq"], counter_slices(F.col("seq")))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from runledger import schemas
-from runledger.functions.json_text import is_record, parse_record, record_member
+from runledger.functions.json_text import variant_members
 
 _RFC_3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d:\d\d)\z"
 
@@ -27,17 +27,15 @@ EVENT_FORMAT = MessageFormat(
 CHUNK_FORMAT = MessageFormat(schemas.CHUNK_MESSAGES, tuple(schemas.CHUNK_MESSAGES.names))
 
 
-def _wire_type(data_type: DataType) -> str:
-    """The JSON type in which a column travels. Times are text."""
-    return "BIGINT" if data_type == schemas.BIGINT else "STRING"
-
-
 def _typed(member: Column, data_type: DataType) -> Column:
-    """A ``record_member``'s value, or null if the JSON holds another type. Nothing is coerced."""
-    fits, value = member["type"] == _wire_type(data_type), member["value"]
+    """A variant's value, or null if the JSON holds another type. Nothing is coerced."""
+    own_type = F.schema_of_variant(member)
+    if data_type == schemas.BIGINT:
+        return F.when(own_type == "BIGINT", member.try_cast("bigint"))
+    text = F.when(own_type == "STRING", member.try_cast("string"))
     if data_type == schemas.TIMESTAMP:
-        return F.when(fits & value.rlike(_RFC_3339), value.try_cast(data_type))
-    return F.when(fits, value)
+        return F.regexp_extract(text, _RFC_3339, 0).try_cast("timestamp")
+    return text
 
 
 def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
@@ -46,25 +44,24 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     Every message gives one row. A valid one fills the format's columns. Any other has its ``raw``
     text and a ``reason``: ``malformed_json``, ``wrong_type:<member>`` or ``missing:<member>``.
     """
-    types = {field.name: field.dataType for field in message_format.schema}
-    raw, parsed, row = F.col("raw"), F.col("parsed"), F.col("row")
-    members = [record_member(parsed, name, _wire_type(t)).alias(name) for name, t in types.items()]
-    typed = F.struct(*(_typed(F.col(name), t).alias(name) for name, t in types.items()))
-    absent = {name: F.col(name)["type"] == "VOID" for name in types}
+    schema, raw, members = message_format.schema, F.col("raw"), F.col("members")
+
+    def is_mistyped(name: str) -> Column:
+        return F.col(name).isNull() & members[name].isNotNull() & ~F.is_variant_null(members[name])
+
     reason = F.coalesce(
-        F.when(~F.col("well_formed").eqNullSafe(True), "malformed_json"),
-        *(F.when(~absent[name] & row[name].isNull(), f"wrong_type:{name}") for name in types),
-        *(F.when(absent[name], f"missing:{name}") for name in message_format.required),
+        F.when(members.isNull(), "malformed_json"),
+        *(F.when(is_mistyped(name), f"wrong_type:{name}") for name in schema.names),
+        *(F.when(F.col(name).isNull(), f"missing:{name}") for name in message_format.required),
     )
     valid = F.col("reason").isNull()
     return (
         messages.select(F.col("value").cast("string").alias("raw"))
-        .withColumn("parsed", parse_record(raw))
-        .select(raw, is_record(raw, parsed).alias("well_formed"), *members)
-        .withColumn("row", typed)
+        .withColumn("members", variant_members(raw, schema.names))
+        .withColumns({field.name: _typed(members[field.name], field.dataType) for field in schema})
         .withColumn("reason", reason)
         .select(
-            *(F.when(valid, row[name]).alias(name) for name in types),
+            *(F.when(valid, F.col(name)).alias(name) for name in schema.names),
             F.when(~valid, raw).alias("raw"),
             "reason",
         )

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows against simple baselines, and must cope with thin data."""
+"""Models are measured on held-out rows against simple baselines, and must cope with thin data."""
 
 import math
 import random
