@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default that of the process."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("runledger").setLevel(logging.INFO)
     parser = _parser()

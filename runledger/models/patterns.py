@@ -54,7 +54,7 @@ def line_patterns(lines: DataFrame) -> DataFrame:
         "shape",
         F.posexplode(F.regexp_extract_all(line, F.lit(WORD), 0)).alias("position", "word"),
     )
-    tallies = words.groupBy(*place).agg(F.count("*").alias("lines"))
+    tallies = aggregate_apart(words, place, F.count("*").alias("lines"))
     variety = aggregate_apart(tallies, ["shape", "position"], F.count("*").alias("choices"))
     shared = tallies.where(F.col("lines") > 1).join(variety, ["shape", "position"])
     evidence = F.struct("position", F.coalesce("lines", F.lit(1)).alias("lines"), "choices")

@@ -143,12 +143,13 @@ def _session_totals() -> list[Column]:
 
 
 def extend_sessions(sessions: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge new events into their runs' sessions; neighbors ``gap_seconds`` apart still join.
+    """The sessions that new events open or extend; neighbors ``gap_seconds`` apart still join.
 
-    Events within one span of ``gap_seconds`` always share a session, so they are added up on the
-    map side. What a run brings to the merge then depends on how long it lasts, not on how many
-    events it has.
+    ``replaces`` lists the starts of the given ``sessions`` that each one took in. Events within one
+    span of ``gap_seconds`` always share a session, so they are added up on the map side. What a run
+    brings to the merge then depends on how long it lasts, not on how many events it has.
     """
+    stored = sessions.withColumn("stored_start", F.col("session_start"))
     pieces = (
         events.select(
             "execution_run_id",
@@ -161,7 +162,7 @@ def extend_sessions(sessions: DataFrame, events: DataFrame, gap_seconds: int) ->
         .groupBy("execution_run_id", time_bucket("session_start", gap_seconds).alias("bucket"))
         .agg(*_session_totals())
         .drop("bucket")
-        .unionByName(sessions)
+        .unionByName(stored, allowMissingColumns=True)
     )
     in_time = Window.partitionBy("execution_run_id").orderBy("session_start", "first_seq")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -170,8 +171,13 @@ def extend_sessions(sessions: DataFrame, events: DataFrame, gap_seconds: int) ->
         pieces.withColumn("breaks", silence > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("breaks").over(in_time))
         .groupBy("execution_run_id", "session")
-        .agg(*_session_totals())
-        .drop("session")
+        .agg(
+            *_session_totals(),
+            F.collect_list("stored_start").alias("replaces"),
+            F.bool_or(F.col("stored_start").isNull()).alias("has_news"),
+        )
+        .where("has_news")
+        .drop("session", "has_news")
     )
 
 

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from runledger.plans.views_sql import VIEWS
+from runledger.plans.views_sql import FAILING, VIEWS, utc_date
 
 
 def _spelling(name: str) -> str:
@@ -71,3 +71,17 @@ FROM visits a
 JOIN visits b ON a.host_id = b.host_id AND a.run < b.run
     AND a.first_at <= b.last_at AND b.first_at <= a.last_at
 """
+
+# The distinct organization, day and host that the sketches count.
+HOST_DAYS = f"""{VIEWS}
+SELECT DISTINCT
+    (SELECT organization_id FROM job_templates t
+        WHERE t.unified_job_template_id = e.unified_job_template_id ORDER BY id LIMIT 1),
+    {utc_date("ts")}, host
+FROM known_events e WHERE host <> ''
+"""
+
+# The failures whose shared run and day link hosts into groups.
+HOST_FAILURES = f"""{VIEWS}
+SELECT host_id, execution_run_id, {utc_date("ts")} FROM host_results WHERE outcome IN {FAILING}
+"""

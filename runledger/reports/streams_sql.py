@@ -92,3 +92,9 @@ UNPIVOT (item FOR dimension IN (execution_run_id, host, task_name))
 GROUP BY ALL
 HAVING count(*) * 200 >= (SELECT count(*) FROM job_event_stream)
 """
+
+# The sorted lags that the estimated percentiles are drawn from.
+DAILY_LAGS = f"""{VIEWS}
+SELECT {utc_date("received_at")}, list_sort(list({seconds("ts", "received_at")}))
+FROM first_events GROUP BY ALL
+"""

@@ -84,9 +84,11 @@ class Store:
         self._version = 0
 
     def commit_path(self, version: int) -> str:
+        """The file that makes the batch with this number visible."""
         return f"{self.root}/_commits/{version:012d}.json"
 
     def part_path(self, table: str, part: str) -> str:
+        """The folder with one batch's rows of a table."""
         return f"{self.root}/{table}/batch={part}"
 
     def version(self) -> int:
@@ -101,9 +103,11 @@ class Store:
         return version
 
     def snapshot(self) -> "Snapshot":
+        """The latest commit, from which several tables can be read consistently."""
         return Snapshot(self)
 
     def read(self, table: str) -> DataFrame:
+        """One table as of the latest commit."""
         return self.snapshot().read(table)
 
     def transact(
@@ -123,11 +127,11 @@ class Store:
                 return result
         raise ConcurrentCommit(f"other writers keep changing {self.root}")
 
-    def compact(self, *tables: str, most_parts: int = MOST_PARTS) -> None:
+    def compact(self, most_parts: int = MOST_PARTS) -> None:
         """Fold the small, recent parts of each table that has more than ``most_parts``."""
 
         def fold(batch: Batch) -> None:
-            for table in tables or self.tables:
+            for table in self.tables:
                 batch.fold(table, most_parts)
 
         self.transact(fold)
@@ -156,6 +160,7 @@ class Snapshot:
             self._state = json.loads(files.read_text(store.spark, store.commit_path(self.version)))
 
     def has_applied(self, position: StreamPosition) -> bool:
+        """Whether this micro-batch is already part of the tables."""
         return self._state["streams"].get(position.query_id, -1) >= position.batch_id
 
     def parts(self, table: str) -> list[Part]:

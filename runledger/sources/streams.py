@@ -34,6 +34,7 @@ class Replay:
         archive.withColumn("load", load).write.partitionBy("load").parquet(f"{self._folder}/staged")
 
     def stream(self) -> DataFrame:
+        """The messages as a stream, which sees each load once it is released."""
         return inbox_reader(self.spark).schema(self.schema).parquet(self.inbox)
 
     def release(self, load: int) -> None:

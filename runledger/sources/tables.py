@@ -61,12 +61,15 @@ class Tables:
     send_results = _table("send_results")
 
     def path(self, name: str) -> str:
+        """Where the table lies."""
         return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
     def has(self, name: str) -> bool:
+        """Whether the table is there."""
         return files.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        """The table with its declared schema. Columns that its files lack are null."""
         schema = (INPUT_SCHEMAS | HISTORY_SCHEMAS)[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 

@@ -96,4 +96,5 @@ class FailureLogLinks(IncrementalJob):
                 batch.write(LINKS, links.withColumn("span", time_bucket("ts", REACH_SECONDS)))
 
     def read(self) -> DataFrame:
+        """Every failure so far with its chunk, if it has one yet."""
         return self.store.read(LINKS).drop("span")

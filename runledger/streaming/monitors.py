@@ -61,6 +61,7 @@ class EventMonitor(IncrementalJob):
             )
 
     def read(self) -> DataFrame:
+        """The figures as they stand."""
         return self.store.read(FIGURES)
 
 
@@ -166,13 +167,14 @@ class FailureAlertMonitor(EventMonitor):
         )
 
     def read(self) -> DataFrame:
+        """The windows that raise an alert."""
         return super().read().where("alerting").drop("alerting")
 
 
 class RunActivityMonitor(EventMonitor):
     """Each run's spells of activity. A late event may join two of them.
 
-    The table is keyed by run, so a batch replaces all sessions of the runs it hears from.
+    Where a stored session becomes part of one that starts earlier, its row is left with 0 events.
     """
 
     name = "run_activity"
@@ -185,11 +187,21 @@ class RunActivityMonitor(EventMonitor):
             first_seq=BIGINT,
             last_seq=BIGINT,
         ),
-        ("execution_run_id",),
+        ("execution_run_id", "session_start"),
     )
     reads = ENVELOPE
     longest_silence_seconds = 5 * MINUTE
 
     def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        sessions = batch.read(FIGURES, events.select("execution_run_id"))
-        return extend_sessions(sessions, events, self.longest_silence_seconds)
+        stored = batch.read(FIGURES, events.select("execution_run_id")).where(F.col("events") > 0)
+        start, row_key = F.col("session_start"), F.col("row_key")
+        return (
+            extend_sessions(stored, events, self.longest_silence_seconds)
+            .withColumn("row_key", F.explode(F.array_union(F.array(start), "replaces")))
+            .withColumn("events", F.when(row_key == start, F.col("events")).otherwise(0))
+            .withColumn("session_start", row_key)
+        )
+
+    def read(self) -> DataFrame:
+        """The sessions as they stand."""
+        return super().read().where(F.col("events") > 0)

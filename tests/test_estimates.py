@@ -5,24 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.plans.views_sql import VIEWS, seconds, utc_date
 from runledger.reports.hosts import approx_active_hosts
+from runledger.reports.hosts_sql import HOST_DAYS
 from runledger.reports.streams import approx_ingest_lag
+from runledger.reports.streams_sql import DAILY_LAGS
 from tests.support.compare import run_sql, tuples
 
-DAILY_LAGS = f"""{VIEWS}
-SELECT {utc_date("received_at")}, list_sort(list({seconds("ts", "received_at")}))
-FROM first_events GROUP BY ALL
-"""
-
-HOST_DAYS = f"""{VIEWS}
-SELECT DISTINCT
-    (SELECT organization_id FROM job_templates t
-        WHERE t.unified_job_template_id = e.unified_job_template_id ORDER BY id LIMIT 1),
-    {utc_date("ts")}, host
-FROM known_events e WHERE host <> ''
-"""
-
 
 @pytest.fixture(params=["large_dir", "odd_dir"])
 def data_dir(request):

@@ -9,45 +9,21 @@ from pyspark.ml import PipelineModel
 
 from runledger.functions.times import DAY
 from runledger.models.deliveries import delivery_failure_model
+from runledger.models.examples_sql import (
+    HELD_OUT_DURATIONS,
+    HELD_OUT_ENDINGS,
+    HOST_PROFILES,
+    HOURLY_VOLUMES,
+    SCORED_DELIVERIES,
+    TRAINING_DURATIONS,
+)
 from runledger.models.hosts import host_behavior_clusters
 from runledger.models.patterns import output_pattern_mining
 from runledger.models.runs import run_duration_model, run_failure_model
 from runledger.models.volume import event_volume_forecast
-from runledger.plans.views_sql import ENDINGS, VIEWS, floor_time, seconds
-from runledger.vocabulary import TASK_OUTCOMES
 from tests.support.compare import assert_matches_sql, records, run_sql, tuples
 from tests.support.rows import at, delivery, event, run, write_tables
 
-HELD_OUT_ENDINGS = f"""{VIEWS}
-SELECT execution_run_id, (event_type = 'JOB_FAILED')::INT AS label
-FROM (
-    SELECT * FROM known_events WHERE event_type IN {ENDINGS}
-    QUALIFY row_number() OVER (PARTITION BY execution_run_id ORDER BY arrival) = 1
-)
-WHERE seq > 10 AND event_type <> 'JOB_CANCELED' AND ts >= '2025-03-22'
-"""
-
-DURATIONS = f"""
-SELECT id, {seconds("started_at", "finished_at")} AS actual_seconds FROM execution_runs
-WHERE state = 'successful' AND started_at < finished_at
-"""
-
-SCORED_DELIVERIES = """
-SELECT id,
-    CASE WHEN first_attempt_at IS NOT NULL AND status IN ('failed', 'delivered')
-        THEN (status = 'failed')::INT END AS label
-FROM notification_deliveries WHERE label IS NULL OR first_attempt_at >= '2025-02-22'
-"""
-
-HOST_PROFILES = f"""{VIEWS}
-SELECT host_id, count(*), {", ".join(f"avg((outcome = '{o}')::INT)" for o in TASK_OUTCOMES)}
-FROM host_results GROUP BY host_id HAVING count(*) >= 10
-"""
-
-HOURLY_VOLUMES = f"""{VIEWS}
-SELECT {floor_time("received_at", 3600)}, count(*) FROM first_events GROUP BY 1
-"""
-
 
 def area_under_roc(predictions) -> float:
     rows = tuples(predictions, "label", "probability")
@@ -76,9 +52,8 @@ def test_early_events_foretell_run_failures(request, spark, tables, output):
 def test_predicted_durations_beat_the_median(request, spark, tables, share, output):
     data_dir = request.getfixturevalue(tables)
     predictions = run_duration_model(spark, data_dir, output=output)
-    held_out = f"{DURATIONS} AND started_at >= '2025-02-22'"
-    assert_matches_sql(predictions.drop("predicted_seconds"), data_dir, held_out)
-    training = run_sql(data_dir, f"{DURATIONS} AND started_at < '2025-02-22'")
+    assert_matches_sql(predictions.drop("predicted_seconds"), data_dir, HELD_OUT_DURATIONS)
+    training = run_sql(data_dir, TRAINING_DURATIONS)
     actual, predicted = np.log(tuples(predictions, "actual_seconds", "predicted_seconds")).T
     error = np.abs(predicted - actual).mean()
     assert error <= share * np.abs(np.log(np.median(training["actual_seconds"])) - actual).mean()

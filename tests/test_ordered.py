@@ -14,8 +14,8 @@ from runledger.operators.dedup import key_blocks, unseen
 from runledger.operators.intervals import missing_ranges, overlapping_pairs
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.operators.quantiles import lower_middle, percentile, upper_middle, values_at
-from runledger.plans.views_sql import FAILING, VIEWS, utc_date
 from runledger.reports.hosts import failing_host_groups
+from runledger.reports.hosts_sql import HOST_FAILURES
 from tests.support.compare import run_sql, tuples
 from tests.support.rows import at, frame
 
@@ -120,10 +120,7 @@ def test_long_chains_and_large_hubs_collapse_into_groups(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_failing_hosts_are_grouped_as_by_merging_sets(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""{VIEWS}
-        SELECT host_id, execution_run_id, {utc_date("ts")} FROM host_results
-        WHERE outcome IN {FAILING}"""
-    failures = tuples(run_sql(data_dir, statement))
+    failures = tuples(run_sql(data_dir, HOST_FAILURES))
     hosts, lowest = [row[0] for row in failures], lowest_of_each_group(failures)
     assert tuples(failing_host_groups(spark, data_dir)) == [
         (host, hosts.count(host), group, list(lowest.values()).count(group))
