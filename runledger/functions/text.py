@@ -18,6 +18,11 @@ def recode(value: Column, mapping: Mapping) -> Column:
     return cases
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition holds, in the order given."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runledger import defaults
 from runledger.functions.events import is_ending
 from runledger.functions.json_text import integer_member
-from runledger.functions.text import message_signature, recode
+from runledger.functions.text import message_signature, names_where, recode
 from runledger.functions.times import instant, seconds_between
 from runledger.models import linear
 from runledger.plans import views
@@ -43,7 +43,7 @@ def _failure_examples(tables: Tables) -> DataFrame:
         "tolerated_failure": (event_type == "TASK_FAILED") & outcome.isNull(),
     }
     is_early = F.col("seq") <= EARLY_EVENTS
-    seen_signs = F.array_compact(F.array(*(F.when(F.col(name), name) for name in signs)))
+    seen_signs = names_where({name: F.col(name) for name in signs})
     job_traits = linear.traits(template=F.col("template"), source=F.col("source"))
     return (
         views.distinct_events(tables)

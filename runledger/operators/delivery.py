@@ -176,7 +176,7 @@ def report_verdicts(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
         distinct_messages(signed)
         .join(earliest.select("arrival", F.lit(True).alias("is_earliest")), "arrival", "left")
         .join(stored, "delivery_id", "left")
-        .select("arrival", *ATTEMPT_KEY, verdict.alias("verdict"))
+        .select("arrival", *claim_key, verdict.alias("verdict"))
     )
 
 

@@ -240,7 +240,7 @@ def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the worker reports that may settle a delivery from stale ones, with the reason."""
     tables = Tables(spark, data_dir)
-    return delivery.report_verdicts(tables.send_results, tables.deliveries)
+    return delivery.report_verdicts(tables.send_results, tables.deliveries).drop("lease_owner")
 
 
 def _apply_reports(

@@ -33,6 +33,28 @@ def log_chunk_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_run_log_tails(
+    spark: SparkSession, data_dir: str, *, tail_bytes: int = 16_384
+) -> DataFrame:
+    """The object ranges to fetch for the last ``tail_bytes`` of the log of every failed run."""
+    tables = Tables(spark, data_dir)
+    from_end, size = F.bitwise_not("seq"), F.col("byte_length")
+    backwards = SlicedOrder(["execution_run_id"], [from_end], counter_slices(from_end))
+    failed = views.projected_runs(tables).where(F.col("state") == "failed")
+    wanted = F.least(size, tail_bytes - F.col("bytes_after"))
+    return (
+        backwards.with_preceding(first_copies(tables.chunk_stream), sums={"bytes_after": size})
+        .where(wanted > 0)
+        .join(failed, F.col("execution_run_id") == F.col("id"), "left_semi")
+        .select(
+            *MESSAGE_KEY,
+            "storage_key",
+            (size - wanted).alias("read_from"),
+            wanted.alias("read_bytes"),
+        )
+    )
+
+
 def log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run in either stream, whether its log arrived whole."""
     tables = Tables(spark, data_dir)

@@ -11,6 +11,17 @@ FROM first_chunks
 WINDOW in_turn AS (PARTITION BY execution_run_id ORDER BY seq)
 """
 
+FAILED_RUN_LOG_TAILS = f"""{VIEWS},
+laid_out AS (
+    SELECT *, max(end_offset) OVER (PARTITION BY execution_run_id) - 16384 AS tail_start
+    FROM ({CHUNK_OFFSETS})
+)
+SELECT execution_run_id, seq, storage_key, greatest(tail_start - start_offset, 0) AS read_from,
+    byte_length - read_from AS read_bytes
+FROM laid_out
+WHERE read_bytes > 0 AND execution_run_id IN (SELECT id FROM projected_runs WHERE state = 'failed')
+"""
+
 LOG_COMPLETENESS = f"""{VIEWS}
 SELECT execution_run_id, coalesce(e.n, 0) AS events, coalesce(c.n, 0) AS chunks,
     coalesce(c.bytes, 0)::BIGINT AS log_bytes, coalesce(c.absent, 0) AS missing_chunks,

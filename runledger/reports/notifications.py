@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from runledger import defaults
 from runledger.functions.deliveries import due_at, retry_delay_seconds
 from runledger.functions.events import notification_event
+from runledger.functions.text import names_where
 from runledger.functions.times import (
     DAY,
     HOUR,
+    MINUTE,
     as_seconds,
+    floor_time,
+    instant,
     micros,
     micros_between,
     plus_seconds,
     seconds_between,
 )
-from runledger.operators.delivery import ATTEMPT_KEY
+from runledger.operators.delivery import ATTEMPT_KEY, report_verdicts
 from runledger.operators.intervals import bad_stretches
 from runledger.operators.joins import aggregate_apart, with_counts, with_figures
 from runledger.operators.ordered import SlicedOrder, balanced_slices, counter_slices
-from runledger.operators.outbox import match_policies
+from runledger.operators.outbox import match_policies, notifiable
 from runledger.operators.quantiles import percentile, values_at
+from runledger.operators.summaries import add_totals
 from runledger.plans import views
 from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
@@ -126,6 +131,47 @@ def missing_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def notification_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, the notices that the stream raises and its busiest minute, for rate limits."""
+    tables = Tables(spark, data_dir)
+    raised = notifiable(views.transitions(tables))
+    notices = F.col("count")
+    return (
+        match_policies(raised, tables.jobs, views.live_subscriptions(tables))
+        .groupBy(TARGET, floor_time("ts", MINUTE).alias("minute"))
+        .count()
+        .groupBy(TARGET)
+        .agg(
+            F.sum(notices).alias("notices"),
+            F.count("*").alias("active_minutes"),
+            F.max(notices).alias("peak_notices"),
+            F.min_by("minute", F.struct(-notices, "minute")).alias("peak_minute"),
+        )
+    )
+
+
+def worker_health(
+    spark: SparkSession, data_dir: str, *, now: datetime = defaults.SNAPSHOT_AT
+) -> DataFrame:
+    """Per delivery worker, the leases it holds or let run out, and how many reports were stale."""
+    tables = Tables(spark, data_dir)
+    leases = tables.deliveries.where(
+        (F.col("status") == "sending") & F.col("lease_owner").isNotNull()
+    ).select(
+        "lease_owner",
+        F.lit(1).alias("leases"),
+        (F.col("lease_expires_at") <= instant(now)).cast("int").alias("expired_leases"),
+        F.col("last_attempt_at").alias("last_claim_at"),
+    )
+    reports = report_verdicts(tables.send_results, tables.deliveries).select(
+        "lease_owner",
+        F.lit(1).alias("reports"),
+        (F.col("verdict") != "current").cast("int").alias("stale_reports"),
+    )
+    counts = ["leases", "expired_leases", "reports", "stale_reports"]
+    return add_totals(leases, reports, ["lease_owner"], counts, ["last_claim_at"])
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the attempts logged, those that delivered and those whose lease expired."""
     tables = Tables(spark, data_dir)
@@ -294,9 +340,8 @@ def outbox_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivered_mismatch": F.col("successes") != (status == "delivered").cast("int"),
         "orphan_attempt": status.isNull(),
     }
-    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
     return (
         deliveries.join(logged, "delivery_id", "full")
         .fillna(0, ["expected", "successes"])
-        .select("delivery_id", F.explode(broken).alias("rule"))
+        .select("delivery_id", F.explode(names_where(rules)).alias("rule"))
     )

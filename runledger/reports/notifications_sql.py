@@ -1,7 +1,7 @@
 """What the reports on notifications return, in DuckDB SQL."""
 
-from runledger.plans.deliveries_sql import DELIVERY_VIEWS, NOW, delay_seconds
-from runledger.plans.views_sql import VIEWS, nearest_rank, seconds
+from runledger.plans.deliveries_sql import DELIVERY_VIEWS, NOW, REPORT_VERDICTS, delay_seconds
+from runledger.plans.views_sql import VIEWS, floor_time, nearest_rank, seconds
 
 POLICY_AUDIT = """
 SELECT id,
@@ -47,6 +47,30 @@ WHERE NOT EXISTS (
         AND d.occurrence_type = 'job_event' AND split_part(d.occurrence_id, ':', 1) = r.id)
 """
 
+NOTIFICATION_BURSTS = f"""{VIEWS}
+SELECT notification_template_id, sum(n)::BIGINT AS notices, count(*) AS active_minutes,
+    max(n) AS peak_notices, first(minute ORDER BY n DESC, minute) AS peak_minute
+FROM (
+    SELECT notification_template_id, {floor_time("ts", 60)} AS minute, count(*) AS n
+    FROM notices JOIN moves USING (execution_run_id, seq) GROUP BY ALL
+)
+GROUP BY notification_template_id
+"""
+
+WORKER_HEALTH = f"""
+SELECT lease_owner, count(id) AS leases,
+    count(*) FILTER (lease_expires_at <= {NOW}) AS expired_leases,
+    count(verdict) AS reports, count(*) FILTER (verdict <> 'current') AS stale_reports,
+    max(last_attempt_at) AS last_claim_at
+FROM (
+    SELECT * FROM notification_deliveries WHERE status = 'sending' AND lease_owner IS NOT NULL
+    UNION ALL BY NAME
+    SELECT DISTINCT arrival, lease_owner, verdict
+    FROM send_results JOIN ({REPORT_VERDICTS}) USING (arrival)
+)
+GROUP BY lease_owner
+"""
+
 DELIVERY_AUDIT = """
 SELECT d.id, d.organization_id, d.status, d.attempt_count, count(a.outcome) AS logged_attempts,
     count(*) FILTER (a.outcome = 'delivered') AS delivered_attempts,

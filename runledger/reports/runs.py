@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger import defaults
 from runledger.functions.events import is_ending, is_terminal
+from runledger.functions.text import names_where, recode
 from runledger.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -54,6 +55,38 @@ def lost_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_run_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored jobs whose status disagrees with their runs, one row per job and broken rule.
+
+    These are the cases for a reconciler, such as a job that was canceled while its run went on.
+    """
+    tables = Tables(spark, data_dir)
+    state, status, runs = F.col("state"), F.col("status"), F.coalesce("runs", F.lit(0))
+    per_job = tables.runs.groupBy("unified_job_id").agg(
+        F.count("*").alias("runs"),
+        F.count_if(is_terminal(state)).alias("ended"),
+        *(F.bool_or(state == name).alias(name) for name in TERMINAL_STATES),
+    )
+    backed_by_run = recode(status, {name: F.col(name) for name in TERMINAL_STATES})
+    rules = {
+        "missing_job": status.isNull(),
+        "running_without_run": (status == "running") & (runs == 0),
+        "ended_with_open_run": is_terminal(status) & (F.col("ended") < runs),
+        "open_after_run_ended": ~is_terminal(status) & (F.col("ended") > 0),
+        "ended_unlike_its_runs": ~backed_by_run & (F.col("ended") > 0),
+    }
+    return (
+        tables.jobs.withColumnRenamed("id", "unified_job_id")
+        .join(per_job, "unified_job_id", "full")
+        .select(
+            "unified_job_id",
+            F.explode(names_where(rules)).alias("rule"),
+            status,
+            runs.alias("runs"),
+        )
+    )
+
+
 def stalled_runs(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,23 @@ FROM execution_runs r JOIN projected_runs p USING (id)
 WHERE r.state IN ('lost', 'reconciling')
 """
 
+JOB_RUN_MISMATCHES = f"""
+WITH pairs AS (
+    SELECT coalesce(j.id, r.unified_job_id) AS unified_job_id, j.status, r.state,
+        count(r.id) OVER of_job AS runs, bool_or(r.state = j.status) OVER of_job AS one_agrees
+    FROM unified_jobs j FULL JOIN execution_runs r ON r.unified_job_id = j.id
+    WINDOW of_job AS (PARTITION BY coalesce(j.id, r.unified_job_id))
+)
+SELECT DISTINCT unified_job_id,
+    CASE WHEN status IS NULL THEN 'missing_job'
+        WHEN status = 'running' AND state IS NULL THEN 'running_without_run'
+        WHEN status IN {TERMINAL} AND state NOT IN {TERMINAL} THEN 'ended_with_open_run'
+        WHEN status NOT IN {TERMINAL} AND state IN {TERMINAL} THEN 'open_after_run_ended'
+        WHEN state IN {TERMINAL} AND NOT one_agrees THEN 'ended_unlike_its_runs' END AS rule,
+    status, runs
+FROM pairs WHERE rule IS NOT NULL
+"""
+
 STALLED_RUNS = f"""{VIEWS}
 SELECT id, unified_job_id, max(received_at) AS last_heard_at,
     floor({seconds("max(received_at)", f"TIMESTAMPTZ '{PERIOD_CLOSED_AT}'")})::BIGINT

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from runledger.functions.events import is_ending, target_state
 from runledger.functions.json_text import is_object, member_types, outline
-from runledger.functions.times import seconds_between, utc_date
+from runledger.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
 from runledger.operators import resolve
-from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks
+from runledger.operators.dedup import MESSAGE_KEY, distinct_messages, first_copies, key_blocks
 from runledger.operators.intervals import missing_ranges
-from runledger.operators.joins import with_counts
+from runledger.operators.joins import aggregate_apart, with_counts
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.plans import views
 from runledger.sources.files import materialize
@@ -109,6 +109,36 @@ def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the first copy of an event further copies come, per event type.
+
+    This shows what a consumer that forgets keys after a minute, hour, day or week would let in.
+    """
+    messages = Tables(spark, data_dir).event_stream
+    originals = aggregate_apart(
+        messages,
+        MESSAGE_KEY,
+        F.min("arrival").alias("first_arrival"),
+        F.max("arrival").alias("last_arrival"),
+        F.min_by("received_at", "arrival").alias("first_received_at"),
+    )
+    redelivered = materialize(originals.where(F.col("first_arrival") < F.col("last_arrival")))
+    copies = messages.join(redelivered, MESSAGE_KEY).where(
+        F.col("arrival") > F.col("first_arrival")
+    )
+    delay = seconds_between("first_received_at", "received_at")
+    spans = {"minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
+    return (
+        distinct_messages(copies)
+        .groupBy("event_type")
+        .agg(
+            F.count("*").alias("copies"),
+            *(F.count_if(delay > span).alias(f"after_one_{name}") for name, span in spans.items()),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived after a higher-numbered one of their run, and how far behind."""
     tables = Tables(spark, data_dir)
@@ -186,9 +216,7 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_noisy_sources(
-    spark: SparkSession, data_dir: str, *, one_in: int = 200
-) -> DataFrame:
+def approx_noisy_sources(spark: SparkSession, data_dir: str, *, one_in: int = 200) -> DataFrame:
     """The runs, hosts and tasks that account for at least ``one_in`` so many rows of the stream.
 
     Repeats count, since each is load. Counts are added up on the map side in a single scan, which

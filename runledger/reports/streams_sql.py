@@ -47,6 +47,21 @@ GROUP BY execution_run_id, seq
 HAVING versions > 1
 """
 
+REDELIVERY_DELAYS = f"""{VIEWS}
+SELECT event_type, count(*) AS copies,
+    count(*) FILTER (delay > 60) AS after_one_minute,
+    count(*) FILTER (delay > 3600) AS after_one_hour,
+    count(*) FILTER (delay > 86400) AS after_one_day,
+    count(*) FILTER (delay > 604800) AS after_one_week,
+    max(delay) AS max_delay_seconds
+FROM (
+    SELECT DISTINCT c.arrival, c.event_type, {seconds("e.received_at", "c.received_at")} AS delay
+    FROM job_event_stream c JOIN first_events e USING (execution_run_id, seq)
+    WHERE c.arrival <> e.arrival
+)
+GROUP BY event_type
+"""
+
 OUT_OF_ORDER_EVENTS = f"""{VIEWS}
 SELECT execution_run_id, seq, event_type, max(seq) OVER earlier AS cursor_before,
     cursor_before - seq AS seqs_behind, {seconds("ts", "max(ts) OVER earlier")} AS seconds_behind

@@ -82,15 +82,18 @@ STATEMENTS = {
     streams.event_stream_quality: streams_sql.DAILY_QUALITY,
     streams.sequence_gaps: streams_sql.SEQUENCE_GAPS,
     streams.conflicting_redeliveries: streams_sql.CONFLICTING_REDELIVERIES,
+    streams.redelivery_delays: streams_sql.REDELIVERY_DELAYS,
     streams.out_of_order_events: streams_sql.OUT_OF_ORDER_EVENTS,
     streams.conflicting_outcomes: streams_sql.CONFLICTING_ENDINGS,
     streams.event_payload_profile: streams_sql.PAYLOAD_PROFILE,
     streams.approx_noisy_sources: streams_sql.NOISY_SOURCES,
     logs.log_chunk_offsets: logs_sql.CHUNK_OFFSETS,
+    logs.failed_run_log_tails: logs_sql.FAILED_RUN_LOG_TAILS,
     logs.log_completeness: logs_sql.LOG_COMPLETENESS,
     logs.unreferenced_log_objects: logs_sql.UNREFERENCED_OBJECTS,
     logs.log_storage_rollup: logs_sql.STORAGE_ROLLUP,
     runs.lost_run_recovery: runs_sql.LOST_RUN_RECOVERY,
+    runs.job_run_mismatches: runs_sql.JOB_RUN_MISMATCHES,
     runs.stalled_runs: runs_sql.STALLED_RUNS,
     runs.daily_run_states: runs_sql.DAILY_RUN_STATES,
     runs.template_reliability: runs_sql.TEMPLATE_RELIABILITY,
@@ -110,6 +113,8 @@ STATEMENTS = {
     notifications.policy_audit: notifications_sql.POLICY_AUDIT,
     notifications.unwatched_failures: notifications_sql.UNWATCHED_FAILURES,
     notifications.missing_notifications: notifications_sql.MISSING_NOTIFICATIONS,
+    notifications.notification_bursts: notifications_sql.NOTIFICATION_BURSTS,
+    notifications.worker_health: notifications_sql.WORKER_HEALTH,
     notifications.delivery_audit: notifications_sql.DELIVERY_AUDIT,
     notifications.retry_schedule: notifications_sql.RETRY_SCHEDULE,
     notifications.target_reliability: notifications_sql.TARGET_RELIABILITY,
