@@ -1,4 +1,4 @@
-"""Work on spans of time and of numbers: overlaps, load, sessions, outages and gaps."""
+"""Work on spans of time and of numbers: overlaps, load, outages and gaps."""
 
 from collections.abc import Sequence
 
@@ -13,8 +13,6 @@ from runledger.functions.times import (
     bucket_start,
     floor_div,
     micros,
-    micros_between,
-    time_bucket,
 )
 from runledger.operators.dedup import BLOCK_SIZE
 from runledger.operators.ordered import SlicedOrder, balanced_slices, counter_slices
@@ -132,55 +130,6 @@ def hourly_load(spans: DataFrame) -> DataFrame:
     )
 
 
-def _session_totals() -> list[Column]:
-    return [
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("events").alias("events"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-    ]
-
-
-def extend_sessions(sessions: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that new events open or extend; neighbors ``gap_seconds`` apart still join.
-
-    ``replaces`` lists the starts of the given ``sessions`` that each one took in. Events within one
-    span of ``gap_seconds`` always share a session, so they are added up on the map side. What a run
-    brings to the merge then depends on how long it lasts, not on how many events it has.
-    """
-    stored = sessions.withColumn("stored_start", F.col("session_start"))
-    pieces = (
-        events.select(
-            "execution_run_id",
-            F.col("ts").alias("session_start"),
-            F.col("ts").alias("session_end"),
-            F.lit(1).alias("events"),
-            F.col("seq").alias("first_seq"),
-            F.col("seq").alias("last_seq"),
-        )
-        .groupBy("execution_run_id", time_bucket("session_start", gap_seconds).alias("bucket"))
-        .agg(*_session_totals())
-        .drop("bucket")
-        .unionByName(stored, allowMissingColumns=True)
-    )
-    in_time = Window.partitionBy("execution_run_id").orderBy("session_start", "first_seq")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    silence = micros_between(reached, "session_start")
-    return (
-        pieces.withColumn("breaks", silence > gap_seconds * MICROS_PER_SECOND)
-        .withColumn("session", F.count_if("breaks").over(in_time))
-        .groupBy("execution_run_id", "session")
-        .agg(
-            *_session_totals(),
-            F.collect_list("stored_start").alias("replaces"),
-            F.bool_or(F.col("stored_start").isNull()).alias("has_news"),
-        )
-        .where("has_news")
-        .drop("session", "has_news")
-    )
-
-
 def bad_stretches(
     rows: DataFrame,
     order: SlicedOrder,

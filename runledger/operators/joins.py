@@ -32,12 +32,16 @@ def aggregate_apart(rows: DataFrame, keys: Sequence[str | Column], *figures: Col
     return grouped.select("_key.*", "*").drop("_key", "_rows")
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching_rows(
+    rows: DataFrame, keys: DataFrame, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns.
 
-    Few keys are broadcast, so that a large table is filtered at the scan instead of shuffled.
+    If ``keys`` are few, or the rows that their number is ``bounded_by``, they are broadcast, so
+    that a large table is filtered at the scan instead of shuffled.
     """
-    wanted = broadcast_if_small(aggregate_apart(keys, keys.columns), bounded_by=keys)
+    bound = keys if bounded_by is None else bounded_by
+    wanted = broadcast_if_small(aggregate_apart(keys, keys.columns), bound)
     return rows.join(wanted, keys.columns, "left_semi")
 
 

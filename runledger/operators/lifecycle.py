@@ -57,7 +57,7 @@ def run_progress(events: DataFrame, runs: DataFrame) -> DataFrame:
     event_type, details = F.col("event_type"), ("seq", "ts", "received_at")
     state = target_state(event_type)
     heard = events.groupBy(F.col("execution_run_id").alias("id")).agg(
-        _earliest(state == "running", F.lit("running"), *details).alias("start"),
+        _earliest(state == "running", state, *details).alias("start"),
         _earliest(is_ending(event_type), state, *details).alias("ending"),
         F.count("*").alias("events"),
         F.max("seq").alias("top_seq"),

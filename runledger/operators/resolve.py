@@ -26,7 +26,7 @@ class Registry(NamedTuple):
             return self
         runs = matching_rows(self.runs, named_runs)
         their_jobs = runs.select(F.col("unified_job_id").alias("id"))
-        jobs = matching_rows(self.jobs, broadcast_if_small(their_jobs, bounded_by=named_runs))
+        jobs = matching_rows(self.jobs, their_jobs, bounded_by=named_runs)
         hosts = self.hosts
         if "host" in messages.columns:
             hosts = matching_rows(hosts, messages.select(F.col("host").alias("name")))

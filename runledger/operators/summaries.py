@@ -45,7 +45,6 @@ def add_totals(
     )
 
 
-def add_host_summaries(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored summaries with the outcomes of new events added."""
-    fresh = host_summaries(events)
+def add_host_summaries(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Combine two sets of ``host_summaries``."""
     return add_totals(stored, fresh, HOST_SUMMARY_KEY, TASK_OUTCOMES, ["last_event_at"])

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.operators.dedup import first_copies, key_blocks, unseen
+from runledger.operators.dedup import block_of, first_copies, key_blocks, unseen
 from runledger.sources.store import Batch, Store, StreamPosition, Table
 
 
@@ -48,5 +49,11 @@ def key_table(logged_before: Callable[[], DataFrame] | None = None) -> Table:
 
 def new_messages(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
     """The first copies whose key no earlier batch recorded in the named ``key_table``."""
-    seen = batch.read(keys_table, matching=messages.select("execution_run_id"))
-    return unseen(first_copies(messages), seen)
+    blocks = messages.select("execution_run_id", block_of(F.col("seq")).alias("block"))
+    return unseen(first_copies(messages), batch.read(keys_table, matching=blocks))
+
+
+def take_new_messages(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
+    """Return the ``new_messages`` and record all keys as seen, for jobs that set none aside."""
+    blocks = batch.write(keys_table, key_blocks(messages)).rows.drop("bits")
+    return unseen(first_copies(messages), batch.read(keys_table, matching=blocks))

@@ -11,7 +11,7 @@ from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, resolve
 from runledger.operators.dedup import distinct_messages, key_blocks, keys_per_run
 from runledger.operators.joins import matching_rows
-from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries
+from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, host_summaries
 from runledger.plans import views
 from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.session import concurrently
@@ -115,9 +115,10 @@ class Projection(IncrementalJob):
         return Counters(logged.count, endings)
 
     def count_outcomes(self, batch: Batch, events: DataFrame) -> None:
-        """Add the events' task outcomes to the stored summaries of their jobs."""
-        stored = batch.read(HOST_SUMMARIES, events.select("unified_job_id"))
-        batch.write(HOST_SUMMARIES, add_host_summaries(stored, events))
+        """Add the events' task outcomes to the stored summaries of their jobs and hosts."""
+        with computed_once(host_summaries(events)) as fresh:
+            stored = batch.read(HOST_SUMMARIES, fresh.select(*HOST_SUMMARY_KEY))
+            batch.write(HOST_SUMMARIES, add_host_summaries(stored, fresh))
 
     def advance_runs(self, batch: Batch, events: DataFrame) -> dict[str, int]:
         """Write the runs heard from and all that follows from their moves. Returns the endings."""

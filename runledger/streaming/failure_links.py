@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.times import MINUTE, time_bucket
-from runledger.operators.dedup import MESSAGE_KEY, key_blocks
+from runledger.operators.dedup import MESSAGE_KEY
 from runledger.operators.joins import matching_rows
 from runledger.operators.log_links import link_next_chunk
-from runledger.plans.incremental import IncrementalJob, key_table, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, take_new_messages
 from runledger.schemas import BIGINT, STRING, TIMESTAMP, columns
 from runledger.session import concurrently
 from runledger.sources.files import computed_once
@@ -72,20 +72,12 @@ class FailureLogLinks(IncrementalJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         is_chunk = F.col("is_chunk")
-        events, chunks = rows.where(~is_chunk), rows.where(is_chunk)
-        # Noting a key a second time does no harm, so the keys need not wait for deduplication.
-        concurrently(
+        new_events, new_chunks = concurrently(
             self.spark,
-            lambda: self._link(batch, events.drop("storage_key"), chunks),
-            lambda: batch.write(EVENT_KEYS, key_blocks(events)),
-            lambda: batch.write(CHUNK_KEYS, key_blocks(chunks)),
-        )
-
-    def _link(self, batch: Batch, events: DataFrame, chunks: DataFrame) -> None:
-        new_chunks = batch.write(CHUNKS, new_messages(batch, CHUNK_KEYS, chunks)).rows
-        new_failures = new_messages(batch, EVENT_KEYS, events).where(
-            F.col("event_type").isin(*FAILURE_EVENT_TYPES)
+            lambda: take_new_messages(batch, EVENT_KEYS, rows.where(~is_chunk)),
+            lambda: self._store_chunks(batch, rows.where(is_chunk)),
         )
+        new_failures = new_events.where(F.col("event_type").isin(*FAILURE_EVENT_TYPES))
         stored_failures = batch.read(LINKS, _spans_near(new_chunks, -1, 0))
         identity = [*MESSAGE_KEY, "span", "ts"]
         affected = new_failures.select(*identity).union(stored_failures.select(*identity))
@@ -95,6 +87,9 @@ class FailureLogLinks(IncrementalJob):
                 links = link_next_chunk(failures, near, REACH_SECONDS)
                 batch.write(LINKS, links.withColumn("span", time_bucket("ts", REACH_SECONDS)))
 
+    def _store_chunks(self, batch: Batch, pointers: DataFrame) -> DataFrame:
+        return batch.write(CHUNKS, take_new_messages(batch, CHUNK_KEYS, pointers)).rows
+
     def read(self) -> DataFrame:
         """Every failure so far with its chunk, if it has one yet."""
         return self.store.read(LINKS).drop("span")

@@ -1,4 +1,4 @@
-"""Figures that are kept current from the streams, each in a store of its own.
+"""Figures that are kept current from the event stream, each in a store of its own.
 
 A batch rewrites only the rows that its new events touch, however late these come.
 """
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from runledger.operators import resolve
-from runledger.operators.dedup import MESSAGE_KEY, key_blocks
-from runledger.operators.intervals import extend_sessions
-from runledger.operators.joins import broadcast_if_small, matching_rows
-from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, add_totals
+from runledger.operators.dedup import MESSAGE_KEY
+from runledger.operators.sessions import extend_sessions, session_pieces
+from runledger.operators.summaries import (
+    HOST_SUMMARY_KEY,
+    add_host_summaries,
+    add_totals,
+    host_summaries,
+)
 from runledger.plans import views
-from runledger.plans.incremental import IncrementalJob, key_table, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, take_new_messages
 from runledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
-from runledger.session import concurrently
 from runledger.sources.files import computed_once
-from runledger.sources.store import Batch, Store, Table
+from runledger.sources.store import Batch, Snapshot, Store, Table
 from runledger.sources.tables import Tables
 from runledger.vocabulary import FAILING_OUTCOMES
 
@@ -31,7 +34,7 @@ ENVELOPE = ("arrival", *MESSAGE_KEY, "ts")
 
 
 class EventMonitor(IncrementalJob):
-    """Keeps one table of ``FIGURES`` in which each event counts once."""
+    """Keeps one table of ``figures`` from the columns it ``reads``, counting each event once."""
 
     name: str
     figures: Table
@@ -42,23 +45,28 @@ class EventMonitor(IncrementalJob):
         super().__init__(Store(tables.spark, f"{output}/{self.name}", stored))
         self.tables = tables
 
+    @abstractmethod
+    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
+        """What a batch contributes, given the new ``events`` among all its ``messages``."""
+
+    @abstractmethod
+    def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        """The rows to upsert for the result of ``summarize``."""
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         needed = messages.select(*self.reads)
         if "diagnostic" in self.reads:
             return resolve.with_outcome(needed).drop("diagnostic")
         return needed
 
-    @abstractmethod
-    def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        """The rows to upsert, given the batch's new ``events`` among all its ``messages``."""
-
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        with computed_once(new_messages(batch, EVENT_KEYS, rows)) as events:
-            concurrently(
-                self.spark,
-                lambda: batch.write(FIGURES, self.changed_figures(batch, events, rows)),
-                lambda: batch.write(EVENT_KEYS, key_blocks(events)),
-            )
+        events = take_new_messages(batch, EVENT_KEYS, rows)
+        with computed_once(self.summarize(events, rows)) as fresh:
+            batch.write(FIGURES, self.merge(batch, fresh))
+
+    def touched(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        """The stored figures that have the key of a fresh one."""
+        return stored.read(FIGURES, fresh.select(*self.figures.key))
 
     def read(self) -> DataFrame:
         """The figures as they stand."""
@@ -66,18 +74,18 @@ class EventMonitor(IncrementalJob):
 
 
 class HostSummaryMonitor(EventMonitor):
-    """Task outcomes per job and host."""
+    """Task outcomes per job and host, of the runs that are registered when their events come."""
 
     name = "host_summary"
     figures = Table(schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY)
     reads = (*ENVELOPE, "host", "diagnostic")
 
-    def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        registry = views.registry(self.tables).mentioned_in(events)
-        heard_from = events.select(F.col("execution_run_id").alias("id"))
-        jobs = matching_rows(registry.runs, heard_from).select("unified_job_id")
-        stored = batch.read(FIGURES, broadcast_if_small(jobs, bounded_by=heard_from))
-        return add_host_summaries(stored, resolve.resolve_hosts(events, registry))
+    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
+        registry = views.registry(self.tables).mentioned_in(messages)
+        return host_summaries(resolve.resolve_hosts(events, registry))
+
+    def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        return add_host_summaries(self.touched(stored, fresh), fresh)
 
 
 class ThroughputMonitor(EventMonitor):
@@ -99,7 +107,7 @@ class ThroughputMonitor(EventMonitor):
     reads = (*ENVELOPE, "event_type", "received_at")
     late_after_seconds = MINUTE
 
-    def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
+    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
         hour = floor_time("received_at", HOUR).alias("window_start")
         lag = seconds_between("ts", "received_at")
         traffic = messages.select(hour, "event_type", F.lit(1).alias("rows_received"))
@@ -110,15 +118,16 @@ class ThroughputMonitor(EventMonitor):
             (lag > self.late_after_seconds).cast("int").alias("late_events"),
             lag.alias("max_lag_seconds"),
         )
-        totals = add_totals(
-            batch.read(FIGURES, traffic.select(*self.figures.key)),
-            traffic.unionByName(news, allowMissingColumns=True),
-            self.figures.key,
-            sums=["rows_received", "new_events", "late_events"],
-            maxima=["max_lag_seconds"],
-        )
+        return self._add(traffic, news)
+
+    def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        totals = self._add(self.touched(stored, fresh), fresh)
         return totals.withColumn("redeliveries", F.col("rows_received") - F.col("new_events"))
 
+    def _add(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        counts = ["rows_received", "new_events", "late_events"]
+        return add_totals(some, others, self.figures.key, counts, maxima=["max_lag_seconds"])
+
 
 class FailureAlertMonitor(EventMonitor):
     """Task results per template and sliding hour of event time, and whether they raise an alert.
@@ -143,28 +152,28 @@ class FailureAlertMonitor(EventMonitor):
     least_failures = 3
     most_results_per_failure = 10
 
-    def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        results, failures = F.col("results"), F.col("failures")
-        quarters = (
-            events.where(F.col("outcome").isNotNull())
-            .groupBy("execution_run_id", floor_time("ts", 15 * MINUTE).alias("quarter"))
+    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
+        runs = resolve.templated_runs(views.registry(self.tables).mentioned_in(messages))
+        # Results are counted per quarter hour first, so only counts are copied into four windows.
+        return (
+            resolve.resolve_jobs(events.where(F.col("outcome").isNotNull()), runs)
+            .groupBy("unified_job_template_id", floor_time("ts", 15 * MINUTE).alias("quarter"))
             .agg(
                 F.count("*").alias("results"),
                 F.count_if(F.col("outcome").isin(*FAILING_OUTCOMES)).alias("failures"),
             )
+            .withColumn("window_start", F.window("quarter", "1 hour", "15 minutes").start)
         )
-        window_start = F.window("quarter", "1 hour", "15 minutes").start.alias("window_start")
-        runs = resolve.templated_runs(views.registry(self.tables).mentioned_in(events))
-        fresh = quarters.join(runs, "execution_run_id").select(
-            window_start, "unified_job_template_id", results, failures
-        )
-        stored = batch.read(FIGURES, quarters.select(window_start))
+
+    def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        results, failures = F.col("results"), F.col("failures")
         alerting = (failures >= self.least_failures) & (
             results <= failures * self.most_results_per_failure
         )
-        return add_totals(stored, fresh, self.figures.key, ["results", "failures"]).withColumns(
-            {"failure_rate": failures / results, "alerting": alerting}
+        totals = add_totals(
+            self.touched(stored, fresh), fresh, self.figures.key, ["results", "failures"]
         )
+        return totals.withColumns({"failure_rate": failures / results, "alerting": alerting})
 
     def read(self) -> DataFrame:
         """The windows that raise an alert."""
@@ -192,11 +201,14 @@ class RunActivityMonitor(EventMonitor):
     reads = ENVELOPE
     longest_silence_seconds = 5 * MINUTE
 
-    def changed_figures(self, batch: Batch, events: DataFrame, messages: DataFrame) -> DataFrame:
-        stored = batch.read(FIGURES, events.select("execution_run_id")).where(F.col("events") > 0)
+    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
+        return session_pieces(events, self.longest_silence_seconds)
+
+    def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        sessions = stored.read(FIGURES, fresh.select("execution_run_id")).where(F.col("events") > 0)
         start, row_key = F.col("session_start"), F.col("row_key")
         return (
-            extend_sessions(stored, events, self.longest_silence_seconds)
+            extend_sessions(sessions, fresh, self.longest_silence_seconds)
             .withColumn("row_key", F.explode(F.array_union(F.array(start), "replaces")))
             .withColumn("events", F.when(row_key == start, F.col("events")).otherwise(0))
             .withColumn("session_start", row_key)
