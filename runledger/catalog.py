@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 QUERY_MODULES = (
     "plans.events",
     "plans.chunks",
-    "plans.deliveries",
     "plans.retention",
+    "plans.deliveries",
     "streaming.replays",
     "reports.streams",
     "reports.logs",

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.times import floor_div
+from runledger.operators.joins import aggregate_apart, broadcast_if_small, is_small
+from runledger.sources.files import materialize
 
 Place = Callable[[Column], Column]
 
@@ -58,12 +60,14 @@ def values_at(
         .where(F.exists(wanted, lambda place: (place > below) & (place <= below + count)))
         .drop("count")
     )
+    if not is_small(binned):
+        # Once Spark knows how few the bins are, it drops all other values before the shuffle.
+        chosen_bins = materialize(chosen_bins)
 
     by_value = Window.partitionBy("group", "bin").orderBy("value")
+    candidates = binned.join(broadcast_if_small(chosen_bins, bounded_by=binned), ["group", "bin"])
     return (
-        binned.groupBy("group", "bin", "value")
-        .count()
-        .join(chosen_bins, ["group", "bin"])
+        aggregate_apart(candidates, candidates.columns, F.count("*").alias("count"))
         .withColumn("reached", below + F.sum(count).over(by_value))
         .groupBy("group")
         .agg(

@@ -217,7 +217,7 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_noisy_sources(spark: SparkSession, data_dir: str, *, one_in: int = 200) -> DataFrame:
-    """The runs, hosts and tasks that account for at least ``one_in`` so many rows of the stream.
+    """The runs, hosts and tasks that flood the stream: by default, with one row in 200 or more.
 
     Repeats count, since each is load. Counts are added up on the map side in a single scan, which
     costs no more than a sketch would, so the estimates carry no error at all.

@@ -18,6 +18,7 @@ from runledger.reports.hosts import failing_host_groups
 from runledger.reports.hosts_sql import HOST_FAILURES
 from tests.support.compare import run_sql, tuples
 from tests.support.rows import at, frame
+from tests.support.settings import configured
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
@@ -48,18 +49,21 @@ def test_slices_stay_balanced_when_half_the_rows_tie_on_the_first_column(spark):
     assert max(tuples(sizes, "count"))[0] < 2 * 40_000 / 20
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
 @given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(-(2**62), 2**62) | st.none())))
 @example([(None, 10**12 + n % 37) for n in range(200)] + [(1, -5), (1, 0), (2, None)])
-def test_percentiles_are_those_of_a_full_sort(spark, rows):
+def test_percentiles_are_those_of_a_full_sort(spark, broadcast_threshold, rows):
     places = {"p1": percentile(1), "p95": percentile(95), "low": lower_middle, "up": upper_middle}
-    found = values_at(frame(spark, "key int, x bigint", rows), ["key"], F.col("x"), places)
+    table = frame(spark, "key int, x bigint", rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        found = tuples(values_at(table, ["key"], F.col("x"), places))
     expected = []
     for key in (1, 2, None):
         if values := sorted(x for k, x in rows if k == key and x is not None):
             n = len(values)
             indexes = [math.ceil(n / 100) - 1, math.ceil(95 * n / 100) - 1, (n - 1) // 2, n // 2]
             expected.append((key, *(values[index] for index in indexes)))
-    assert tuples(found) == expected
+    assert found == expected
 
 
 @given(st.sets(st.integers(-130, 130) | LONGS))

@@ -11,6 +11,7 @@ import pytest
 from runledger import catalog, cli, schemas
 from runledger.operators.dispatch import Sender, SendError
 from runledger.plans.worker import ATTEMPTS
+from runledger.reports.notifications import delivery_audit
 from runledger.senders import accepting_sender
 from runledger.sources.messages import EVENT_FORMAT, Landing
 from runledger.streaming.service import Service, Settings
@@ -105,6 +106,14 @@ def test_a_restarted_service_resumes_and_retries_without_new_input(spark, settin
     assert tuples(service.warehouse.run_overview()) == [("r1", "successful", 2, 1, 2)]
     assert not spark.streams.active
 
+    exported = f"{settings.output}-export"
+    locations = [f"--data-dir={settings.data_dir}", f"--output={settings.output}"]
+    command("export", *locations, f"--to={exported}")
+    assert tuples(delivery_audit(spark, exported), "status", "logged_attempts") == [
+        ("delivered", 1),
+        ("delivered", 2),
+    ]
+
 
 def test_the_service_takes_json_lines_and_quarantines_bad_ones(spark, settings, tmp_path):
     inboxes = {"event_inbox": tmp_path / "event_lines", "chunk_inbox": tmp_path / "chunk_lines"}
