@@ -52,7 +52,7 @@ def host_behavior_clusters(
     results = F.count("*")
     shares = F.array(*(F.count_if(F.col("outcome") == name) / results for name in TASK_OUTCOMES))
     profiles = materialize(
-        host_results(views.hosted_events(Tables(spark, data_dir)))
+        host_results(views.events_on_hosts(Tables(spark, data_dir)))
         .groupBy("host_id")
         .agg(results.alias("results"), shares.alias("profile"))
         .where(F.col("results") >= least_results)

@@ -1,4 +1,8 @@
-"""Predicting whether a run will fail, and how long it will take."""
+"""Predicting whether a run will fail, and how long it will take.
+
+To score runs that are still going, load a saved ``PipelineModel`` and let it transform the rows of
+``early_signs`` or ``planned_runs``.
+"""
 
 import math
 from datetime import datetime
@@ -32,8 +36,11 @@ def _job_facts(tables: Tables) -> DataFrame:
     )
 
 
-def _failure_examples(tables: Tables) -> DataFrame:
-    """Runs that failed or completed after their early events, with the traits of those events."""
+def early_signs(tables: Tables) -> DataFrame:
+    """The ``traits`` of every run that was heard from, out of its job and early events alone.
+
+    Runs that failed or completed after those events also have a ``label`` and ``ended_at``.
+    """
     event_type, outcome = F.col("event_type"), F.col("outcome")
     ending_arrival = F.when(is_ending(event_type), F.col("arrival"))
     label = recode(event_type, {"JOB_COMPLETED": 0, "JOB_FAILED": 1})
@@ -54,12 +61,11 @@ def _failure_examples(tables: Tables) -> DataFrame:
             F.min_by("ts", ending_arrival).alias("ended_at"),
             *(F.bool_or(is_early & sign).alias(name) for name, sign in signs.items()),
         )
-        .where(F.col("label").isNotNull() & (F.col("ending_seq") > EARLY_EVENTS))
         .join(tables.runs, "id")
         .join(_job_facts(tables), "unified_job_id", "left")
         .select(
             F.col("id").alias("execution_run_id"),
-            "label",
+            F.when(F.col("ending_seq") > EARLY_EVENTS, F.col("label")).alias("label"),
             "ended_at",
             F.concat(job_traits, seen_signs).alias("traits"),
         )
@@ -75,7 +81,7 @@ def run_failure_model(
 ) -> DataFrame:
     """Learn from a run's template and first ten events whether it will fail; score later runs."""
     folder = f"{output_folder(spark, output)}/run_failure_model"
-    examples = materialize(_failure_examples(Tables(spark, data_dir)))
+    examples = materialize(early_signs(Tables(spark, data_dir)).dropna(subset="label"))
     held_out = F.col("ended_at") >= instant(holdout_from)
     model = linear.fit_classifier(examples.where(~held_out), penalty=2.0)
     scored = linear.saved(model, folder).transform(examples.where(held_out))
@@ -88,22 +94,22 @@ def run_failure_model(
     return predictions
 
 
-def _duration_examples(tables: Tables) -> DataFrame:
-    """Stored successful runs. Times vary by factors, so the label is their logarithm."""
-    template, actual = F.col("template"), F.col("actual_seconds")
+def planned_runs(tables: Tables) -> DataFrame:
+    """The ``traits`` of every stored run, out of its job alone.
+
+    Successful runs also have ``actual_seconds``. Times vary by factors, so the ``label`` is their
+    logarithm, and so is a prediction.
+    """
+    template, took = F.col("template"), seconds_between("started_at", "finished_at")
+    actual = F.when((F.col("state") == "successful") & (took > 0), took)
     # Jobs without a template, such as syncs and one-off commands, are told apart by their name.
     kind = F.when(template.isNull(), F.substring_index(message_signature(F.col("name")), " ", 1))
-    return (
-        tables.runs.withColumn("actual_seconds", seconds_between("started_at", "finished_at"))
-        .where((F.col("state") == "successful") & (actual > 0))
-        .join(_job_facts(tables), "unified_job_id", "left")
-        .select(
-            "id",
-            "started_at",
-            actual,
-            F.log(actual).alias("label"),
-            linear.traits(template=template, kind=kind).alias("traits"),
-        )
+    return tables.runs.join(_job_facts(tables), "unified_job_id", "left").select(
+        "id",
+        "started_at",
+        actual.alias("actual_seconds"),
+        F.log(actual).alias("label"),
+        linear.traits(template=template, kind=kind).alias("traits"),
     )
 
 
@@ -116,7 +122,7 @@ def run_duration_model(
 ) -> DataFrame:
     """Learn from finished runs how long one takes, for planning and timeouts; score later runs."""
     folder = f"{output_folder(spark, output)}/run_duration_model"
-    examples = materialize(_duration_examples(Tables(spark, data_dir)))
+    examples = materialize(planned_runs(Tables(spark, data_dir)).dropna(subset="label"))
     held_out = F.col("started_at") >= instant(holdout_from)
     training = examples.where(~held_out)
     model = linear.fit_regressor(training, penalty=0.2, prior_labels=PRIOR_LOG_SECONDS)

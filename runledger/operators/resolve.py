@@ -10,6 +10,9 @@ from runledger.functions.events import stored_payload, task_outcome
 from runledger.operators.dedup import distinct_messages
 from runledger.operators.joins import aggregate_apart, broadcast_if_small, is_small, matching_rows
 
+# In a shuffled lookup, at most 2**10 events of one run share a join key.
+SALT_BITS = 10
+
 
 class Registry(NamedTuple):
     """The stored tables in which events are looked up."""
@@ -55,24 +58,28 @@ def run_templates(registry: Registry, *per_template: DataFrame) -> DataFrame:
     return broadcast_if_small(links, bounded_by=registry.runs)
 
 
-def templated_runs(registry: Registry) -> DataFrame:
-    """The ``run_templates`` whose job names a template."""
-    return run_templates(registry).where(F.col("unified_job_template_id").isNotNull())
-
-
-def run_organizations(registry: Registry) -> DataFrame:
-    """``run_templates`` with the ``organization_id`` of the lowest-id template the job names."""
+def template_owners(templates: DataFrame) -> DataFrame:
+    """Per ``unified_job_template_id``, the ``organization_id`` of its lowest-id template."""
     owner = F.min_by("organization_id", "id").alias("organization_id")
-    owners = aggregate_apart(registry.templates, ["unified_job_template_id"], owner)
-    return run_templates(registry, owners)
+    return aggregate_apart(templates, ["unified_job_template_id"], owner)
 
 
-def resolve_jobs(events: DataFrame, run_links: DataFrame) -> DataFrame:
-    """Keep the events of known runs and add the columns of their row in ``run_links``.
+def resolve_jobs(
+    events: DataFrame, messages: DataFrame, registry: Registry, *per_template: DataFrame
+) -> DataFrame:
+    """Keep the ``events`` of known runs, and add the columns of ``run_templates``.
 
-    The job id that an event carries is not trusted; the run's own takes its place.
+    The job id that an event carries is not trusted; the run's own takes its place. If neither side
+    can be broadcast, the join is salted with the upper bits of ``seq``. The ``messages`` that the
+    events came from tell which salts occur, so a short run is not copied and a hot one is spread.
     """
-    return events.drop("unified_job_id").join(run_links, "execution_run_id")
+    links, events = run_templates(registry, *per_template), events.drop("unified_job_id")
+    salt = F.shiftright("seq", SALT_BITS).alias("salt")
+    salts = messages.select("execution_run_id", salt)
+    if is_small(registry.runs) or is_small(salts):
+        return events.join(links, "execution_run_id")
+    salted_links = salts.distinct().join(links, "execution_run_id")
+    return events.select("*", salt).join(salted_links, salts.columns).drop("salt")
 
 
 def unknown_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -106,15 +113,17 @@ def scoped_hosts(scopes: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_hosts(events: DataFrame, registry: Registry) -> DataFrame:
+def resolve_hosts(events: DataFrame, messages: DataFrame, registry: Registry) -> DataFrame:
     """``resolve_jobs``, plus the ``host_id`` named exactly ``host`` in the job's inventories.
 
     Events without a match stay, with a null id, and no event is ever multiplied.
     """
     scopes = inventory_scopes(registry.templates)
-    run_scopes = run_templates(registry, scopes)
+    # The many events without a host would share one key, so each gets a scope that matches nothing.
+    nowhere = F.concat(F.lit("none "), F.col("arrival").cast("string"))
     return (
-        resolve_jobs(events, run_scopes.drop("unified_job_template_id"))
+        resolve_jobs(events, messages, registry, scopes)
+        .withColumn("scope", F.when(F.col("host") != "", F.col("scope")).otherwise(nowhere))
         .join(scoped_hosts(scopes, registry.hosts), ["scope", "host"], "left")
         .drop("scope")
     )

@@ -151,7 +151,7 @@ def resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of a known run with the job of that run, beside the job id it claimed."""
     tables = Tables(spark, data_dir)
     events = views.distinct_events(tables).withColumn("claimed_job_id", F.col("unified_job_id"))
-    return resolve.resolve_jobs(events, resolve.run_jobs(tables.runs)).select(
+    return views.of_known_runs(tables, events).select(
         *MESSAGE_KEY, "claimed_job_id", "unified_job_id"
     )
 
@@ -181,8 +181,9 @@ def host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of known runs that ask for a state, whether or not they get it."""
-    requests = lifecycle.lifecycle_events(views.known_events(Tables(spark, data_dir)))
-    return requests.drop("received_at")
+    tables = Tables(spark, data_dir)
+    known = views.of_known_runs(tables, views.distinct_events(tables))
+    return lifecycle.lifecycle_events(known).drop("received_at")
 
 
 def accepted_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

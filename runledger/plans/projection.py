@@ -87,7 +87,8 @@ class Projection(IncrementalJob):
 
     def log_events(self, batch: Batch, messages: DataFrame, registry: resolve.Registry) -> Written:
         """Append the new events of known runs to the log."""
-        events = resolve.resolve_hosts(new_messages(batch, EVENT_KEYS, messages), registry)
+        fresh = new_messages(batch, EVENT_KEYS, messages)
+        events = resolve.resolve_hosts(fresh, messages, registry)
         return batch.write(EVENT_LOG, resolve.event_log_rows(events, messages))
 
     def hold_events(

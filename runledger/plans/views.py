@@ -5,6 +5,7 @@ reading or parsing them.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.operators import lifecycle, resolve
 from runledger.operators.dedup import first_copies
@@ -22,24 +23,24 @@ def distinct_events(tables: Tables) -> DataFrame:
     return first_copies(resolve.with_outcome(tables.event_stream))
 
 
-def known_events(tables: Tables) -> DataFrame:
-    """The events of known runs, with the run's ``unified_job_id``."""
-    return resolve.resolve_jobs(distinct_events(tables), resolve.run_jobs(tables.runs))
+def of_known_runs(tables: Tables, events: DataFrame, *per_template: DataFrame) -> DataFrame:
+    """Those of the stream's ``events`` whose run is known, with its job and template."""
+    return resolve.resolve_jobs(events, tables.event_stream, registry(tables), *per_template)
 
 
-def templated_runs(tables: Tables) -> DataFrame:
-    """The runs whose job names a ``unified_job_template_id``, with it."""
-    return resolve.templated_runs(registry(tables))
+def of_templated_runs(tables: Tables, events: DataFrame) -> DataFrame:
+    """Like ``of_known_runs``, but only where the job names a ``unified_job_template_id``."""
+    return of_known_runs(tables, events).where(F.col("unified_job_template_id").isNotNull())
 
 
-def templated_events(tables: Tables) -> DataFrame:
-    """The events of ``templated_runs``."""
-    return resolve.resolve_jobs(distinct_events(tables), templated_runs(tables))
+def hosted_events(tables: Tables) -> DataFrame:
+    """The events of known runs with their job and ``host_id``, null where no host matches."""
+    return resolve.resolve_hosts(distinct_events(tables), tables.event_stream, registry(tables))
 
 
-def hosted_events(tables: Tables) -> DataFrame:
-    """The ``known_events`` with their ``host_id``, null where no host matches."""
-    return resolve.resolve_hosts(distinct_events(tables), registry(tables))
+def events_on_hosts(tables: Tables) -> DataFrame:
+    """The ``hosted_events`` that match a host. Those without a name skip the lookups."""
+    return hosted_events(tables).where((F.col("host") != "") & F.col("host_id").isNotNull())
 
 
 def lifecycle_progress(tables: Tables) -> DataFrame:

@@ -1 +1,5 @@
 """Analyses of streams, logs, runs, tasks, hosts and notifications."""
+
+# Columns that many reports group by.
+TEMPLATE = "unified_job_template_id"
+TARGET = "notification_template_id"

@@ -12,12 +12,11 @@ from runledger.operators.joins import aggregate_apart
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.operators.summaries import host_results
 from runledger.plans import views
+from runledger.reports import TEMPLATE
 from runledger.sources.files import materialize, output_folder, write_table
 from runledger.sources.tables import Tables
 from runledger.vocabulary import FAILING_OUTCOMES, WORKING_OUTCOMES
 
-TEMPLATE = "unified_job_template_id"
-
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -27,13 +26,10 @@ def unmatched_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     hosts, scopes = tables.hosts, resolve.inventory_scopes(tables.templates)
     mentions = (
-        views.distinct_events(tables)
-        .where(F.col("host") != "")
-        .groupBy("execution_run_id", "host")
-        .count()
-        .join(resolve.run_templates(views.registry(tables)), "execution_run_id")
+        views.hosted_events(tables)
+        .where((F.col("host") != "") & F.col("host_id").isNull())
         .groupBy(TEMPLATE, "host")
-        .agg(F.sum("count").alias("events"), F.count("*").alias("runs"))
+        .agg(F.count("*").alias("events"), F.count_distinct("execution_run_id").alias("runs"))
     )
     # The brackets keep a name of nothing but spaces from counting as no name.
     spellings = {
@@ -52,7 +48,6 @@ def unmatched_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         mentions.join(scopes, TEMPLATE, "left")
-        .join(resolve.scoped_hosts(scopes, hosts), ["scope", "host"], "left_anti")
         .withColumn("spelling", spellings["host"])
         .join(suggestions, ["scope", "spelling"], "left")
         .join(names, "host", "left")
@@ -66,7 +61,7 @@ def host_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     result = F.struct("ts", "arrival", "outcome", "unified_job_id")
     good_at = F.when(F.col("outcome").isin(*WORKING_OUTCOMES), F.col("ts"))
     reached = (
-        host_results(views.hosted_events(tables))
+        host_results(views.events_on_hosts(tables))
         .groupBy("host_id")
         .agg(
             F.count_distinct("unified_job_id").alias("jobs"),
@@ -93,7 +88,7 @@ def host_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which all of a host's results were ``unreachable``, and when it came back."""
     bad = F.col("bad")
     results = materialize(
-        host_results(views.hosted_events(Tables(spark, data_dir)))
+        host_results(views.events_on_hosts(Tables(spark, data_dir)))
         .withColumn("bad", F.col("outcome") == "unreachable")
         .withColumn("run", F.when(bad, F.col("execution_run_id")))
         .select("host_id", "ts", "arrival", "bad", "run")
@@ -117,8 +112,7 @@ def host_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_host_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of runs that worked on the same host at the same time, and for which span."""
     visits = (
-        views.hosted_events(Tables(spark, data_dir))
-        .where(F.col("host_id").isNotNull())
+        views.events_on_hosts(Tables(spark, data_dir))
         .groupBy("host_id", F.col("execution_run_id").alias("run"))
         .agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
     )
@@ -134,7 +128,7 @@ def overlapping_host_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def failing_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group hosts that failed in the same run on the same day, directly or through other hosts."""
     failures = materialize(
-        host_results(views.hosted_events(Tables(spark, data_dir)))
+        host_results(views.events_on_hosts(Tables(spark, data_dir)))
         .where(F.col("outcome").isin(*FAILING_OUTCOMES))
         .groupBy("host_id", "execution_run_id", utc_date("ts").alias("day"))
         .count()
@@ -165,9 +159,9 @@ def approx_active_hosts(
     can be read from those with ``hll_union_agg``, without going back to the events.
     """
     tables = Tables(spark, data_dir)
-    owners = resolve.run_organizations(views.registry(tables))
+    on_hosts = views.distinct_events(tables).where(F.col("host") != "")
     sketches = write_table(
-        resolve.resolve_jobs(views.distinct_events(tables).where(F.col("host") != ""), owners)
+        views.of_known_runs(tables, on_hosts, resolve.template_owners(tables.templates))
         .groupBy("organization_id", utc_date("ts").alias("day"))
         .agg(F.hll_sketch_agg("host", SKETCH_PRECISION).alias("sketch")),
         output_folder(spark, output),

@@ -104,7 +104,8 @@ def unreferenced_log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log storage by organization, template and day, with subtotals at each ``level``."""
     tables = Tables(spark, data_dir)
-    owners = resolve.run_organizations(views.registry(tables))
+    registry = views.registry(tables)
+    owners = resolve.run_templates(registry, resolve.template_owners(registry.templates))
     run_days = (
         first_copies(tables.chunk_stream)
         .groupBy("execution_run_id", utc_date("ts").alias("day"))

@@ -29,12 +29,11 @@ from runledger.operators.outbox import match_policies, notifiable
 from runledger.operators.quantiles import percentile, values_at
 from runledger.operators.summaries import add_totals
 from runledger.plans import views
+from runledger.reports import TARGET
 from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
 from runledger.vocabulary import NOTIFICATION_BY_STATE, OPEN_STATUSES
 
-TARGET = "notification_template_id"
-
 
 def _attempts_with(tables: Tables, column: str) -> DataFrame:
     """The logged attempts of existing deliveries, with one column of their delivery."""

@@ -25,12 +25,11 @@ from runledger.operators.intervals import hourly_load
 from runledger.operators.joins import with_figures
 from runledger.operators.quantiles import lower_middle, percentile, upper_middle, values_at
 from runledger.plans import views
+from runledger.reports import TEMPLATE
 from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
 from runledger.vocabulary import TERMINAL_STATES
 
-TEMPLATE = "unified_job_template_id"
-
 
 def lost_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the runs marked lost or reconciling once their events were applied."""

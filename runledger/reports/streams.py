@@ -1,6 +1,6 @@
 """How sound the event stream is: copies, gaps, disorder, payloads and load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.events import is_ending, target_state
@@ -49,17 +49,22 @@ def event_stream_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (~is_object(F.col("event_data")) | ~is_object(F.col("diagnostic"))).alias("bad_payload"),
         (seconds_between("received_at", "ts") > CLOCK_TOLERANCE_SECONDS).alias("clock_ahead"),
     )
+    flags = ("empty_type", "bad_payload", "clock_ahead")
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("events")))
+
     defects = (
         first_copies(inspected)
+        .groupBy("day", "execution_run_id", "claimed_job_id")
+        .agg(F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in flags))
         .join(resolve.run_jobs(tables.runs), "execution_run_id", "left")
         .groupBy("day")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("unified_job_id").isNull()).alias("unknown_run"),
-            F.count_if(F.col("claimed_job_id") != F.col("unified_job_id")).alias("wrong_job_id"),
-            F.count_if("empty_type").alias("empty_type"),
-            F.count_if("bad_payload").alias("bad_payload"),
-            F.count_if("clock_ahead").alias("clock_ahead"),
+            F.sum("events").alias("events"),
+            events_where(F.col("unified_job_id").isNull()).alias("unknown_run"),
+            events_where(F.col("claimed_job_id") != F.col("unified_job_id")).alias("wrong_job_id"),
+            *(F.sum(name).alias(name) for name in flags),
         )
     )
     return with_counts(traffic, "day", defects)

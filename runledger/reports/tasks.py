@@ -12,11 +12,11 @@ from runledger.operators.joins import aggregate_apart
 from runledger.operators.ordered import SlicedOrder, balanced_slices, counter_slices
 from runledger.operators.quantiles import percentile, values_at
 from runledger.plans import views
+from runledger.reports import TEMPLATE
 from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
 from runledger.vocabulary import FAILING_OUTCOMES, WORKING_OUTCOMES
 
-TEMPLATE = "unified_job_template_id"
 TASK = [TEMPLATE, "task_name"]
 TASK_ON_HOST = [*TASK, "host"]
 
@@ -32,7 +32,7 @@ def _events_with_failure_output(tables: Tables) -> DataFrame:
 
 
 def _results_on_hosts(tables: Tables, outcomes: tuple[str, ...]) -> DataFrame:
-    return views.templated_events(tables).where(
+    return views.of_templated_runs(tables, views.distinct_events(tables)).where(
         F.col("outcome").isin(*outcomes) & F.col("task_name").isNotNull() & (F.col("host") != "")
     )
 
@@ -77,18 +77,16 @@ def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     is_start, duration = F.col("event_type") == "TASK_STARTED", F.col("duration")
     task_events = views.distinct_events(tables).where(
         F.col("event_type").isin("TASK_STARTED", "TASK_OK", "TASK_FAILED")
-        & F.col("execution_run_id").isNotNull()
         & F.col("task_name").isNotNull()
     )
     in_turn = SlicedOrder(["execution_run_id", "task_name"], ["seq"], counter_slices(F.col("seq")))
     latest_start = {"start": F.when(is_start, F.struct("seq", "ts"))}
-    timings = materialize(
+    results = (
         in_turn.with_preceding(task_events, maxima=latest_start)
         .withColumn("duration", micros_between("start.ts", "ts"))
         .where(~is_start & (duration >= 0))
-        .join(views.templated_runs(tables), "execution_run_id")
-        .select(*TASK, "duration")
     )
+    timings = materialize(views.of_templated_runs(tables, results).select(*TASK, "duration"))
     return (
         timings.groupBy(*TASK)
         .agg(
@@ -109,21 +107,16 @@ def task_failure_hotspots(spark: SparkSession, data_dir: str, *, top: int = 3) -
     """The ``top`` tasks of each template by failures; fewer results, then the name, break ties."""
     tables = Tables(spark, data_dir)
     failures = F.col("failures")
+    failed_run = F.when(F.col("outcome") == "failed", F.col("execution_run_id"))
     ranking = Window.partitionBy(TEMPLATE).orderBy(failures.desc(), "results", "task_name")
     return (
-        views.distinct_events(tables)
+        views.of_templated_runs(tables, views.distinct_events(tables))
         .where(F.col("outcome").isin(*RAN_OUTCOMES) & F.col("task_name").isNotNull())
-        .groupBy("execution_run_id", "task_name")
-        .agg(
-            F.count("*").alias("results"),
-            F.count_if(F.col("outcome") == "failed").alias("failures"),
-        )
-        .join(views.templated_runs(tables), "execution_run_id")
         .groupBy(*TASK)
         .agg(
-            F.sum("results").alias("results"),
-            F.sum(failures).alias("failures"),
-            F.count_if(failures > 0).alias("failed_runs"),
+            F.count("*").alias("results"),
+            F.count(failed_run).alias("failures"),
+            F.count_distinct(failed_run).alias("failed_runs"),
         )
         .where(failures > 0)
         .withColumn("position", F.row_number().over(ranking))

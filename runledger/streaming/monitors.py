@@ -82,7 +82,8 @@ class HostSummaryMonitor(EventMonitor):
 
     def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
         registry = views.registry(self.tables).mentioned_in(messages)
-        return host_summaries(resolve.resolve_hosts(events, registry))
+        naming_a_host = events.where(F.col("host") != "")
+        return host_summaries(resolve.resolve_hosts(naming_a_host, messages, registry))
 
     def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
         return add_host_summaries(self.touched(stored, fresh), fresh)
@@ -153,10 +154,11 @@ class FailureAlertMonitor(EventMonitor):
     most_results_per_failure = 10
 
     def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
-        runs = resolve.templated_runs(views.registry(self.tables).mentioned_in(messages))
+        registry = views.registry(self.tables).mentioned_in(messages)
         # Results are counted per quarter hour first, so only counts are copied into four windows.
         return (
-            resolve.resolve_jobs(events.where(F.col("outcome").isNotNull()), runs)
+            resolve.resolve_jobs(events.where(F.col("outcome").isNotNull()), messages, registry)
+            .where(F.col("unified_job_template_id").isNotNull())
             .groupBy("unified_job_template_id", floor_time("ts", 15 * MINUTE).alias("quarter"))
             .agg(
                 F.count("*").alias("results"),

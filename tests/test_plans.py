@@ -48,6 +48,18 @@ def one_hot_run(spark):
     )
 
 
+@pytest.fixture
+def registry(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        execution_runs=[run()],
+        unified_jobs=[job()],
+        job_templates=[TEMPLATE],
+        hosts=[{"id": 1, "inventory_id": 3, "name": "web-0"}],
+    )
+    return views.registry(Tables(spark, data_dir))
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     plan = plan_of(first_copies(Tables(spark, small_dir).event_stream))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
@@ -70,17 +82,18 @@ def test_a_lookup_is_broadcast_only_below_the_threshold(spark, small_dir):
         assert broadcast_if_small(runs, bounded_by=runs) is runs
 
 
-def test_a_hot_run_and_host_are_split_when_nothing_can_be_broadcast(spark, tmp_path, one_hot_run):
-    data_dir = write_tables(
-        tmp_path,
-        execution_runs=[run()],
-        unified_jobs=[job()],
-        job_templates=[TEMPLATE],
-        hosts=[{"id": 1, "inventory_id": 3, "name": "web-0"}],
-    )
+def test_a_hot_run_and_events_without_a_host_are_salted(spark, registry, one_hot_run):
+    without_host = one_hot_run.withColumn("host", F.when(F.col("seq") < 0, F.col("host")))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        with_job = resolve.resolve_jobs(first_copies(one_hot_run), one_hot_run, registry)
+        assert largest_task_share(with_job) < 0.3
+        with_host = resolve.resolve_hosts(first_copies(without_host), without_host, registry)
+        assert largest_task_share(with_host) < 0.3
+
+
+def test_a_hot_host_is_split_at_run_time(spark, registry, one_hot_run):
     with configured(spark, AS_IF_LARGE):
-        registry = views.registry(Tables(spark, data_dir))
-        resolved = resolve.resolve_hosts(first_copies(one_hot_run), registry)
+        resolved = resolve.resolve_hosts(first_copies(one_hot_run), one_hot_run, registry)
         assert largest_task_share(resolved) < 0.3
 
 
@@ -105,5 +118,5 @@ def test_a_small_batch_cuts_large_tables_down_at_the_scan(spark, tmp_path):
         registry = views.registry(Tables(spark, data_dir)).mentioned_in(batch)
         for table in (registry.runs, registry.jobs, registry.hosts):
             assert "SortMergeJoin" not in plan_of(table) and table.count() == 1
-        resolved = resolve.resolve_hosts(batch, registry)
+        resolved = resolve.resolve_hosts(batch, batch, registry)
         assert tuples(resolved, "unified_job_id", "host_id") == [(7, 9)]

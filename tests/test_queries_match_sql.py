@@ -129,15 +129,20 @@ STATEMENTS = {
 def results(request, spark):
     """The selected cases, run a few at a time because small jobs leave most cores idle."""
 
-    def result_of(query, data_dir):
-        return query(spark, data_dir).toArrow()
+    # The awkward tables are planned as if they were too large to broadcast.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sessions = {"small_dir": spark, "odd_dir": as_if_large}
+
+    def result_of(query, tables, data_dir):
+        return query(sessions[tables], data_dir).toArrow()
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["query"], case["tables"]): pool.submit(
-            result_of, case["query"], request.getfixturevalue(case["tables"])
+            result_of, case["query"], case["tables"], request.getfixturevalue(case["tables"])
         )
         for case in cases
     }
