@@ -46,6 +46,20 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("down") > 0) & (F.col("links") > 1)).isEmpty()
 
 
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Connect the nodes in the two columns of ``pairs``, directly or through other nodes.
+
+    Returns ``node`` and ``group_id``, the lowest node of its group, for every node but these
+    lowest ones.
+    """
+    ends = pairs.columns
+    ordered = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = materialize(_links(ordered, "high", "low").distinct())
+    while not _is_star_forest(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
+
+
 def linked_groups(memberships: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Connect nodes that share values of ``shared``, directly or through other nodes.
 
@@ -54,7 +68,5 @@ def linked_groups(memberships: DataFrame, node: str, shared: Sequence[str]) -> D
     pairs, and hubs are handled by map-side minima and joins that Spark can split.
     """
     hubs = aggregate_apart(memberships, shared, F.min(node).alias("hub"))
-    links = materialize(_links(memberships.join(hubs, list(shared)), node, "hub").distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+    pairs = memberships.join(hubs, list(shared)).select(node, "hub")
+    return connected_components(pairs).withColumnRenamed("node", node)

@@ -32,6 +32,26 @@ def aggregate_apart(rows: DataFrame, keys: Sequence[str | Column], *figures: Col
     return grouped.select("_key.*", "*").drop("_key", "_rows")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of these rows is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup with few rows per key to rows among which one key may be very frequent.
+
+    A small lookup is broadcast. Otherwise each key's rows are spread over all tasks by the column
+    ``spread_by``, and a lookup row is copied only to the tasks that got rows of its key.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def matching_rows(
     rows: DataFrame, keys: DataFrame, bounded_by: DataFrame | None = None
 ) -> DataFrame:
