@@ -15,6 +15,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+_SEAL = "_seal"
+
 # The grammar of compact JSON, two levels deep. Most payloads keep within it, and matching them
 # costs a small fraction of parsing them.
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -39,9 +41,24 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _first_of_two(text: Column) -> Column:
-    """A JSON list that starts with the text. Anything after the text's first value breaks it."""
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+def _between_seals(text: Column, read: Callable[[Column], Column]) -> Column:
+    """The text as ``read`` parses it in a JSON list; null unless it is exactly one value there.
+
+    It stands between two objects that hold its own digest. A text that closes the list and opens
+    another cannot forge them, because it would have to contain that digest.
+    """
+
+    def enclosed(digest: Column) -> Column:
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        listed = F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+
+        def if_intact(items: Column) -> Column:
+            first, last = (F.get(items, place)[_SEAL] == digest for place in (0, 2))
+            return F.when((F.size(items) == 3) & first & last, items[1])
+
+        return _let(read(listed), if_intact)
+
+    return _let(F.md5(text), enclosed)
 
 
 def parse_object(text: Column, data_type: str) -> Column:
@@ -49,14 +66,14 @@ def parse_object(text: Column, data_type: str) -> Column:
 
     What Spark salvages from a damaged text is thrown away. Member names may repeat.
     """
-    wrapped = F.concat(F.lit('{"items":'), _first_of_two(text), F.lit("}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, damaged string", _STRICT)
+    item_type = data_type.replace("struct<", f"struct<{_SEAL}:string,", 1)
 
-    def if_whole(result: Column) -> Column:
-        items = result["items"]
-        return F.when(result["damaged"].isNull() & (F.size(items) == 2), items[0])
+    def read(listed: Column) -> Column:
+        wrapped = F.concat(F.lit('{"items":'), listed, F.lit("}"))
+        parsed = F.from_json(wrapped, f"items array<{item_type}>, damaged string", _STRICT)
+        return _let(parsed, lambda result: F.when(result["damaged"].isNull(), result["items"]))
 
-    return _let(parsed, if_whole)
+    return _between_seals(text, read)
 
 
 def is_object(text: Column) -> Column:
@@ -109,5 +126,5 @@ def variant_members(text: Column, names: Sequence[str]) -> Column:
     It is null unless the text is one well-formed object in which no member name repeats.
     """
     members = ",".join(f"`{name}`:variant" for name in names)
-    items = F.try_parse_json(_first_of_two(text)).try_cast(f"array<struct<{members}>>")
-    return _let(items, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    items = f"array<struct<{_SEAL}:string,{members}>>"
+    return _between_seals(text, lambda listed: F.try_parse_json(listed).try_cast(items))

@@ -56,6 +56,26 @@ def test_damaged_documents_read_as_with_a_strict_parser(spark):
         assert number == (n if type(n) is int and -(2**63) <= n < 2**63 else None), text
 
 
+def test_a_text_cannot_break_out_of_the_list_that_it_is_parsed_in(spark):
+    whole = json_line(event(1, 1, "TASK_OK") | {"outcome": "failed", "inventory_source_id": 7})
+    texts = [
+        '{"outcome":"failed"},{}]}',
+        '{"outcome":"failed"},{}],"x":[{}',
+        '{"inventory_source_id":7},{}]}',
+        whole + ",{}]",
+        whole + "]}",
+        whole + ',{"_seal":""}]}',
+        '{}],"items":[{},' + whole,
+    ]
+    values = frame(spark, "value string", [(text,) for text in texts])
+    text = F.col("value")
+    read = values.select(
+        is_object(text), task_outcome(text), integer_member(text, "inventory_source_id")
+    )
+    assert tuples(read) == [(False, None, None)] * len(texts)
+    assert tuples(decode(values, EVENT_FORMAT), "reason") == [("malformed_json",)] * len(texts)
+
+
 def test_each_bad_message_gets_its_reason(spark):
     good = event(1, 1, "TASK_OK")
     reasons = {
