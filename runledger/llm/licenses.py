@@ -102,6 +102,7 @@ def _matches(hits: DataFrame, min_score: float) -> DataFrame:
     """Intersect hits whose origins differ by no more than added or dropped words explain."""
     along = Window.partitionBy("doc_id", "name").orderBy("origin")
     apart = F.col("origin") - F.lag("origin").over(along) > F.col("slack")
+    start = F.greatest(F.mode("origin", deterministic=True), F.lit(0))
     shares = F.sort_array(F.collect_set(F.struct("offset", "share")))["share"]
     return (
         hits.repartition("doc_id")
@@ -109,7 +110,7 @@ def _matches(hits: DataFrame, min_score: float) -> DataFrame:
         .withColumn("region", F.count_if("apart").over(along))
         .groupBy("doc_id", "name", "label", "phrases", "region")
         .agg(
-            F.greatest(F.min("origin"), F.lit(0)).cast("bigint").alias("start"),
+            start.cast("bigint").alias("start"),
             F.round(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), 6).alias("score"),
             F.size(F.collect_set("phrase")).alias("verified"),
         )
