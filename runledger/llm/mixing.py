@@ -98,11 +98,13 @@ def fit_rates(
     weight is wanted not at all, and weights of domains without supply are passed over with a
     warning. Fitting ends when every total is within ``tolerance`` of the budget from its target.
     Targets that cannot be met give the closest mixture, a warning and a ``gap`` above that.
-    Documents with equal posteriors get equal rates, and an empty table gives no rows.
+    Documents with equal posteriors get equal rates. Without any domain or token all rates are 1,
+    and an empty table gives no rows.
     """
     supply = domain_tokens(memberships, domains)
     wanted = _wanted_tokens(supply, weights, budget, max_rate)
-    start = min(sum(wanted.values()) / (sum(supply.values()) or 1), float(max_rate))
+    share = sum(wanted.values()) / sum(supply.values()) if any(supply.values()) else 1.0
+    start = min(share, float(max_rate))
     rates = memberships.select("doc_id", "tokens", "posteriors").withColumns(
         {"rate": F.lit(start), "earlier": F.lit(start)}
     )
