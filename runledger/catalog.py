@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 QUERY_MODULES = (
     "plans.events",
     "plans.chunks",
+    "plans.rebuild",
     "plans.retention",
     "plans.deliveries",
     "streaming.replays",

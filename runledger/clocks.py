@@ -1,42 +1,61 @@
 """Clocks for the jobs that depend on the time of day."""
 
 import time
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import ClassVar, Protocol
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-class Clock(Protocol):
-    """Tells the time. A clock that ``skips_waits`` lets backoff pass without really waiting."""
+from runledger.functions.times import instant
 
-    skips_waits: ClassVar[bool]
 
-    def now(self) -> datetime: ...
+class Clock(ABC):
+    """Tells the time. Tasks that send get a copy, to see how long their leases still last."""
 
-    def wait_until(self, moment: datetime) -> None: ...
+    @abstractmethod
+    def now(self) -> datetime:
+        """The present instant."""
 
+    @abstractmethod
+    def wait_until(self, moment: datetime) -> bool:
+        """Return true once the moment has come, or false if it never will."""
 
-class SystemClock:
-    """The wall clock."""
+    def time_for(self, ready_at: Column) -> Column:
+        """What time it is for a row that is ready at ``ready_at``."""
+        return instant(self.now())
 
-    skips_waits: ClassVar[bool] = False
+
+class SystemClock(Clock):
+    """The wall clock."""
 
     def now(self) -> datetime:
         return datetime.now(timezone.utc)
 
-    def wait_until(self, moment: datetime) -> None:
+    def wait_until(self, moment: datetime) -> bool:
         time.sleep(max(0.0, (moment - self.now()).total_seconds()))
+        return True
 
 
 @dataclass(frozen=True)
-class FixedClock:
-    """Stands still at one instant, for backfills and repeatable dry runs."""
+class FixedClock(Clock):
+    """Stands still at one instant, for backfills and repeatable results."""
 
     at: datetime
-    skips_waits: ClassVar[bool] = True
 
     def now(self) -> datetime:
         return self.at
 
-    def wait_until(self, moment: datetime) -> None:
-        """Return at once."""
+    def wait_until(self, moment: datetime) -> bool:
+        return moment <= self.at
+
+
+class DryRunClock(FixedClock):
+    """Gives each row the time at which it is ready, from ``at`` on, so nothing is waited for."""
+
+    def wait_until(self, moment: datetime) -> bool:
+        return True
+
+    def time_for(self, ready_at: Column) -> Column:
+        return F.greatest(ready_at, instant(self.at))

@@ -1,6 +1,7 @@
 """The reporting calendar: the dates that jobs use unless they are given their own.
 
-Batch jobs never read the wall clock, so running one twice over the same export gives the same rows.
+Unless a job really sends messages, it does not read the wall clock. Running it twice over the same
+export therefore gives the same rows.
 """
 
 from datetime import date, datetime, timezone

@@ -25,19 +25,9 @@ def run_of_occurrence(occurrence: Column) -> Column:
     return F.regexp_replace(occurrence, r":-?[0-9]+\z", "")
 
 
-def occurrence_key(occurrence: Column) -> Column:
-    """``job-event:RUN:SEQ``, the start that all idempotency keys of one event share."""
-    return F.concat(F.lit("job-event:"), occurrence)
-
-
 def idempotency_key(occurrence: Column, policy_id: Column) -> Column:
     """``job-event:RUN:SEQ:policy:ID``, equal whenever the same event meets the same policy."""
-    return F.concat(occurrence_key(occurrence), F.lit(":policy:"), policy_id.cast("string"))
-
-
-def without_policy(key: Column) -> Column:
-    """The ``occurrence_key`` in an idempotency key."""
-    return F.regexp_replace(key, r":policy:-?[0-9]+\z", "")
+    return F.concat(F.lit("job-event:"), occurrence, F.lit(":policy:"), policy_id.cast("string"))
 
 
 def due_at() -> Column:
@@ -55,17 +45,6 @@ def retry_delay_seconds(attempt_number: Column) -> Column:
     return F.least(delay, F.lit(LONGEST_RETRY_SECONDS))
 
 
-def backoff_before(attempt_number: Column) -> Column:
-    """The sum of the retry delays from attempt 1 up to the start of this attempt, in seconds."""
-    failures = attempt_number.cast("bigint") - 1
-    doubled = F.least(F.greatest(failures, F.lit(0)), F.lit(_DOUBLINGS)).cast("int")
-    return (
-        F.least(failures, F.lit(0)) * FIRST_RETRY_SECONDS
-        + (F.call_function("shiftleft", F.lit(1), doubled) - 1) * FIRST_RETRY_SECONDS
-        + F.greatest(failures - _DOUBLINGS, F.lit(0)) * LONGEST_RETRY_SECONDS
-    )
-
-
 def message() -> Column:
     """The outgoing message of a delivery row, as a struct. A plain job needs no ``kind``."""
     event, kind = F.col("event"), F.col("subject_kind")

@@ -57,6 +57,16 @@ def key_blocks(messages: DataFrame) -> DataFrame:
     )
 
 
+def blocks_named(messages: DataFrame) -> DataFrame:
+    """The run and ``block`` of each message's key."""
+    return messages.select("execution_run_id", block_of(F.col("seq")).alias("block"))
+
+
+def merged_blocks(blocks: DataFrame) -> DataFrame:
+    """The same keys with one row per run and block."""
+    return blocks.groupBy("execution_run_id", "block").agg(F.bit_or("bits").alias("bits"))
+
+
 def keys_per_run(blocks: DataFrame, name: str) -> DataFrame:
     """Count each run's keys, in a column ``name``, from blocks that hold no key twice."""
     return blocks.groupBy("execution_run_id").agg(F.sum(F.bit_count("bits")).alias(name))

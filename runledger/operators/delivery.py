@@ -7,15 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.functions.deliveries import (
-    backoff_before,
-    due_at,
-    message_payload,
-    retry_delay_seconds,
-)
+from runledger.functions.deliveries import due_at, message_payload, retry_delay_seconds
 from runledger.functions.times import Instant, instant, plus_seconds
 from runledger.operators.dedup import distinct_messages, first_per
-from runledger.vocabulary import FAILURE_REASONS, LEASE_SECONDS, OPEN_STATUSES
+from runledger.vocabulary import FAILURE_REASONS, OPEN_STATUSES
 
 ATTEMPT_KEY = ["delivery_id", "attempt_number"]
 
@@ -34,8 +29,9 @@ def _released(at: Instant) -> Changes:
     return {"lease_owner": None, "lease_expires_at": None, "updated_at": instant(at)}
 
 
-def _given_up(at: Instant) -> Changes:
-    return _failed(at) | _failure("attempts_exhausted") | _released(at)
+def _abandoned(at: Instant) -> Changes:
+    failed = {"status": "failed", "failed_at": instant(at)}
+    return failed | _failure("attempts_exhausted") | _released(at)
 
 
 def _update(deliveries: DataFrame, *cases: tuple[Column, Changes], otherwise: Changes) -> DataFrame:
@@ -48,18 +44,17 @@ def _update(deliveries: DataFrame, *cases: tuple[Column, Changes], otherwise: Ch
         for condition, changes in others:
             value = value.when(condition, changes.get(name, stored))
         value = value.otherwise(otherwise.get(name, stored))
-        updated[name] = value.cast(schemas.DELIVERIES[name].dataType.simpleString())
+        updated[name] = value.cast(schemas.LEDGER_DELIVERIES[name].dataType.simpleString())
     return deliveries.withColumns(updated)
 
 
-def due(deliveries: DataFrame, now: Instant | None) -> DataFrame:
-    """The deliveries that need a worker by ``now``, or at any time if that is ``None``.
+def due(deliveries: DataFrame, now: Instant) -> DataFrame:
+    """The deliveries that need a worker by ``now``, with their ``due_at``.
 
-    Adds ``due_at``. A row that is still ``sending`` is due when its lease has run out.
+    A row that is still ``sending`` is due when its lease has run out.
     """
-    in_time = F.col("due_at").isNotNull() if now is None else F.col("due_at") <= instant(now)
     still_open = deliveries.where(F.col("status").isin(*OPEN_STATUSES))
-    return still_open.withColumn("due_at", due_at()).where(in_time)
+    return still_open.withColumn("due_at", due_at()).where(F.col("due_at") <= instant(now))
 
 
 def longest_due(due_rows: DataFrame, limit: int) -> DataFrame:
@@ -67,6 +62,15 @@ def longest_due(due_rows: DataFrame, limit: int) -> DataFrame:
     return due_rows.orderBy("due_at", "id").limit(limit)
 
 
+def pick(deliveries: DataFrame, now: Instant, limit: int | None = None) -> DataFrame:
+    """Add ``picked_at``: ``now`` for the due rows, or the ``limit`` longest due, and else null."""
+    is_picked = due_at() <= instant(now)
+    if limit is not None:
+        chosen = longest_due(due(deliveries, now).select("id", "due_at"), limit)
+        deliveries, is_picked = deliveries.join(chosen, "id", "left"), F.col("due_at").isNotNull()
+    return deliveries.withColumn("picked_at", F.when(is_picked, instant(now)))
+
+
 def out_of_attempts() -> Column:
     """Whether a due row was abandoned on its last allowed attempt."""
     return (F.col("status") == "sending") & (F.col("attempt_count") >= F.col("max_attempts"))
@@ -89,29 +93,39 @@ def unlogged(new_attempts: DataFrame, attempt_log: DataFrame) -> DataFrame:
     return new_attempts.join(attempt_log.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_anti")
 
 
-def give_up(due_rows: DataFrame, at: Instant) -> DataFrame:
-    """Only the due rows that are ``out_of_attempts``, as failed deliveries."""
-    spent = out_of_attempts()
-    return _update(due_rows.where(spent), (spent, _given_up(at)), otherwise={})
+def logged_ahead(attempt_log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The keys of the logged attempts that open deliveries have yet to finish."""
+    counts = deliveries.where(F.col("status").isin(*OPEN_STATUSES)).select("id", "attempt_count")
+    ahead = [F.col("delivery_id") == F.col("id"), F.col("attempt_number") >= F.col("attempt_count")]
+    return attempt_log.select(*ATTEMPT_KEY).join(counts, ahead, "left_semi")
+
+
+def give_up(picked: DataFrame) -> DataFrame:
+    """All rows of ``pick``, with the picked ones that are ``out_of_attempts`` failed."""
+    at = F.col("picked_at")
+    return _update(picked, (at.isNotNull() & out_of_attempts(), _abandoned(at)), otherwise={})
+
 
+def claim(picked: DataFrame, owner: str, name: str, lease_seconds: int) -> DataFrame:
+    """Lease the picked rows to ``owner`` for their next attempt, or ``give_up`` on them.
 
-def claim(
-    due_rows: DataFrame, owner: str, at: Instant, lease_seconds: int = LEASE_SECONDS
-) -> DataFrame:
-    """Lease due rows to ``owner`` for their next attempt, and fail those ``out_of_attempts``."""
+    Either way they get a ``claim`` of this ``name``. Rows that are not picked stay as they are.
+    """
+    at = F.col("picked_at")
+    noted = {"claim": F.struct(F.lit(name).alias("name"), *schemas.REPLACED_BY_CLAIM)}
     leased = {
         "status": "sending",
         "attempt_count": F.col("attempt_count") + 1,
-        "first_attempt_at": F.coalesce("first_attempt_at", instant(at)),
-        "last_attempt_at": instant(at),
+        "first_attempt_at": F.coalesce("first_attempt_at", at),
+        "last_attempt_at": at,
         "lease_owner": owner,
         "lease_expires_at": plus_seconds(at, lease_seconds),
         "failure_code": None,
         "failure_reason": None,
-        "updated_at": instant(at),
+        "updated_at": at,
     }
-    claimed = _update(due_rows, (out_of_attempts(), _given_up(at)), otherwise=leased)
-    return claimed.select(*schemas.DELIVERIES.names)
+    spent = (out_of_attempts(), noted | _abandoned(at))
+    return _update(picked, (at.isNull(), {}), spent, otherwise=noted | leased)
 
 
 def with_targets(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -181,84 +195,57 @@ def report_verdicts(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def first_reports(reports: DataFrame, at: Instant) -> DataFrame:
-    """Each worker's first report on each attempt, as results for ``answered`` that end ``at``."""
+    """Each worker's first report on each attempt, as a result that ends ``at``."""
     signed = reports.where(F.col("lease_owner").isNotNull())
     return first_per(signed, [*ATTEMPT_KEY, "lease_owner"], "arrival").withColumns(
-        {
-            "claimed_attempt": F.col("attempt_number"),
-            "ends_claim": F.lit(True),
-            "started_at": F.lit(None).cast("timestamp"),
-            "finished_at": instant(at),
-        }
+        {"attempted": F.lit(True), "finished_at": instant(at)}
     )
 
 
-def plan_attempts(claimed: DataFrame, most: int = 1) -> DataFrame:
-    """One row per attempt that a leased delivery may make under its claim.
-
-    Usually that is one. Where backoff needs no real waiting, up to ``most`` attempts are laid out
-    ahead, each ``started_at`` the time it would fall due if all before it failed.
-    """
-    first, number = F.col("attempt_count"), F.col("attempt_number")
-    last = F.greatest(first, F.least("max_attempts", first.cast("bigint") + most - 1).cast("int"))
-    waited = backoff_before(number) - backoff_before(first)
-    return (
-        claimed.where(F.col("status") == "sending")
-        .withColumn("payload", message_payload())
-        .withColumn("attempt_number", F.explode(F.sequence(first, last)))
-        .select(
-            F.col("id").alias("delivery_id"),
-            "attempt_number",
-            "idempotency_key",
-            "notification_template_id",
-            "payload",
-            "lease_owner",
-            first.alias("claimed_attempt"),
-            (number == last).alias("ends_claim"),
-            plus_seconds("last_attempt_at", waited).alias("started_at"),
-        )
+def requests(claimed: DataFrame) -> DataFrame:
+    """The attempt that each leased delivery is to make, with its rendered ``payload``."""
+    return claimed.where(F.col("status") == "sending").select(
+        F.col("id").alias("delivery_id"),
+        F.col("attempt_count").alias("attempt_number"),
+        "idempotency_key",
+        "notification_template_id",
+        message_payload().alias("payload"),
+        "lease_owner",
+        "lease_expires_at",
+        F.col("last_attempt_at").alias("started_at"),
     )
 
 
 def unsendable_results(planned: DataFrame) -> DataFrame:
     """A permanent failure, without a send, for each planned delivery whose target is gone."""
-    is_first = F.col("attempt_number") == F.col("claimed_attempt")
     answer = {"error_kind": "typed", **_failure("target_unavailable"), "retryable": False}
     return (
-        planned.where(~F.col("target_available") & is_first)
+        planned.where(~F.col("target_available"))
         .drop("config", "payload")
         .withColumns({name: F.lit(value) for name, value in answer.items()})
+        .withColumn("attempted", F.lit(True))
     )
 
 
-def answered(deliveries: DataFrame, results: DataFrame) -> DataFrame:
-    """Pair deliveries with the results of the claim they are still under, as a ``result`` struct.
+def with_results(deliveries: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the classified ``result`` of the claim that a delivery is still under, or null.
 
-    A result from a former owner, or on another ``claimed_attempt``, finds no partner. Each row
-    shows its delivery as of the attempt that the result answers.
+    A result from a former owner, or on another attempt, finds no partner.
     """
-    classified = classify(results).select(F.struct("*").alias("result"))
     same_claim = (
-        (F.col("id") == F.col("result.delivery_id"))
+        (F.col("status") == "sending")
+        & (F.col("id") == F.col("result.delivery_id"))
         & (F.col("lease_owner") == F.col("result.lease_owner"))
-        & (F.col("attempt_count") == F.col("result.claimed_attempt"))
-    )
-    return (
-        deliveries.where(F.col("status") == "sending")
-        .join(classified, same_claim)
-        .withColumns(
-            {
-                "attempt_count": F.col("result.attempt_number"),
-                "last_attempt_at": F.coalesce("result.started_at", "last_attempt_at"),
-            }
-        )
+        & (F.col("attempt_count") == F.col("result.attempt_number"))
     )
+    classified = classify(results).select(F.struct("*").alias("result"))
+    return deliveries.join(classified, same_claim, "left")
 
 
-def finished_attempts(answered_rows: DataFrame) -> DataFrame:
-    """The attempt row of each ``answered`` delivery. Without a code, no reason is logged either."""
+def finished_attempts(paired: DataFrame) -> DataFrame:
+    """The attempts made among ``with_results``. Without a code, no reason is logged either."""
     has_code = F.col("result.failure_code") != ""
-    return answered_rows.select(
+    return paired.where("result.attempted").select(
         "result.delivery_id",
         "result.attempt_number",
         "result.outcome",
@@ -269,8 +256,11 @@ def finished_attempts(answered_rows: DataFrame) -> DataFrame:
     )
 
 
-def settle(answered_rows: DataFrame) -> DataFrame:
-    """End the lease of ``answered`` deliveries: delivered, retrying after a backoff, or failed."""
+def settle(paired: DataFrame) -> DataFrame:
+    """End the leases that have a result: delivered, retrying after a backoff, or failed.
+
+    If the send was never started, the claim is taken back and the delivery is due again at once.
+    """
     at, retryable = F.col("result.finished_at"), F.col("result.retryable")
     reported = _released(at) | {
         "failure_code": F.col("result.failure_code"),
@@ -281,10 +271,17 @@ def settle(answered_rows: DataFrame) -> DataFrame:
         "status": "retrying",
         "next_attempt_at": plus_seconds(at, retry_delay_seconds(F.col("attempt_count"))),
     }
+    taken_back = {name: F.col(f"claim.{name}") for name in schemas.REPLACED_BY_CLAIM} | {
+        "status": F.when(F.col("claim.status") == "pending", "pending").otherwise("retrying"),
+        "attempt_count": F.col("attempt_count") - 1,
+        "next_attempt_at": F.least("next_attempt_at", "last_attempt_at"),
+    }
     return _update(
-        answered_rows.where(F.col("result.ends_claim") | ~retryable),
+        paired,
+        (F.col("result").isNull(), {}),
+        (~F.col("result.attempted"), _released(at) | taken_back),
         (F.col("result.outcome") == "delivered", reported | delivered),
         (retryable & (F.col("attempt_count") < F.col("max_attempts")), reported | retrying),
-        (retryable, _given_up(at)),
+        (retryable, _abandoned(at) | _failed(at)),
         otherwise=reported | _failed(at),
     )

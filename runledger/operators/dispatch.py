@@ -5,16 +5,17 @@ import threading
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from runledger import schemas
+from runledger.clocks import Clock
 from runledger.session import ship_package
 from runledger.vocabulary import SEND_TIMEOUT_SECONDS
 
@@ -56,6 +57,7 @@ class Sender:
     which is also how many are sent twice if it is retried, and calls ``send`` from up to
     ``concurrency`` threads. ``context`` optionally supplies ``SendRequest.context`` through a join:
     a table of key columns, such as ``notification_type``, with one ``context`` value per key.
+    If ``send`` has a method ``verify``, a worker starts only if that raises no ``ValueError``.
     """
 
     send: Callable[[SendRequest], Any]
@@ -64,20 +66,29 @@ class Sender:
     concurrency: int = 16
     deliveries_per_task: int = 256
 
+    def problems(self, lease_seconds: float) -> list[str]:
+        """Everything that keeps a worker with such leases from using this sender."""
+        found = []
+        if not 0 < self.timeout_seconds < lease_seconds:
+            found.append("the send timeout must be positive and shorter than the lease")
+        try:
+            getattr(self.send, "verify", lambda: None)()
+        except ValueError as error:
+            found.append(str(error))
+        return found
+
 
 class _Answer(NamedTuple):
     error_kind: str | None = None
     failure_code: str | None = None
     failure_reason: str | None = None
     retryable: bool | None = None
-
-    @property
-    def is_final(self) -> bool:
-        return self.error_kind != "untyped" and not self.retryable
+    attempted: bool = True
 
 
-_ANSWER_FIELDS = [schemas.SEND_RESULTS[name] for name in _Answer._fields]
-_ANSWER_TYPES = (pa.string(), pa.string(), pa.string(), pa.bool_())
+_RESULTS = schemas.extended(schemas.SEND_RESULTS, attempted=schemas.BOOLEAN)
+_ANSWER_FIELDS = [_RESULTS[name] for name in _Answer._fields]
+_ANSWER_TYPES = (pa.string(), pa.string(), pa.string(), pa.bool_(), pa.bool_())
 _NEVER_STORED = ("config", "payload", "context")
 
 
@@ -93,21 +104,18 @@ def _ask(send: Callable, request: SendRequest) -> _Answer:
 
 
 class _SendPool:
-    """Sends a list of requests from a few threads, and writes off any thread that hangs.
+    """Makes a list of calls from a few threads, and writes off any thread that hangs."""
 
-    A delivery's requests are adjacent, and each is released only by the failure of the one before.
-    """
-
-    def __init__(self, send: Callable, requests: list[SendRequest]):
-        self._send = send
-        self._requests = requests
-        self._ready = deque(row for row in range(len(requests)) if not self._continues(row))
+    def __init__(self, calls: list[Callable[[], _Answer]], timeout_seconds: float):
+        self._calls = calls
+        self._timeout_seconds = timeout_seconds
+        self._ready = deque(range(len(calls)))
         self._sending: dict[threading.Thread, tuple[int, float]] = {}
-        self._answers: dict[int, _Answer] = {}
+        self._answers = [_Answer("untyped")] * len(calls)
         self._changed = threading.Condition()
 
-    def run(self, concurrency: int) -> dict[int, _Answer]:
-        """The answer to each request that was sent, by its place in the list."""
+    def run(self, concurrency: int) -> list[_Answer]:
+        """The answer to each call, which is an untyped error if it took too long."""
         with self._changed:
             while self._ready or self._sending:
                 while self._ready and len(self._sending) < concurrency:
@@ -116,34 +124,24 @@ class _SendPool:
                     thread.start()
                 thread, (_, deadline) = min(self._sending.items(), key=lambda item: item[1][1])
                 if deadline <= time.monotonic():
-                    self._conclude(thread, _Answer("untyped"))
+                    del self._sending[thread]
                 else:
                     self._changed.wait(deadline - time.monotonic())
         return self._answers
 
-    def _continues(self, row: int) -> bool:
-        pair = self._requests[max(row - 1, 0) : row + 1]
-        return len(pair) == 2 and pair[0].delivery_id == pair[1].delivery_id
-
     def _assign(self, thread: threading.Thread) -> int:
         row = self._ready.popleft()
-        self._sending[thread] = (row, time.monotonic() + self._requests[row].timeout_seconds)
+        self._sending[thread] = (row, time.monotonic() + self._timeout_seconds)
         return row
 
-    def _conclude(self, thread: threading.Thread, answer: _Answer) -> None:
-        row, _ = self._sending.pop(thread)
-        self._answers[row] = answer
-        if not answer.is_final and self._continues(row + 1):
-            self._ready.append(row + 1)
-
     def _work(self, row: int) -> None:
         thread = threading.current_thread()
         while True:
-            answer = _ask(self._send, self._requests[row])
+            answer = self._calls[row]()
             with self._changed:
-                if thread not in self._sending:
+                if self._sending.pop(thread, None) is None:
                     return
-                self._conclude(thread, answer)
+                self._answers[row] = answer
                 if not self._ready:
                     self._changed.notify()
                     return
@@ -151,36 +149,33 @@ class _SendPool:
 
 
 def _send_batches(
-    batches: Iterable[pa.RecordBatch], send: Callable, timeout_seconds: float, concurrency: int
+    sender: Sender, clock: Clock, spare_seconds: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    settled_id = None
-    for batch in batches:
-        if settled_id is not None:
-            batch = batch.filter(pc.not_equal(batch["delivery_id"], settled_id))
-        if not batch.num_rows:
-            continue
-        given = [name for name in SendRequest.__slots__ if name in batch.schema.names]
-        requests = [
-            SendRequest(timeout_seconds=timeout_seconds, **values)
-            for values in batch.select(given).to_pylist()
-        ]
-        rows, answers = zip(*sorted(_SendPool(send, requests).run(concurrency).items()))
-        # The attempts of the last delivery may go on in the next batch.
-        settled_id = requests[-1].delivery_id if answers[-1].is_final else None
+    def attempt(lease_expires_at: datetime, **values) -> _Answer:
+        seconds_left = (lease_expires_at - clock.now()).total_seconds()
+        if seconds_left < sender.timeout_seconds + spare_seconds:
+            return _Answer(attempted=False)
+        return _ask(sender.send, SendRequest(timeout_seconds=sender.timeout_seconds, **values))
 
+    for batch in filter(len, batches):
+        given = [name for name in SendRequest.__slots__ if name in batch.schema.names]
+        rows = batch.select(["lease_expires_at", *given]).to_pylist()
+        pool = _SendPool([partial(attempt, **row) for row in rows], sender.timeout_seconds)
         kept = [name for name in batch.schema.names if name not in _NEVER_STORED]
-        columns = batch.select(kept).take(list(rows)).columns
-        columns += map(pa.array, zip(*answers), _ANSWER_TYPES)
+        columns = batch.select(kept).columns
+        columns += map(pa.array, zip(*pool.run(sender.concurrency)), _ANSWER_TYPES)
         yield pa.RecordBatch.from_arrays(columns, [*kept, *_Answer._fields])
 
 
-def dispatch(requests: DataFrame, sender: Sender, deliveries: int) -> DataFrame:
+def dispatch(
+    requests: DataFrame, sender: Sender, deliveries: int, clock: Clock, spare_seconds: float = 0
+) -> DataFrame:
     """Send each row that has the columns of a ``SendRequest``, and add the raw answer.
 
-    The rows are spread over as many tasks as their number of ``deliveries`` calls for. A delivery's
-    rows are sent in order of ``attempt_number``; those after a success or a permanent failure are
-    not sent and give no row. Config and payload are dropped, other columns pass through. Every
-    evaluation of the result sends again, so write it once and read that back.
+    The rows are spread over as many tasks as their number of ``deliveries`` calls for. A send that
+    might not end ``spare_seconds`` before the row's ``lease_expires_at`` is not ``attempted``.
+    Config and payload are dropped, other columns pass through. Every evaluation of the result
+    sends again, so write it once and read that back.
     """
     ship_package(requests.sparkSession)
     tasks = min(max(math.ceil(deliveries / sender.deliveries_per_task), 1), MOST_TASKS)
@@ -188,14 +183,9 @@ def dispatch(requests: DataFrame, sender: Sender, deliveries: int) -> DataFrame:
         keys = [name for name in sender.context.columns if name != "context"]
         requests = requests.join(sender.context, keys, "left")
     schema = StructType(requests.drop(*_NEVER_STORED).schema.fields + _ANSWER_FIELDS)
-    send_batches = partial(
-        _send_batches,
-        send=sender.send,
-        timeout_seconds=sender.timeout_seconds,
-        concurrency=sender.concurrency,
-    )
+    send_batches = partial(_send_batches, replace(sender, context=None), clock, spare_seconds)
     return (
         requests.repartition(tasks, "delivery_id")
-        .sortWithinPartitions("delivery_id", "attempt_number")
+        .sortWithinPartitions("delivery_id")
         .mapInArrow(send_batches, schema.toNullable())
     )

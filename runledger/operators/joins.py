@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many keys at most are collected to be pushed into a scan.
+MOST_PUSHED_KEYS = 512
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows fit the session's broadcast threshold, by file size. Runs no job."""
@@ -65,6 +68,19 @@ def matching_rows(
     return rows.join(wanted, keys.columns, "left_semi")
 
 
+def with_pushed_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Filter a large table by the first column of a few ``keys``, ahead of ``matching_rows``.
+
+    Unlike a join, a list of values reaches the Parquet reader, which skips row groups and pages by
+    it. With more keys, or a small table, the rows are returned as they are.
+    """
+    name = keys.columns[0]
+    if is_small(rows) or not is_small(keys):
+        return rows
+    values = [row[0] for row in keys.select(name).distinct().take(MOST_PUSHED_KEYS + 1)]
+    return rows if len(values) > MOST_PUSHED_KEYS else rows.where(F.col(name).isin(values))
+
+
 def with_figures(groups: DataFrame, keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key, where a null key is a group like any other."""
     aliases = {key: f"_{key}" for key in keys}

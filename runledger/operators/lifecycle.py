@@ -11,7 +11,6 @@ All ``events`` here are first copies that have not been applied to ``runs`` befo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.functions.events import is_ending, is_terminal, notification_event, target_state
 from runledger.functions.text import recode
 from runledger.vocabulary import STATE_BY_EVENT_TYPE, TERMINAL_STATES
@@ -21,6 +20,21 @@ _STATES = dict(enumerate(STATE_BY_EVENT_TYPE.values()))
 _STATE_NUMBERS = {state: number for number, state in _STATES.items()}
 
 
+def first_envelopes(messages: DataFrame) -> DataFrame:
+    """The key, arrival, times and lifecycle type, if any, of the first copy of each message.
+
+    This is all that state depends on. Unlike whole first copies, it takes no sort to find.
+    """
+    types = dict(enumerate(STATE_BY_EVENT_TYPE))
+    number = recode(F.col("event_type"), {name: number for number, name in types.items()})
+    times = {name: F.when(number.isNotNull(), F.col(name)) for name in ("ts", "received_at")}
+    return messages.groupBy("execution_run_id", "seq").agg(
+        F.min("arrival").alias("arrival"),
+        recode(F.min_by(number, "arrival"), types).alias("event_type"),
+        *(F.min_by(time, "arrival").alias(name) for name, time in times.items()),
+    )
+
+
 def lifecycle_events(events: DataFrame) -> DataFrame:
     """The events that ask for a state, with ``target_state`` and ``terminal`` but no payload."""
     event_type = F.col("event_type")
@@ -157,14 +171,15 @@ def rejected_transitions(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _advance_jobs(transitions: DataFrame, jobs: DataFrame, how: str) -> DataFrame:
+def next_jobs(transitions: DataFrame, jobs: DataFrame) -> DataFrame:
+    """All the jobs after the moves of each one's runs. The first run to end decides."""
     moves = transitions.groupBy("unified_job_id").agg(
         _earliest(F.lit(True), F.col("to_state"), "ts").alias("first_move"),
         _earliest(F.col("terminal"), F.col("to_state"), "ts").alias("ending"),
     )
     applies = (F.col("id") == F.col("unified_job_id")) & ~is_terminal(F.col("status"))
     return (
-        jobs.join(moves, applies, how)
+        jobs.join(moves, applies, "left")
         .withColumns(
             {
                 "status": F.coalesce("ending.state", "first_move.state", "status"),
@@ -172,20 +187,10 @@ def _advance_jobs(transitions: DataFrame, jobs: DataFrame, how: str) -> DataFram
                 "finished_at": F.coalesce("ending.ts", "finished_at"),
             }
         )
-        .select(*schemas.JOBS.names)
+        .select(*jobs.columns)
     )
 
 
-def next_jobs(transitions: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The whole job table after the moves of each job's runs. The first run to end decides."""
-    return _advance_jobs(transitions, jobs, "left")
-
-
-def changed_jobs(transitions: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Only the rows of ``next_jobs`` that a move applied to."""
-    return _advance_jobs(transitions, jobs, "inner")
-
-
 def terminal_counts() -> list[Column]:
     """Aggregates over transitions: the number of moves into each terminal state, named after it."""
     return [F.count_if(F.col("to_state") == state).alias(state) for state in TERMINAL_STATES]

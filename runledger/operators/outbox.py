@@ -1,20 +1,22 @@
 """From accepted transitions to queued deliveries."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.functions.deliveries import (
-    idempotency_key,
-    occurrence_id,
-    occurrence_key,
-    without_policy,
-)
+from runledger.functions.deliveries import idempotency_key, occurrence_id, run_of_occurrence
 from runledger.functions.json_text import integer_member
 from runledger.functions.times import Instant, instant
+from runledger.operators.dedup import first_per
+from runledger.operators.joins import is_small, matching_rows, with_pushed_keys
 from runledger.vocabulary import MAX_ATTEMPTS, SUBJECT_NAME_LENGTH
 
-# New ids are dealt out in this many interleaved lanes, each of which is numbered by itself.
+# Ids above this one are issued here alone, so no other producer's counter can run into them. They
+# are dealt out in interleaved lanes, each of which is numbered by itself.
+LAST_OUTSIDE_ID = 1 << 62
 ID_LANES = 1 << 16
 
 
@@ -137,33 +139,22 @@ def unqueued_notices(
 ) -> DataFrame:
     """The identified matches of these transitions whose key the outbox does not hold yet.
 
-    Stored keys are first narrowed to these transitions, so that a small batch only scans one
-    column of the outbox and never shuffles it.
+    A large outbox is first narrowed to the keys of a few transitions, so that a small batch only
+    scans one column of it and never shuffles it.
     """
-    occurrences = notifiable(transitions)
-    wanted = occurrences.select(
-        occurrence_key(occurrence_id(F.col("execution_run_id"), F.col("seq"))).alias("wanted")
-    )
-    queued = outbox.select("idempotency_key").join(
-        wanted, without_policy(F.col("idempotency_key")) == F.col("wanted"), "left_semi"
-    )
-    notices = identify(match_policies(occurrences, jobs, subscribed))
+    notices = identify(match_policies(notifiable(transitions), jobs, subscribed))
+    queued = outbox.select("idempotency_key")
+    if is_small(transitions) and not is_small(queued):
+        queued = matching_rows(queued, notices.select("idempotency_key"), bounded_by=transitions)
     return notices.join(queued, "idempotency_key", "left_anti")
 
 
 def pending_deliveries(
-    notices: DataFrame, outbox: DataFrame, now: Instant, max_attempts: int = MAX_ATTEMPTS
+    notices: DataFrame, now: Instant, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """Turn notices into outbox rows that are due at once.
-
-    Their ids are unique, lie above all stored ids, and follow the order of each run's moves.
-    """
-    highest_id = outbox.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    lane = F.pmod(F.xxhash64("execution_run_id"), F.lit(ID_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy("arrival", "idempotency_key"))
-    rows = notices.withColumn("id", place.cast("bigint") * ID_LANES - lane).withColumns(
+    """Turn notices into outbox rows that are due at once. They get their ids from ``admit``."""
+    rows = notices.withColumns(
         {
-            "id": F.col("id") + highest_id,
             "status": F.lit("pending"),
             "attempt_count": F.lit(0),
             "max_attempts": F.lit(max_attempts),
@@ -171,4 +162,39 @@ def pending_deliveries(
             "updated_at": instant(now),
         }
     )
-    return rows.to(schemas.DELIVERIES)
+    return rows.to(schemas.QUEUED_DELIVERIES)
+
+
+def _among(known: DataFrame, offered: DataFrame, name: str) -> DataFrame:
+    values = offered.select(name).dropna()
+    return matching_rows(with_pushed_keys(known.select(name), values), values)
+
+
+def admit(loads: Sequence[DataFrame], known: DataFrame, highest_id: Column) -> DataFrame:
+    """The deliveries of the loads whose idempotency key is not ``known``, each with a free id.
+
+    Of rows with one key, the earliest load wins, and in it the lowest id. A row keeps its id unless
+    that is null, taken or above ``LAST_OUTSIDE_ID``. Issued ids lie above ``highest_id``, and
+    follow the order of each run's moves.
+    """
+    numbered = (
+        load.to(schemas.QUEUED_DELIVERIES).withColumn("load", F.lit(number))
+        for number, load in enumerate(loads)
+    )
+    offered, key = reduce(DataFrame.union, numbered), F.col("idempotency_key")
+    taken = _among(known, offered, "id").withColumn("taken", F.lit(True))
+    same_id = Window.partitionBy("id", F.when(F.col("id").isNull(), key)).orderBy("load", key)
+    is_free = F.col("taken").isNull() & (F.row_number().over(same_id) == 1)
+    run = F.when(F.col("arrival").isNotNull(), run_of_occurrence(F.col("occurrence_id")))
+    lane = F.pmod(F.xxhash64(F.coalesce(run, key)), F.lit(ID_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy("arrival", key)).cast("bigint")
+    issued = F.greatest(highest_id, F.lit(LAST_OUTSIDE_ID)) + F.col("offset")
+    return (
+        first_per(offered, [key], "load", F.asc_nulls_last("id"))
+        .join(_among(known, offered, "idempotency_key"), "idempotency_key", "left_anti")
+        .join(taken, "id", "left")
+        .withColumn("id", F.when(is_free & (F.col("id") <= LAST_OUTSIDE_ID), F.col("id")))
+        .withColumn("offset", place * ID_LANES - lane)
+        .withColumn("id", F.coalesce("id", issued))
+        .select(*schemas.DELIVERIES.names)
+    )

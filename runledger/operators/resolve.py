@@ -119,12 +119,16 @@ def resolve_hosts(events: DataFrame, messages: DataFrame, registry: Registry) ->
     Events without a match stay, with a null id, and no event is ever multiplied.
     """
     scopes = inventory_scopes(registry.templates)
-    # The many events without a host would share one key, so each gets a scope that matches nothing.
-    nowhere = F.concat(F.lit("none "), F.col("arrival").cast("string"))
+    scoped, named = resolve_jobs(events, messages, registry, scopes), F.col("host") != ""
+    hosts = scoped_hosts(scopes, registry.hosts)
+    if is_small(registry.hosts):
+        return scoped.join(hosts, ["scope", "host"], "left").drop("scope")
+    # The many events that cannot have a host would share one key, so they bypass the shuffle.
+    sought = (named & F.col("scope").isNotNull()).eqNullSafe(True)
     return (
-        resolve_jobs(events, messages, registry, scopes)
-        .withColumn("scope", F.when(F.col("host") != "", F.col("scope")).otherwise(nowhere))
-        .join(scoped_hosts(scopes, registry.hosts), ["scope", "host"], "left")
+        scoped.where(sought)
+        .join(hosts, ["scope", "host"], "left")
+        .unionByName(scoped.where(~sought), allowMissingColumns=True)
         .drop("scope")
     )
 

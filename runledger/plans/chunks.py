@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger import schemas
 from runledger.operators.dedup import key_blocks, keys_per_run
 from runledger.operators.resolve import chunk_index_rows
-from runledger.plans.incremental import IncrementalJob, key_table, new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages, record_keys
+from runledger.sources.batches import Batch, BatchFolder, Table
 from runledger.sources.files import output_folder
-from runledger.sources.store import Batch, Store, Table
 from runledger.sources.tables import Tables
 
 CHUNK_INDEX = "job_output_chunks"
@@ -20,15 +20,15 @@ class ChunkIndex(IncrementalJob):
     def __init__(self, tables: Tables, output: str):
         earlier_index = tables.history(CHUNK_INDEX)
         stored = {
-            CHUNK_INDEX: Table(schemas.CHUNK_INDEX, seed=earlier_index),
+            CHUNK_INDEX: Table(schemas.CHUNK_INDEX, earlier=earlier_index),
             CHUNK_KEYS: key_table(earlier_index),
         }
-        super().__init__(Store(tables.spark, f"{output}/chunks", stored))
+        super().__init__(BatchFolder(tables.spark, f"{output}/chunks", stored))
 
     def update(self, batch: Batch, rows: DataFrame) -> int:
         indexed = batch.write(CHUNK_INDEX, chunk_index_rows(new_messages(batch, CHUNK_KEYS, rows)))
         if indexed.count:
-            batch.write(CHUNK_KEYS, key_blocks(indexed.rows))
+            record_keys(batch, CHUNK_KEYS, key_blocks(indexed.rows))
         return indexed.count
 
     def chunks_per_run(self) -> DataFrame:

@@ -1,44 +1,56 @@
 """Batch jobs over the outbox: whole passes of the worker, and each of its steps on its own.
 
-Jobs that send take a ``sender``. Without one they make a dry run on the recorded ``send_results``.
+Jobs that send take a ``sender``, and then go by the wall clock. Without one they make a dry run on
+the recorded ``send_results``, at the time when the tables were exported.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import defaults, schemas
-from runledger.clocks import Clock, FixedClock
+from runledger.clocks import Clock, DryRunClock, FixedClock, SystemClock
 from runledger.functions.deliveries import message, message_payload
 from runledger.operators import delivery
 from runledger.operators.dedup import distinct_messages
 from runledger.operators.delivery import ATTEMPT_KEY
 from runledger.operators.dispatch import Sender
-from runledger.plans.worker import ATTEMPTS, DELIVERIES, DeliveryLedger, DeliveryWorker
+from runledger.plans.ledger import ATTEMPTS, DELIVERIES, DeliveryLedger
+from runledger.plans.worker import DeliveryWorker
 from runledger.senders import recorded_sender
 from runledger.session import concurrently
-from runledger.sources.files import output_folder
-from runledger.sources.store import Batch
+from runledger.sources.files import output_folder, write_table
 from runledger.sources.tables import Tables
 from runledger.vocabulary import OPEN_STATUSES
 
 WORKER_NAME = "worker-a"
 
 
+def _open_ledger(spark: SparkSession, data_dir: str, output: str | None) -> DeliveryLedger:
+    ledger = DeliveryLedger(Tables(spark, data_dir), output_folder(spark, output))
+    ledger.take_in_waiting()
+    return ledger
+
+
 def open_worker(
     spark: SparkSession,
     data_dir: str,
     output: str | None,
-    now: datetime,
+    clock: Clock | None = None,
     sender: Sender | None = None,
     name: str = WORKER_NAME,
 ) -> DeliveryWorker:
-    """A worker on the ledger under ``output`` whose clock stands at ``now``."""
+    """A worker on the ledger under ``output``."""
     tables = Tables(spark, data_dir)
     ledger = DeliveryLedger(tables, output_folder(spark, output))
-    sender = sender or recorded_sender(tables.send_results)
-    return DeliveryWorker(ledger, sender, FixedClock(now), name)
+    clock = clock or (SystemClock() if sender else FixedClock(defaults.SNAPSHOT_AT))
+    return DeliveryWorker(ledger, sender or recorded_sender(tables.send_results), clock, name)
+
+
+def _handled(ledger: DeliveryLedger) -> DataFrame:
+    return ledger.store.read(DELIVERIES).where(F.col("claim").isNotNull())
 
 
 def delivery_cycle(
@@ -46,11 +58,11 @@ def delivery_cycle(
     data_dir: str,
     *,
     output: str | None = None,
-    now: datetime = defaults.SNAPSHOT_AT,
+    now: datetime | None = None,
     sender: Sender | None = None,
 ) -> DataFrame:
     """Take every due delivery through one attempt, and return the state of all deliveries."""
-    worker = open_worker(spark, data_dir, output, now, sender)
+    worker = open_worker(spark, data_dir, output, now and FixedClock(now), sender)
     worker.run_cycle()
     return worker.ledger.store.read(DELIVERIES).select(
         "id",
@@ -75,18 +87,30 @@ def drain_delivery_outbox(
 ) -> DataFrame:
     """Retry with backoff until every open delivery is settled, and return how each one ended.
 
-    By default time starts at ``now`` and waits are skipped. Pass a real ``clock`` with a real
-    ``sender``, so that receivers get their pauses.
+    A dry run handles each delivery at its own due times from ``now`` on, without waiting.
     """
-    worker = open_worker(spark, data_dir, output, now, sender)
-    worker.clock = clock or worker.clock
+    clock = clock or (SystemClock() if sender else DryRunClock(now))
+    worker = open_worker(spark, data_dir, output, clock, sender)
     worker.drain()
-    return (
-        worker.ledger.store.snapshot()
-        .read_changes(DELIVERIES)
-        .select(
-            "id", "status", "attempt_count", "failure_code", F.col("updated_at").alias("settled_at")
-        )
+    return _handled(worker.ledger).select(
+        "id", "status", "attempt_count", "failure_code", F.col("updated_at").alias("settled_at")
+    )
+
+
+def send_due_notifications(
+    spark: SparkSession, data_dir: str, sender: Sender, *, output: str | None = None
+) -> DataFrame:
+    """Send all that is due by the wall clock, and return the deliveries handled under ``output``.
+
+    A sender that fails its check, as with a wrong key, stops the job before anything is claimed.
+    Retries that fall due later are left to the next run.
+    """
+    worker = open_worker(spark, data_dir, output, sender=sender, name=str(uuid.uuid4()))
+    began = worker.clock.now()
+    while (due_at := worker.ledger.next_due_at()) is not None and due_at <= began:
+        worker.run_cycle()
+    return _handled(worker.ledger).select(
+        "id", "status", "attempt_count", "failure_code", "next_attempt_at", "updated_at"
     )
 
 
@@ -144,30 +168,25 @@ def recover_expired_attempts(
 
     Returns each such attempt as the log now has it, with the status of its delivery.
     """
-    store = DeliveryLedger(Tables(spark, data_dir), output_folder(spark, output)).store
-
-    def recover(batch: Batch) -> DataFrame:
-        expired = delivery.due(batch.read(DELIVERIES), now).where(F.col("status") == "sending")
-        known = batch.read(ATTEMPTS)
+    ledger = _open_ledger(spark, data_dir, output)
+    with ledger.store.batch() as batch:
+        still_open, known = batch.open_rows(DELIVERIES), batch.read(ATTEMPTS)
+        expired = delivery.due(still_open, now).where(F.col("status") == "sending")
         added, _ = concurrently(
             spark,
-            lambda: batch.write(
-                ATTEMPTS, delivery.unlogged(delivery.expired_attempts(expired, now), known)
-            ),
-            lambda: batch.write(DELIVERIES, delivery.give_up(expired, now)),
+            lambda: ledger.log(batch, delivery.expired_attempts(expired, now)),
+            lambda: ledger.write(batch, delivery.give_up(delivery.pick(still_open, now))),
         )
-        log = known.withColumn("newly_logged", F.lit(False)).unionByName(
-            added.rows.withColumn("newly_logged", F.lit(True))
-        )
-        status = F.when(delivery.out_of_attempts(), "failed").otherwise("sending")
-        return expired.select(
-            F.col("id").alias("delivery_id"),
-            F.col("attempt_count").alias("attempt_number"),
-            status.alias("delivery_status"),
-        ).join(log, ATTEMPT_KEY)
-
+    log = known.withColumn("newly_logged", F.lit(False)).unionByName(
+        added.rows.withColumn("newly_logged", F.lit(True))
+    )
+    attempts = expired.select(
+        F.col("id").alias("delivery_id"),
+        F.col("attempt_count").alias("attempt_number"),
+        F.when(delivery.out_of_attempts(), "failed").otherwise("sending").alias("delivery_status"),
+    ).join(log, ATTEMPT_KEY)
     details = [name for name in schemas.ATTEMPTS.names if name not in ATTEMPT_KEY]
-    return store.transact(recover).select(*ATTEMPT_KEY, "newly_logged", *details, "delivery_status")
+    return attempts.select(*ATTEMPT_KEY, "newly_logged", *details, "delivery_status")
 
 
 def begin_attempts(
@@ -179,7 +198,7 @@ def begin_attempts(
     worker_name: str = WORKER_NAME,
 ) -> DataFrame:
     """Lease all due deliveries to one worker before anything is sent, and return its claims."""
-    claimed = open_worker(spark, data_dir, output, now, name=worker_name).claim()
+    claimed = open_worker(spark, data_dir, output, FixedClock(now), name=worker_name).claim()
     return claimed.rows.where(F.col("status") == "sending").select(
         "id",
         "status",
@@ -209,14 +228,17 @@ def dispatch_messages(
     data_dir: str,
     *,
     output: str | None = None,
-    now: datetime = defaults.SNAPSHOT_AT,
+    now: datetime | None = None,
     sender: Sender | None = None,
 ) -> DataFrame:
     """Claim and send every due message that has a target, and return the stored raw results."""
-    worker = open_worker(spark, data_dir, output, now, sender)
+    worker = open_worker(spark, data_dir, output, now and FixedClock(now), sender)
+    folder = f"{worker.ledger.store.root}/send_results"
+    results = write_table(worker.send(worker.claim()), folder, uuid.uuid4().hex)
+    worker.record(results)
     return (
-        worker.send(worker.claim())
-        .where("target_available")
+        results.where("target_available")
+        .where("attempted")
         .select(
             *ATTEMPT_KEY,
             "idempotency_key",
@@ -246,9 +268,9 @@ def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_reports(
     spark: SparkSession, data_dir: str, output: str | None, now: datetime
 ) -> DeliveryLedger:
-    ledger = DeliveryLedger(Tables(spark, data_dir), output_folder(spark, output))
-    results = delivery.first_reports(ledger.tables.send_results, now)
-    ledger.store.transact(lambda batch: ledger.record(batch, results))
+    ledger = _open_ledger(spark, data_dir, output)
+    with ledger.store.batch() as batch:
+        ledger.record(batch, delivery.first_reports(ledger.tables.send_results, now))
     return ledger
 
 

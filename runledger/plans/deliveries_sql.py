@@ -78,7 +78,8 @@ SELECT d.id, coalesce(new_status, d.status) AS status,
     coalesce(new_count, d.attempt_count) AS attempt_count,
     CASE WHEN new_status = 'retrying' THEN {NOW} + to_seconds({delay_seconds("new_count")})
         ELSE d.next_attempt_at END AS next_attempt_at,
-    CASE new_status WHEN 'delivered' THEN {NOW} WHEN 'failed' THEN NULL
+    CASE WHEN new_status = 'delivered' THEN {NOW}
+        WHEN new_status = 'failed' AND new_count > d.attempt_count THEN NULL
         ELSE d.delivered_at END AS delivered_at,
     CASE new_status WHEN 'failed' THEN {NOW} WHEN 'delivered' THEN NULL
         ELSE d.failed_at END AS failed_at,

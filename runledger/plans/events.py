@@ -13,9 +13,10 @@ from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks, key
 from runledger.operators.joins import with_counts
 from runledger.operators.summaries import host_summaries
 from runledger.plans import views
-from runledger.plans.projection import EVENT_KEYS, EVENT_LOG, HELD_EVENTS, OUTBOX, RUNS, Projection
+from runledger.plans.incremental import hold_back, new_messages, record_keys
+from runledger.plans.projection import EVENT_LOG, OUTBOX, Projection
+from runledger.plans.working_set import EVENT_KEYS
 from runledger.sources.files import materialize, output_folder, write_table
-from runledger.sources.store import Batch
 from runledger.sources.tables import Tables
 from runledger.vocabulary import TERMINAL_STATES
 
@@ -60,7 +61,7 @@ def project_job_events(
     """
     projection = open_projection(spark, data_dir, output, now)
     projection.apply(projection.tables.event_stream)
-    return projection.store.read(RUNS)
+    return projection.runs()
 
 
 def incremental_projection_merge(
@@ -85,7 +86,7 @@ def incremental_projection_merge(
 
     loaded = messages.where(~is_early).groupBy(F.col("execution_run_id").alias("id")).count()
     for moment, snapshot in {"before": before, "after": after}.items():
-        runs = snapshot.read(RUNS).select(
+        runs = projection.runs(snapshot).select(
             "id",
             F.col("state").alias(f"state_{moment}"),
             F.col("last_event_seq").alias(f"cursor_{moment}"),
@@ -110,13 +111,11 @@ def job_event_log(spark: SparkSession, data_dir: str, *, output: str | None = No
     It lives in a folder of its own, because a projection takes logged events as applied.
     """
     projection = open_projection(spark, data_dir, f"{output_folder(spark, output)}/log_only")
-    tables = projection.tables
-
-    def append(batch: Batch) -> None:
-        logged = projection.log_events(batch, tables.event_stream, views.registry(tables))
-        batch.write(EVENT_KEYS, key_blocks(logged.rows))
-
-    projection.store.transact(append)
+    messages, registry = projection.tables.event_stream, views.registry(projection.tables)
+    with projection.store.batch() as batch:
+        fresh = new_messages(batch, EVENT_KEYS, messages)
+        logged = projection.log_events(batch, fresh, messages, registry)
+        record_keys(batch, EVENT_KEYS, key_blocks(logged.rows))
     return projection.store.read(EVENT_LOG).select(*schemas.EVENT_LOG.names)
 
 
@@ -124,14 +123,10 @@ def unresolved_events(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Hold the messages whose run is unknown, and list them with the copy that will count."""
-    projection = open_projection(spark, data_dir, output)
-    tables = projection.tables
-    projection.store.transact(
-        lambda batch: projection.hold_events(
-            batch, tables.event_stream, tables.runs, batch.read(HELD_EVENTS)
-        )
-    )
-    held = projection.store.read(HELD_EVENTS)
+    projection = open_projection(spark, data_dir, f"{output_folder(spark, output)}/held_only")
+    with projection.store.batch() as batch:
+        hold_back(batch, projection.tables.event_stream, projection.tables.runs)
+    held = projection.held_events()
     firsts = first_copies(held).select("arrival", F.lit(True).alias("is_first"))
     return held.join(firsts, "arrival", "left").select(
         "arrival",
@@ -182,7 +177,7 @@ def host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of known runs that ask for a state, whether or not they get it."""
     tables = Tables(spark, data_dir)
-    known = views.of_known_runs(tables, views.distinct_events(tables))
+    known = views.of_known_runs(tables, lifecycle.first_envelopes(tables.event_stream))
     return lifecycle.lifecycle_events(known).drop("received_at")
 
 
@@ -194,14 +189,14 @@ def accepted_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle events that were logged but changed no state, and why."""
     tables = Tables(spark, data_dir)
-    requests = materialize(lifecycle.lifecycle_events(views.distinct_events(tables)))
+    requests = materialize(views.state_requests(tables))
     return lifecycle.rejected_transitions(requests, tables.runs)
 
 
 def run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's state, start, finish and highest event number once the stream is applied."""
     tables = Tables(spark, data_dir)
-    progress = lifecycle.run_progress(views.distinct_events(tables), tables.runs)
+    progress = lifecycle.run_progress(lifecycle.first_envelopes(tables.event_stream), tables.runs)
     return lifecycle.next_runs(progress).select(*schemas.RUNS.names)
 
 
@@ -300,5 +295,6 @@ def delivery_outbox(
     """Queue a pending delivery per state change and matching policy, and return those added."""
     projection = open_projection(spark, data_dir, output, now)
     moves = materialize(views.transitions(projection.tables))
-    projection.store.transact(lambda batch: projection.queue_deliveries(batch, moves))
-    return projection.store.snapshot().read_changes(OUTBOX).select(*NOTICE_COLUMNS)
+    with projection.store.batch() as batch:
+        projection.queue_deliveries(batch, moves, projection.tables.jobs)
+    return projection.store.read(OUTBOX).select(*NOTICE_COLUMNS)

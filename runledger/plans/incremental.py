@@ -1,21 +1,39 @@
 """The shape shared by all jobs that keep stored tables current."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runledger import schemas
-from runledger.operators.dedup import block_of, first_copies, key_blocks, unseen
-from runledger.sources.store import Batch, Store, StreamPosition, Table
+from runledger.operators import resolve
+from runledger.operators.dedup import (
+    blocks_named,
+    distinct_messages,
+    first_copies,
+    key_blocks,
+    unseen,
+)
+from runledger.operators.joins import matching_rows
+from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table
+
+logger = logging.getLogger(__name__)
+
+HELD_EVENTS = "held_job_events"
+AWAITED_RUNS = "awaited_runs"
 
 
 class IncrementalJob(ABC):
-    """Applies loads of rows to a store. A load may be a whole backfill or one micro-batch."""
+    """Applies loads of rows to its tables. A load may be a whole backfill or one micro-batch."""
 
-    def __init__(self, store: Store):
+    # The columns that tell streams apart, if the job reads several with arrivals of their own.
+    stream_columns: tuple[str, ...] = ()
+
+    def __init__(self, store: BatchFolder):
         self.store = store
         self.spark = store.spark
 
@@ -26,6 +44,9 @@ class IncrementalJob(ABC):
         """
         return messages
 
+    def take_in_waiting(self) -> None:
+        """Apply whatever has been handed to the job beside its loads."""
+
     @abstractmethod
     def update(self, batch: Batch, rows: DataFrame) -> Any:
         """Write what the prepared rows change."""
@@ -34,26 +55,89 @@ class IncrementalJob(ABC):
         """Apply one load of messages, entirely or not at all."""
         return self.apply_prepared(self.prepare(messages))
 
-    def apply_prepared(self, rows: DataFrame, position: StreamPosition | None = None) -> Any:
-        """Like ``apply``, for rows that went through ``prepare``, once per stream position."""
-        result = self.store.transact(lambda batch: self.update(batch, rows), position)
-        self.store.compact()
-        return result
+    def apply_prepared(self, rows: DataFrame, name: str | None = None) -> Any:
+        """Like ``apply``, for rows that went through ``prepare``, and only once per ``name``."""
+        self.take_in_waiting()
+        with self.store.batch() as batch:
+            if name in batch.inputs:
+                return None
+            batch.used_up += [name] if name else []
+            self._check_order(batch, rows)
+            return self.update(batch, rows)
+
+    def _check_order(self, batch: Batch, rows: DataFrame) -> None:
+        """Report a load that reaches back among arrivals already applied. No row is dropped."""
+        ranges = rows.groupBy(*self.stream_columns).agg(F.min("arrival"), F.max("arrival")).dropna()
+        highest, behind = dict(batch.notes.get("highest_arrivals", {})), False
+        for *stream, low, high in ranges.collect():
+            applied = highest.get(str(stream), low - 1)
+            if low <= applied:
+                behind = True
+                logger.warning(
+                    "%s: arrival %d comes after %d was applied; among copies the earlier load wins",
+                    *(self.store.root, low, applied),
+                )
+            highest[str(stream)] = max(applied, high)
+        late_loads = batch.notes.get("late_loads", 0) + behind
+        batch.notes.update(highest_arrivals=highest, load_is_late=behind, late_loads=late_loads)
+
+    def late_loads(self) -> int:
+        """How many loads so far were replays or came out of order."""
+        return self.store.snapshot().notes.get("late_loads", 0)
 
 
 def key_table(logged_before: Callable[[], DataFrame] | None = None) -> Table:
     """A table of the ``key_blocks`` seen so far, starting with those of an existing log."""
-    seed = (lambda: key_blocks(logged_before())) if logged_before else None
-    return Table(schemas.KEY_BLOCKS, seed=seed, copy_seed=True)
+    initial = (lambda: key_blocks(logged_before())) if logged_before else None
+    return Table(schemas.KEY_BLOCKS, sorted_by=("execution_run_id", "block"), initial=initial)
 
 
 def new_messages(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
     """The first copies whose key no earlier batch recorded in the named ``key_table``."""
-    blocks = messages.select("execution_run_id", block_of(F.col("seq")).alias("block"))
-    return unseen(first_copies(messages), batch.read(keys_table, matching=blocks))
+    return unseen(first_copies(messages), batch.read(keys_table, blocks_named(messages)))
+
+
+def record_keys(batch: Batch, keys_table: str, blocks: DataFrame) -> None:
+    """Add ``key_blocks`` to the named ``key_table``."""
+    if not batch.has(keys_table):
+        blocks = blocks.union(batch.read(keys_table))
+    batch.write(keys_table, blocks)
+
+
+def holding_tables(messages: StructType) -> dict[str, Table]:
+    """The tables in which messages wait for their run: all that were held, and the runs awaited."""
+    return {
+        HELD_EVENTS: Table(messages, sorted_by=("execution_run_id",)),
+        AWAITED_RUNS: Table(schemas.columns(execution_run_id=schemas.STRING)),
+    }
+
+
+def hold_back(batch: Batch, messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Set aside the messages whose run is not among ``runs``. Returns all runs now awaited.
+
+    These runs are found first. They are few, so the other payloads never reach a shuffle.
+    """
+    named = messages.select("execution_run_id").union(batch.open_rows(AWAITED_RUNS))
+    unknown = resolve.unknown_runs(named, runs).withColumn("open", F.lit(True))
+    awaited = batch.write(AWAITED_RUNS, unknown)
+    if awaited.count:
+        waiting = distinct_messages(matching_rows(messages, awaited.rows))
+        if batch.notes.get("load_is_late", True):
+            waiting = waiting.join(batch.read(HELD_EVENTS), "arrival", "left_anti")
+        batch.write(HELD_EVENTS, waiting)
+    return awaited.rows
+
+
+def with_released(batch: Batch, messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The messages, and the held ones whose run is now among ``runs``."""
+    if not batch.open_paths.get(AWAITED_RUNS):
+        return messages
+    appeared = batch.keep(matching_rows(resolve.run_ids(runs), batch.open_rows(AWAITED_RUNS)))
+    if not appeared.count:
+        return messages
+    return messages.unionByName(batch.keep(batch.read(HELD_EVENTS, appeared.rows)).rows)
 
 
-def take_new_messages(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
-    """Return the ``new_messages`` and record all keys as seen, for jobs that set none aside."""
-    blocks = batch.write(keys_table, key_blocks(messages)).rows.drop("bits")
-    return unseen(first_copies(messages), batch.read(keys_table, matching=blocks))
+def held_messages(stored: Snapshot) -> DataFrame:
+    """The messages that are still waiting for their run."""
+    return stored.read(HELD_EVENTS, stored.open_rows(AWAITED_RUNS))

@@ -1,6 +1,7 @@
 """The projection: from raw job events to the event log, summaries, states and the outbox."""
 
 import logging
+from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,28 +9,32 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.clocks import Clock, SystemClock
-from runledger.operators import lifecycle, outbox, resolve
-from runledger.operators.dedup import distinct_messages, key_blocks, keys_per_run
-from runledger.operators.joins import matching_rows
+from runledger.operators import lifecycle, outbox, outside, resolve
+from runledger.operators.dedup import first_copies, key_blocks, keys_per_run, merged_blocks, unseen
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, host_summaries
 from runledger.plans import views
-from runledger.plans.incremental import IncrementalJob, key_table, new_messages
-from runledger.session import concurrently
-from runledger.sources.files import computed_once
-from runledger.sources.store import Batch, Store, Table, Written
+from runledger.plans.incremental import (
+    AWAITED_RUNS,
+    IncrementalJob,
+    held_messages,
+    hold_back,
+    holding_tables,
+    key_table,
+    with_released,
+)
+from runledger.plans.working_set import EVENT_KEYS, HOST_SUMMARIES, JOBS, RUNS, WorkingSet
+from runledger.session import concurrently, small_table
+from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table, Written
+from runledger.sources.inbox import Inbox
 from runledger.sources.tables import Tables
 from runledger.vocabulary import MAX_ATTEMPTS, TERMINAL_STATES
 
 logger = logging.getLogger(__name__)
 
 EVENT_LOG = "job_events"
-EVENT_KEYS = "job_event_keys"
-HELD_EVENTS = "held_job_events"
-HOST_SUMMARIES = "job_host_summaries"
 TRANSITIONS = "run_transitions"
-RUNS = "execution_runs"
-JOBS = "unified_jobs"
-OUTBOX = "notification_deliveries"
+OUTBOX = "queued_deliveries"
+OUTSIDE_CHANGES = "outside_run_changes"
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,12 @@ class Counters:
 
 
 class Projection(IncrementalJob):
-    """Keeps the tables under ``<output>/projection`` current.
+    """Keeps the tables under ``<output>/projection`` current, as their only writer.
 
     The log is written first, and every other table is derived from the few columns it needs of
-    those files. Only that one write handles payloads, and nothing has to stay in memory.
+    those files. Only that one write handles payloads, and nothing has to stay in memory. Others
+    change runs and jobs in the scheduler's tables or through ``hand_in``; either is merged in
+    before the next events are decided.
     """
 
     def __init__(
@@ -55,123 +62,164 @@ class Projection(IncrementalJob):
         notify: bool = True,
         max_attempts: int = MAX_ATTEMPTS,
     ):
-        earlier_log, earlier_summaries = tables.history(EVENT_LOG), tables.history(HOST_SUMMARIES)
+        root, earlier_log = f"{output}/projection", tables.history(EVENT_LOG)
         stored = {
-            EVENT_LOG: Table(schemas.STORED_EVENT_LOG, seed=earlier_log),
+            EVENT_LOG: Table(schemas.STORED_EVENT_LOG, earlier=earlier_log),
             EVENT_KEYS: key_table(earlier_log),
-            HELD_EVENTS: Table(schemas.EVENT_MESSAGES),
-            HOST_SUMMARIES: Table(schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY, earlier_summaries),
+            HOST_SUMMARIES: Table(
+                schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY, initial=tables.history(HOST_SUMMARIES)
+            ),
             TRANSITIONS: Table(schemas.TRANSITIONS),
-            RUNS: Table(schemas.RUNS, ("id",), lambda: tables.runs),
-            JOBS: Table(schemas.JOBS, ("id",), lambda: tables.jobs),
-            OUTBOX: Table(schemas.DELIVERIES, seed=lambda: tables.deliveries),
+            RUNS: Table(schemas.PROJECTED_RUNS, ("id",)),
+            JOBS: Table(schemas.PROJECTED_JOBS, ("id",)),
+            OUTBOX: Table(schemas.QUEUED_DELIVERIES),
+            OUTSIDE_CHANGES: Table(schemas.OUTSIDE_CHANGES),
+            **holding_tables(schemas.EVENT_MESSAGES),
         }
-        super().__init__(Store(tables.spark, f"{output}/projection", stored))
+        super().__init__(BatchFolder(tables.spark, root, stored))
         self.tables = tables
         self.clock = clock or SystemClock()
         self.notify = notify
         self.max_attempts = max_attempts
+        self._inboxes = {
+            RUNS: Inbox(tables.spark, f"{root}/_inbox/{RUNS}", schemas.RUNS),
+            JOBS: Inbox(tables.spark, f"{root}/_inbox/{JOBS}", schemas.JOBS),
+        }
+
+    def _registry_version(self) -> list[str]:
+        return [self.tables.version(RUNS), self.tables.version(JOBS)]
 
     def update(self, batch: Batch, rows: DataFrame) -> Counters:
-        stored = views.registry(self.tables)
-        retried, still_held = batch.take(HELD_EVENTS, matching=resolve.run_ids(stored.runs))
-        messages = rows.unionByName(retried)
-        registry = stored.mentioned_in(messages)
-        counters, held = concurrently(
-            self.spark,
-            lambda: self.derive_tables(batch, self.log_events(batch, messages, registry)),
-            lambda: self.hold_events(batch, messages, registry.runs, still_held),
-        )
-        logger.info("projected %s and set %d messages aside", counters, held.count)
+        version = self._registry_version()
+        resync, batch.notes["registry"] = batch.notes.get("registry") != version, version
+        # An awaited run can only have appeared if the scheduler's tables have changed.
+        named, awaited = rows.select("execution_run_id"), batch.open_rows(AWAITED_RUNS)
+        wanted = named.union(awaited) if resync else named.distinct().subtract(awaited)
+        state = WorkingSet.load(batch, self.tables, wanted.toDF("id"), resync=resync)
+        messages = with_released(batch, rows, state.runs) if resync else rows
+
+        def project() -> Counters:
+            fresh = unseen(first_copies(messages), state.keys_seen(batch, messages))
+            registry = views.registry(self.tables)._replace(runs=state.runs, jobs=state.jobs)
+            logged = self.log_events(batch, fresh, messages, registry.mentioned_in(messages))
+            if logged.count or resync:
+                return Counters(logged.count, self.derive_tables(batch, state, logged.rows))
+            return Counters(0, dict.fromkeys(TERMINAL_STATES, 0))
+
+        counters, _ = concurrently(self.spark, project, lambda: hold_back(batch, rows, state.runs))
+        logger.info("projected %s", counters)
         return counters
 
-    def log_events(self, batch: Batch, messages: DataFrame, registry: resolve.Registry) -> Written:
-        """Append the new events of known runs to the log."""
-        fresh = new_messages(batch, EVENT_KEYS, messages)
+    def log_events(
+        self, batch: Batch, fresh: DataFrame, messages: DataFrame, registry: resolve.Registry
+    ) -> Written:
+        """Append those of the ``fresh`` events among the messages whose run is known to the log."""
         events = resolve.resolve_hosts(fresh, messages, registry)
         return batch.write(EVENT_LOG, resolve.event_log_rows(events, messages))
 
-    def hold_events(
-        self, batch: Batch, messages: DataFrame, runs: DataFrame, still_held: DataFrame
-    ) -> Written:
-        """Set the whole messages of unknown runs aside until a later batch finds their run.
-
-        These runs are found first. They are few, so the other payloads never reach a shuffle.
-        """
-        with computed_once(resolve.unknown_runs(messages, runs)) as unknown:
-            waiting = distinct_messages(matching_rows(messages, unknown))
-            return batch.write(HELD_EVENTS, waiting.join(still_held, "arrival", "left_anti"))
-
-    def derive_tables(self, batch: Batch, logged: Written) -> Counters:
-        """Let the newly logged events, and only these, take effect."""
-        if not logged.count:
-            return Counters(0, dict.fromkeys(TERMINAL_STATES, 0))
-        events = logged.rows.withColumnRenamed("created_at", "ts")
+    def derive_tables(self, batch: Batch, state: WorkingSet, logged: DataFrame) -> dict[str, int]:
+        """Let the newly logged events, and only these, take effect. Returns the endings."""
+        events = logged.withColumnRenamed("created_at", "ts")
+        moving = F.count(F.coalesce("start", "ending")).alias("moving")
+        progress = batch.keep(lifecycle.run_progress(events, state.runs), moving)
+        moves = lifecycle.accepted_transitions(progress.rows)
+        after = WorkingSet(
+            lifecycle.next_runs(progress.rows),
+            lifecycle.next_jobs(moves, state.jobs),
+            add_host_summaries(state.summaries, host_summaries(events)),
+            merged_blocks(state.keys.union(key_blocks(events))),
+        )
+        if not progress.metrics["moving"]:
+            concurrently(self.spark, *after.writes(batch))
+            return dict.fromkeys(TERMINAL_STATES, 0)
         endings, *_ = concurrently(
             self.spark,
-            lambda: self.advance_runs(batch, events),
-            lambda: self.count_outcomes(batch, events),
-            lambda: batch.write(EVENT_KEYS, key_blocks(events)),
+            lambda: self.record_moves(batch, moves),
+            lambda: self.queue_deliveries(batch, moves, state.jobs),
+            *after.writes(batch),
         )
-        return Counters(logged.count, endings)
-
-    def count_outcomes(self, batch: Batch, events: DataFrame) -> None:
-        """Add the events' task outcomes to the stored summaries of their jobs and hosts."""
-        with computed_once(host_summaries(events)) as fresh:
-            stored = batch.read(HOST_SUMMARIES, fresh.select(*HOST_SUMMARY_KEY))
-            batch.write(HOST_SUMMARIES, add_host_summaries(stored, fresh))
-
-    def advance_runs(self, batch: Batch, events: DataFrame) -> dict[str, int]:
-        """Write the runs heard from and all that follows from their moves. Returns the endings."""
-        stored = batch.read(RUNS, events.select(F.col("execution_run_id").alias("id")))
-        with computed_once(lifecycle.run_progress(events, stored)) as progress:
-            moves = lifecycle.accepted_transitions(progress)
-            *_, recorded = concurrently(
-                self.spark,
-                lambda: self.queue_deliveries(batch, moves),
-                lambda: self.advance_jobs(batch, moves),
-                lambda: batch.write(RUNS, lifecycle.next_runs(progress)),
-                lambda: batch.write(TRANSITIONS, moves, *lifecycle.terminal_counts()),
-            )
-        return recorded.metrics
-
-    def advance_jobs(self, batch: Batch, moves: DataFrame) -> None:
-        """Write the jobs that these moves apply to."""
-        stored = batch.read(JOBS, moves.select(F.col("unified_job_id").alias("id")))
-        batch.write(JOBS, lifecycle.changed_jobs(moves, stored))
-
-    def queue_deliveries(self, batch: Batch, moves: DataFrame) -> None:
+        return endings
+
+    def record_moves(self, batch: Batch, moves: DataFrame) -> dict[str, int]:
+        """Append the moves to the runs' history. Returns the number of each ending among them."""
+        return batch.write(TRANSITIONS, moves, *lifecycle.terminal_counts()).metrics
+
+    def queue_deliveries(self, batch: Batch, moves: DataFrame, jobs: DataFrame) -> None:
         """Append a pending delivery for each move and policy that has none yet."""
         if not self.notify:
             return
-        queued = batch.read(OUTBOX)
+        queued = self.tables.deliveries.select("idempotency_key")
+        if not batch.has(RUNS):
+            # Once runs are stored here, no move happens twice, so none can have been queued here.
+            queued = queued.union(batch.read(OUTBOX).select("idempotency_key"))
         subscribed = views.live_subscriptions(self.tables)
-        notices = outbox.unqueued_notices(moves, self.tables.jobs, subscribed, queued)
-        now = self.clock.now()
-        batch.write(OUTBOX, outbox.pending_deliveries(notices, queued, now, self.max_attempts))
-
-    def retry_held(self) -> None:
-        """Project the held events whose run has appeared, without waiting for another batch."""
-        stored = self.store.snapshot()
-        if not stored.parts(HELD_EVENTS):
-            return
-        held = stored.read(HELD_EVENTS)
-        awaited = held.select(F.col("execution_run_id").alias("id"))
-        if not matching_rows(self.tables.runs, awaited).isEmpty():
-            self.apply(held.limit(0))
+        notices = outbox.unqueued_notices(moves, jobs, subscribed, queued)
+        batch.write(OUTBOX, outbox.pending_deliveries(notices, self.clock.now(), self.max_attempts))
+
+    def queued_loads(self, used_up: Container[str]) -> dict[str, DataFrame]:
+        """The deliveries that each finished batch queued, but for the batches ``used_up``."""
+        paths = self.store.snapshot().closed_paths.get(OUTBOX, ())
+        names = {path.removeprefix(self.store.root): path for path in paths}
+        reader = self.spark.read.schema(schemas.QUEUED_DELIVERIES)
+        return {name: reader.parquet(path) for name, path in names.items() if name not in used_up}
+
+    def hand_in(self, runs: DataFrame | None = None, jobs: DataFrame | None = None) -> None:
+        """Leave changed runs or jobs for the projection. Any application may do so at any time."""
+        for table, rows in ((RUNS, runs), (JOBS, jobs)):
+            if rows is not None:
+                self._inboxes[table].hand_in(rows)
 
     def take_in(self, runs: DataFrame | None = None, jobs: DataFrame | None = None) -> None:
-        """Store whole run or job rows that were changed from outside, as by a reconciler.
+        """Hand in changes and merge them at once, from the application that runs the projection."""
+        self.hand_in(runs, jobs)
+        self.take_in_waiting()
+
+    def take_in_waiting(self) -> None:
+        """Merge each load of outside changes, oldest first, in a batch of its own."""
+        used_up = self.store.snapshot().inputs
+        runs, jobs = (self._inboxes[table].waiting(used_up) for table in (RUNS, JOBS))
+        for name in sorted(runs | jobs):
+            with self.store.batch() as batch:
+                if name not in batch.inputs:
+                    batch.used_up.append(name)
+                    self._merge_changes(
+                        batch,
+                        runs.get(name, small_table(self.spark, [], schemas.RUNS)),
+                        jobs.get(name, small_table(self.spark, [], schemas.JOBS)),
+                    )
+
+    def _merge_changes(self, batch: Batch, runs: DataFrame, jobs: DataFrame) -> None:
+        resync = batch.notes.get("registry") != self._registry_version()
+        state = WorkingSet.load(batch, self.tables, runs.select("id"), jobs.select("id"), resync)
+        verdicts = batch.write(OUTSIDE_CHANGES, outside.change_verdicts(state.runs, runs)).rows
+        after = state._replace(
+            runs=batch.keep(outside.with_changes(state.runs, runs)).rows,
+            jobs=outside.with_changes(state.jobs, jobs.union(outside.job_changes(verdicts))),
+        )
+        concurrently(self.spark, *after.writes(batch))
+
+    def catch_up(self) -> None:
+        """Without waiting for events, merge outside changes and release what was held for them.
 
-        This is safe while a stream is running: a batch that read the older rows is done again.
+        No Spark job runs unless something was handed in or the scheduler's tables have changed.
         """
+        self.take_in_waiting()
+        if self.store.snapshot().notes.get("registry") != self._registry_version():
+            self.apply(small_table(self.spark, [], schemas.EVENT_MESSAGES))
 
-        def upsert(batch: Batch) -> None:
-            for table, rows in ((RUNS, runs), (JOBS, jobs)):
-                if rows is not None:
-                    batch.write(table, rows)
+    def runs(self, stored: Snapshot | None = None) -> DataFrame:
+        """Every run as it stands, or stood in a snapshot, with the scheduler's latest changes."""
+        projected = (stored or self.store.snapshot()).read(RUNS)
+        return outside.with_registry(projected, self.tables.runs).drop("registered")
 
-        self.store.transact(upsert)
+    def jobs(self, stored: Snapshot | None = None) -> DataFrame:
+        """Every job, like ``runs``."""
+        projected = (stored or self.store.snapshot()).read(JOBS)
+        return outside.with_registry(projected, self.tables.jobs).drop("registered")
+
+    def held_events(self) -> DataFrame:
+        """The messages that wait for their run."""
+        return held_messages(self.store.snapshot())
 
     def events_per_run(self) -> DataFrame:
         """``events_logged`` for each run that has any."""
@@ -179,6 +227,6 @@ class Projection(IncrementalJob):
 
     def counters(self) -> Counters:
         """The totals over all batches. They come from the tables, so they outlast a restart."""
-        snapshot = self.store.snapshot()
-        endings = snapshot.read(TRANSITIONS).agg(*lifecycle.terminal_counts()).first()
-        return Counters(sum(part.rows for part in snapshot.parts(EVENT_LOG)), endings.asDict())
+        stored = self.store.snapshot()
+        endings = stored.read(TRANSITIONS).agg(*lifecycle.terminal_counts()).first()
+        return Counters(stored.closed_rows(EVENT_LOG).count(), endings.asDict())

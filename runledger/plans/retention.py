@@ -6,15 +6,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runledger import defaults, schemas
 from runledger.functions.events import is_terminal
 from runledger.functions.times import instant
 from runledger.operators import resolve
-from runledger.operators.dedup import first_copies, key_blocks, unseen
+from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks, unseen
+from runledger.operators.joins import join_salted
 from runledger.plans import views
 from runledger.session import concurrently, small_table
-from runledger.sources.files import output_folder, write_table
+from runledger.sources.files import materialize, output_folder, write_table
 from runledger.sources.tables import Tables
 
 
@@ -35,58 +37,73 @@ class Purged(NamedTuple):
     rows_kept: int
 
 
+def _inherit(children: DataFrame, parents: DataFrame, link: str, spread_by: str) -> DataFrame:
+    """Give rows their parent's ``expired``. A hot parent's rows are spread over many tasks."""
+    expired = parents.where("expired").select(F.col("id").alias(link), "expired")
+    marked = join_salted(children, expired, [link], spread_by, "left")
+    return marked.select(*children.columns, "expired")
+
+
 def mark_expired(history: History, retain_from: datetime) -> History:
     """Flag as ``expired`` the jobs that ended before ``retain_from``, and all rows below them."""
     ended_early = is_terminal(F.col("status")) & (F.col("finished_at") < instant(retain_from))
-
-    def inherit(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
-        expired = parents.where("expired").select(F.col("id").alias(link), "expired")
-        return children.join(expired, link, "left").select(*children.columns, "expired")
-
     jobs = history.unified_jobs.withColumn("expired", ended_early)
-    runs = inherit(history.execution_runs, jobs, "unified_job_id")
+    runs = materialize(_inherit(history.execution_runs, jobs, "unified_job_id", "id"))
     return History(
         jobs,
         runs,
-        inherit(history.job_events, runs, "execution_run_id"),
-        inherit(history.job_output_chunks, runs, "execution_run_id"),
+        _inherit(history.job_events, runs, "execution_run_id", "seq"),
+        _inherit(history.job_output_chunks, runs, "execution_run_id", "seq"),
     )
 
 
-def purge(history: History, retain_from: datetime, output: str) -> list[Purged]:
-    """Write the four tables without their expired rows as ``<output>/<table>.parquet``.
-
-    The input is left as it is, so readers can be switched over once the result is checked.
-    """
+def write_unexpired(marked: History, output: str) -> list[Purged]:
+    """Write the four tables without their expired rows as ``<output>/<table>.parquet``."""
 
-    def write_kept(name: str, marked: DataFrame) -> Purged:
+    def write_kept(name: str, rows: DataFrame) -> Purged:
         tally, expired = Observation(), F.col("expired").eqNullSafe(True)
-        counted = marked.observe(
+        counted = rows.observe(
             tally, F.count_if(expired).alias("deleted"), F.count_if(~expired).alias("kept")
         )
         write_table(counted.where(~expired).drop("expired"), output, name)
         return Purged(name, tally.get["deleted"], tally.get["kept"])
 
-    marked = mark_expired(history, retain_from)._asdict()
-    writes = [partial(write_kept, name, rows) for name, rows in marked.items()]
-    return concurrently(history.unified_jobs.sparkSession, *writes)
+    writes = [partial(write_kept, name, rows) for name, rows in marked._asdict().items()]
+    return concurrently(marked.unified_jobs.sparkSession, *writes)
+
+
+def purge(history: History, retain_from: datetime, output: str) -> list[Purged]:
+    """Apply retention. The input stays, so readers can switch over once the result is checked."""
+    return write_unexpired(mark_expired(history, retain_from), output)
 
 
 def stored_history(tables: Tables) -> History:
-    """The stored jobs and runs, and the log and index with the archived streams added to them."""
+    """The stored jobs and runs, and the stored log and index, which may be absent."""
 
-    def completed(name: str, from_stream: DataFrame) -> DataFrame:
-        if not tables.has(name):
-            return from_stream
-        stored = tables.read(name).select(*from_stream.columns)
-        return stored.union(unseen(from_stream, key_blocks(stored)))
+    def stored(name: str, schema: StructType) -> DataFrame:
+        rows = tables.read(name) if tables.has(name) else small_table(tables.spark, [], schema)
+        return rows.select(*schema.names)
 
-    events = resolve.event_log_rows(views.hosted_events(tables), tables.event_stream)
-    return History(
-        tables.jobs,
-        tables.runs,
-        completed("job_events", events.select(*schemas.EVENT_LOG.names)),
-        completed("job_output_chunks", resolve.chunk_index_rows(first_copies(tables.chunk_stream))),
+    log = stored("job_events", schemas.EVENT_LOG)
+    return History(tables.jobs, tables.runs, log, stored("job_output_chunks", schemas.CHUNK_INDEX))
+
+
+def with_archived_streams(marked: History, stored: History, tables: Tables) -> History:
+    """Add the archived messages that are not ``stored`` yet to a marked history.
+
+    Expiry is decided on the events' keys. Payloads are joined, by arrival, only to those that stay.
+    """
+    runs, expired = marked.execution_runs, F.col("expired").eqNullSafe(True)
+    unlogged = unseen(views.hosted_events(tables), key_blocks(stored.job_events))
+    keys = materialize(unlogged.select("arrival", *MESSAGE_KEY, "unified_job_id", "host_id"))
+    events = _inherit(keys, runs, "execution_run_id", "seq")
+    staying = resolve.event_log_rows(events.where(~expired), tables.event_stream)
+    log = staying.unionByName(events.where(expired), allowMissingColumns=True)
+    pointers = unseen(first_copies(tables.chunk_stream), key_blocks(stored.job_output_chunks))
+    index = _inherit(resolve.chunk_index_rows(pointers), runs, "execution_run_id", "seq")
+    return marked._replace(
+        job_events=marked.job_events.union(log.select(*marked.job_events.columns)),
+        job_output_chunks=marked.job_output_chunks.union(index),
     )
 
 
@@ -98,8 +115,10 @@ def purge_finished_jobs(
     retain_from: datetime = defaults.RETAIN_FROM,
 ) -> DataFrame:
     """Drop long-finished jobs with their runs, events and chunk pointers, and count the rows."""
-    history = stored_history(Tables(spark, data_dir))
-    report = purge(history, retain_from, output_folder(spark, output))
+    tables = Tables(spark, data_dir)
+    stored = stored_history(tables)
+    marked = with_archived_streams(mark_expired(stored, retain_from), stored, tables)
+    report = write_unexpired(marked, output_folder(spark, output))
     schema = schemas.columns(
         table_name=schemas.STRING, rows_deleted=schemas.BIGINT, rows_kept=schemas.BIGINT
     )

@@ -43,9 +43,14 @@ def events_on_hosts(tables: Tables) -> DataFrame:
     return hosted_events(tables).where((F.col("host") != "") & F.col("host_id").isNotNull())
 
 
+def state_requests(tables: Tables) -> DataFrame:
+    """Each event whose first copy asks for a state, whether or not its run is known."""
+    return lifecycle.lifecycle_events(lifecycle.first_envelopes(tables.event_stream))
+
+
 def lifecycle_progress(tables: Tables) -> DataFrame:
     """``run_progress`` over the lifecycle events alone, which is all that state depends on."""
-    return lifecycle.run_progress(lifecycle.lifecycle_events(distinct_events(tables)), tables.runs)
+    return lifecycle.run_progress(state_requests(tables), tables.runs)
 
 
 def projected_runs(tables: Tables) -> DataFrame:

@@ -9,16 +9,10 @@ from runledger.clocks import Clock
 from runledger.functions.deliveries import run_of_occurrence
 from runledger.operators.joins import with_counts
 from runledger.plans.chunks import CHUNK_INDEX, ChunkIndex
-from runledger.plans.projection import (
-    EVENT_LOG,
-    HELD_EVENTS,
-    HOST_SUMMARIES,
-    JOBS,
-    OUTBOX,
-    RUNS,
-    Projection,
-)
-from runledger.plans.worker import ATTEMPTS, DELIVERIES, DeliveryLedger
+from runledger.plans.incremental import held_messages
+from runledger.plans.ledger import ATTEMPTS, DELIVERIES, DeliveryLedger
+from runledger.plans.projection import EVENT_LOG, OUTBOX, Projection
+from runledger.plans.working_set import HOST_SUMMARIES, JOBS, RUNS
 from runledger.session import concurrently, small_table
 from runledger.sources.files import write_table
 from runledger.sources.tables import INPUT_SCHEMAS, Tables
@@ -48,21 +42,19 @@ class Warehouse:
         self.tables = tables
         self.projection = Projection(tables, output, clock, max_attempts=max_attempts)
         self.chunk_index = ChunkIndex(tables, output)
-        self.ledger = DeliveryLedger(tables, output, partial(self.projection.store.read, OUTBOX))
+        self.ledger = DeliveryLedger(tables, output, [self.projection.queued_loads])
 
     def run_overview(self) -> DataFrame:
         """Each run's state, events and chunks, and the notices that were queued and sent here."""
-        queued_here = self.projection.store.snapshot().read_changes(OUTBOX)
         notices = (
-            self.ledger.store.snapshot()
-            .read_changes(DELIVERIES)
+            self.ledger.store.read(DELIVERIES)
             .where(F.col("status") == "delivered")
-            .join(queued_here, "id", "left_semi")
+            .join(self.projection.store.read(OUTBOX), "idempotency_key", "left_semi")
             .groupBy(run_of_occurrence(F.col("occurrence_id")).alias("run"))
             .agg(F.count("*").alias("notices_delivered"))
         )
         return with_counts(
-            self.projection.store.read(RUNS).select("id", "state"),
+            self.projection.runs().select("id", "state"),
             "id",
             self.projection.events_per_run(),
             self.chunk_index.chunks_per_run(),
@@ -80,10 +72,13 @@ class Warehouse:
         present = {
             **{name: self.tables.read(name) for name in CONFIGURATION},
             **{name: small_table(spark, [], INPUT_SCHEMAS[name]) for name in APPLIED_INPUT},
-            **{name: projected.read(name) for name in (RUNS, JOBS, EVENT_LOG, HOST_SUMMARIES)},
-            **{name: delivered.read(name) for name in (DELIVERIES, ATTEMPTS)},
+            **{name: projected.read(name) for name in (EVENT_LOG, HOST_SUMMARIES)},
+            RUNS: self.projection.runs(projected),
+            JOBS: self.projection.jobs(projected),
+            DELIVERIES: self.ledger.deliveries(delivered),
+            ATTEMPTS: delivered.read(ATTEMPTS),
             CHUNK_INDEX: self.chunk_index.store.read(CHUNK_INDEX),
-            "job_event_stream": projected.read(HELD_EVENTS),
+            "job_event_stream": held_messages(projected),
         }
         writes = (partial(write_table, rows, destination, name) for name, rows in present.items())
         concurrently(spark, *writes)

@@ -1,131 +1,42 @@
 """The delivery worker: claim what is due, send it, and record what came of it.
 
-Claims are committed before anything is sent and results afterwards. Rows are thus written once,
+Claims are stored before anything is sent and results afterwards. Rows are thus written once,
 while a message is sent at least once: if the worker dies in between, its lease runs out and the
 next worker counts the attempt as used.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.clocks import Clock, SystemClock
-from runledger.functions.deliveries import due_at
-from runledger.functions.times import Instant, instant, micros
 from runledger.operators import delivery
 from runledger.operators.dispatch import Sender, dispatch
-from runledger.session import concurrently
-from runledger.sources.files import write_table
-from runledger.sources.store import Batch, Snapshot, Store, Table, Written
-from runledger.sources.tables import Tables
+from runledger.plans.ledger import DeliveryLedger
+from runledger.sources.batches import Written
+from runledger.sources.files import computed_once
 from runledger.vocabulary import LEASE_SECONDS
 
 logger = logging.getLogger(__name__)
 
-DELIVERIES = "notification_deliveries"
-ATTEMPTS = "notification_delivery_attempts"
+# Of the time by which a lease exceeds one send, this share is kept free for storing the results.
+RECORDING_SHARE = 1 / 3
+MOST_IDLE_PASSES = 3
 
-# How many attempts one claim covers when the clock skips the waits between them.
-ATTEMPTS_PER_CLAIM = 32
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
-
-class DeliveryLedger:
-    """The deliveries and their attempt log under ``<output>/delivery``.
-
-    Changed deliveries are laid over the ``outbox``, by default the stored one. The projection can
-    therefore keep appending to its outbox without ever competing with a worker.
-    """
-
-    def __init__(
-        self,
-        tables: Tables,
-        output: str,
-        outbox: Callable[[], DataFrame] | None = None,
-        **further_tables: Table,
-    ):
-        stored = {
-            DELIVERIES: Table(schemas.DELIVERIES, ("id",), outbox or (lambda: tables.deliveries)),
-            ATTEMPTS: Table(schemas.ATTEMPTS, seed=tables.history(ATTEMPTS)),
-        }
-        self.tables = tables
-        self.store = Store(tables.spark, f"{output}/delivery", stored | further_tables)
-        self._lowest_open_id: int | None = None
-
-    def next_due_at(self) -> datetime | None:
-        """When a worker is needed next, or ``None`` if no delivery will ever be due.
-
-        Ids only grow and settled deliveries stay settled. This therefore also notes the lowest id
-        that can still fall due, and later passes skip the files of all the history below it.
-        """
-        earliest, lowest_id = (
-            self._of_interest(self.store.snapshot())
-            .agg(
-                micros(F.min(due_at())),
-                F.coalesce(F.min(F.when(due_at().isNotNull(), F.col("id"))), F.max("id")),
-            )
-            .first()
-        )
-        self._lowest_open_id = lowest_id
-        return None if earliest is None else _EPOCH + timedelta(microseconds=earliest)
-
-    def _of_interest(self, snapshot: Snapshot) -> DataFrame:
-        deliveries, lowest = snapshot.read(DELIVERIES), self._lowest_open_id
-        return deliveries if lowest is None else deliveries.where(F.col("id") >= lowest)
-
-    def claim(
-        self,
-        pick: Callable[[DataFrame], DataFrame],
-        owner: str,
-        at: Instant,
-        lease_seconds: int = LEASE_SECONDS,
-    ) -> Written:
-        """Lease the due rows that ``pick`` selects, logging any expired lease among them.
-
-        Of two workers that pick the same rows only one commits; the other picks again.
-        """
-
-        def update(batch: Batch) -> Written:
-            due_rows = pick(self._of_interest(batch))
-            claimed = batch.write(DELIVERIES, delivery.claim(due_rows, owner, at, lease_seconds))
-            if claimed.count:
-                logged = batch.read(ATTEMPTS, claimed.rows.select(F.col("id").alias("delivery_id")))
-                expired = delivery.expired_attempts(due_rows, at)
-                batch.write(ATTEMPTS, delivery.unlogged(expired, logged))
-            return claimed
-
-        return self.store.transact(update)
-
-    def answered(self, batch: Batch, results: DataFrame) -> DataFrame:
-        """The stored deliveries that are still under the claim which a result answers."""
-        stored = batch.read(DELIVERIES, results.select(F.col("delivery_id").alias("id")))
-        return delivery.answered(stored, results)
-
-    def record(self, batch: Batch, results: DataFrame) -> None:
-        """Log the attempts and settle the deliveries of all results that are not stale."""
-        answered = self.answered(batch, results)
-        logged = batch.read(ATTEMPTS, results.select("delivery_id"))
-        attempts = delivery.unlogged(delivery.finished_attempts(answered), logged)
-        concurrently(
-            self.store.spark,
-            lambda: batch.write(ATTEMPTS, attempts),
-            lambda: batch.write(DELIVERIES, delivery.settle(answered)),
-        )
+class LeaseTooShort(RuntimeError):
+    """Storing a claim takes so long that no send fits into what is left of its lease."""
 
 
 @dataclass
 class DeliveryWorker:
-    """Takes due deliveries through their attempts.
+    """Takes due deliveries through their attempts, up to ``limit`` in a pass.
 
-    A lease covers a whole pass. Set ``limit``, the most deliveries per pass, so that the cluster
-    can send that many within ``lease_seconds``; the others wait for the next pass.
+    A send starts only while its lease leaves time for the sender's timeout. The pass gives the
+    other deliveries back without charging them an attempt, and the next pass claims them again.
     """
 
     ledger: DeliveryLedger
@@ -135,56 +46,46 @@ class DeliveryWorker:
     lease_seconds: int = LEASE_SECONDS
     limit: int | None = None
 
+    def __post_init__(self):
+        if problems := self.sender.problems(self.lease_seconds):
+            raise ValueError("cannot start: " + "; ".join(problems))
+        self._idle_passes = 0
+
     def claim(self) -> Written:
-        """Lease what is due now, without sending it."""
-        now = self.clock.now()
-        return self._claim(due_by=now, at=now)
-
-    def send(self, claimed: Written, attempts: int = 1) -> DataFrame:
-        """Send leased deliveries and store the raw results, so reading them sends nothing."""
-        planned = delivery.with_targets(
-            delivery.plan_attempts(claimed.rows, attempts), self.ledger.tables.targets
-        )
-        sent = dispatch(planned.where("target_available"), self.sender, claimed.count)
-        results = sent.unionByName(delivery.unsendable_results(planned))
-        return write_table(results, f"{self.ledger.store.root}/send_results", uuid.uuid4().hex)
-
-    def record(self, results: DataFrame, finished_at: Instant) -> None:
-        """Log and settle the results of ``send``, for the deliveries this worker still holds."""
-        finished = results.withColumn("finished_at", instant(finished_at))
-        self.ledger.store.transact(lambda batch: self.ledger.record(batch, finished))
-        self.ledger.store.compact()
+        """Lease what is due, without sending it."""
+        claimed = self.ledger.claim(self.name, self.clock.time_for, self.lease_seconds, self.limit)
+        logger.info("worker %s took %d deliveries", self.name, claimed.count)
+        return claimed
+
+    def send(self, claimed: Written) -> DataFrame:
+        """The raw results of sending leased deliveries. Each evaluation sends, so write it once."""
+        planned = delivery.with_targets(delivery.requests(claimed.rows), self.ledger.tables.targets)
+        spare = RECORDING_SHARE * (self.lease_seconds - self.sender.timeout_seconds)
+        sendable = planned.where("target_available")
+        sent = dispatch(sendable, self.sender, claimed.count, self.clock, spare)
+        return sent.unionByName(delivery.unsendable_results(planned))
+
+    def record(self, results: DataFrame) -> None:
+        """Log and settle stored results of ``send``, for the deliveries this worker still holds."""
+        finished = results.withColumn("finished_at", self.clock.time_for(F.col("started_at")))
+        with self.ledger.store.batch() as batch:
+            self.ledger.record(batch, finished)
 
     def run_cycle(self) -> int:
-        """Take what is due now through one attempt. Returns the number of deliveries handled."""
-        claimed = self.claim()
-        if claimed.count:
-            results = self.send(claimed)
-            self.record(results, finished_at=self.clock.now())
-        return claimed.count
+        """Take what is due through one attempt. Returns the number of deliveries handled."""
+        claimed, tally = self.claim(), Observation()
+        if not claimed.count:
+            return 0
+        given_back = F.count_if(~F.col("attempted")).alias("given_back")
+        with computed_once(self.send(claimed).observe(tally, given_back)) as results:
+            self.record(results)
+        handled = claimed.count - tally.get["given_back"]
+        self._idle_passes = 0 if handled else self._idle_passes + 1
+        if self._idle_passes >= MOST_IDLE_PASSES:
+            raise LeaseTooShort(f"no send could start within a lease of {self.lease_seconds} s")
+        return handled
 
     def drain(self) -> None:
-        """Work, and wait out backoff and foreign leases, until no delivery will be due again."""
-        while (next_due_at := self.ledger.next_due_at()) is not None:
-            if self.clock.skips_waits:
-                self._run_ahead()
-            else:
-                self.clock.wait_until(next_due_at)
-                self.run_cycle()
-
-    def _run_ahead(self) -> None:
-        """Handle every open delivery at its own due times, with sends that take no time.
-
-        Deliveries do not affect each other, so one pass does what a pass per due time would.
-        """
-        claimed = self._claim(due_by=None, at=F.greatest("due_at", instant(self.clock.now())))
-        self.record(self.send(claimed, ATTEMPTS_PER_CLAIM), finished_at="started_at")
-
-    def _claim(self, due_by: datetime | None, at: Instant) -> Written:
-        def pick(deliveries: DataFrame) -> DataFrame:
-            due_rows = delivery.due(deliveries, due_by)
-            return due_rows if self.limit is None else delivery.longest_due(due_rows, self.limit)
-
-        claimed = self.ledger.claim(pick, self.name, at, self.lease_seconds)
-        logger.info("worker %s took %d deliveries", self.name, claimed.count)
-        return claimed
+        """Make pass after pass, waiting out backoff and foreign leases, while any will fall due."""
+        while (due_at := self.ledger.next_due_at()) is not None and self.clock.wait_until(due_at):
+            self.run_cycle()

@@ -22,8 +22,9 @@ from runledger.functions.times import (
 from runledger.operators import lifecycle
 from runledger.operators.dedup import first_copies
 from runledger.operators.intervals import hourly_load
-from runledger.operators.joins import with_figures
+from runledger.operators.joins import is_small, matching_rows, with_figures
 from runledger.operators.quantiles import lower_middle, percentile, upper_middle, values_at
+from runledger.operators.resolve import run_ids
 from runledger.plans import views
 from runledger.reports import TEMPLATE
 from runledger.sources.files import materialize
@@ -35,7 +36,10 @@ def lost_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the runs marked lost or reconciling once their events were applied."""
     tables = Tables(spark, data_dir)
     doubted = tables.runs.where(F.col("state").isin("lost", "reconciling"))
-    progress = lifecycle.run_progress(views.distinct_events(tables), doubted).withColumn(
+    messages = tables.event_stream
+    if is_small(doubted_ids := materialize(run_ids(doubted))):
+        messages = matching_rows(messages, doubted_ids)
+    progress = lifecycle.run_progress(lifecycle.first_envelopes(messages), doubted).withColumn(
         "finish_shift_seconds", seconds_between("finished_at", "ending.ts")
     )
     verdict = (

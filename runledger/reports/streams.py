@@ -117,7 +117,7 @@ def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the first copy of an event further copies come, per event type.
 
-    This shows what a consumer that forgets keys after a minute, hour, day or week would let in.
+    This shows what a reader that forgets keys after a minute, hour, day or week would let in.
     """
     messages = Tables(spark, data_dir).event_stream
     originals = aggregate_apart(

@@ -25,6 +25,11 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def extended(schema: StructType, **types: DataType) -> StructType:
+    """A schema with further nullable columns."""
+    return StructType(schema.fields + columns(**types).fields)
+
+
 EVENT_MESSAGES = columns(
     arrival=BIGINT,
     execution_run_id=STRING,
@@ -175,9 +180,32 @@ EVENT_LOG = columns(
 )
 
 # The log as it is stored: with what is needed to derive every other table from it.
-STORED_EVENT_LOG = StructType(
-    EVENT_LOG.fields + columns(arrival=BIGINT, received_at=TIMESTAMP, outcome=STRING).fields
+STORED_EVENT_LOG = extended(EVENT_LOG, arrival=BIGINT, received_at=TIMESTAMP, outcome=STRING)
+
+# The log as a database exports it: its ids rise in the order in which a run's events were written.
+EXPORTED_EVENT_LOG = extended(EVENT_LOG, id=BIGINT)
+
+# Projected rows remember, as a hash, what the scheduler's table said when it was last merged.
+PROJECTED_RUNS = extended(RUNS, registered=BIGINT)
+PROJECTED_JOBS = extended(JOBS, registered=BIGINT)
+
+OUTSIDE_CHANGES = columns(
+    id=STRING, unified_job_id=BIGINT, state=STRING, finished_at=TIMESTAMP, verdict=STRING
+)
+
+# Deliveries as the projection queues them: without an id, and with the arrival of their event.
+QUEUED_DELIVERIES = extended(DELIVERIES, arrival=BIGINT)
+
+# A delivery's latest claim keeps the values that it replaced, so that it can be taken back.
+REPLACED_BY_CLAIM = (
+    "status",
+    "first_attempt_at",
+    "last_attempt_at",
+    "failure_code",
+    "failure_reason",
 )
+CLAIM = StructType(columns(name=STRING).fields + [DELIVERIES[name] for name in REPLACED_BY_CLAIM])
+LEDGER_DELIVERIES = extended(DELIVERIES, claim=CLAIM)
 
 CHUNK_INDEX = columns(
     execution_run_id=STRING,

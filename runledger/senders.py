@@ -65,14 +65,32 @@ class PostJson:
     """A ``send`` function that posts the message to the ``endpoint`` in the target's config.
 
     ``unseal`` decrypts the stored endpoint. It runs on the executor right before the request, so
-    the plain address is never part of any table or shuffle.
+    the plain address is never part of any table or shuffle. It needs a ``key_probe``, a sealed text
+    and what that must decrypt to, by which a wrong key is noticed before anything is claimed.
     """
 
     allowed_hosts: Collection[str]
     unseal: Callable[[str], str] = str
+    key_probe: tuple[str, str] | None = None
     notification_types: Collection[str] = ("webhook",)
     post: Callable[[urllib.request.Request, float], None] = _post
 
+    def verify(self) -> None:
+        """Raise ``ValueError`` unless endpoints are plain or the key decrypts the probe."""
+        if self.unseal is str:
+            return
+        if self.key_probe is None:
+            raise ValueError("sealed endpoints need a key_probe")
+        if self._unsealed(self.key_probe[0]) != self.key_probe[1]:
+            raise ValueError("the key does not decrypt the key_probe")
+
+    def _unsealed(self, sealed: str) -> str | None:
+        try:
+            return self.unseal(sealed)
+        except Exception:
+            # The error may quote the key, so it goes no further.
+            return None
+
     def __call__(self, request: SendRequest) -> None:
         if request.notification_type not in self.notification_types:
             raise SendError("unsupported_type", "no sender handles this type of target", False)
@@ -86,10 +104,12 @@ class PostJson:
 
     def _address(self, request: SendRequest) -> str:
         try:
-            address = self.unseal(json.loads(request.config)["endpoint"])
+            address = self._unsealed(json.loads(request.config)["endpoint"])
             parts = urlsplit(address)
         except (KeyError, TypeError, ValueError):
             raise SendError("bad_config", "the target has no usable endpoint", False) from None
+        if address is None:
+            raise SendError("unseal_failed", "the endpoint could not be decrypted", True)
         if parts.scheme != "https" or parts.hostname not in self.allowed_hosts:
             raise SendError("host_not_allowed", "the endpoint is not an allowed HTTPS host", False)
         return address

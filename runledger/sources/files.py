@@ -1,5 +1,6 @@
 """Small operations on whichever file system Spark reads from, and shared scratch space."""
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -36,6 +37,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and times of all files at or below the path."""
+    file_system, location = _locate(spark, path)
+
+    def described(folder) -> Iterator[str]:
+        for status in file_system.listStatus(folder):
+            if status.isDirectory():
+                yield from described(status.getPath())
+            else:
+                name = status.getPath().getName()
+                yield f"{name} {status.getLen()} {status.getModificationTime()}"
+
+    return hashlib.sha256("\n".join(sorted(described(location))).encode()).hexdigest()[:24]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

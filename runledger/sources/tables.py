@@ -22,6 +22,7 @@ INPUT_SCHEMAS = {
     "notification_deliveries": schemas.DELIVERIES,
     "notification_delivery_attempts": schemas.ATTEMPTS,
     "send_results": schemas.SEND_RESULTS,
+    "job_event_archive": schemas.EXPORTED_EVENT_LOG,
 }
 
 # Tables that an installation has only once events were projected, here or by an earlier system.
@@ -59,6 +60,7 @@ class Tables:
     deliveries = _table("notification_deliveries")
     attempts = _table("notification_delivery_attempts")
     send_results = _table("send_results")
+    exported_log = _table("job_event_archive")
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -68,6 +70,10 @@ class Tables:
         """Whether the table is there."""
         return files.exists(self.spark, self.path(name))
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table's files do. It takes no Spark job."""
+        return files.version(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema. Columns that its files lack are null."""
         schema = (INPUT_SCHEMAS | HISTORY_SCHEMAS)[name]

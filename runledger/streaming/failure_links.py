@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.times import MINUTE, time_bucket
-from runledger.operators.dedup import MESSAGE_KEY
+from runledger.operators.dedup import MESSAGE_KEY, key_blocks
 from runledger.operators.joins import matching_rows
 from runledger.operators.log_links import link_next_chunk
-from runledger.plans.incremental import IncrementalJob, key_table, take_new_messages
+from runledger.plans.incremental import IncrementalJob, key_table, new_messages
 from runledger.schemas import BIGINT, STRING, TIMESTAMP, columns
 from runledger.session import concurrently
-from runledger.sources.files import computed_once
-from runledger.sources.store import Batch, Store, Table
+from runledger.sources.batches import Batch, BatchFolder, Table
 
 EVENT_KEYS = "event_keys"
 CHUNK_KEYS = "chunk_keys"
@@ -28,7 +27,8 @@ _STORED = {
     EVENT_KEYS: key_table(),
     CHUNK_KEYS: key_table(),
     CHUNKS: Table(
-        columns(execution_run_id=STRING, span=BIGINT, seq=BIGINT, ts=TIMESTAMP, storage_key=STRING)
+        columns(execution_run_id=STRING, span=BIGINT, seq=BIGINT, ts=TIMESTAMP, storage_key=STRING),
+        sorted_by=("execution_run_id", "span"),
     ),
     LINKS: Table(
         columns(
@@ -60,6 +60,11 @@ def _spans_near(rows: DataFrame, *offsets: int) -> DataFrame:
     return rows.select("execution_run_id", near.alias("span"))
 
 
+def _take_new(batch: Batch, keys_table: str, messages: DataFrame) -> DataFrame:
+    batch.write(keys_table, key_blocks(messages))
+    return new_messages(batch, keys_table, messages)
+
+
 class FailureLogLinks(IncrementalJob):
     """Keeps, for each task failure, the chunk of its run's log that was uploaded right after it.
 
@@ -67,28 +72,30 @@ class FailureLogLinks(IncrementalJob):
     or the next. A batch links its new failures, and again only the stored ones near a new chunk.
     """
 
+    stream_columns = ("is_chunk",)
+
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(Store(spark, f"{output}/failure_log_links", _STORED))
+        super().__init__(BatchFolder(spark, f"{output}/failure_log_links", _STORED))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         is_chunk = F.col("is_chunk")
         new_events, new_chunks = concurrently(
             self.spark,
-            lambda: take_new_messages(batch, EVENT_KEYS, rows.where(~is_chunk)),
+            lambda: _take_new(batch, EVENT_KEYS, rows.where(~is_chunk)),
             lambda: self._store_chunks(batch, rows.where(is_chunk)),
         )
         new_failures = new_events.where(F.col("event_type").isin(*FAILURE_EVENT_TYPES))
         stored_failures = batch.read(LINKS, _spans_near(new_chunks, -1, 0))
         identity = [*MESSAGE_KEY, "span", "ts"]
         affected = new_failures.select(*identity).union(stored_failures.select(*identity))
-        with computed_once(affected) as failures:
-            all_chunks = batch.read(CHUNKS).unionByName(new_chunks)
-            with computed_once(matching_rows(all_chunks, _spans_near(failures, 0, 1))) as near:
-                links = link_next_chunk(failures, near, REACH_SECONDS)
-                batch.write(LINKS, links.withColumn("span", time_bucket("ts", REACH_SECONDS)))
+        failures = batch.keep(affected).rows
+        spans = _spans_near(failures, 0, 1)
+        near = batch.read(CHUNKS, spans).unionByName(matching_rows(new_chunks, spans))
+        links = link_next_chunk(failures, batch.keep(near).rows, REACH_SECONDS)
+        batch.write(LINKS, links.withColumn("span", time_bucket("ts", REACH_SECONDS)))
 
     def _store_chunks(self, batch: Batch, pointers: DataFrame) -> DataFrame:
-        return batch.write(CHUNKS, take_new_messages(batch, CHUNK_KEYS, pointers)).rows
+        return batch.write(CHUNKS, _take_new(batch, CHUNK_KEYS, pointers)).rows
 
     def read(self) -> DataFrame:
         """Every failure so far with its chunk, if it has one yet."""

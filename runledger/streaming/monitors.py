@@ -4,6 +4,7 @@ A batch rewrites only the rows that its new events touch, however late these com
 """
 
 from abc import abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from runledger.operators import resolve
-from runledger.operators.dedup import MESSAGE_KEY
+from runledger.operators.dedup import MESSAGE_KEY, key_blocks
 from runledger.operators.sessions import extend_sessions, session_pieces
 from runledger.operators.summaries import (
     HOST_SUMMARY_KEY,
@@ -20,10 +21,17 @@ from runledger.operators.summaries import (
     host_summaries,
 )
 from runledger.plans import views
-from runledger.plans.incremental import IncrementalJob, key_table, take_new_messages
+from runledger.plans.incremental import (
+    IncrementalJob,
+    hold_back,
+    holding_tables,
+    key_table,
+    new_messages,
+    with_released,
+)
 from runledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
-from runledger.sources.files import computed_once
-from runledger.sources.store import Batch, Snapshot, Store, Table
+from runledger.session import concurrently, small_table
+from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table
 from runledger.sources.tables import Tables
 from runledger.vocabulary import FAILING_OUTCOMES
 
@@ -33,21 +41,36 @@ FIGURES = "figures"
 ENVELOPE = ("arrival", *MESSAGE_KEY, "ts")
 
 
+class Load(NamedTuple):
+    """The new ``events`` among all ``messages`` of a batch, and where their runs are looked up."""
+
+    events: DataFrame
+    messages: DataFrame
+    registry: resolve.Registry | None
+
+
 class EventMonitor(IncrementalJob):
-    """Keeps one table of ``figures`` from the columns it ``reads``, counting each event once."""
+    """Keeps one table of ``figures`` from the columns it ``reads``, counting each event once.
+
+    If it ``needs_runs``, events are held until their run is registered, and counted only then.
+    """
 
     name: str
     figures: Table
     reads: tuple[str, ...]
+    needs_runs = False
 
     def __init__(self, tables: Tables, output: str):
         stored = {EVENT_KEYS: key_table(), FIGURES: self.figures}
-        super().__init__(Store(tables.spark, f"{output}/{self.name}", stored))
+        self._no_messages = small_table(tables.spark, [], schemas.EVENT_MESSAGES)
+        if self.needs_runs:
+            stored |= holding_tables(self.prepare(self._no_messages).schema)
+        super().__init__(BatchFolder(tables.spark, f"{output}/{self.name}", stored))
         self.tables = tables
 
     @abstractmethod
-    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
-        """What a batch contributes, given the new ``events`` among all its ``messages``."""
+    def summarize(self, load: Load) -> DataFrame:
+        """What a batch contributes."""
 
     @abstractmethod
     def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
@@ -60,9 +83,26 @@ class EventMonitor(IncrementalJob):
         return needed
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        events = take_new_messages(batch, EVENT_KEYS, rows)
-        with computed_once(self.summarize(events, rows)) as fresh:
-            batch.write(FIGURES, self.merge(batch, fresh))
+        messages, registry, applied = rows, None, key_blocks(rows)
+        if self.needs_runs:
+            registry = views.registry(self.tables)
+            messages, awaited = concurrently(
+                self.spark,
+                lambda: with_released(batch, rows, registry.runs),
+                lambda: hold_back(batch, rows, registry.runs),
+            )
+            applied = key_blocks(messages).join(awaited, "execution_run_id", "left_anti")
+            registry = registry.mentioned_in(messages)
+        load = Load(new_messages(batch, EVENT_KEYS, messages), messages, registry)
+        concurrently(
+            self.spark,
+            lambda: batch.write(EVENT_KEYS, applied),
+            lambda: batch.write(FIGURES, self.merge(batch, batch.keep(self.summarize(load)).rows)),
+        )
+
+    def catch_up(self) -> None:
+        """Count the held events whose run has appeared, without waiting for another load."""
+        self.apply(self._no_messages)
 
     def touched(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
         """The stored figures that have the key of a fresh one."""
@@ -74,16 +114,16 @@ class EventMonitor(IncrementalJob):
 
 
 class HostSummaryMonitor(EventMonitor):
-    """Task outcomes per job and host, of the runs that are registered when their events come."""
+    """Task outcomes per job and host."""
 
     name = "host_summary"
     figures = Table(schemas.HOST_SUMMARIES, HOST_SUMMARY_KEY)
     reads = (*ENVELOPE, "host", "diagnostic")
+    needs_runs = True
 
-    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
-        registry = views.registry(self.tables).mentioned_in(messages)
-        naming_a_host = events.where(F.col("host") != "")
-        return host_summaries(resolve.resolve_hosts(naming_a_host, messages, registry))
+    def summarize(self, load: Load) -> DataFrame:
+        naming_a_host = load.events.where(F.col("host") != "")
+        return host_summaries(resolve.resolve_hosts(naming_a_host, load.messages, load.registry))
 
     def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
         return add_host_summaries(self.touched(stored, fresh), fresh)
@@ -108,11 +148,11 @@ class ThroughputMonitor(EventMonitor):
     reads = (*ENVELOPE, "event_type", "received_at")
     late_after_seconds = MINUTE
 
-    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
+    def summarize(self, load: Load) -> DataFrame:
         hour = floor_time("received_at", HOUR).alias("window_start")
         lag = seconds_between("ts", "received_at")
-        traffic = messages.select(hour, "event_type", F.lit(1).alias("rows_received"))
-        news = events.select(
+        traffic = load.messages.select(hour, "event_type", F.lit(1).alias("rows_received"))
+        news = load.events.select(
             hour,
             "event_type",
             F.lit(1).alias("new_events"),
@@ -150,14 +190,15 @@ class FailureAlertMonitor(EventMonitor):
         ("window_start", "unified_job_template_id"),
     )
     reads = (*ENVELOPE, "diagnostic")
+    needs_runs = True
     least_failures = 3
     most_results_per_failure = 10
 
-    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
-        registry = views.registry(self.tables).mentioned_in(messages)
+    def summarize(self, load: Load) -> DataFrame:
+        results = load.events.where(F.col("outcome").isNotNull())
         # Results are counted per quarter hour first, so only counts are copied into four windows.
         return (
-            resolve.resolve_jobs(events.where(F.col("outcome").isNotNull()), messages, registry)
+            resolve.resolve_jobs(results, load.messages, load.registry)
             .where(F.col("unified_job_template_id").isNotNull())
             .groupBy("unified_job_template_id", floor_time("ts", 15 * MINUTE).alias("quarter"))
             .agg(
@@ -203,8 +244,8 @@ class RunActivityMonitor(EventMonitor):
     reads = ENVELOPE
     longest_silence_seconds = 5 * MINUTE
 
-    def summarize(self, events: DataFrame, messages: DataFrame) -> DataFrame:
-        return session_pieces(events, self.longest_silence_seconds)
+    def summarize(self, load: Load) -> DataFrame:
+        return session_pieces(load.events, self.longest_silence_seconds)
 
     def merge(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
         sessions = stored.read(FIGURES, fresh.select("execution_run_id")).where(F.col("events") > 0)

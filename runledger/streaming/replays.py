@@ -9,15 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import defaults
-from runledger.clocks import FixedClock
+from runledger.clocks import Clock, DryRunClock, FixedClock, SystemClock
 from runledger.operators.delivery import redact
 from runledger.operators.dispatch import Sender
 from runledger.operators.joins import with_counts
 from runledger.plans.chunks import CHUNK_INDEX, ChunkIndex
 from runledger.plans.events import open_projection
-from runledger.plans.projection import RUNS
+from runledger.plans.ledger import DELIVERIES
 from runledger.plans.warehouse import Warehouse
-from runledger.plans.worker import DELIVERIES
 from runledger.senders import accepting_sender
 from runledger.session import concurrently
 from runledger.sources.files import output_folder
@@ -35,13 +34,16 @@ def run_event_service(
     *,
     output: str | None = None,
     sender: Sender | None = None,
+    clock: Clock | None = None,
     now: datetime = defaults.PERIOD_CLOSED_AT,
     loads: int = 2,
 ) -> DataFrame:
     """Run the whole service, from both raw streams to delivered messages, and sum it up per run.
 
-    Without a ``sender`` nothing is sent and every message counts as delivered.
+    With a ``sender`` it goes by the wall clock. Without one it makes a dry run from ``now`` on, in
+    which nothing is sent or waited for and every message counts as delivered.
     """
+    clock = clock or (SystemClock() if sender else DryRunClock(now))
     tables = Tables(spark, data_dir)
     events, chunks = concurrently(
         spark,
@@ -52,7 +54,7 @@ def run_event_service(
     for load in range(loads):
         events.release(load)
         chunks.release(load)
-        Service(spark, settings, sender or accepting_sender(), FixedClock(now)).run_until_idle()
+        Service(spark, settings, sender or accepting_sender(), clock).run_until_idle()
     return Warehouse(tables, settings.output).run_overview()
 
 
@@ -62,7 +64,7 @@ def stream_event_projection(
     """Keep all projection tables current from the event stream; return runs with their events."""
     projection = open_projection(spark, data_dir, output)
     replay(projection, projection.tables.event_stream, loads=loads)
-    return with_counts(projection.store.read(RUNS), "id", projection.events_per_run())
+    return with_counts(projection.runs(), "id", projection.events_per_run())
 
 
 def stream_chunk_index(
@@ -90,7 +92,7 @@ def stream_delivery_settlement(
     replay(settlement, redact(tables.send_results), loads=loads)
     stored = settlement.store.snapshot()
     return (
-        stored.read_changes(DELIVERIES)
+        stored.read(DELIVERIES)
         .join(stored.read(SETTLING_REPORTS), ["id", "attempt_count"])
         .select("id", "arrival", "status", "failure_code", "next_attempt_at")
     )

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.plans.incremental import IncrementalJob
 from runledger.session import concurrently
-from runledger.sources.store import StreamPosition
 from runledger.sources.streams import LOADS, Replay
 
 
@@ -22,13 +21,18 @@ def start(
 ) -> StreamingQuery:
     """Apply a stream of messages batch by batch, resuming where the stream ``name`` left off.
 
-    Spark counts a batch as done only after the job has committed it, and a batch that Spark
-    replays after that commit is skipped. With ``until_idle`` the query stops once it has caught up.
+    Spark counts a batch as done only after the job has stored it, and a batch that Spark
+    replays after that is skipped. With ``until_idle`` the query stops once it has caught up.
     """
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         query_id = job.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        job.apply_prepared(rows, StreamPosition(query_id or name, batch_id))
+        # The source is read once. Parts that are lost with an executor are read from it again.
+        rows.persist()
+        try:
+            job.apply_prepared(rows, f"{query_id or name}:{batch_id}")
+        finally:
+            rows.unpersist()
 
     writer = job.prepare(stream).writeStream.foreachBatch(apply)
     if until_idle:

@@ -2,7 +2,6 @@
 
 import logging
 import threading
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.clocks import Clock, SystemClock
 from runledger.operators.dispatch import Sender
-from runledger.plans.projection import JOBS, OUTBOX, RUNS, Counters
+from runledger.plans.ledger import DELIVERIES
+from runledger.plans.projection import Counters
 from runledger.plans.warehouse import CONFIGURATION, Warehouse
 from runledger.plans.worker import DeliveryWorker
+from runledger.plans.working_set import JOBS, RUNS
 from runledger.sources import files
 from runledger.sources.messages import CHUNK_FORMAT, EVENT_FORMAT, Landing
 from runledger.sources.streams import inbox_reader
@@ -24,9 +25,8 @@ from runledger.vocabulary import LEASE_SECONDS, MAX_ATTEMPTS, POLL_SECONDS
 
 logger = logging.getLogger(__name__)
 
-REQUIRED_TABLES = (RUNS, JOBS, OUTBOX, *CONFIGURATION)
+REQUIRED_TABLES = (RUNS, JOBS, DELIVERIES, *CONFIGURATION)
 INBOX_FORMATS = ("parquet", "json")
-RETRY_HELD_SECONDS = 30
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ class Settings:
                 found.append(f"{name} must be positive")
         if not isinstance(sender, Sender) or not callable(sender.send):
             found.append("a Sender is required")
-        elif not 0 < sender.timeout_seconds < self.lease_seconds:
-            found.append("the send timeout must be positive and shorter than the lease")
+        else:
+            found += sender.problems(self.lease_seconds)
         return found
 
 
@@ -100,23 +100,23 @@ class Service:
         with self._streams(until_idle=True) as queries:
             for query in queries:
                 query.awaitTermination()
-        self.warehouse.projection.retry_held()
+        self.warehouse.projection.catch_up()
         self.worker.drain()
         return self._report()
 
     def run(self, stop: threading.Event) -> Counters:
-        """Keep going until ``stop`` is set or a stream fails. Retries fall due without input."""
-        retry_held_at = time.monotonic()
+        """Keep going until ``stop`` is set or a stream fails. Retries fall due without input.
+
+        While nothing arrives and nothing is due, only folders are listed and no Spark job runs.
+        """
         with self._streams(until_idle=False) as queries:
             while not stop.is_set():
                 for query in queries:
                     if failure := query.exception():
                         raise failure
-                # A busy stream retries held events itself, with every batch.
-                busy = any(query.status["isDataAvailable"] for query in queries)
-                if not busy and time.monotonic() >= retry_held_at:
-                    self.warehouse.projection.retry_held()
-                    retry_held_at = time.monotonic() + RETRY_HELD_SECONDS
+                # A busy stream catches up itself, with every batch.
+                if not any(query.status["isDataAvailable"] for query in queries):
+                    self.warehouse.projection.catch_up()
                 if not self._deliver_due():
                     stop.wait(self.settings.poll_seconds)
         return self._report()

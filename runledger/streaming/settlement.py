@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from runledger.clocks import Clock
 from runledger.operators import delivery
 from runledger.plans.incremental import IncrementalJob
-from runledger.plans.worker import DeliveryLedger
+from runledger.plans.ledger import DELIVERIES, DeliveryLedger
 from runledger.schemas import BIGINT, INT, columns
 from runledger.session import concurrently
-from runledger.sources.files import computed_once
-from runledger.sources.store import Batch, Table
+from runledger.sources.batches import Batch, Table
 from runledger.sources.tables import Tables
 
 SETTLING_REPORTS = "settling_reports"
@@ -27,13 +26,15 @@ class ReportSettlement(IncrementalJob):
         self.clock = clock
         super().__init__(self.ledger.store)
 
+    def take_in_waiting(self) -> None:
+        self.ledger.take_in_waiting()
+
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        with computed_once(delivery.first_reports(rows, self.clock.now())) as results:
-            settling = self.ledger.answered(batch, results).select(
-                "id", "attempt_count", "result.arrival"
-            )
-            concurrently(
-                self.spark,
-                lambda: self.ledger.record(batch, results),
-                lambda: batch.write(SETTLING_REPORTS, settling),
-            )
+        results = batch.keep(delivery.redact(delivery.first_reports(rows, self.clock.now()))).rows
+        paired = delivery.with_results(batch.open_rows(DELIVERIES), results)
+        settling = paired.where("result.attempted").select("id", "attempt_count", "result.arrival")
+        concurrently(
+            self.spark,
+            lambda: self.ledger.record(batch, results),
+            lambda: batch.write(SETTLING_REPORTS, settling),
+        )

@@ -14,6 +14,15 @@ STATE_BY_EVENT_TYPE = {
 # States that nothing can leave. "lost", "reconciling" and a job's "error" are only provisional.
 TERMINAL_STATES = ("successful", "failed", "canceled")
 
+# The status that a job gets when one of its runs is put into a state from outside.
+JOB_STATUS_BY_RUN_STATE = {
+    "running": "running",
+    "lost": "error",
+    "successful": "successful",
+    "failed": "failed",
+    "canceled": "canceled",
+}
+
 # Results of one task on one host.
 TASK_OUTCOMES = ("changed", "failed", "ok", "skipped", "unreachable")
 FAILING_OUTCOMES = ("failed", "unreachable")

@@ -244,4 +244,18 @@ def write_odd_tables(folder: Path, seed: int) -> str:
             for delivery_id, number in sorted(attempt_keys | {(1, 2**31 - 1)})
         ],
         send_results=results + draw.choices(results, k=100),
+        job_event_archive=[
+            {
+                "execution_run_id": run_id,
+                "seq": seq,
+                "id": draw.randint(-5, 5),
+                "unified_job_id": 1,
+                "event_type": pick(EVENT_TYPES),
+                "host_id": pick([None, 1, 2]),
+                "event_data": pick(DIAGNOSTICS),
+                "created_at": at(draw.randint(0, 90)),
+            }
+            for run_id in reporting_runs
+            for seq in draw.sample(range(-2, 31), draw.randint(1, 20))
+        ],
     )

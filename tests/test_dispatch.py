@@ -6,17 +6,17 @@ import urllib.error
 import pytest
 from pyspark.sql import functions as F
 
+from runledger.clocks import FixedClock
 from runledger.operators.dispatch import Sender, SendError, SendRequest, dispatch
 from runledger.senders import PostJson
 from tests.support.compare import tuples
-from tests.support.rows import frame
-from tests.support.settings import configured
+from tests.support.rows import at, frame
 
 
-def requests(spark, attempts):
+def requests(spark, leases):
     texts = ("idempotency_key", "notification_type", "config", "payload")
-    rows = frame(spark, "delivery_id bigint, attempt_number int", attempts)
-    return rows.withColumns({name: F.lit(name) for name in texts})
+    rows = frame(spark, "delivery_id bigint, lease_expires_at timestamp", leases)
+    return rows.withColumns({"attempt_number": F.lit(1)} | {name: F.lit(name) for name in texts})
 
 
 def test_no_error_or_hang_of_a_sender_stops_the_job(spark):
@@ -29,7 +29,8 @@ def test_no_error_or_hang_of_a_sender_stops_the_job(spark):
             raise SendError(503, "busy", 1)
 
     sender = Sender(send, timeout_seconds=0.5, concurrency=2, deliveries_per_task=20)
-    results = dispatch(requests(spark, [(n, 1) for n in range(40)]), sender, 40)
+    leased = requests(spark, [(n, at(45)) for n in range(40)])
+    results = dispatch(leased, sender, 40, FixedClock(at(0)))
     assert not {"config", "payload"} & set(results.columns)
     success, unknown = (None, None, None, None), ("untyped", None, None, None)
     answers = [success, unknown, unknown, ("typed", "503", "busy", True), success]
@@ -37,15 +38,10 @@ def test_no_error_or_hang_of_a_sender_stops_the_job(spark):
     assert tuples(results, *columns) == [(n, *answers[n % 5]) for n in range(40)]
 
 
-def test_nothing_is_sent_after_a_final_answer_even_across_batches(spark):
-    def send(request):
-        if request.attempt_number < request.delivery_id % 10:
-            raise SendError("busy", "try again", True)
-
-    planned = requests(spark, [(n, number) for n in range(30) for number in range(9, -1, -1)])
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        made = tuples(dispatch(planned, Sender(send), 30), "delivery_id", "attempt_number")
-    assert made == [(n, number) for n in range(30) for number in range(n % 10 + 1)]
+def test_a_send_starts_only_if_it_can_end_in_time(spark):
+    leased = requests(spark, [(1, at(35)), (2, at(34.999)), (3, at(-1))])
+    results = dispatch(leased, Sender(repr), 3, FixedClock(at(0)), spare_seconds=5)
+    assert tuples(results, "delivery_id", "attempted") == [(1, True), (2, False), (3, False)]
 
 
 # The addresses and the "sealed:" encryption are made up for the tests.
@@ -61,6 +57,33 @@ def test_a_request_does_not_print_its_config():
     assert "hooks.invalid" not in repr(webhook_request())
 
 
+WRONG_KEY = "the key does not decrypt the key_probe"
+
+
+def wrong_key(text):
+    raise ValueError("cannot decrypt with the key 0000")
+
+
+@pytest.mark.parametrize(
+    "options, complaints",
+    [
+        ({}, []),
+        ({"unseal": unseal, "key_probe": ("sealed:a", "https://a")}, []),
+        ({"unseal": unseal}, ["sealed endpoints need a key_probe"]),
+        ({"unseal": unseal, "key_probe": ("a", "b")}, [WRONG_KEY]),
+        ({"unseal": wrong_key, "key_probe": ("a", "a")}, [WRONG_KEY]),
+    ],
+)
+def test_a_senders_key_is_checked_without_being_quoted(options, complaints):
+    assert Sender(PostJson({"hooks.invalid"}, **options)).problems(lease_seconds=45) == complaints
+
+
+def test_an_endpoint_that_cannot_be_decrypted_is_tried_again():
+    with pytest.raises(SendError) as raised:
+        PostJson({"hooks.invalid"}, wrong_key)(webhook_request())
+    assert (raised.value.code, raised.value.retryable) == ("unseal_failed", True)
+
+
 def test_a_webhook_gets_the_message_and_its_idempotency_key():
     posted = []
     PostJson({"hooks.invalid"}, unseal, post=lambda *call: posted.append(call))(webhook_request())

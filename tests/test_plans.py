@@ -1,21 +1,26 @@
 """The shape of physical plans: what is read, what is broadcast, and how hot keys are spread."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
+from runledger.clocks import FixedClock
 from runledger.operators import resolve
 from runledger.operators.dedup import first_copies
-from runledger.operators.joins import broadcast_if_small
+from runledger.operators.joins import broadcast_if_small, join_salted
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.plans import deliveries, events, views
+from runledger.plans.projection import Projection
+from runledger.plans.retention import purge_finished_jobs
 from runledger.sources.tables import Tables
 from tests.support.compare import tuples
-from tests.support.rows import TEMPLATE, event, frame, job, run, write_tables
+from tests.support.rows import TEMPLATE, at, delivery, event, frame, job, run, target, write_tables
 from tests.support.settings import configured
+from tests.support.work import work_done
 
 # Thresholds scaled down, so that small tables are planned like very large ones.
 AS_IF_LARGE = {
@@ -65,10 +70,10 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_run_state_reads_no_payload_and_needs_no_window_per_run(spark, small_dir):
+def test_run_state_reads_no_payload_and_sorts_no_events(spark, small_dir):
     plan = plan_of(events.run_state(spark, small_dir))
     assert not re.search("diagnostic|event_data|stdout_snippet", plan)
-    assert plan.count("Window [") == 1 and "SortAggregate" not in plan
+    assert "Window" not in plan and "SortAggregate" not in plan
 
 
 def test_settled_deliveries_are_skipped_at_the_scan(spark, small_dir):
@@ -91,6 +96,72 @@ def test_a_hot_run_and_events_without_a_host_are_salted(spark, registry, one_hot
         assert largest_task_share(with_host) < 0.3
 
 
+def test_a_salted_join_spreads_a_hot_key_without_help_at_run_time(spark, one_hot_run):
+    lookup = frame(spark, "host string, rack int", [("web-0", 4), ("web-1", 5)])
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(one_hot_run, lookup, ["host"], "seq")
+        assert largest_task_share(joined) < 0.4
+        assert tuples(joined.groupBy("rack").count()) == [(4, HOT_ROWS)]
+
+
+def test_a_purge_shuffles_the_payloads_of_a_hot_run_once_and_evenly(spark, tmp_path, output):
+    noise, count, size = Random(0).randbytes, 4000, 2000
+    data_dir = write_tables(
+        tmp_path,
+        unified_jobs=[job(1), job(2, status="failed", finished_at=at(0))],
+        execution_runs=[run(), run("old", 2)],
+        job_event_stream=[
+            event(n, n, "TASK_OK", "r1" if n else "old", stdout_snippet=noise(size // 2).hex())
+            for n in range(count)
+        ],
+    )
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        with work_done(spark) as work:
+            report = tuples(purge_finished_jobs(spark, data_dir, output=output))
+    assert ("job_events", 1, count - 1) in report
+    assert work.bytes_shuffled < 1.2 * count * size
+    per_task = spark.read.parquet(f"{output}/job_events.parquet").groupBy("_metadata.file_name")
+    assert max(tuples(per_task.count(), "count"))[0] < 0.3 * count
+
+
+def test_a_small_batch_on_open_runs_reads_no_more_with_ten_times_the_history(spark, tmp_path):
+    def rows_read(finished_runs):
+        result = {"host": "web", "diagnostic": '{"outcome":"ok"}'}
+        data_dir = write_tables(
+            tmp_path / str(finished_runs),
+            execution_runs=[run(f"r{n}", n) for n in range(finished_runs + 1)],
+            unified_jobs=[job(n) for n in range(finished_runs + 1)],
+            job_templates=[TEMPLATE],
+            hosts=[{"id": 1, "inventory_id": 3, "name": "web"}],
+            job_event_stream=[
+                event(n, 1, "JOB_COMPLETED" if n else "JOB_STARTED", f"r{n}", **result)
+                for n in range(finished_runs + 1)
+            ],
+        )
+        setup = Tables(spark, data_dir), f"{data_dir}/output"
+        Projection(*setup).apply(setup[0].event_stream)
+        news = [event(9000, 2, "JOB_COMPLETED", "r0", **result)]
+        with work_done(spark) as work:
+            counters = Projection(*setup).apply(frame(spark, schemas.EVENT_MESSAGES, news))
+        assert counters.terminal_transitions["successful"] == 1
+        return work.rows_read
+
+    assert max(rows_read(300), rows_read(3000)) < 100
+
+
+def test_a_delivery_pass_reads_no_settled_delivery(spark, tmp_path, output):
+    data_dir = write_tables(
+        tmp_path,
+        notification_deliveries=[delivery(-1), *(delivery(n, status="failed") for n in range(999))],
+        notification_templates=[target()],
+    )
+    worker = deliveries.open_worker(spark, data_dir, output, FixedClock(at(0)))
+    worker.ledger.take_in_waiting()
+    with work_done(spark) as work:
+        assert worker.run_cycle() == 1
+    assert work.rows_read < 50
+
+
 def test_a_hot_host_is_split_at_run_time(spark, registry, one_hot_run):
     with configured(spark, AS_IF_LARGE):
         resolved = resolve.resolve_hosts(first_copies(one_hot_run), one_hot_run, registry)

@@ -1,5 +1,7 @@
 """The projection as a whole: what it stores, and that replays, crashes and cuts do not matter."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,15 +13,14 @@ from runledger.plans.chunks import CHUNK_INDEX, ChunkIndex
 from runledger.plans.events import NOTICE_COLUMNS
 from runledger.plans.projection import (
     EVENT_LOG,
-    HELD_EVENTS,
-    HOST_SUMMARIES,
-    JOBS,
     OUTBOX,
-    RUNS,
+    OUTSIDE_CHANGES,
     TRANSITIONS,
     Counters,
     Projection,
 )
+from runledger.plans.warehouse import Warehouse
+from runledger.plans.working_set import HOST_SUMMARIES, OPEN_BLOCKS
 from runledger.sources.streams import Replay
 from runledger.sources.tables import Tables
 from runledger.streaming import runner
@@ -76,6 +77,11 @@ def messages(spark, *rows):
     return frame(spark, schemas.EVENT_MESSAGES, rows)
 
 
+def contents(projection):
+    stored = projection.store.snapshot()
+    return {name: tuples(stored.read(name)) for name in projection.store.tables}
+
+
 def test_replayed_late_and_conflicting_events_cannot_undo_an_ending(spark, projection):
     started = event(1, 1, "JOB_STARTED", unified_job_id=999)
     first = projection.apply(messages(spark, started, started | {"arrival": 2, "task_name": "x"}))
@@ -86,34 +92,33 @@ def test_replayed_late_and_conflicting_events_cannot_undo_an_ending(spark, proje
     late = projection.apply(messages(spark, event(4, 2, "JOB_STARTED"), event(5, 6, "JOB_FAILED")))
     assert late == Counters(2, NO_ENDINGS)
 
-    stored = projection.store.snapshot()
-    assert tuples(stored.read_changes(RUNS)) == [("r1", 1, "successful", at(1), at(3), 6)]
-    assert tuples(stored.read_changes(JOBS), "status", "finished_at") == [("successful", at(3))]
+    assert tuples(projection.runs())[0] == ("r1", 1, "successful", at(1), at(3), 6)
+    assert tuples(projection.jobs(), "id", "status", "finished_at")[0] == (1, "successful", at(3))
     assert projection.counters() == Counters(4, NO_ENDINGS | {"successful": 1})
 
 
-def test_both_kinds_of_policy_queue_one_pending_delivery_each(spark, projection):
+def test_both_kinds_of_policy_queue_one_pending_delivery_each(spark, projection, output):
     endings = messages(spark, event(1, 5, "JOB_COMPLETED"), event(2, 8, "JOB_FAILED", "sync"))
     projection.apply(endings)
-    version = projection.store.version()
+    before = contents(projection)
     assert projection.apply(endings) == Counters(0, NO_ENDINGS)
-    assert projection.store.version() == version
+    assert contents(projection) == before
 
-    queued = projection.store.snapshot().read_changes(OUTBOX)
+    queued = projection.store.read(OUTBOX)
     assert tuples(queued, "idempotency_key", "event", "subject_name", "subject_kind") == [
         ("job-event:r1:5:policy:1", "success", "n" * 255, "job"),
         ("job-event:sync:8:policy:2", "error", "Ops / cloud scan", "inventory sync"),
     ]
     retry_state = tuples(queued, "status", "attempt_count", "max_attempts", "next_attempt_at")
     assert retry_state == [("pending", 0, 5, at(100))] * 2
-    ids = [row["id"] for row in records(projection.store.read(OUTBOX))]
+    ids = [row["id"] for row in records(Warehouse(projection.tables, output).ledger.deliveries())]
     assert len(set(ids)) == 3 and min(ids) == 5000
 
 
 def test_nothing_is_queued_when_notifications_are_off(spark, tables, output):
     quiet = Projection(tables, output, notify=False)
     quiet.apply(messages(spark, event(1, 5, "JOB_COMPLETED")))
-    assert quiet.store.snapshot().parts(OUTBOX) == []
+    assert not quiet.store.snapshot().has(OUTBOX)
 
 
 def test_events_wait_for_their_run_and_are_then_projected_once(spark, projection, tmp_path):
@@ -121,27 +126,28 @@ def test_events_wait_for_their_run_and_are_then_projected_once(spark, projection
         spark, event(1, 1, "JOB_FAILED", "late"), event(2, 1, "JOB_STARTED", "later still")
     )
     projection.apply(early)
+    before = contents(projection)
     projection.apply(early)
-    assert tuples(projection.store.read(HELD_EVENTS), "arrival") == [(1,), (2,)]
-    assert projection.store.version() == 1
+    assert tuples(projection.held_events(), "arrival") == [(1,), (2,)]
+    assert contents(projection) == before
 
     write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run(), run("late")])
     projection.apply(messages(spark, event(3, 1, "JOB_COMPLETED", "late")))
     stored = projection.store.snapshot()
     assert tuples(stored.read(EVENT_LOG), "event_type") == [("JOB_FAILED",)]
-    assert tuples(stored.read(HELD_EVENTS), "arrival") == [(2,)]
+    assert tuples(projection.held_events(), "arrival") == [(2,)]
 
-    projection.retry_held()
-    assert projection.store.version() == stored.version
+    projection.catch_up()
+    assert projection.store.snapshot().version == stored.version
     write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run("later still")])
-    projection.retry_held()
-    assert projection.store.read(HELD_EVENTS).isEmpty()
+    projection.catch_up()
+    assert projection.held_events().isEmpty()
     assert projection.counters().events_projected == 2
 
 
 def test_only_news_revives_a_run_that_was_marked_lost(spark, projection):
     def state():
-        return tuples(projection.store.snapshot().read_changes(RUNS), "state")
+        return tuples(projection.runs().where(F.col("id") == "r1"), "state")
 
     projection.apply(messages(spark, event(1, 1, "JOB_STARTED")))
     projection.take_in(runs=frame(spark, schemas.RUNS, [run(state="lost")]))
@@ -151,6 +157,79 @@ def test_only_news_revives_a_run_that_was_marked_lost(spark, projection):
     assert state() == [("running",)]
 
 
+def test_a_stale_verdict_undoes_no_ending_and_lowers_no_cursor(spark, tables, projection, output):
+    projection.apply(messages(spark, event(1, 1, "JOB_STARTED")))
+    lost = frame(spark, schemas.RUNS, [run(state="lost", finished_at=at(1), last_event_seq=1)])
+    doubted = frame(spark, schemas.JOBS, [job(status="error"), job(2, status="canceled")])
+    projection.apply(messages(spark, event(2, 9, "JOB_COMPLETED")))
+
+    Projection(tables, output).hand_in(runs=lost, jobs=doubted)
+    projection.catch_up()
+    assert tuples(projection.runs())[0] == ("r1", 1, "successful", at(1), at(2), 9)
+    assert tuples(projection.jobs(), "id", "status") == [(1, "successful"), (2, "canceled")]
+    assert tuples(projection.store.read(OUTSIDE_CHANGES), "verdict") == [("refused",)]
+
+
+def test_taking_in_the_same_changes_twice_changes_nothing(spark, projection):
+    projection.apply(messages(spark, event(1, 4, "JOB_STARTED")))
+    changes = [run(state="lost", finished_at=at(7)), run("sync", 2, "canceled"), run("unknown")]
+    for _ in range(2):
+        projection.take_in(runs=frame(spark, schemas.RUNS, changes))
+        assert tuples(projection.runs()) == [
+            ("r1", 1, "lost", at(1), at(7), 4),
+            ("sync", 2, "canceled", None, None, 0),
+        ]
+        assert tuples(projection.jobs(), "id", "status") == [(1, "error"), (2, "canceled")]
+
+
+def test_a_run_canceled_in_the_schedulers_table_stays_canceled(spark, projection, tmp_path):
+    projection.apply(messages(spark, event(1, 1, "JOB_STARTED")))
+    write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run(state="canceled")])
+    write_rows(tmp_path / "unified_jobs.parquet", schemas.JOBS, [job(status="canceled")])
+    completed = messages(spark, event(2, 2, "JOB_COMPLETED"))
+    assert projection.apply(completed) == Counters(1, NO_ENDINGS)
+    assert tuples(projection.runs())[0] == ("r1", 1, "canceled", at(1), None, 2)
+    assert tuples(projection.jobs(), "id", "status")[0] == (1, "canceled")
+    assert projection.store.read(OUTBOX).isEmpty()
+
+
+def test_what_the_schedulers_table_said_before_is_no_news(spark, projection, tmp_path):
+    registry = tmp_path / "execution_runs.parquet"
+    write_rows(registry, schemas.RUNS, [run(state="lost")])
+    projection.apply(messages(spark, event(1, 1, "JOB_STARTED")))
+    write_rows(registry, schemas.RUNS, [run(state="lost"), run("s")])
+    projection.catch_up()
+    assert tuples(projection.runs(), "id", "state") == [("r1", "running"), ("s", "pending")]
+
+
+def test_copies_and_stragglers_are_recognized_after_their_state_was_closed(spark, projection):
+    result = {"host": "web", "diagnostic": '{"outcome":"ok"}'}
+    far = 64 * (OPEN_BLOCKS + 2)
+    loads = [
+        [event(1, 1, "TASK_OK", **result), event(2, far, "TASK_OK", **result)],
+        [event(3, 1, "TASK_OK", **result), event(4, 2, "JOB_FAILED")],
+        [event(5, far, "TASK_OK", **result), event(6, 3, "TASK_OK", **result)],
+    ]
+    projected = [projection.apply(messages(spark, *load)).events_projected for load in loads]
+    assert projected == [2, 1, 1]
+    assert tuples(projection.store.read(HOST_SUMMARIES), "host_id", "ok") == [(8, 3)]
+    assert tuples(projection.events_per_run()) == [("r1", 4)]
+
+
+def test_a_micro_batch_is_read_once_and_a_late_one_is_reported(spark, projection, tmp_path, caplog):
+    inbox, loads = tmp_path / "inbox", [[5, 6, 7], [2, 9]]
+    for number, arrivals in enumerate(loads):
+        rows = [event(arrival, arrival, "JOB_COMPLETED") for arrival in arrivals]
+        write_rows(inbox / f"{number}.parquet", schemas.EVENT_MESSAGES, rows)
+        stream = spark.readStream.schema(schemas.EVENT_MESSAGES).parquet(str(inbox))
+        query = runner.start(projection, stream, until_idle=True)
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == len(rows)
+        assert projection.late_loads() == number
+    assert "arrival 2 comes after 7 was applied" in caplog.text
+    assert projection.counters().events_projected == 5
+
+
 def test_chunks_keep_their_first_copy_across_batches(spark, tables, output):
     index = ChunkIndex(tables, output)
     assert index.apply(frame(spark, schemas.CHUNK_MESSAGES, [chunk(2, 64), chunk(1, 64)])) == 1
@@ -160,8 +239,8 @@ def test_chunks_keep_their_first_copy_across_batches(spark, tables, output):
     assert keys == [("logs/1",), ("logs/4",), ("logs/5",)]
 
 
-class DiesBeforeJobTable(Projection):
-    def advance_jobs(self, batch, moves):
+class DiesBetweenTables(Projection):
+    def record_moves(self, batch, moves):
         raise OSError("made-up disk failure")
 
 
@@ -175,33 +254,35 @@ def test_a_stream_that_crashes_between_writes_ends_with_the_tables_of_a_backfill
     queued = projection.store.read(OUTBOX).count()
 
     feed.release(1)
-    doomed = runner.start(DiesBeforeJobTable(tables, output), feed.stream(), until_idle=True)
+    doomed = runner.start(DiesBetweenTables(tables, output), feed.stream(), until_idle=True)
     with pytest.raises(StreamingQueryException, match="made-up disk failure"):
         doomed.awaitTermination()
     assert projection.store.read(OUTBOX).count() == queued
 
     feed.release(2)
     runner.start(projection, feed.stream(), until_idle=True).awaitTermination()
-    assert any(f"/{OUTBOX}/" in path for path in projection.store.unreferenced_folders())
+    outbox_folders = list(Path(projection.store.root, OUTBOX).iterdir())
+    assert len(outbox_folders) == len(projection.queued_loads(())) + 1
 
     stored = projection.store.snapshot()
-    job_states = stored.read(JOBS).select("id", "status", "started_at", "finished_at")
+    job_states = projection.jobs().select("id", "status", "started_at", "finished_at")
     expectations = [
         (stored.read(EVENT_LOG).select(*schemas.EVENT_LOG.names), events_sql.EVENT_LOG),
         (stored.read(HOST_SUMMARIES), events_sql.HOST_SUMMARIES),
-        (stored.read(RUNS), events_sql.RUN_TABLE),
+        (projection.runs(), events_sql.RUN_TABLE),
         (job_states, events_sql.JOB_STATES),
-        (stored.read_changes(OUTBOX).select(*NOTICE_COLUMNS), events_sql.QUEUED_DELIVERIES),
+        (stored.read(OUTBOX).select(*NOTICE_COLUMNS), events_sql.QUEUED_DELIVERIES),
         (
             stored.read(TRANSITIONS).drop("arrival"),
             f"SELECT * EXCLUDE (step) FROM ({events_sql.ACCEPTED_TRANSITIONS})",
         ),
         (
-            stored.read(HELD_EVENTS),
+            projection.held_events(),
             f"SELECT DISTINCT * FROM job_event_stream SEMI JOIN ({events_sql.HELD_MESSAGES}) "
             "USING (arrival)",
         ),
     ]
     for rows, statement in expectations:
         assert_matches_sql(rows, odd_dir, statement)
-    assert stored.read(OUTBOX).groupBy("id").count().where(F.col("count") > 1).isEmpty()
+    deliveries = Warehouse(tables, output).ledger.deliveries()
+    assert deliveries.groupBy("id").count().where(F.col("count") > 1).isEmpty()

@@ -11,6 +11,8 @@ from runledger.plans import (
     deliveries_sql,
     events,
     events_sql,
+    rebuild,
+    rebuild_sql,
     retention,
     retention_sql,
 )
@@ -56,6 +58,7 @@ STATEMENTS = {
     events.delivery_identity: events_sql.DELIVERY_IDENTITIES,
     events.delivery_outbox: events_sql.QUEUED_DELIVERIES,
     chunks.log_chunk_index: chunks_sql.CHUNK_INDEX,
+    rebuild.rebuild_from_event_log: rebuild_sql.REBUILT_RUNS,
     retention.purge_finished_jobs: retention_sql.PURGED_ROW_COUNTS,
     deliveries.delivery_cycle: deliveries_sql.DELIVERIES_AFTER_ONE_PASS,
     deliveries.drain_delivery_outbox: deliveries_sql.DRAINED_DELIVERIES,

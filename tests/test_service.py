@@ -10,7 +10,7 @@ import pytest
 
 from runledger import catalog, cli, schemas
 from runledger.operators.dispatch import Sender, SendError
-from runledger.plans.worker import ATTEMPTS
+from runledger.plans.ledger import ATTEMPTS
 from runledger.reports.notifications import delivery_audit
 from runledger.senders import accepting_sender
 from runledger.sources.messages import EVENT_FORMAT, Landing
@@ -28,6 +28,7 @@ from tests.support.rows import (
     write_rows,
     write_tables,
 )
+from tests.support.work import work_done
 
 
 @pytest.fixture
@@ -97,9 +98,9 @@ def test_a_restarted_service_resumes_and_retries_without_new_input(spark, settin
             write_rows(Path(settings.event_inbox, "2.parquet"), schemas.EVENT_MESSAGES, later)
             deadline = time.monotonic() + 180
             ledger = service.warehouse.ledger.store
-            while len(ledger.snapshot().parts(ATTEMPTS)) < 3 and not running.done():
+            while ledger.read(ATTEMPTS).count() < 3 and not running.done():
                 assert time.monotonic() < deadline
-                time.sleep(0.2)
+                time.sleep(1)
         finally:
             stop.set()
     assert running.result().terminal_transitions["successful"] == 1
@@ -115,6 +116,15 @@ def test_a_restarted_service_resumes_and_retries_without_new_input(spark, settin
     ]
 
 
+def test_an_idle_service_starts_no_spark_job(spark, settings):
+    service = Service(spark, settings, accepting_sender())
+    service.run_until_idle()
+    with work_done(spark) as work:
+        service.warehouse.projection.catch_up()
+        assert service.warehouse.ledger.next_due_at() is None
+    assert work.jobs == 0
+
+
 def test_the_service_takes_json_lines_and_quarantines_bad_ones(spark, settings, tmp_path):
     inboxes = {"event_inbox": tmp_path / "event_lines", "chunk_inbox": tmp_path / "chunk_lines"}
     for inbox in inboxes.values():

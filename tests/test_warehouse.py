@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from runledger import defaults, schemas
 from runledger.plans import chunks_sql, events_sql
 from runledger.plans.chunks import CHUNK_INDEX
-from runledger.plans.projection import EVENT_LOG, HOST_SUMMARIES, RUNS
+from runledger.plans.projection import EVENT_LOG
 from runledger.plans.retention import History, purge, purge_finished_jobs
 from runledger.plans.warehouse import Warehouse
+from runledger.plans.working_set import HOST_SUMMARIES
 from runledger.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.rows import at, chunk, event, job, run, write_rows, write_tables
@@ -32,7 +33,7 @@ def test_work_carries_on_from_an_export_as_if_it_had_never_stopped(spark, odd_di
     log = stored.read(EVENT_LOG).select(*schemas.EVENT_LOG.names)
     assert_matches_sql(log, odd_dir, events_sql.EVENT_LOG)
     assert_matches_sql(stored.read(HOST_SUMMARIES), odd_dir, events_sql.HOST_SUMMARIES)
-    assert_matches_sql(stored.read(RUNS), odd_dir, events_sql.RUN_TABLE)
+    assert_matches_sql(second.projection.runs(), odd_dir, events_sql.RUN_TABLE)
     assert_matches_sql(second.chunk_index.store.read(CHUNK_INDEX), odd_dir, chunks_sql.CHUNK_INDEX)
 
 

@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -10,13 +12,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.clocks import FixedClock
-from runledger.functions.deliveries import backoff_before, retry_delay_seconds
+from runledger import schemas
+from runledger.clocks import Clock, DryRunClock, FixedClock
+from runledger.functions.deliveries import retry_delay_seconds
 from runledger.operators.dispatch import Sender, SendError
-from runledger.plans.worker import ATTEMPTS, DELIVERIES, DeliveryLedger, DeliveryWorker
+from runledger.operators.outbox import LAST_OUTSIDE_ID
+from runledger.plans.deliveries import (
+    drain_delivery_outbox,
+    render_messages,
+    send_due_notifications,
+)
+from runledger.plans.ledger import ATTEMPTS, DELIVERIES, DeliveryLedger
+from runledger.plans.worker import DeliveryWorker, LeaseTooShort
+from runledger.senders import PostJson
+from runledger.sources.files import materialize
 from runledger.sources.tables import Tables
 from tests.support.compare import tuples
-from tests.support.rows import at, delivery, target, write_tables
+from tests.support.rows import at, delivery, frame, target, write_rows, write_tables
 
 # Made up for the tests; it opens nothing.
 SECRET = "token=not-a-real-secret"
@@ -27,7 +39,7 @@ class Scene:
 
     def __init__(self, spark, folder: Path, *deliveries: dict):
         targets = [target(config=SECRET), target(6, notification_type=None)]
-        data_dir = write_tables(
+        self.data_dir = data_dir = write_tables(
             folder, notification_deliveries=list(deliveries), notification_templates=targets
         )
         self.output, self.calls = folder / "output", folder / "calls"
@@ -64,11 +76,26 @@ def stage(spark, tmp_path):
 
 def test_backoff_doubles_from_five_seconds_up_to_five_minutes(spark):
     number = F.col("id")
-    waits = spark.range(-2, 70).select(number, retry_delay_seconds(number), backoff_before(number))
-    rows = tuples(waits)
-    delays = {n: delay for n, delay, _ in rows}
+    delays = dict(tuples(spark.range(-2, 70).select(number, retry_delay_seconds(number))))
     assert [delays[n] for n in (0, 1, 2, 3, 6, 7, 10, 69)] == [5, 5, 10, 20, 160, 300, 300, 300]
-    assert all(after[2] - before[2] == before[1] for before, after in zip(rows, rows[1:]))
+
+
+def test_every_event_has_its_wording_and_only_a_plain_job_has_no_kind(spark, stage):
+    wordings = {
+        "started": "started",
+        "success": "succeeded",
+        "error": "failed",
+        "approval": "needs approval",
+        "approved": "approved",
+        "denied": "denied",
+        "timeout": "timed out",
+        "custom": "custom",
+    }
+    kinds = ["job", "inventory sync"] * 4
+    rows = [delivery(n, event=name, subject_kind=kinds[n]) for n, name in enumerate(wordings)]
+    messages = render_messages(spark, stage(*rows).data_dir)
+    rendered = tuples(messages, "delivery_id", "status", "kind")
+    assert rendered == list(zip(range(8), wordings.values(), [None, "inventory sync"] * 4))
 
 
 def test_a_failed_send_is_retried_after_its_backoff_and_leaks_nothing(stage):
@@ -125,9 +152,9 @@ def test_a_live_lease_is_respected_and_an_expired_one_counts_as_an_attempt(stage
 def test_the_result_of_a_worker_that_lost_its_lease_is_ignored(stage):
     scene = stage(delivery())
     slow = scene.worker(0, name="slow")
-    results = slow.send(slow.claim())
+    results = materialize(slow.send(slow.claim()))
     scene.worker(50, name="successor").claim()
-    slow.record(results, finished_at=at(60))
+    slow.record(results)
     assert scene.deliveries("status", "lease_owner") == [("sending", "successor")]
     assert scene.attempts("failure_code") == [(1, "worker_lease_expired")]
 
@@ -156,20 +183,20 @@ def test_a_limited_pass_takes_the_longest_due_and_leaves_the_rest_for_the_next(s
     assert scene.deliveries("status") == [("delivered",)] * 3
 
 
-class SteppingClock:
+class SteppingClock(Clock):
     """Waits like a real clock, by jumping ahead."""
 
-    skips_waits = False
     time = at(0)
 
     def now(self) -> datetime:
         return self.time
 
-    def wait_until(self, moment: datetime) -> None:
+    def wait_until(self, moment: datetime) -> bool:
         self.time = max(self.time, moment)
+        return True
 
 
-@pytest.mark.parametrize("clock", [SteppingClock(), FixedClock(at(0))], ids=["waiting", "skipping"])
+@pytest.mark.parametrize("clock", [SteppingClock(), DryRunClock(at(0))], ids=["waiting", "dry"])
 def test_draining_gives_the_same_history_whether_or_not_waits_are_skipped(stage, clock):
     scene = stage(delivery(1), delivery(2, max_attempts=2), delivery(3, next_attempt_at=None))
     worker = scene.worker(0, fail_until=2)
@@ -185,9 +212,119 @@ def test_draining_gives_the_same_history_whether_or_not_waits_are_skipped(stage,
     assert scene.sends() == ["1-1", "1-2", "1-3", "2-1", "2-2"]
 
 
-def test_draining_goes_on_past_the_attempts_of_one_claim(stage):
-    scene = stage(delivery(max_attempts=2**31 - 1))
-    scene.worker(0, fail_until=39).drain()
-    waited = 5 + 10 + 20 + 40 + 80 + 160 + 33 * 300
-    assert scene.deliveries("attempt_count", "delivered_at") == [(40, at(waited))]
-    assert scene.attempts() == [(n,) for n in range(1, 41)]
+def test_draining_goes_on_at_the_longest_backoff_however_many_attempts_are_allowed(stage):
+    scene = stage(delivery(attempt_count=37, max_attempts=2**31 - 1))
+    worker = scene.worker(0, fail_until=39)
+    worker.clock = DryRunClock(at(0))
+    worker.drain()
+    assert scene.deliveries("attempt_count", "delivered_at") == [(40, at(600))]
+    assert scene.attempts() == [(38,), (39,), (40,)]
+
+
+def test_a_running_worker_sends_a_late_delivery_however_low_its_id(stage, tmp_path):
+    stored = [delivery(1), delivery(50581)]
+    scene = stage(*stored)
+    worker = scene.worker(0)
+    worker.drain()
+    outbox = tmp_path / "notification_deliveries.parquet"
+    write_rows(outbox, schemas.DELIVERIES, [*stored, delivery(2, event="approval")])
+    assert scene.ledger.next_due_at() == at(0)
+    worker.drain()
+    assert scene.sends() == ["1-1", "2-1", "50581-1"]
+    assert scene.deliveries("status") == [("delivered",)] * 3
+
+
+def test_deliveries_of_other_producers_never_share_an_id_or_a_key(spark, stage):
+    scene = stage(delivery(7))
+
+    def hand_in(*rows):
+        scene.ledger.hand_in(frame(spark, schemas.DELIVERIES, rows))
+        scene.ledger.take_in_waiting()
+        return dict(scene.deliveries("idempotency_key", "id"))
+
+    first = hand_in(
+        delivery(None, idempotency_key="no id"),
+        delivery(7, idempotency_key="taken id"),
+        delivery(9, idempotency_key="twice"),
+        delivery(8, idempotency_key="twice"),
+        delivery(8, idempotency_key="yet again 8"),
+        delivery(99, idempotency_key="key-7"),
+    )
+    assert (first.pop("key-7"), first.pop("twice")) == (7, 8)
+    assert len(first) == 3 and min(first.values()) > LAST_OUTSIDE_ID
+    second = hand_in(delivery(first["no id"], idempotency_key="an issued id"), delivery(3))
+    assert len(set(second.values())) == len(scene.deliveries("id")) == 7 and second["key-3"] == 3
+
+
+class FileClock(Clock):
+    """Shared by workers and their tasks: every file in a folder has taken six seconds to send."""
+
+    def __init__(self, calls: Path):
+        self.calls = calls
+
+    def now(self) -> datetime:
+        return at(6 * len(list(self.calls.iterdir())))
+
+    def wait_until(self, moment: datetime) -> bool:
+        time.sleep(0.5)
+        return True
+
+
+def test_two_workers_send_a_slow_backlog_once_each_and_never_too_late(stage):
+    scene = stage(*(delivery(n, failure_code="earlier") for n in range(1, 6)))
+    sender = Sender(scene.worker(0).sender.send, concurrency=1)
+    first, second = (DeliveryWorker(scene.ledger, sender, FileClock(scene.calls)) for _ in "ab")
+
+    # Of 45 seconds, 30 are needed for a send and 5 for recording, so only two sends can start.
+    assert first.run_cycle() == 2
+    given_back = ("pending", 0, None, "earlier", None)
+    columns = ("status", "attempt_count", "first_attempt_at", "failure_code", "lease_owner")
+    assert scene.deliveries(*columns)[2:] == [given_back] * 3
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(DeliveryWorker.drain, [first, second]))
+    assert scene.sends() == [f"{n}-1" for n in range(1, 6)]
+    assert scene.attempts("outcome") == [(1, "delivered")] * 5
+
+
+def test_a_lease_that_never_leaves_time_for_a_send_is_an_error(stage):
+    class SlowToClaim(FixedClock):
+        def time_for(self, ready_at):
+            return F.lit(at(0))
+
+    scene = stage(delivery())
+    with pytest.raises(LeaseTooShort):
+        DeliveryWorker(scene.ledger, scene.worker(0).sender, SlowToClaim(at(20))).drain()
+    assert scene.deliveries("status", "attempt_count") == [("pending", 0)] and not scene.sends()
+
+
+def test_a_callers_sender_gets_its_backoff_in_real_time(spark, stage):
+    scene = stage(delivery())
+    drain_delivery_outbox(spark, scene.data_dir, sender=scene.worker(0, fail_until=1).sender)
+    first, second = ((scene.calls / name).stat().st_mtime for name in scene.sends())
+    assert second - first >= 5
+
+
+def test_a_wrong_key_stops_live_delivery_and_no_address_reaches_a_table(spark, tmp_path, output):
+    # The address and its "encryption", which spells it backwards, are made up for the test.
+    address, posted = "https://hooks.invalid/not-a-real-token", tmp_path / "posted"
+    data_dir = write_tables(
+        tmp_path,
+        notification_deliveries=[delivery()],
+        notification_templates=[target(config=json.dumps({"endpoint": address[::-1]}))],
+    )
+
+    def send(unseal):
+        def post(message, timeout):
+            posted.write_text(f"{message.full_url} {timeout}")
+
+        sender = Sender(PostJson({"hooks.invalid"}, unseal, ("cba", "abc"), post=post))
+        return send_due_notifications(spark, data_dir, sender, output=output)
+
+    with pytest.raises(ValueError, match="does not decrypt"):
+        send(str.upper)
+    assert not Path(output).exists()
+    assert tuples(send(lambda text: text[::-1]), "status") == [("delivered",)]
+    assert posted.read_text() == f"{address} 30"
+    written = [pq.read_table(path).to_pylist() for path in Path(output).rglob("part-*.parquet")]
+    assert written and "hooks" not in str(written) and "skooh" not in str(written)
