@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are DataFrames with ``doc_id`` and ``text``. Every operator reads only the columns that
-its docstring names, so further columns, whatever they are called, never change a result. Nothing
-else in the library imports this package.
+its docstring names, so further columns, whatever they are called, never change a result. Texts
+are always processed whole, and an empty table gives an empty result. Nothing else in the library
+imports this package.
 """

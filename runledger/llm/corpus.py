@@ -18,6 +18,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """Identifies a document in a join even if its ``doc_id`` is null or has several texts."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or mapping as one literal, however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.benchmark_index import Retrieved
-from runledger.llm.corpus import or_empty
+from runledger.llm.corpus import or_empty, row_key
 from runledger.llm.texts import map_texts
 
 MATCHES = (
@@ -126,14 +126,15 @@ def _matched(documents: DataFrame, index: Sequence[Broadcast], rules: LeakRules)
     if len(passes) == 1:
         return documents.select(document, passes[0].alias("matches"))
     # A task holds one shard at a time, so each shard has a pass of its own, which emits only hits.
+    row = row_key().alias("row")
     hits = (
-        documents.select("doc_id", found.alias("matches")).select("doc_id", F.explode("matches"))
+        documents.select(row, found.alias("matches")).select("row", F.explode("matches"))
         for found in passes
     )
-    found = reduce(DataFrame.union, hits).groupBy("doc_id").agg(F.collect_set("col").alias("found"))
+    found = reduce(DataFrame.union, hits).groupBy("row").agg(F.collect_set("col").alias("found"))
     return (
-        documents.select("doc_id", document)
-        .join(found, "doc_id", "left")
+        documents.select(row, document)
+        .join(found, "row", "left")
         .select("document", F.coalesce("found", none).alias("matches"))
     )
 
@@ -151,8 +152,8 @@ def match_items(
     A match has ``score``, ``item_id``, ``question_overlap`` and ``answer_overlap`` (null for an
     empty part), and ``leak``: ``question_and_answer``, ``question``, ``answer``, ``excerpt``, or
     null if verification refuted it. Equal scores go by descending item id. There is one row per
-    input row, repeated ones too. Null and empty texts match nothing, as do all texts if the index
-    is empty, and long texts are searched to their end.
+    input row, also for repeated ones and those without an id. Null and empty texts match nothing,
+    as do all texts if the index is empty, and long texts are searched to their end.
     """
     return _matched(documents.select("doc_id", "text"), index, rules).select(
         "document.doc_id", F.sort_array("matches", asc=False).alias("matches")

@@ -36,7 +36,8 @@ class DomainClassifier:
 
         Every word of the ``text`` counts. As words are far from independent, their mean evidence is
         given the weight of at most ``evidence_words`` of them, which keeps mixed texts soft. A null
-        or blank text has no tokens and gets the priors. Rows that share an id are one document.
+        or blank text has no tokens and gets the priors. Rows that share an id, be it null, are one
+        document.
         """
         numbers = range(len(self.domains))
         sums = F.array(*(F.coalesce(F.sum(F.col("ratios")[n]), F.lit(0.0)) for n in numbers))

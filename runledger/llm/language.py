@@ -26,6 +26,10 @@ _LETTER_BYTES = bytes(
 ).lower()
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into padded windows, at least one each, and each text's first window."""
     counts = [max(-(-len(text) // WINDOW_BYTES), 1) for text in texts]
@@ -72,7 +76,7 @@ def train_language_model(
     Rows without a label or a letter are ignored, and a repeated window counts once. If no row is
     left, the model knows no language and calls every text undetermined.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"),
         F.col("text").cast("binary").alias("bytes"),
         F.xxhash64("text", F.lit(seed)).alias("seed"),
@@ -117,8 +121,11 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, with all their columns, that are mostly in one of the ``wanted`` languages.
 
-    By default all learned languages are wanted. Undetermined texts always go.
+    By default all learned languages are wanted. Texts without a letter always go, and they alone if
+    the model learned no language and none is asked for.
     """
+    if wanted is None and not model.languages:
+        return documents.where(_has_letter())
     accepted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
     predicted = model.prediction(documents.sparkSession).alias("predicted")
     return (

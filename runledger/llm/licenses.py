@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runledger.llm.corpus import row_key
 from runledger.llm.license_templates import MENTIONS, NOTICES, Template
 from runledger.llm.texts import map_texts, split_words, word_numbers
 from runledger.session import small_table
@@ -88,10 +89,10 @@ def _hits(found: DataFrame, postings: DataFrame) -> DataFrame:
     in_a_row = F.get("places", first + length - 1) - F.get("places", first) == length - 1
     verified = F.when(in_a_row, F.slice("terms", first + 1, length) == F.col("phrase_terms"))
     return (
-        found.select("doc_id", "places", "terms", F.posexplode("terms").alias("index", "term"))
+        found.select("row", "places", "terms", F.posexplode("terms").alias("index", "term"))
         .join(F.broadcast(postings), "term")
         .select(
-            *("doc_id", "name", "label", "offset", "share", "slack", "phrases"),
+            *("row", "name", "label", "offset", "share", "slack", "phrases"),
             (F.get("places", "index") - F.col("offset")).alias("origin"),
             F.when(verified, F.col("phrase")).alias("phrase"),
         )
@@ -100,15 +101,15 @@ def _hits(found: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _matches(hits: DataFrame, min_score: float) -> DataFrame:
     """Intersect hits whose origins differ by no more than added or dropped words explain."""
-    along = Window.partitionBy("doc_id", "name").orderBy("origin")
+    along = Window.partitionBy("row", "name").orderBy("origin")
     apart = F.col("origin") - F.lag("origin").over(along) > F.col("slack")
     start = F.greatest(F.mode("origin", deterministic=True), F.lit(0))
     shares = F.sort_array(F.collect_set(F.struct("offset", "share")))["share"]
     return (
-        hits.repartition("doc_id")
+        hits.repartition("row")
         .withColumn("apart", apart)
         .withColumn("region", F.count_if("apart").over(along))
-        .groupBy("doc_id", "name", "label", "phrases", "region")
+        .groupBy("row", "name", "label", "phrases", "region")
         .agg(
             start.cast("bigint").alias("start"),
             F.round(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), 6).alias("score"),
@@ -129,8 +130,8 @@ def scan_licenses(
     A match has the ``start`` of the template, in words from 0, its ``name`` and ``label``, and as
     ``score`` the share found of the IDF of its ``anchors`` rarest words. Matches are sorted by
     start and name. Case of A-Z and ASCII punctuation play no part. A null or empty text has no
-    words and no matches, repeated rows get the same result each, and equally rare words are taken
-    in alphabetical order.
+    words and no matches, repeated rows and those without an id get their result like any other,
+    and equally rare words are taken in alphabetical order.
     """
     spark, wordings = documents.sparkSession, _words(*(template.text for template in templates))
     if sum(map(len, wordings)) > MOST_TEMPLATE_WORDS:
@@ -141,15 +142,16 @@ def scan_licenses(
         partial(_license_words, pa.array(vocabulary, pa.string())),
         "struct<n_words:int,places:array<int>,terms:array<int>>",
     )
-    found = materialize(documents.select("doc_id", reduced.alias("of")).select("doc_id", "of.*"))
+    worded = documents.select(row_key().alias("row"), reduced.alias("words"))
+    found = materialize(worded.select("row", "words.*"))
     idf = _inverse_frequencies(found, vocabulary)
     terms = {word: term for term, word in enumerate(vocabulary)}
     postings = [row for template in templates for row in _postings(template, terms, idf, anchors)]
     hits = _hits(found, small_table(spark, postings, StructType.fromDDL(_POSTINGS)))
     match = F.struct("start", "name", "label", "score")
-    listed = _matches(hits, min_score).groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-    return found.join(listed, "doc_id", "left").select(
-        "doc_id",
+    listed = _matches(hits, min_score).groupBy("row").agg(F.collect_list(match).alias("matches"))
+    return found.join(listed, "row", "left").select(
+        "row.doc_id",
         F.col("n_words").cast("bigint"),
         F.sort_array(F.coalesce("matches", F.array())).alias("matches"),
     )

@@ -135,10 +135,10 @@ def copies(seed: int = 0) -> Column:
 
 def draw_mixture(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The documents, with all their columns, each as often as ``copies`` draws it."""
-    drawn = rates.select("doc_id", copies(seed).alias("copies")).where(F.col("copies") > 0)
+    drawn = rates.select(F.col("doc_id").alias("drawn_id"), copies(seed).alias("copies"))
     return (
         documents.select("doc_id", F.struct("*").alias("document"))
-        .join(drawn, "doc_id")
+        .join(drawn.where(F.col("copies") > 0), F.col("doc_id").eqNullSafe(F.col("drawn_id")))
         .select("document", F.explode(F.sequence(F.lit(1), "copies")))
         .select("document.*")
     )

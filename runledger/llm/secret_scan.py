@@ -163,7 +163,10 @@ class SecretScanner:
         """
         words = materialize(dictionary.select(F.lower("word").alias("word")).distinct())
         labelled = findings.where(F.col("is_secret").isNotNull()).select(
-            *(or_empty(name).alias(name) for name in ("path", "before", "value", "after")),
+            or_empty("path").alias("path"),
+            F.right(or_empty("before"), F.lit(CONTEXT_CHARS)).alias("before"),
+            or_empty("value").alias("value"),
+            F.left(or_empty("after"), F.lit(CONTEXT_CHARS)).alias("after"),
             F.col("is_secret").cast("boolean").alias("label"),
         )
         with computed_once(bounded_sample(labelled, most_findings)) as sample:
@@ -174,8 +177,9 @@ class SecretScanner:
         """Every candidate anywhere in a ``text``, with its ``probability`` and ``is_secret``.
 
         The other columns are ``doc_id``, ``start`` and ``length``. A probability at the threshold
-        counts as a secret. A null or empty text has no candidates, a null path is empty, and
-        repeated rows are reported once. Values leave scratch space as soon as they are scored.
+        counts as a secret. A null or empty text has no candidates, a null path is empty, a null id
+        is reported as it is, and repeated rows are reported once. Values leave scratch space as
+        soon as their features are known.
         """
         with computed_once(find_candidates(documents, path)) as candidates:
             described = _with_features(candidates, self.dictionary).select(

@@ -160,8 +160,9 @@ def with_components(
         .where(F.col("shared") | F.col("group_id").isNotNull())
         .select("fingerprint", F.coalesce("group_id", "node").alias("lowest"))
     )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
     return join_salted(prints, classes, ["fingerprint"], "doc_id", "left").select(
-        "doc_id", "fingerprint", F.coalesce("lowest", "doc_id").alias("component_id")
+        "doc_id", "fingerprint", component.alias("component_id")
     )
 
 
@@ -170,7 +171,7 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row, repeated ones too.
 
-    Null and blank texts form one class like any other copies, and a null id links nothing.
+    Null and blank texts form one class like any other copies, and a row without an id is in none.
     """
     return with_components(materialize(fingerprints(documents, shingle_words)), max_distance)
 
@@ -178,9 +179,9 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the lowest id of each class, once and with all its columns."""
+    """The lowest id of each class, once, and the rows without an id, with all their columns."""
     classes = near_duplicate_classes(documents, shingle_words, max_distance)
     lowest = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("document"))
-    kept = rows.join(lowest, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select("document.*")
+    kept = rows.join(lowest, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(rows.where(F.col("doc_id").isNull())).select("document.*")

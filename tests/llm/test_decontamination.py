@@ -111,7 +111,8 @@ def test_an_item_split_over_two_documents_is_in_neither(spark, index):
 
 
 def test_shards_of_the_index_change_no_result(spark, items, index):
-    rows = documents(spark, [" ".join(QUESTIONS), LONG_ITEM, None])
+    odd = [(1, " ".join(QUESTIONS)), (None, LONG_ITEM), (2, None)]
+    rows = frame(spark, "doc_id bigint, text string", odd)
     sharded = build_index(items, shard_words=700)
     assert len(sharded) > 1
     assert tuples(match_items(rows, sharded)) == tuples(match_items(rows, index))

@@ -10,6 +10,7 @@ from runledger.llm.license_templates import MENTIONS, NOTICES, Template
 from runledger.llm.licenses import scan_licenses
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support.compare import records, tuples
+from tests.support.rows import frame
 
 TEXTS = {template.name: template.text for template in NOTICES}
 
@@ -66,6 +67,11 @@ def test_notices_bear_small_edits_but_need_their_key_phrases_and_their_order(spa
     assert [[label for (label,) in own] for own in labels] == list(cases.values())
 
 
+def test_texts_without_an_id_are_kept_apart(spark):
+    rows = frame(spark, "doc_id bigint, text string", [(None, "see CC BY-NC"), (None, "see cc")])
+    assert tuples(scan_licenses(rows).select("n_words", "matches.start")) == [(2, []), (4, [1])]
+
+
 def test_repeated_rows_and_further_columns_change_nothing(spark):
     rows = with_clashing_columns(documents(spark, ["CC BY-NC", None]))
     assert found(scan_licenses(rows.union(rows)), "label") == [[("cc-by-nc",)]] * 2 + [[]] * 2

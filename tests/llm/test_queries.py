@@ -6,11 +6,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from runledger.llm import queries, queries_sql
+from tests.llm.samples import DOCUMENTS, prose, with_clashing_columns
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support.compare import records, tuples
+from tests.support.rows import frame
 
 
 def table(data_dir, name):
@@ -100,6 +103,27 @@ def test_each_stage_works_on_what_was_kept(spark, medium_dir, documents, leaking
     assert result.columns[-2:] == ["shard", "slot"]
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [3, 3, 4, 5, None]),
+        ("simhash_near_dedup", [1, 3, 5, None]),
+        ("decontamination", [1, 2, 3, 3, 4, 5, None]),
+        ("mixing", [1, 2, 3, 3, 4, 5, None]),
+        ("sharding", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_bears_odd_rows_and_clashing_columns(spark, small_dir, stage, kept):
+    odd = [(1, None), (2, ""), (3, "a copy"), (3, "a copy"), (4, "a copy"), (None, "has no id")]
+    odd.append((5, prose(0, 200_000)))
+    # High ids keep these rows apart from the labelled documents.
+    rows = frame(spark, DOCUMENTS, odd).withColumn("doc_id", F.col("doc_id") + 10**9)
+    rows = with_clashing_columns(rows)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, rows, small_dir)
+    assert result.columns == rows.columns
+    assert tuples(result.select(F.col("doc_id") - 10**9, "key")) == [(n, "theirs") for n in kept]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "123", "two words"]], ids=["empty", "odd"])
 def test_the_pipeline_bears_empty_and_odd_tables(spark, small_dir, tmp_path, texts):
     rows = [{"doc_id": n, "text": text, "lang": "xx"} for n, text in enumerate(texts)]
