@@ -1,7 +1,8 @@
 """Prepare a corpus for training: from raw documents to a deduplicated, clean, sharded mixture.
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to shared
-storage and read again, so a lost executor never costs more than a part of one stage.
+storage and read again, so a lost executor never costs more than a part of one stage. Every stage
+reads whole texts, passes further columns on unchanged and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,42 @@ from runledger.sources import files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language with half the vote."""
+    """Drop the documents that have no letter, or no language with half the vote.
+
+    The languages are learned from the rows that have a ``lang``. If none has, only texts without a
+    letter go. Null and empty texts are among these, and repeated rows fare alike.
+    """
     return language.keep_languages(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of documents with close SimHash fingerprints."""
+    """Keep the lowest id of each class of documents with close SimHash fingerprints.
+
+    Null and blank texts are one class, a repeated row stays once, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat an item of the ``benchmark`` table."""
+    """Drop every row that repeats an item of ``benchmark``. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, queries.benchmark_index(spark, sf_dir))
 
 
 def draw_training_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the documents out to the target weights of their domains, repeating none."""
+    """Thin the documents out to the target weights of their domains, repeating none.
+
+    Null and empty texts are drawn by the priors, and rows with one id stay or go together. If none
+    of the documents is in ``labels``, all stay.
+    """
     mixture = queries.training_mixture(docs, read_table(spark, sf_dir, "labels"), max_rate=1.0)
     return mixing.draw_mixture(docs, mixture.rates)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``shard``, and its ``slot`` in that shard's shuffled order."""
+    """Give every row its ``shard``, and its ``slot`` in that shard's shuffled order.
+
+    Columns of these names are replaced. Rows with one id, be it null, get neighboring slots.
+    """
     return sharding.assign_shards(docs, sharding.equal_shards(queries.SHARDS))
 
 
