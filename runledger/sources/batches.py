@@ -168,10 +168,10 @@ class BatchFolder:
 
     def _following(self, before: Snapshot, done: dict) -> Snapshot:
         opened, closed = dict(before.open_paths), dict(before.closed_paths)
-        for table in self.tables:
+        for table in done["tables"]:
             path = self.path(table, done["batch"])
-            if parts := files.list_names(self.spark, path):
-                opened[table] = (f"{path}/open=true",) if "open=true" in parts else ()
+            parts = files.list_names(self.spark, path)
+            opened[table] = (f"{path}/open=true",) if "open=true" in parts else ()
             if "open=false" in parts:
                 closed[table] = (*closed.get(table, ()), f"{path}/open=false")
         inputs = before.inputs.union(done["inputs"])
@@ -202,5 +202,6 @@ class BatchFolder:
             batch.notes = dict(before.notes)
             yield batch
             if batch.tables_written or batch.used_up or batch.notes != before.notes:
-                done = json.dumps({"batch": name, "inputs": batch.used_up, "notes": batch.notes})
-                files.write_new(self.spark, self._marker(batch.version + 1), done.encode())
+                done = {"batch": name, "tables": batch.tables_written, "inputs": batch.used_up}
+                content = json.dumps(done | {"notes": batch.notes}).encode()
+                files.write_new(self.spark, self._marker(batch.version + 1), content)

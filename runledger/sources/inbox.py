@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from runledger.sources import files
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -22,7 +24,8 @@ class Inbox:
     def hand_in(self, rows: DataFrame) -> None:
         """Add a load. Columns that the rows lack are null."""
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(f"{self.folder}/{name}")
+        writer = rows.to(self.schema).write.option(_MARK_COMPLETE, True)
+        writer.parquet(f"{self.folder}/{name}")
 
     def waiting(self, used_up: Container[str]) -> dict[str, DataFrame]:
         """The complete loads that are not used up yet, by name and oldest first."""
