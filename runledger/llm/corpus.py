@@ -33,6 +33,15 @@ def uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)
 
 
+def lowest_hashes(rows: DataFrame, most: int) -> DataFrame:
+    """The ``most`` distinct rows with the lowest hashes, in that order, of not many more rows."""
+    return rows.distinct().orderBy(uniform(*rows.columns)).limit(most)
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of their content whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+    """At most ``most`` distinct rows, chosen by a hash of their content whatever the partitioning.
+
+    They are thinned out at the scan, so that not every task sends its own ``most`` to a single one.
+    """
+    share = 2 * most / max(rows.count(), 1)
+    return lowest_hashes(rows.where(uniform(*rows.columns) < share), most)

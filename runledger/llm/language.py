@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.byte_net import PADDING, WINDOW_BYTES, ByteNet
-from runledger.llm.corpus import bounded_sample, constant, uniform
+from runledger.llm.corpus import constant, lowest_hashes, uniform
 from runledger.llm.texts import as_bytes, map_texts
 
 UNDETERMINED = "und"
@@ -93,7 +93,7 @@ def train_language_model(
         .where(uniform("seed", "number") < F.col("share"))
         .select("lang", F.substring("bytes", start, WINDOW_BYTES).alias("window"))
     )
-    sample = bounded_sample(drawn.distinct(), most_windows).collect()
+    sample = lowest_hashes(drawn, most_windows).collect()
     languages = tuple(sorted({row.lang for row in sample}))
     net = ByteNet.untrained(len(languages), widths, filters, seed)
     if len(languages) > 1:

@@ -154,7 +154,7 @@ class SecretScanner:
     def train(
         cls, findings: DataFrame, dictionary: DataFrame, most_findings: int = 20_000, **forest
     ) -> "SecretScanner":
-        """Learn from at most ``most_findings`` labelled rows, chosen by hash.
+        """Learn from at most ``most_findings`` distinct labelled rows, chosen by hash.
 
         ``findings`` has ``path``, ``before``, ``value`` and ``after`` as ``find_candidates`` gives
         them, and ``is_secret``. Null texts are empty, rows without a label are ignored, and without
