@@ -31,10 +31,15 @@ _SLICE_BITS = 8
 
 @dataclass(frozen=True)
 class Role:
-    """A state of the machine: the states it may follow, and whether its text is trained on."""
+    """A state of the machine.
+
+    It ``follows`` the named states. With ``loss`` its text is trained on, and if it is ``final`` a
+    complete conversation may end in it.
+    """
 
     follows: tuple[str, ...]
     loss: bool = False
+    final: bool = False
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,7 @@ CHAT_ML = ChatTemplate(
     roles={
         "system": Role(follows=(START,)),
         "user": Role(follows=(START, "system", "assistant")),
-        "assistant": Role(follows=("user", "tool"), loss=True),
+        "assistant": Role(follows=("user", "tool"), loss=True, final=True),
         "tool": Role(follows=("assistant", "tool")),
     },
     header="<|im_start|>{role}\n",
@@ -158,6 +163,23 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHAT_ML) ->
     )
 
 
+def conversation_verdicts(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """Per conversation, its ``first_problem`` and whether it is ``complete`` and ``accepted``.
+
+    The machine accepts a conversation that has no problem and ends in a final state.
+    """
+    finals = [name for name, role in template.roles.items() if role.final]
+    troubled = F.when(F.col("problem").isNotNull(), F.col("position"))
+    return (
+        formatted.groupBy("conv_id")
+        .agg(
+            F.min_by("problem", troubled).alias("first_problem"),
+            F.max_by(F.col("role").isin(finals), "position").alias("complete"),
+        )
+        .withColumn("accepted", F.col("complete") & F.col("first_problem").isNull())
+    )
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Parse formatted turns into ``role``, ``text`` and the ``loss_text`` under the mask."""
     before, after = template.header.split("{role}")
