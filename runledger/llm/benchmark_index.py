@@ -1,8 +1,8 @@
 """A BM25 inverted index of test items, built by Spark and cut into shards of bounded size.
 
-Its terms are pairs of neighboring words. Single words are shared by any two texts of a language,
-and would leave the bounds of block-max WAND little to skip. Long items are indexed in pieces, so
-that every piece of a copied item lies whole within one passage of the text that copied it.
+Its terms are short runs of words. Single words are shared by any two texts of a language, and would
+leave the bounds of block-max WAND little to skip. Long items are indexed in pieces, so that every
+piece of a copied item lies whole within one passage of the text that copied it.
 """
 
 import math
@@ -52,35 +52,43 @@ def folded_words(texts: pa.Array) -> pa.ListArray:
 class IndexShard:
     """The postings and words of some of the items, as the tasks that search them hold them."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, term_words: int):
         items = items.sort_by("item")
         words = items["words"].combine_chunks()
-        self.vocabulary = pc.unique(words.values)
+        self.term_words, self.vocabulary = term_words, pc.unique(words.values)
         self.item_ids = items["item_id"].to_pylist()
         self.words = word_numbers(words.values, self.vocabulary)
         self.starts = words.offsets.to_numpy()
         self.answer_starts = self.starts[:-1] + items["question_words"].to_numpy()
 
-        first, second = (word_numbers(postings[n], self.vocabulary) for n in ("first", "second"))
-        self.pairs, terms = np.unique(first * len(self.vocabulary) + second, return_inverse=True)
+        # Short pieces, whose terms have the highest impacts, become the first entries.
+        postings = postings.sort_by([(name, "ascending") for name in ("total", "item", "piece")])
         item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        pieces = self.starts[item] + postings["piece"].to_numpy()
-        _, one_posting, entries = np.unique(pieces, return_index=True, return_inverse=True)
-        self.item_of_entry = item[one_posting]
-        self.lists = PostingLists(terms, entries, postings["impact"].to_numpy())
+        opens = np.diff(self.starts[item] + postings["piece"].to_numpy(), prepend=-1) != 0
+        places = self.starts[item] + postings["place"].to_numpy()
+        self.terms, terms = np.unique(self._terms_at(self.words, places), return_inverse=True)
+        self.item_of_entry = item[opens]
+        self.lists = PostingLists(terms, np.cumsum(opens) - 1, postings["impact"].to_numpy())
+
+    def _terms_at(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        codes = np.zeros(len(places), np.int64)
+        for offset in range(self.term_words):
+            codes = codes * len(self.vocabulary) + words[places + offset]
+        return codes
 
     def _passage_terms(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct indexed terms of all passages, each named by its first word's place."""
-        places = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
-        pairs = words[places] * len(self.vocabulary) + words[places + 1]
-        terms = word_numbers(pa.array(pairs), pa.array(self.pairs))
+        places = np.arange(len(words) - self.term_words + 1)
+        for offset in range(self.term_words):
+            places = places[words[places + offset] >= 0]
+        terms = word_numbers(pa.array(self._terms_at(words, places)), pa.array(self.terms))
         places, terms = places[terms >= 0], terms[terms >= 0]
         rows = np.searchsorted(starts, places, "right") - 1
         latest = places - (places - starts[rows]) % PIECE_TERMS
         passages = np.stack([latest, np.maximum(latest - PIECE_TERMS, starts[rows])])
-        within_text = places + 1 < starts[rows + 1]
-        distinct = np.unique((passages * len(self.pairs) + terms)[:, within_text])
-        return np.divmod(distinct, len(self.pairs))
+        within_text = places + self.term_words <= starts[rows + 1]
+        distinct = np.unique((passages * len(self.terms) + terms)[:, within_text])
+        return np.divmod(distinct, len(self.terms))
 
     def search(self, texts: pa.Array, min_score: float) -> Iterator[Retrieved]:
         """Query with every passage of the texts, and yield each retrieved item once per text."""
@@ -108,31 +116,33 @@ class IndexShard:
             )
 
 
-def _postings(items: DataFrame, pieces: int, terms: int) -> DataFrame:
-    """Each term's BM25 weight in each piece, as a share of the piece's score against itself."""
-    place, pair = F.col("place"), ["first", "second"]
-    piece = Window.partitionBy("item", "piece")
+def _postings(items: DataFrame, term_words: int, pieces: int, terms: int) -> DataFrame:
+    """Each term's BM25 weight in each piece, as a share of the piece's ``total`` against itself."""
+    place, piece = F.col("place"), Window.partitionBy("item", "piece")
     counts = materialize(
         items.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("terms") - 1)))
         .groupBy(
             "item",
             F.floor(place * F.col("pieces") / F.col("terms")).alias("piece"),
-            F.get("words", place).alias("first"),
-            F.get("words", place + 1).alias("second"),
+            F.array_join(F.slice("words", place + 1, term_words), " ").alias("term"),
         )
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.count("*").alias("frequency"), F.min(place).alias("place"))
         .withColumn("length", F.sum("frequency").over(piece))
     )
     rarity = F.log1p((pieces - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    idf = counts.groupBy(*pair).agg(rarity.alias("idf"))
+    idf = counts.groupBy("term").agg(rarity.alias("idf"))
     damping = K1 * (1 - B + B * F.col("length") * pieces / terms)
     weight = F.col("idf") * F.col("frequency") * (K1 + 1) / (F.col("frequency") + damping)
-    return join_salted(counts, idf, pair, "item").select(
-        "item", "piece", *pair, (weight / F.sum(weight).over(piece)).alias("impact")
+    return (
+        join_salted(counts, idf, ["term"], "item")
+        .withColumn("total", F.sum(weight).over(piece))
+        .select("item", "piece", "place", "total", (weight / F.col("total")).alias("impact"))
     )
 
 
-def build_index(items: DataFrame, shard_words: int = 1_000_000) -> list[Broadcast]:
+def build_index(
+    items: DataFrame, term_words: int = 3, shard_words: int = 1_000_000
+) -> list[Broadcast]:
     """Index ``item_id``, ``question`` and ``answer``; returns one broadcast ``IndexShard`` each.
 
     Items are hashed into as many shards as keep each near ``shard_words`` words, which bounds what
@@ -140,6 +150,8 @@ def build_index(items: DataFrame, shard_words: int = 1_000_000) -> list[Broadcas
     A null part is empty and repeated rows count once. Items of fewer than ``FEWEST_ITEM_WORDS``
     words are left out, because any text may hold them by chance.
     """
+    if not 1 <= term_words <= FEWEST_ITEM_WORDS:
+        raise ValueError(f"term_words must lie between 1 and {FEWEST_ITEM_WORDS}")
     spark = items.sparkSession
     question, answer = (
         map_texts(spark, folded_words, "array<string>", part).alias(part)
@@ -155,17 +167,17 @@ def build_index(items: DataFrame, shard_words: int = 1_000_000) -> list[Broadcas
         .where(F.size("words") >= FEWEST_ITEM_WORDS)
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "question_words", "words"))
-        .withColumn("terms", F.size("words") - 1)
+        .withColumn("terms", F.size("words") - term_words + 1)
         .withColumn("pieces", F.ceil(F.col("terms") / PIECE_TERMS))
     )
     pieces, terms = worded.agg(F.sum("pieces"), F.sum("terms")).first()
     if not pieces:
         return []
-    postings, count = materialize(_postings(worded, pieces, terms)), math.ceil(terms / shard_words)
-    shards = []
+    postings = materialize(_postings(worded, term_words, pieces, terms))
+    count, shards = math.ceil(terms / shard_words), []
     for number in range(count):
         own = F.pmod("item", count) == number
         if (own_items := worded.where(own).toArrow()).num_rows:
-            shard = IndexShard(own_items, postings.where(own).toArrow())
+            shard = IndexShard(own_items, postings.where(own).toArrow(), term_words)
             shards.append(spark.sparkContext.broadcast(shard))
     return shards

@@ -50,7 +50,7 @@ class LeakRules:
     words in a row are repeated.
     """
 
-    min_score: float = 0.2
+    min_score: float = 0.1
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8

@@ -18,16 +18,19 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(opens), np.cumsum(opens) - 1
 
 
-def _run_maxima(values: np.ndarray, runs_of: np.ndarray) -> np.ndarray:
-    starts, run = _runs(runs_of)
-    return np.maximum.reduceat(values, starts)[run]
+def _remaining_maxima(values: np.ndarray, runs_of: np.ndarray) -> np.ndarray:
+    """For each value, the greatest from it to the end of its run."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    lowered = _runs(runs_of)[1] * len(distinct)
+    return distinct[np.maximum.accumulate((ranks - lowered)[::-1])[::-1] + lowered]
 
 
 class PostingLists:
     """For each term, the entries that hold it and what it adds to their score.
 
     Terms and entries are numbered from 0. A block is a range of ``block_entries`` entries, and
-    every list closes with a posting for the entry ``end``, at which a cursor is exhausted.
+    every list closes with a posting for the entry ``end``, at which a cursor is exhausted. Bounds
+    cover only what a cursor has not passed, so entries with high impacts should come first.
     """
 
     def __init__(
@@ -40,8 +43,9 @@ class PostingLists:
         self.keys = keys[order]
         self.term, self.entry = np.divmod(self.keys, self.end + 1)
         self.impact = np.concatenate([impacts, np.zeros(len(closing))])[order]
-        self.list_max = _run_maxima(self.impact, self.term)
-        self.block_max = _run_maxima(self.impact, self._key(self.term, self.entry // block_entries))
+        blocks = self._key(self.term, self.entry // block_entries)
+        self.list_max = _remaining_maxima(self.impact, self.term)
+        self.block_max = _remaining_maxima(self.impact, blocks)
 
     def _key(self, major: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         return major * (self.end + 1) + entries

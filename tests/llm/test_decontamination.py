@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +52,15 @@ def test_wand_retrieves_exactly_the_entries_that_reach_the_threshold(block_entri
     assert expected and sorted(lists.retrieve(*np.nonzero(asked), threshold)) == expected
 
 
-def test_every_passage_is_scored_by_bm25(spark):
-    texts = [prose(n, 10 + 3 * n, "ka lo") for n in range(12)]
-    [shard] = build_index(frame(spark, ITEMS, [(n, text, "") for n, text in enumerate(texts)]))
-    counts = [Counter(pairwise(text.split())) for text in texts]
+@pytest.mark.parametrize("term_words, syllables", [(1, "ka lo mi nu"), (2, "ka lo"), (3, "ka lo")])
+def test_every_passage_is_scored_by_bm25(spark, term_words, syllables):
+    def terms_of(text):
+        return list(zip(*(text.split()[offset:] for offset in range(term_words))))
+
+    texts = [prose(n, 10 + 3 * n, syllables) for n in range(12)]
+    rows = frame(spark, ITEMS, [(n, text, "") for n, text in enumerate(texts)])
+    [shard] = build_index(rows, term_words)
+    counts = [Counter(terms_of(text)) for text in texts]
     mean = sum(item.total() for item in counts) / len(counts)
 
     def score(item, asked):
@@ -68,8 +72,8 @@ def test_every_passage_is_scored_by_bm25(spark):
             total += idf * item[term] * 2.2 / (item[term] + damping)
         return total
 
-    text = prose(99, 500, "ka lo")
-    terms = list(pairwise(text.split()))
+    text = prose(99, 500, syllables)
+    terms = terms_of(text)
     passages = [set(terms[n : n + 2 * PIECE_TERMS]) for n in range(0, len(terms), PIECE_TERMS)]
     best = [max(score(own, asked) for asked in passages) / score(own, set(own)) for own in counts]
     threshold = sorted(best)[6]
