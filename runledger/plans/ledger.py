@@ -101,14 +101,15 @@ class DeliveryLedger:
 
     def write(self, batch: Batch, rows: DataFrame, *metrics: Column) -> Written:
         """Store all deliveries that were open, as they are now."""
-        written = batch.write(
-            DELIVERIES,
-            rows.withColumn("open", F.col("status").isin(*OPEN_STATUSES).eqNullSafe(True)),
-            micros(F.min(due_at())).alias("next_due"),
-            F.greatest(F.max("id"), F.lit(batch.notes.get("highest_id"))).alias("highest_id"),
-            *metrics,
-        )
-        batch.notes.update({name: written.metrics[name] for name in ("next_due", "highest_id")})
+        noted = {
+            "next_due": micros(F.min(due_at())),
+            "highest_id": F.greatest(F.max("id"), F.lit(batch.notes.get("highest_id"))),
+            "leases": F.count_if(F.col("status") == "sending"),
+        }
+        flagged = rows.withColumn("open", F.col("status").isin(*OPEN_STATUSES).eqNullSafe(True))
+        figures = (figure.alias(name) for name, figure in noted.items())
+        written = batch.write(DELIVERIES, flagged, *figures, *metrics)
+        batch.notes.update({name: written.metrics[name] for name in noted})
         return written
 
     def log(self, batch: Batch, attempts: DataFrame) -> Written:
@@ -132,16 +133,18 @@ class DeliveryLedger:
         self.take_in_waiting()
         with self.store.batch() as batch:
             picked = delivery.pick(batch.open_rows(DELIVERIES), time_for(due_at()), limit)
-            own = F.col("claim.name") == batch.name
-            written = self.write(
-                batch,
-                delivery.claim(picked, owner, batch.name, lease_seconds),
-                F.count_if(own).alias("claimed"),
-                F.count_if(own & (F.col("claim.status") == "sending")).alias("expired"),
-            )
-            if written.metrics["expired"]:
-                taken = picked.where(F.col("picked_at").isNotNull())
-                self.log(batch, delivery.expired_attempts(taken, "picked_at"))
+            own, any_leased = F.col("claim.name") == batch.name, batch.notes.get("leases")
+
+            def lease() -> Written:
+                leased = delivery.claim(picked, owner, batch.name, lease_seconds)
+                return self.write(batch, leased, F.count_if(own).alias("claimed"))
+
+            def log_expired() -> None:
+                if any_leased:
+                    taken = picked.where(F.col("picked_at").isNotNull())
+                    self.log(batch, delivery.expired_attempts(taken, "picked_at"))
+
+            written, _ = concurrently(self.store.spark, lease, log_expired)
             return Written(written.rows.where(own), written.metrics["claimed"], {})
 
     def record(self, batch: Batch, results: DataFrame) -> None:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, outside, resolve
-from runledger.operators.dedup import first_copies, key_blocks, keys_per_run, merged_blocks, unseen
+from runledger.operators.dedup import (
+    blocks_named,
+    first_copies,
+    key_blocks,
+    keys_per_run,
+    merged_blocks,
+    unseen,
+)
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, host_summaries
 from runledger.plans import views
 from runledger.plans.incremental import (
@@ -22,7 +29,14 @@ from runledger.plans.incremental import (
     key_table,
     with_released,
 )
-from runledger.plans.working_set import EVENT_KEYS, HOST_SUMMARIES, JOBS, RUNS, WorkingSet
+from runledger.plans.working_set import (
+    EVENT_KEYS,
+    HOST_SUMMARIES,
+    JOBS,
+    RUNS,
+    WorkingSet,
+    keys_seen,
+)
 from runledger.session import concurrently, small_table
 from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table, Written
 from runledger.sources.inbox import Inbox
@@ -93,13 +107,18 @@ class Projection(IncrementalJob):
         version = self._registry_version()
         resync, batch.notes["registry"] = batch.notes.get("registry") != version, version
         # An awaited run can only have appeared if the scheduler's tables have changed.
-        named, awaited = rows.select("execution_run_id"), batch.open_rows(AWAITED_RUNS)
-        wanted = named.union(awaited) if resync else named.distinct().subtract(awaited)
-        state = WorkingSet.load(batch, self.tables, wanted.toDF("id"), resync=resync)
+        awaited = batch.open_rows(AWAITED_RUNS)
+        blocks = blocks_named(rows).distinct().join(awaited, "execution_run_id", "left_anti")
+        wanted = blocks.select("execution_run_id").union(awaited if resync else awaited.limit(0))
+        state, seen = concurrently(
+            self.spark,
+            lambda: WorkingSet.load(batch, self.tables, wanted.toDF("id"), resync=resync),
+            lambda: keys_seen(batch, blocks),
+        )
         messages = with_released(batch, rows, state.runs) if resync else rows
 
         def project() -> Counters:
-            fresh = unseen(first_copies(messages), state.keys_seen(batch, messages))
+            fresh = unseen(first_copies(messages), seen)
             registry = views.registry(self.tables)._replace(runs=state.runs, jobs=state.jobs)
             logged = self.log_events(batch, fresh, messages, registry.mentioned_in(messages))
             if logged.count or resync:
@@ -123,20 +142,24 @@ class Projection(IncrementalJob):
         moving = F.count(F.coalesce("start", "ending")).alias("moving")
         progress = batch.keep(lifecycle.run_progress(events, state.runs), moving)
         moves = lifecycle.accepted_transitions(progress.rows)
-        after = WorkingSet(
-            lifecycle.next_runs(progress.rows),
-            lifecycle.next_jobs(moves, state.jobs),
-            add_host_summaries(state.summaries, host_summaries(events)),
-            merged_blocks(state.keys.union(key_blocks(events))),
-        )
-        if not progress.metrics["moving"]:
+
+        def advance_state() -> None:
+            after = WorkingSet(
+                lifecycle.next_runs(progress.rows),
+                lifecycle.next_jobs(moves, state.jobs),
+                add_host_summaries(state.summaries, host_summaries(events)),
+                merged_blocks(state.keys.union(key_blocks(events))),
+            )
             concurrently(self.spark, *after.writes(batch))
+
+        if not progress.metrics["moving"]:
+            advance_state()
             return dict.fromkeys(TERMINAL_STATES, 0)
-        endings, *_ = concurrently(
+        *_, endings = concurrently(
             self.spark,
-            lambda: self.record_moves(batch, moves),
+            advance_state,
             lambda: self.queue_deliveries(batch, moves, state.jobs),
-            *after.writes(batch),
+            lambda: self.record_moves(batch, moves),
         )
         return endings
 

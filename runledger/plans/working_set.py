@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.events import is_terminal
 from runledger.operators import outside
-from runledger.operators.dedup import block_of, blocks_named
+from runledger.operators.dedup import block_of
 from runledger.operators.joins import join_salted, matching_rows, with_pushed_keys
 from runledger.sources.batches import Batch, Written
 from runledger.sources.tables import Tables
@@ -32,16 +32,34 @@ def job_ids(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("unified_job_id").alias("id")).distinct()
 
 
+def _flag_blocks(blocks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add whether each block of keys belongs among the ``open`` ones; null for an unknown run."""
+    cursor = F.coalesce("last_event_seq", F.lit(-(2**63)))
+    horizons = runs.select(
+        F.col("id").alias("execution_run_id"),
+        is_terminal(F.col("state")).alias("ended"),
+        (block_of(cursor) - OPEN_BLOCKS).alias("horizon"),
+    )
+    is_open = ~F.col("ended") & (F.col("block") >= F.col("horizon"))
+    flagged = join_salted(blocks, horizons, ["execution_run_id"], "block", "left")
+    return flagged.select(*blocks.columns, is_open.alias("open"))
+
+
+def keys_seen(batch: Batch, blocks: DataFrame) -> DataFrame:
+    """Applied keys, among them all of the named ``blocks`` and all of runs that are awaited."""
+    if not batch.has(RUNS):
+        return batch.read(EVENT_KEYS)
+    named = _flag_blocks(blocks, batch.open_rows(RUNS))
+    old = batch.keep(named.where(~F.col("open").eqNullSafe(True)).drop("open"))
+    recent = batch.open_rows(EVENT_KEYS)
+    return recent.union(batch.closed_rows(EVENT_KEYS, old.rows)) if old.count else recent
+
+
 def _completed(
-    batch: Batch, table: str, registry: DataFrame, missing: Written, resync: DataFrame | None
+    batch: Batch, table: str, registry: DataFrame, missing: DataFrame, asked: DataFrame
 ) -> DataFrame:
-    """The open rows and the ``missing`` ones, merged with the registry for these and ``resync``."""
-    rows = batch.open_rows(table)
-    if missing.count:
-        rows = rows.union(batch.closed_rows(table, missing.rows))
-    elif resync is None:
-        return rows
-    asked = missing.rows if resync is None else missing.rows.union(resync)
+    """The open rows and the ``missing`` ones, merged with the registry for those ``asked`` for."""
+    rows = batch.open_rows(table).union(batch.closed_rows(table, missing))
     registered = matching_rows(with_pushed_keys(registry, asked), asked)
     return batch.keep(outside.with_registry(rows, registered)).rows
 
@@ -71,38 +89,21 @@ class WorkingSet(NamedTuple):
         if not batch.has(RUNS):
             registered = map(outside.as_registered, (tables.runs, tables.jobs))
             return cls(*registered, batch.read(HOST_SUMMARIES), batch.read(EVENT_KEYS))
-        open_runs, open_jobs = batch.open_rows(RUNS).select("id"), job_ids(batch.open_rows(RUNS))
-        missing = batch.keep(runs.distinct().join(open_runs, "id", "left_anti"))
-        run_rows = _completed(batch, RUNS, tables.runs, missing, open_runs if resync else None)
-
-        wanted = job_ids(run_rows) if jobs is None else job_ids(run_rows).union(jobs)
-        missing = batch.keep(wanted.join(open_jobs, "id", "left_anti"))
-        job_rows = _completed(batch, JOBS, tables.jobs, missing, open_jobs if resync else None)
-        summaries = batch.open_rows(HOST_SUMMARIES)
-        if missing.count:
-            closed = batch.closed_rows(HOST_SUMMARIES, missing.rows.toDF("unified_job_id"))
-            summaries = summaries.union(closed)
-        return cls(run_rows, job_rows, summaries, batch.open_rows(EVENT_KEYS))
-
-    def _flag_blocks(self, blocks: DataFrame) -> DataFrame:
-        """Add whether each block of keys belongs among the ``open`` ones."""
-        cursor = F.coalesce("last_event_seq", F.lit(-(2**63)))
-        horizons = self.runs.select(
-            F.col("id").alias("execution_run_id"),
-            is_terminal(F.col("state")).alias("ended"),
-            (block_of(cursor) - OPEN_BLOCKS).alias("horizon"),
+        state = cls(*map(batch.open_rows, (RUNS, JOBS, HOST_SUMMARIES, EVENT_KEYS)))
+        missing = batch.keep(runs.distinct().join(state.runs, "id", "left_anti"))
+        if not missing.count and jobs is None and not resync:
+            return state
+
+        asked = missing.rows.union(state.runs.select("id")) if resync else missing.rows
+        all_runs = _completed(batch, RUNS, tables.runs, missing.rows, asked)
+        wanted = job_ids(all_runs) if jobs is None else job_ids(all_runs).union(jobs)
+        more = wanted.join(job_ids(state.runs), "id", "left_anti")
+        return cls(
+            all_runs,
+            _completed(batch, JOBS, tables.jobs, more, wanted if resync else more),
+            state.summaries.union(batch.closed_rows(HOST_SUMMARIES, more.toDF("unified_job_id"))),
+            state.keys,
         )
-        closed = F.col("ended") | (F.col("block") < F.col("horizon"))
-        flagged = join_salted(blocks, horizons, ["execution_run_id"], "block", "left")
-        return flagged.select(*blocks.columns, (~closed.eqNullSafe(True)).alias("open"))
-
-    def keys_seen(self, batch: Batch, messages: DataFrame) -> DataFrame:
-        """Blocks that hold every key of the messages that was applied before."""
-        if EVENT_KEYS not in batch.closed_paths:
-            return self.keys
-        named = self._flag_blocks(blocks_named(messages).distinct())
-        old = batch.keep(named.where(~F.col("open")).drop("open"))
-        return self.keys.union(batch.closed_rows(EVENT_KEYS, old.rows)) if old.count else self.keys
 
     def writes(self, batch: Batch) -> list[Callable[[], Written]]:
         """One action per table, which stores what stays open and closes the rest."""
@@ -114,7 +115,7 @@ class WorkingSet(NamedTuple):
             RUNS: runs,
             JOBS: self.jobs.join(open_jobs, "id", "left"),
             HOST_SUMMARIES: summaries,
-            EVENT_KEYS: self._flag_blocks(self.keys),
+            EVENT_KEYS: _flag_blocks(self.keys, self.runs).fillna({"open": True}),
         }
         return [
             partial(batch.write, table, rows.fillna({"open": False}))
