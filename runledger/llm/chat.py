@@ -14,19 +14,18 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runledger.llm.corpus import or_empty
-from runledger.operators.ordered import SlicedOrder
 from runledger.session import ship_package
 
 START = "<start>"
 
-# A task formats up to 2**8 turn numbers of a conversation together.
-_SLICE_BITS = 8
+# A part of a conversation, which one task formats, spans 2**8 turn numbers.
+_PART_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -102,13 +101,33 @@ def _with_states(conversations: DataFrame) -> DataFrame:
     rank = F.struct(
         F.coalesce(turn, F.lit(2**63 - 1)).alias("turn"), or_empty("role").alias("role")
     )
-    turns = conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", turn.alias("turn"), rank.alias("rank"), or_empty("text").alias("text")
+    turns = (
+        conversations.where(F.col("conv_id").isNotNull())
+        .select("conv_id", turn.alias("turn"), rank.alias("rank"), or_empty("text").alias("text"))
+        .withColumn("part", F.shiftright("rank.turn", _PART_BITS))
+    )
+    across = Window.partitionBy("conv_id").orderBy("part")
+    handed_on = (
+        turns.groupBy("conv_id", "part")
+        .agg(F.count("*").alias("turns"), F.max("rank").alias("last"))
+        .select(
+            "conv_id",
+            "part",
+            F.count("*").over(Window.partitionBy("conv_id")).alias("parts"),
+            (F.sum("turns").over(across) - F.col("turns")).alias("turns_before"),
+            F.lag("last").over(across).alias("last_before"),
+        )
+    )
+    inside = Window.partitionBy("conv_id", "part").orderBy("rank", "text")
+    previous = F.coalesce(F.lag("rank").over(inside), "last_before")
+    return turns.join(handed_on, ["conv_id", "part"]).withColumns(
+        {
+            "position": F.col("turns_before") + F.row_number().over(inside) - 1,
+            "role": F.col("rank.role"),
+            "previous": previous,
+            "state": F.coalesce(previous["role"], F.lit(START)),
+        }
     )
-    order = SlicedOrder(["conv_id"], ["rank", "text"], F.shiftright("rank.turn", _SLICE_BITS))
-    return order.with_preceding(
-        turns, sums={"position": F.lit(1)}, maxima={"previous": F.col("rank")}
-    ).withColumns({"role": F.col("rank.role"), "state": F.coalesce("previous.role", F.lit(START))})
 
 
 def _problem(template: ChatTemplate) -> Column:
@@ -146,7 +165,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHAT_ML) ->
 
     Returns ``conv_id``, ``position`` (from 0), ``turn``, ``role``, ``problem`` and ``segments``, a
     list of ``kind``, ``text`` and ``loss``. The segments' texts, joined in order of position, are
-    the formatted conversation.
+    the formatted conversation. ``part`` and ``parts`` tell which of its turns were formatted
+    together, and in how many such parts.
 
     A turn that breaks the order is formatted like any other, and its ``problem`` is
     ``unknown_role``, ``missing_turn``, ``repeated_turn`` or ``wrong_order``. Null turn numbers come
@@ -160,6 +180,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHAT_ML) ->
         "role",
         _problem(template).alias("problem"),
         _segments(template).alias("segments"),
+        "part",
+        "parts",
     )
 
 
@@ -189,13 +211,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFra
     masked = F.filter("segments", lambda segment: segment["loss"])["text"]
     return (
         formatted.withColumn("formatted", F.array_join("segments.text", ""))
-        .withColumn("parts", F.split(inner, re.escape(after), 2))
+        .withColumn("halves", F.split(inner, re.escape(after), 2))
         .select(
-            "conv_id",
-            "position",
-            "problem",
-            F.url_decode(template.unescape(F.col("parts")[0])).alias("role"),
-            template.unescape(F.col("parts")[1]).alias("text"),
+            *("conv_id", "part", "parts", "position", "problem"),
+            F.url_decode(template.unescape(F.col("halves")[0])).alias("role"),
+            template.unescape(F.col("halves")[1]).alias("text"),
             template.unescape(F.array_join(masked, "")).alias("loss_text"),
             length.alias("formatted_chars"),
         )
@@ -228,7 +248,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHAT_ML)
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
     the text under the mask. Such a digest cannot be put together from parts, so a conversation's
-    turns stream through one task here, a batch at a time.
+    turns stream through one task here, a batch at a time. Only those in several parts are shuffled
+    for that.
     """
     schema = StructType.fromDDL(
         f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string,"
@@ -236,11 +257,12 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHAT_ML)
         " valid boolean"
     )
     ship_package(formatted.sparkSession)
-    # A mask that covers just the text is sent as null, so that the text is shuffled only once.
+    # A mask that covers just the text is sent as null, so that the text does not travel twice.
+    turns = read_back(formatted, template).withColumn("loss_text", F.nullif("loss_text", "text"))
+    in_place = turns.where(F.col("parts") == 1).repartition("conv_id", "part")
+    gathered = turns.where(F.col("parts") > 1).repartition("conv_id")
     return (
-        read_back(formatted, template)
-        .withColumn("loss_text", F.nullif("loss_text", "text"))
-        .repartition("conv_id")
+        in_place.union(gathered)
         .sortWithinPartitions("conv_id", "position")
         .mapInArrow(partial(_digests, to_arrow_schema(schema)), schema)
     )
