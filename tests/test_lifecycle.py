@@ -87,7 +87,7 @@ def test_the_first_run_to_end_decides_its_job(spark, progress):
         (2, "canceled", None, None),
         (3, "pending", None, None),
     ]
-    assert tuples(lifecycle.changed_jobs(moves, jobs), "id") == [(1,)]
+    assert tuples(lifecycle.next_jobs(moves, jobs).exceptAll(jobs), "id") == [(1,)]
 
 
 def test_every_short_history_ends_as_if_applied_event_by_event(spark):
