@@ -120,7 +120,8 @@ def _with_states(conversations: DataFrame) -> DataFrame:
     )
     inside = Window.partitionBy("conv_id", "part").orderBy("rank", "text")
     previous = F.coalesce(F.lag("rank").over(inside), "last_before")
-    return turns.join(handed_on, ["conv_id", "part"]).withColumns(
+    # If the turns were broadcast instead, they would end up partitioned by conversation alone.
+    return turns.join(handed_on.hint("merge"), ["conv_id", "part"]).withColumns(
         {
             "position": F.col("turns_before") + F.row_number().over(inside) - 1,
             "role": F.col("rank.role"),
