@@ -25,6 +25,9 @@ from runledger.sources.files import materialize
 CONTENT_BUCKETS = 256
 KEYS_PER_FILTER = 2_000_000
 
+# Up to so many ids of doubted documents are broadcast to fetch their texts. More are shuffled.
+MOST_BROADCAST_IDS = 2_000_000
+
 _MEMBERS = "doc_id bigint, length int, digest binary, key bigint, content_id bigint"
 _CONTENTS = "key bigint, content_id bigint, content string, bucket int"
 
@@ -113,6 +116,8 @@ class DedupIndex:
     ) -> DataFrame:
         """Add the ``stored_id`` of an equal content, and the ``first_id`` among equal arrivals."""
         doubted = materialize(join_salted(arrivals, hits, ["key"], "doc_id").select("doc_id"))
+        if doubted.count() <= MOST_BROADCAST_IDS:
+            doubted = F.broadcast(doubted)
         texts = materialize(self._fetched(documents, doubted).select("key", "content", "doc_id"))
         variants = (
             texts.unionByName(stored, allowMissingColumns=True)

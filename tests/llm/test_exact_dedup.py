@@ -68,7 +68,8 @@ def test_a_filter_that_overflows_is_rebuilt_from_the_stored_keys(spark):
     assert grown.apply(CuckooFilter.contains, keys, keys)[1].count() == 5000
 
 
-def test_odd_rows_are_grouped_like_any_others(spark):
+def test_odd_rows_are_grouped_like_any_others(spark, monkeypatch):
+    monkeypatch.setattr("runledger.llm.exact_dedup.MOST_BROADCAST_IDS", 0)
     long = prose(0, 300_000)
     texts = [None, "", " \t\x0b", "a b", "ab", "a\nb", "a\xa0b", "A b"]
     texts += [long, long + " ", long + "x"]
