@@ -16,11 +16,11 @@ from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from runledger.llm.corpus import constant
+from runledger.llm.corpus import constant, row_key
 from runledger.llm.texts import as_bytes, map_texts
 from runledger.operators.components import connected_components
 from runledger.operators.joins import join_salted
@@ -58,6 +58,10 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(leads > 0).view("<i8"))
 
 
+def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
+    return map_texts(spark, partial(_fingerprints, shingle_words), "bigint").alias("fingerprint")
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and the 64 bits of the ``fingerprint`` of its whole ``text``.
 
@@ -65,8 +69,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     XXH64 of over half the shingles, repeats included, so a tie leaves it clear. A text with too
     few words is one shingle, and a null or blank one has the fingerprint 0.
     """
-    bits = map_texts(documents.sparkSession, partial(_fingerprints, shingle_words), "bigint")
-    return documents.select("doc_id", bits.alias("fingerprint"))
+    return documents.select("doc_id", _fingerprint(documents.sparkSession, shingle_words))
 
 
 def finer_masks(mask: int, max_distance: int) -> list[int]:
@@ -94,17 +97,17 @@ def _bounded_buckets(distinct: DataFrame, max_distance: int, bucket_rows: int) -
         crowded = materialize(sizes.where(F.col("size") > bucket_rows))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
-            marked = join_salted(keyed, crowded, ["bucket", "mask"], "node", "left")
-            waiting = marked.where(F.col("size").isNotNull()).select("fingerprint", "node", "mask")
+            marked = join_salted(keyed, crowded, ["bucket", "mask"], "fingerprint", "left")
+            waiting = marked.where(F.col("size").isNotNull()).select("fingerprint", "mask")
             keyed = marked.where(F.col("size").isNull())
-        settled.append(keyed.select("bucket", "fingerprint", "node"))
+        settled.append(keyed.select("bucket", "fingerprint"))
     return reduce(DataFrame.union, settled)
 
 
 def _spanning_links(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Verify the pairs within whole buckets, and link each node to the lowest one it reaches."""
+    """Verify the pairs within whole buckets, and link each fingerprint to the lowest reached."""
     buckets, bits = rows[0], rows[1].view(np.uint64)
-    nodes, own = np.unique(rows[2], return_inverse=True)
+    nodes, own = np.unique(rows[1], return_inverse=True)
     left, pairs = np.arange(len(buckets)), []
     for gap in count(1):
         left = left[left + gap < len(buckets)]
@@ -124,7 +127,7 @@ def _spanning_links(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
 
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = np.empty((3, 0), np.int64)
+    unfinished = np.empty((2, 0), np.int64)
     for batch in batches:
         rows = np.hstack([unfinished, np.stack([column.to_numpy() for column in batch.columns])])
         finished, unfinished = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
@@ -132,37 +135,56 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
     yield _spanning_links(unfinished, max_distance)
 
 
-def with_components(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
-) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id reached by close links.
+def _roots(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Each ``fingerprint`` that has a link, with the ``root`` that stands for its class."""
+    ship_package(distinct.sparkSession)
+    links = (
+        _bounded_buckets(distinct.select("fingerprint"), max_distance, bucket_rows)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_link_buckets, max_distance), "node bigint, other bigint")
+    )
+    others = connected_components(links).toDF("fingerprint", "root")
+    return others.union(others.select("root").distinct().select("root", "root"))
 
-    ``prints`` is read twice, so it should be a stored table. ``bucket_rows`` bounds the work on a
-    bucket and never changes the result.
+
+def _with_lowest(prints: DataFrame, name: str, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Add the ``lowest`` value that the column ``name`` has in each row's class.
+
+    Classes are formed from fingerprints alone, so an id with several texts joins none of them.
     """
     if not 0 <= max_distance < bucket_rows.bit_length():
         raise ValueError("max_distance must lie between 0 and the binary logarithm of bucket_rows")
-    ship_package(prints.sparkSession)
-    prints = prints.select(F.col("doc_id").cast("bigint"), "fingerprint")
     distinct = materialize(
         prints.dropna()
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), (F.count("*") > 1).alias("shared"))
+        .agg(F.min(name).alias("own"), (F.count("*") > 1).alias("shared"))
     )
-    links = (
-        _bounded_buckets(distinct.drop("shared"), max_distance, bucket_rows)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_link_buckets, max_distance), "node bigint, other bigint")
+    members = materialize(
+        distinct.join(_roots(distinct, max_distance, bucket_rows), "fingerprint", "left")
+        .where(F.col("shared") | F.col("root").isNotNull())
+        .select("fingerprint", "own", F.coalesce("root", "fingerprint").alias("root"))
     )
+    minima = members.groupBy("root").agg(F.min("own").alias("lowest"))
     classes = materialize(
-        distinct.join(connected_components(links), "node", "left")
-        .where(F.col("shared") | F.col("group_id").isNotNull())
-        .select("fingerprint", F.coalesce("group_id", "node").alias("lowest"))
+        join_salted(members, minima, ["root"], "fingerprint").select("fingerprint", "lowest")
     )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-    return join_salted(prints, classes, ["fingerprint"], "doc_id", "left").select(
-        "doc_id", "fingerprint", component.alias("component_id")
+    return join_salted(prints, classes, ["fingerprint"], "doc_id", "left").withColumn(
+        "lowest", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", name))
+    )
+
+
+def with_components(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id reached by close links.
+
+    ``prints`` is read twice, so it should be a stored table. ``bucket_rows`` bounds the work on a
+    bucket and never changes the result.
+    """
+    prints = prints.select(F.col("doc_id").cast("bigint"), "fingerprint")
+    return _with_lowest(prints, "doc_id", max_distance, bucket_rows).select(
+        "doc_id", "fingerprint", F.col("lowest").alias("component_id")
     )
 
 
@@ -172,6 +194,7 @@ def near_duplicate_classes(
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row, repeated ones too.
 
     Null and blank texts form one class like any other copies, and a row without an id is in none.
+    Rows that share an id are each classed by their own text.
     """
     return with_components(materialize(fingerprints(documents, shingle_words)), max_distance)
 
@@ -179,9 +202,17 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The lowest id of each class, once, and the rows without an id, with all their columns."""
-    classes = near_duplicate_classes(documents, shingle_words, max_distance)
-    lowest = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
-    kept = rows.join(lowest, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(rows.where(F.col("doc_id").isNull())).select("document.*")
+    """One row of each class, and the rows without an id, with all their columns.
+
+    The lowest id stays. Ties go by a hash of the text and then by the other columns, so the choice
+    does not depend on the order of the rows.
+    """
+    bits = _fingerprint(documents.sparkSession, shingle_words)
+    prints = materialize(documents.select("doc_id", row_key().alias("row"), bits))
+    classed = _with_lowest(prints, "row", max_distance, BUCKET_ROWS)
+    chosen = classed.where(F.col("row") == F.col("lowest")).select("row.*")
+    rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
+    rows = rows.select("row.*", "document")
+    first = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
+    kept = rows.join(chosen, chosen.columns, "left_semi").groupBy(chosen.columns).agg(first)
+    return rows.where(F.col("doc_id").isNull()).union(kept).select("document.*")

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from runledger.llm import simhash
-from tests.llm.samples import NO_BROADCASTS, documents, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, NO_BROADCASTS, documents, prose, with_clashing_columns
 from tests.support.compare import tuples
 from tests.support.rows import frame
 from tests.support.settings import configured
@@ -67,5 +67,22 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert tuples(kept) == [row for row in tuples(rows) if row[0] in (0, 2, 3, 5)]
 
 
+def test_an_id_with_two_fingerprints_does_not_join_their_classes(spark):
+    far = signed(2**64 - 256)
+    prints = [(1, 0), (5, 1), (5, far), (8, far + 1), (None, far)]
+    found = simhash.with_components(frame(spark, "doc_id bigint, fingerprint bigint", prints))
+    assert set(tuples(found)) == {(*row, lowest) for row, lowest in zip(prints, [1, 1, 5, 5, None])}
+
+
+def test_a_text_that_shares_its_id_with_another_is_not_lost(spark):
+    copied, own, second, third = (prose(seed, 200) for seed in range(4))
+    staying = [(1, copied, "xx", "a"), (5, own, "xx", "a"), (6, second, "xx", "a")]
+    staying.append((6, third, "xx", "a"))
+    leaving = [(5, copied, "xx", "a"), (1, copied, "xx", "b"), (7, third, "xx", "a")]
+    for rows in (staying + leaving, leaving + staying):
+        kept = simhash.drop_near_duplicates(frame(spark, DOCUMENTS, rows))
+        assert tuples(kept) == sorted(staying)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert simhash.near_duplicate_classes(documents(spark, [])).count() == 0
