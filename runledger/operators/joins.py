@@ -55,6 +55,19 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def busiest_values(rows: DataFrame, name: str, rows_per_salt: int) -> DataFrame:
+    """The most frequent values of a column, with the number of ``salts`` that each one needs.
+
+    There are no more of them than tasks, so they can be broadcast. Any other value holds less than
+    a task's even share of the rows, or no more than ``rows_per_salt``.
+    """
+    tasks = shuffle_partitions(rows)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * tasks)).cast("int")
+    frequent = rows.groupBy(name).count().where(F.col("count") > rows_per_salt)
+    busiest = frequent.orderBy(F.desc("count"), name).limit(tasks)
+    return F.broadcast(busiest.select(name, salts.alias("salts")))
+
+
 def matching_rows(
     rows: DataFrame, keys: DataFrame, bounded_by: DataFrame | None = None
 ) -> DataFrame:

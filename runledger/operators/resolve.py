@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.events import stored_payload, task_outcome
 from runledger.operators.dedup import distinct_messages
-from runledger.operators.joins import aggregate_apart, broadcast_if_small, is_small, matching_rows
+from runledger.operators.joins import (
+    aggregate_apart,
+    broadcast_if_small,
+    busiest_values,
+    is_small,
+    matching_rows,
+)
 
 # In a shuffled lookup, at most 2**10 events of one run share a join key.
 SALT_BITS = 10
@@ -116,7 +122,8 @@ def scoped_hosts(scopes: DataFrame, hosts: DataFrame) -> DataFrame:
 def resolve_hosts(events: DataFrame, messages: DataFrame, registry: Registry) -> DataFrame:
     """``resolve_jobs``, plus the ``host_id`` named exactly ``host`` in the job's inventories.
 
-    Events without a match stay, with a null id, and no event is ever multiplied.
+    Events without a match stay, with a null id, and no event is ever multiplied. If the hosts are
+    too many to broadcast, the names that are most frequent in ``messages`` are salted.
     """
     scopes = inventory_scopes(registry.templates)
     scoped, named = resolve_jobs(events, messages, registry, scopes), F.col("host") != ""
@@ -125,11 +132,17 @@ def resolve_hosts(events: DataFrame, messages: DataFrame, registry: Registry) ->
         return scoped.join(hosts, ["scope", "host"], "left").drop("scope")
     # The many events that cannot have a host would share one key, so they bypass the shuffle.
     sought = (named & F.col("scope").isNotNull()).eqNullSafe(True)
+    busy = busiest_values(messages.where(named), "host", 1 << SALT_BITS)
+    salts = F.coalesce("salts", F.lit(1))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted_hosts = hosts.join(busy, "host", "left").withColumn("salt", each_salt).drop("salts")
     return (
         scoped.where(sought)
-        .join(hosts, ["scope", "host"], "left")
+        .join(busy, "host", "left")
+        .withColumn("salt", F.pmod(F.hash("execution_run_id", "seq"), salts))
+        .join(salted_hosts, ["scope", "host", "salt"], "left")
         .unionByName(scoped.where(~sought), allowMissingColumns=True)
-        .drop("scope")
+        .drop("scope", "salt", "salts")
     )
 
 

@@ -162,10 +162,12 @@ def test_a_delivery_pass_reads_no_settled_delivery(spark, tmp_path, output):
     assert work.rows_read < 50
 
 
-def test_a_hot_host_is_split_at_run_time(spark, registry, one_hot_run):
-    with configured(spark, AS_IF_LARGE):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_host_is_salted(spark, registry, one_hot_run, adaptive):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": adaptive}):
         resolved = resolve.resolve_hosts(first_copies(one_hot_run), one_hot_run, registry)
         assert largest_task_share(resolved) < 0.3
+        assert tuples(resolved.groupBy("host_id").count()) == [(1, HOT_ROWS)]
 
 
 def test_a_hot_key_is_ordered_by_many_tasks(spark, one_hot_run):
