@@ -2,7 +2,8 @@
 
 An insert is a row with sign +1, a delete repeats the stored row with sign -1, and a revision is
 both. A batch's totals are those of the batch before plus the sums of its deltas, so only new and
-changed texts are ever tokenized and nothing is added up again.
+changed texts are ever tokenized and nothing is added up again. Deltas are stored sorted by id, so
+that looking up the rows to take back skips the rest of the history.
 """
 
 import re
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.llm.vocabularies import Vocabulary
-from runledger.operators.joins import matching_rows
+from runledger.operators.joins import broadcast_if_small, with_pushed_keys
 from runledger.session import small_table
 from runledger.sources import files
 
@@ -81,21 +82,34 @@ class TokenRollup:
         latest = list(batches.values())[-1:] if as_of is None else [batches[as_of]]
         return self._read(latest, "totals", _TOTALS)
 
+    def _standing(self, touched: DataFrame) -> DataFrame:
+        """The live counts of each ``id`` in a ``version``, or in all versions where that is null.
+
+        Only the pages of the history that can hold these ids are read.
+        """
+        history = self._read(list(self.batches().values()), "deltas", _DELTAS)
+        lowest, highest = touched.agg(F.min("id"), F.max("id")).first()
+        history = with_pushed_keys(history, touched.select(F.col("id").alias("doc_id")))
+        meant = F.col("version").isNull() | (F.col("version") == F.col("tokenizer_version"))
+        wanted = broadcast_if_small(touched.distinct(), bounded_by=touched)
+        near = history.where(F.col("doc_id").between(lowest, highest))
+        return _net(near.join(wanted, (F.col("doc_id") == F.col("id")) & meant, "left_semi"))
+
     def _deltas(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         described = (F.col(name).cast("string").alias(name) for name in ("source", "lang"))
         tokens = F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens")
+        counts = counts.dropna(subset=["doc_id", "tokenizer_version"])
+        doc_id = F.col("doc_id").cast("bigint")
         new = (
-            counts.dropna(subset=["doc_id", "tokenizer_version"])
-            .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"), "tokenizer_version")
+            counts.groupBy(doc_id.alias("doc_id"), "tokenizer_version")
             .agg(F.max(F.struct(tokens, *described)).alias("best"))
             .select("doc_id", "tokenizer_version", "best.*", F.lit(1).alias("sign"))
         )
-        if not (batches := list(self.batches().values())):
+        if not self.batches():
             return new
-        history, key = self._read(batches, "deltas", _DELTAS), ["doc_id", "tokenizer_version"]
-        replaced = _net(matching_rows(history, counts.select(*key)))
-        removed = _net(matching_rows(history, deleted.select("doc_id")))
-        old = replaced.union(removed).distinct().withColumn("sign", F.lit(-1))
+        revised = counts.select(doc_id.alias("id"), F.col("tokenizer_version").alias("version"))
+        touched = revised.union(deleted.select(doc_id, F.lit(None)))
+        old = self._standing(touched).withColumn("sign", F.lit(-1))
         return _net(new.unionByName(old))
 
     def commit(
@@ -119,9 +133,10 @@ class TokenRollup:
             return False
         nothing = self._read([], "deltas", _DELTAS)
         counts = (nothing if counts is None else counts).select("doc_id", *GROUP, "tokens")
+        deleted = (nothing if deleted is None else deleted).select("doc_id")
         staged = f"{self.folder}/staged-{uuid.uuid4().hex}"
-        with files.computed_once(counts) as counted:
-            deltas = self._deltas(counted, nothing if deleted is None else deleted)
+        with files.computed_once(counts) as counted, files.computed_once(deleted) as leaving:
+            deltas = self._deltas(counted, leaving).sortWithinPartitions("doc_id")
             deltas = files.write_table(deltas, staged, "deltas")
         files.write_table(apply_deltas(self.totals(), deltas), staged, "totals")
         files.publish(self.spark, staged, f"{self.folder}/{name}")

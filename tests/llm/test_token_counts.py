@@ -8,6 +8,7 @@ from random import Random
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from runledger.llm.token_counts import TokenRollup, count_tokens
 from runledger.llm.vocabularies import Vocabulary
@@ -15,6 +16,7 @@ from runledger.sources import files
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support.compare import tuples
 from tests.support.rows import frame
+from tests.support.work import work_done
 
 COUNTS = "doc_id bigint, tokenizer_version string, source string, lang string, tokens bigint"
 
@@ -74,6 +76,22 @@ def test_totals_equal_a_recount_after_every_batch(spark, output):
     assert [set(tuples(reopened.totals(batch))) for batch in reopened.batches()] == history
 
 
+def test_a_batch_reads_only_the_history_around_its_ids(spark, output):
+    def counts(first, last, tokens):
+        fixed = {"tokenizer_version": "a", "source": "web", "lang": "en", "tokens": tokens}
+        ids = spark.range(first, last).toDF("doc_id")
+        return ids.withColumns({name: F.lit(value) for name, value in fixed.items()})
+
+    rollup, stored = TokenRollup(spark, output), 2_000_000
+    rollup.commit("first", counts(0, stored, 1))
+    with work_done(spark) as appended:
+        rollup.commit("appended", counts(stored, stored + 10, 1))
+    with work_done(spark) as revised:
+        rollup.commit("revised", counts(500, 510, 3), counts(510, 515, 0))
+    assert tuples(rollup.totals()) == [("web", "en", "a", stored + 5, stored + 25)]
+    assert appended.rows_read < 1000 and revised.rows_read < stored / 5
+
+
 def test_a_batch_counts_once_whether_it_is_replayed_or_failed_first(spark, output, monkeypatch):
     def refuse(*_):
         raise OSError("made-up disk failure")
