@@ -25,6 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the lowest id of each class of documents with close SimHash fingerprints.
 
     Null and blank texts are one class, a repeated row stays once, and rows without an id all stay.
+    Rows that share an id are each judged by their own text.
     """
     return simhash.drop_near_duplicates(docs)
 
