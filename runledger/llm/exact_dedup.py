@@ -185,7 +185,11 @@ class DedupIndex:
         return replace(self, members=members, contents=contents, filters=filters)
 
     def lookup(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and whether its ``text`` is ``known``, that is, equal to a live one."""
+        """``doc_id`` and whether its ``text`` is ``known``, that is, equal to a live one.
+
+        There is one row per input row. A null text is empty, and a row without an id is never
+        known, just as it is equal to no other document in ``groups``.
+        """
         arrivals = materialize(self._digested(documents).drop("content"))
         asked = arrivals.select("key").distinct()
         _, hits = self.filters.apply(CuckooFilter.contains, asked, self.members)

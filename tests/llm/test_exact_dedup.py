@@ -85,6 +85,15 @@ def test_an_empty_table_has_no_groups_and_a_null_id_stays(spark):
     assert tuples(groups, *GROUP) == [(1, 1, 1, True), (None, None, 1, True)]
 
 
+def test_rows_that_share_an_id_are_grouped_and_looked_up_by_their_own_texts(spark):
+    live = [(1, "a"), (5, "a"), (5, "b"), (8, "b"), (9, "")]
+    index = DedupIndex.empty(spark).insert(rows_of(spark, live))
+    assert tuples(index.groups(), *GROUP) == expected_groups(live)
+    asked = [(2, None), (3, "b"), (3, "b"), (3, "c"), (None, "a")]
+    expected = [(2, True), (3, False), (3, True), (3, True), (None, False)]
+    assert tuples(index.lookup(rows_of(spark, asked))) == expected
+
+
 def test_a_key_that_hit_by_chance_gets_a_mark_of_its_own(spark):
     distinct = spark.range(150_000).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
     assert marks(DedupIndex.empty(spark).insert(distinct).filters) == 150_000
