@@ -27,6 +27,8 @@ K1, B = 1.2, 0.75
 
 # A piece has at most this many terms. Passages are twice as long and start this far apart.
 PIECE_TERMS = 64
+# Neighboring pieces share this many terms, so that no border halves the score of a short excerpt.
+SHARED_TERMS = 16
 FEWEST_ITEM_WORDS = 4
 
 
@@ -49,6 +51,13 @@ def folded_words(texts: pa.Array) -> pa.ListArray:
     )
 
 
+def _merged_spans(starts: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """The stretches that spans of one length cover from these starts, cut off below 0."""
+    ordered = np.unique(starts)
+    for touching in np.split(ordered, np.flatnonzero(np.diff(ordered) > length) + 1):
+        yield max(touching[0], 0), touching[-1] + length
+
+
 class IndexShard:
     """The postings and words of some of the items, as the tasks that search them hold them."""
 
@@ -102,10 +111,8 @@ class IndexShard:
         for (row, item), found in hits.items():
             start, middle, end = self.starts[item], self.answer_starts[item], self.starts[item + 1]
             text, margin = words[starts[row] : starts[row + 1]], end - start
-            near = np.zeros(len(text) + 1, bool)
-            for _, place in found:
-                near[max(place - margin, 0) : min(place + 2 * PIECE_TERMS + margin, len(text))] = 1
-            spans = np.flatnonzero(np.diff(near, prepend=False)).reshape(-1, 2)
+            lows = [place - margin for _, place in found]
+            spans = _merged_spans(lows, 2 * (PIECE_TERMS + margin))
             yield Retrieved(
                 row,
                 self.item_ids[item],
@@ -119,13 +126,15 @@ class IndexShard:
 def _postings(items: DataFrame, term_words: int, pieces: int, terms: int) -> DataFrame:
     """Each term's BM25 weight in each piece, as a share of the piece's ``total`` against itself."""
     place, piece = F.col("place"), Window.partitionBy("item", "piece")
+    start, next_start = (
+        F.floor(number * (F.col("terms") - SHARED_TERMS) / F.col("pieces"))
+        for number in (F.col("piece"), F.col("piece") + 1)
+    )
+    term = F.array_join(F.slice("words", place.cast("int") + 1, term_words), " ")
     counts = materialize(
-        items.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("terms") - 1)))
-        .groupBy(
-            "item",
-            F.floor(place * F.col("pieces") / F.col("terms")).alias("piece"),
-            F.array_join(F.slice("words", place + 1, term_words), " ").alias("term"),
-        )
+        items.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumn("place", F.explode(F.sequence(start, next_start + SHARED_TERMS - 1)))
+        .groupBy("item", "piece", term.alias("term"))
         .agg(F.count("*").alias("frequency"), F.min(place).alias("place"))
         .withColumn("length", F.sum("frequency").over(piece))
     )
@@ -157,6 +166,7 @@ def build_index(
         map_texts(spark, folded_words, "array<string>", part).alias(part)
         for part in ("question", "answer")
     )
+    strides = F.ceil((F.col("terms") - SHARED_TERMS) / (PIECE_TERMS - SHARED_TERMS))
     worded = materialize(
         items.select(F.col("item_id").cast("bigint"), question, answer)
         .select(
@@ -168,9 +178,10 @@ def build_index(
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "question_words", "words"))
         .withColumn("terms", F.size("words") - term_words + 1)
-        .withColumn("pieces", F.ceil(F.col("terms") / PIECE_TERMS))
+        .withColumn("pieces", F.greatest(strides, F.lit(1)))
     )
-    pieces, terms = worded.agg(F.sum("pieces"), F.sum("terms")).first()
+    indexed = F.col("terms") + (F.col("pieces") - 1) * SHARED_TERMS
+    pieces, terms = worded.agg(F.sum("pieces"), F.sum(indexed)).first()
     if not pieces:
         return []
     postings = materialize(_postings(worded, term_words, pieces, terms))

@@ -47,7 +47,7 @@ class LeakRules:
     overlap of a question or answer is the share of its words that the text repeats in runs of
     ``run_words``. A part is present from ``min_overlap`` on. An item has leaked if its present
     parts make up ``min_words`` words (or all of a shorter item), or if ``excerpt_words`` of its
-    words in a row are repeated.
+    words in a row are repeated, be it across the border between question and answer.
     """
 
     min_score: float = 0.1
@@ -69,6 +69,10 @@ class LeakRules:
                 repeated[start : start + length] = True
         return repeated
 
+    def _has_excerpt(self, item: list[int], surroundings: list[list[int]]) -> bool:
+        stretches = groupby(self._repeated(item, surroundings).tolist())
+        return any(sum(stretch) >= self.excerpt_words for _, stretch in stretches)
+
     def verify(self, found: Retrieved) -> dict:
         """The overlaps of a retrieved item, and which of its parts leaked, if any."""
         surroundings = [words.tolist() for words in found.surroundings]
@@ -76,13 +80,13 @@ class LeakRules:
             "question": self._repeated(found.question, surroundings),
             "answer": self._repeated(found.answer, surroundings),
         }
-        whole = np.concatenate(list(parts.values()))
+        whole = found.question + found.answer
         overlaps = {name: float(part.mean()) for name, part in parts.items() if len(part)}
         present = [name for name, overlap in overlaps.items() if overlap >= self.min_overlap]
         leak = None
         if sum(parts[name].sum() for name in present) >= min(self.min_words, len(whole)):
             leak = "_and_".join(present)
-        elif any(sum(stretch) >= self.excerpt_words for _, stretch in groupby(whole.tolist())):
+        elif self._has_excerpt(whole, surroundings):
             leak = "excerpt"
         return {
             "score": round(found.score, 6),

@@ -108,6 +108,22 @@ def test_a_copy_is_found_at_every_offset_and_at_the_end_of_a_very_long_text(spar
     assert list(leaks(documents(spark, texts), index).values()) == [[(7, "question")]] * len(texts)
 
 
+def test_the_shortest_excerpt_is_found_wherever_it_lies_in_a_long_item(spark):
+    words = prose(200, 10 * PIECE_TERMS + 2).split()
+    index = build_index(frame(spark, ITEMS, [(30, " ".join(words), None)]))
+    texts = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    found = leaks(documents(spark, texts), index)
+    assert [start for start, leaked in found.items() if leaked != [(30, "excerpt")]] == []
+
+
+def test_an_excerpt_may_run_from_the_question_into_the_answer(spark):
+    words = prose(400, 60).split()
+    index = build_index(frame(spark, ITEMS, [(1, " ".join(words[:30]), " ".join(words[30:]))]))
+    texts = [" ".join(words[n : n + length]) for length in (13, 12) for n in range(17, 31)]
+    found = leaks(documents(spark, texts), index)
+    assert list(found.values()) == [[(1, "excerpt")]] * 14 + [[]] * 14
+
+
 def test_an_item_split_over_two_documents_is_in_neither(spark, index):
     words = QUESTIONS[8].split()
     halves = [" ".join(words[:12]), " ".join(words[12:24])]
