@@ -21,6 +21,7 @@ from runledger.llm.corpus import constant, uniform
 from runledger.sources.files import materialize
 
 _STEPS_PER_CHECKPOINT = 12
+_MOST_MARGIN = 0.05
 
 _log = logging.getLogger(__name__)
 
@@ -60,6 +61,19 @@ def tempered(supply: Mapping[str, float], exponent: float, total: float = 1.0) -
     return {domain: total * power / sum(powers.values()) for domain, power in powers.items()}
 
 
+def _default_budget(
+    supply: Mapping[str, float], shares: Mapping[str, float], max_rate: float
+) -> float:
+    """The corpus's size, or somewhat less than the scarcest domain allows.
+
+    A domain cannot give all it has while others are thinned out, as documents belong to several.
+    The margin for that shrinks with the thinning, down to none for a corpus that is on target.
+    """
+    corpus = sum(supply.values())
+    allowed = min((supply[name] / share for name, share in shares.items()), default=corpus)
+    return min(corpus, max_rate * (allowed - min(_MOST_MARGIN * allowed, corpus - allowed)))
+
+
 def _wanted_tokens(
     supply: Mapping[str, float], weights: Mapping[str, float], budget: float | None, max_rate: float
 ) -> dict[str, float]:
@@ -69,8 +83,7 @@ def _wanted_tokens(
     if lacking := [name for name, weight in weights.items() if weight and name not in shares]:
         _log.warning("no document supplies %s; the other weights are scaled up", lacking)
     if budget is None:
-        limits = [0.95 * max_rate * supply[name] / share for name, share in shares.items()]
-        budget = min([sum(supply.values()), *limits])
+        budget = _default_budget(supply, shares, max_rate)
     return {name: budget * shares.get(name, 0) for name in supply}
 
 
@@ -94,7 +107,7 @@ def fit_rates(
     """Fit a rate to each row of ``doc_id``, ``tokens`` and ``posteriors``, a stored table.
 
     ``budget`` is the number of tokens to draw. By default it is that of the corpus, or less if a
-    domain would otherwise need over 95% of what it can give at ``max_rate``. A domain without a
+    domain would otherwise need nearly all that it can give at ``max_rate``. A domain without a
     weight is wanted not at all, and weights of domains without supply are passed over with a
     warning. Fitting ends when every total is within ``tolerance`` of the budget from its target.
     Targets that cannot be met give the closest mixture, a warning and a ``gap`` above that.

@@ -48,6 +48,14 @@ def test_expected_domain_tokens_meet_their_targets(memberships):
     assert (rates_of(reachable) * TOKENS) @ POSTERIORS == pytest.approx([20_000] * 3, abs=6)
 
 
+@pytest.mark.parametrize("lift, least_kept", [(1.0, 1.0), (1.01, 0.98)])
+def test_a_corpus_at_or_near_its_targets_is_hardly_thinned_out(memberships, lift, least_kept):
+    weights = dict(zip(DOMAINS, (TOKENS @ POSTERIORS * [1, 1, lift]).tolist()))
+    mixture = fit_rates(memberships, DOMAINS, weights, max_rate=1)
+    assert mixture.gap <= 1e-4
+    assert rates_of(mixture) @ TOKENS / TOKENS.sum() >= least_kept - 1e-8
+
+
 def test_targets_out_of_reach_give_the_least_squares_optimum(memberships, caplog):
     mixture = fit_rates(memberships, DOMAINS, {"talk": 1}, budget=90_000, max_rate=2)
     supply, wanted, rates = TOKENS @ POSTERIORS, np.array([0, 0, 90_000]), np.ones(600)
