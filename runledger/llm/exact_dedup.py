@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from runledger.llm.corpus import WHITE_SPACE, or_empty
 from runledger.llm.cuckoo import CuckooFilter, FilterTable
+from runledger.operators.dedup import first_per
 from runledger.operators.joins import join_salted, shuffle_partitions
 from runledger.session import small_table
 from runledger.sources.files import materialize
@@ -132,6 +133,15 @@ class DedupIndex:
         )
         return arrivals.join(equal, ["doc_id", "key"], "left")
 
+    def _new_contents(self, documents: DataFrame, verified: DataFrame) -> DataFrame:
+        """Each text that is not stored yet, once, even if its row repeats or its id has others."""
+        is_first = F.col("stored_id").isNull() & (F.col("doc_id") == F.col("content_id"))
+        row = ["doc_id", "key"]
+        firsts = self._digested(documents).join(verified.where(is_first), row, "left_semi")
+        return first_per(firsts, row, "length").select(
+            "key", F.col("doc_id").alias("content_id"), "content", _bucket()
+        )
+
     def _filters_for(self, keys: int) -> FilterTable:
         """The filters, dealt into more shards if so many keys would be too many for a task."""
         needed = max(math.ceil(keys / KEYS_PER_FILTER), shuffle_partitions(self.members))
@@ -164,11 +174,8 @@ class DedupIndex:
             held = members.select("key").distinct().join(mistaken, "key", "left_anti")
             filters, _ = filters.apply(CuckooFilter.add, mistaken, held)
 
-        is_first = F.col("stored_id").isNull() & (F.col("doc_id") == F.col("content_id"))
-        contents = index._fetched(documents, verified.where(is_first)).select(
-            "key", F.col("doc_id").alias("content_id"), "content", _bucket()
-        )
-        return DedupIndex(members, index.contents.unionByName(contents), filters, self.digest_of)
+        contents = index.contents.unionByName(index._new_contents(documents, verified))
+        return DedupIndex(members, contents, filters, self.digest_of)
 
     def delete(self, documents: DataFrame) -> "DedupIndex":
         """Remove each live ``doc_id``. A text and its digest go with their last document."""

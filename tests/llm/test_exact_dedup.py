@@ -114,3 +114,16 @@ def test_inserts_and_deletes_stay_exact_even_if_digests_collide(spark, output):
     assert marks(index.filters) == 1
     known = index.lookup(documents(spark, ["apple", "apricot", "almond", "berry", "cherry"]))
     assert [row[1] for row in tuples(known)] == [True, True, False, False, False]
+
+
+def test_repeated_rows_and_shared_ids_store_each_text_once(spark):
+    def load(*rows):
+        return frame(spark, "doc_id bigint, text string", rows)
+
+    index = DedupIndex.empty(spark).insert(load((20, "a")))
+    index = index.insert(load((9, "a"), (9, "b"), (9, "b"))).insert(load((30, "a")))
+    assert tuples(index.groups(), "doc_id", "group_size") == [
+        *[(9, 2), (9, 2)],
+        *[(9, 3), (20, 3), (30, 3)],
+    ]
+    assert tuples(index.contents, "content_id", "content") == [(9, "b"), (20, "a")]
