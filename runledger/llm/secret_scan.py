@@ -20,10 +20,12 @@ CONTEXT_CHARS = 40
 SHORTEST_WORD, LONGEST_WORD = 3, 8
 
 # A candidate is a long run of key characters with a digit or an inner capital in it, or any value
-# of some length that is assigned to a name or stands as the password in an address.
+# of some length that is assigned to a name or stands as the password in an address. In quotes it
+# may hold any sign but those that assign, which leaves the parts of an address to the other rules.
 _LONG_RUN = r"(?=[\w+/-]{16})(?=.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}"
 _ASSIGNED = r"""(?<=[=:][ \t]?["']?)(?!//)[\w!#$%&*+/.?^~-]{8,}+={0,2}"""
-CANDIDATE = rf"(?<![\w+/-])(?:{_ASSIGNED}|{_LONG_RUN})"
+_QUOTED = r"""(?<=["'])(?<=(?:[=:]|=>)[ \t]{0,24}.)[^\s"'=:]{8,}+={0,2}(?=["'])"""
+CANDIDATE = rf"(?<![\w+/-])(?:{_QUOTED}|{_ASSIGNED}|{_LONG_RUN})"
 
 # Words that tend to name a secret, a harmless identifier, or a stand-in for a real value.
 SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"

@@ -88,6 +88,17 @@ def test_candidates_are_located_exactly(spark):
     assert [text[start : start + len(value)] for start, value in found] == values
 
 
+def test_a_quoted_value_may_hold_any_sign_and_stand_far_from_its_name(spark):
+    cases = {
+        'password = "P@ssw0rd(1)"': "P@ssw0rd(1)",
+        "'pwd' => 'hunter2!x',": "hunter2!x",
+        'secret:         "one{two},3"': "one{two},3",
+        'url = "db://bob:hunter2!x@host"': "hunter2!x",
+    }
+    rows = documents(spark, [*cases, 'they said "wonderful"', 'title = "so it goes"'])
+    assert tuples(find_candidates(rows), "doc_id", "value") == list(enumerate(cases.values()))
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text_are_scanned(spark, scanner):
     secret = f' token = "{Random(2).randbytes(20).hex()}"'
     texts = [None, "", "plain words", prose(0, 300_000) + secret, "A1" * 100_000, secret * 300]
