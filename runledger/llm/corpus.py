@@ -1,18 +1,30 @@
-"""The tables of a corpus folder, and small expressions that several operators share."""
+"""The folders of a corpus or a model, and small expressions that several operators share."""
 
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.sources import files
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``benchmark``, ``labels`` or ``conversations`` from a corpus folder."""
+    """Read a table, such as ``documents`` or ``benchmark``, from a corpus or model folder."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def save_model(spark: SparkSession, folder: str, fields: dict) -> None:
+    """Write a model's plain values. Do so after its tables, so that half a model never loads."""
+    files.write_new(spark, f"{folder}/model.json", json.dumps(fields).encode())
+
+
+def load_model(spark: SparkSession, folder: str) -> dict:
+    """The values that ``save_model`` wrote."""
+    return json.loads(files.read_text(spark, f"{folder}/model.json"))
+
+
 def or_empty(name: str) -> Column:
     """A text column in which null has become the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -3,11 +3,11 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm.corpus import WHITE_SPACE, or_empty
-from runledger.sources.files import materialize
+from runledger.llm.corpus import WHITE_SPACE, load_model, or_empty, read_table, save_model
+from runledger.sources.files import materialize, write_table
 
 # The model has at most FEATURES rows of MOST_DOMAINS numbers, 32 MB, and so can be broadcast.
 FEATURES = 1 << 16
@@ -31,6 +31,17 @@ class DomainClassifier:
     priors: tuple[float, ...]
     ratios: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "DomainClassifier":
+        """The classifier that ``save`` wrote."""
+        saved, ratios = load_model(spark, folder), read_table(spark, folder, "ratios")
+        return cls(tuple(saved["domains"]), tuple(saved["priors"]), ratios)
+
+    def save(self, folder: str) -> None:
+        """Write the classifier to a new folder."""
+        spark = write_table(self.ratios, folder, "ratios").sparkSession
+        save_model(spark, folder, {"domains": self.domains, "priors": self.priors})
+
     def memberships(self, documents: DataFrame, evidence_words: int = 8) -> DataFrame:
         """``doc_id``, its ``tokens`` (words) and ``posteriors``, in the order of ``domains``.
 

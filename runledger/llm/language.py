@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.byte_net import PADDING, WINDOW_BYTES, ByteNet
-from runledger.llm.corpus import constant, lowest_hashes, uniform
+from runledger.llm.corpus import constant, load_model, lowest_hashes, save_model, uniform
 from runledger.llm.texts import as_bytes, map_texts
 
 UNDETERMINED = "und"
@@ -45,6 +45,18 @@ class LanguageModel:
     languages: tuple[str, ...]
     net: ByteNet
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        saved = load_model(spark, folder)
+        *banks, weights, bias = (np.array(values, np.float32) for values in saved["parameters"])
+        return cls(tuple(saved["languages"]), ByteNet(banks, weights, bias))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, to apply it later to corpora without labels."""
+        parameters = [values.tolist() for values in self.net.parameters]
+        save_model(spark, folder, {"languages": self.languages, "parameters": parameters})
+
     def _classify(self, texts: pa.Array) -> pa.Array:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

@@ -6,15 +6,15 @@ trained on labelled findings then scores it. Only built-in functions run, and no
 candidate's value.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.corpus import bounded_sample, or_empty
+from runledger.llm.corpus import bounded_sample, load_model, or_empty, read_table, save_model
 from runledger.llm.forest import Forest, grow_forest
 from runledger.operators.joins import join_salted
-from runledger.sources.files import computed_once, materialize
+from runledger.sources.files import computed_once, materialize, write_table
 
 CONTEXT_CHARS = 40
 SHORTEST_WORD, LONGEST_WORD = 3, 8
@@ -175,6 +175,16 @@ class SecretScanner:
             examples = _with_features(sample, words).select("example", "features", "label")
             return cls(grow_forest(materialize(examples), **forest), words)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretScanner":
+        """The scanner that ``save`` wrote."""
+        return cls(Forest(**load_model(spark, folder)), read_table(spark, folder, "dictionary"))
+
+    def save(self, folder: str) -> None:
+        """Write the forest and its dictionary, but none of the findings, to a new folder."""
+        spark = write_table(self.dictionary, folder, "dictionary").sparkSession
+        save_model(spark, folder, asdict(self.forest))
+
     def scan(self, documents: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
         """Every candidate anywhere in a ``text``, with its ``probability`` and ``is_secret``.
 

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from runledger.llm.byte_net import WINDOW_BYTES, ByteNet
-from runledger.llm.language import identify_languages, keep_languages, train_language_model
+from runledger.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_languages,
+    train_language_model,
+)
 from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support.compare import tuples
 from tests.support.rows import frame
@@ -40,6 +45,15 @@ def test_gradients_agree_with_finite_differences():
         values -= nudge
 
 
+def test_a_saved_model_predicts_alike_and_is_never_overwritten(spark, model, output):
+    rows = documents(spark, ["kal nom", "жи lak ris", None])
+    model.save(spark, output)
+    loaded = LanguageModel.load(spark, output)
+    assert tuples(identify_languages(rows, loaded)) == tuples(identify_languages(rows, model))
+    with pytest.raises(FileExistsError):
+        model.save(spark, output)
+
+
 def test_unseen_texts_are_told_apart_by_their_text_alone(spark, model):
     truth = list(SYLLABLES) * 40
     texts = [prose(500 + n, 3 + n, SYLLABLES[lang]) for n, lang in enumerate(truth)]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from runledger.llm.domains import train_domain_classifier
+from runledger.llm.domains import DomainClassifier, train_domain_classifier
 from runledger.llm.mixing import draw_mixture, fit_rates, tempered
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support.compare import tuples
@@ -37,6 +37,15 @@ def test_posteriors_are_sure_of_pure_texts_and_soft_for_mixed_or_empty_ones(spar
     assert np.array(posteriors) == pytest.approx(np.array(expected), abs=0.01)
 
 
+def test_a_saved_classifier_gives_the_same_posteriors(spark, output):
+    labelled = frame(spark, "domain string, text string", SYLLABLES.items())
+    classifier, rows = train_domain_classifier(labelled), documents(spark, ["if ka do", None])
+    classifier.save(output)
+    loaded = DomainClassifier.load(spark, output)
+    assert loaded.domains == DOMAINS
+    assert tuples(loaded.memberships(rows)) == tuples(classifier.memberships(rows))
+
+
 def test_expected_domain_tokens_meet_their_targets(memberships):
     mixture = fit_rates(memberships, DOMAINS, {"code": 2, "news": 1, "talk": 2, "absent": 1})
     rates, wanted = rates_of(mixture), TOKENS.sum() * np.array([0.4, 0.2, 0.4])

@@ -79,6 +79,12 @@ def test_held_out_secrets_stay_and_their_look_alikes_go(spark, scanner):
     assert not re.search("Python|Arrow", scan._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_saved_scanner_gives_the_same_probabilities(spark, scanner, output):
+    rows = documents(spark, ["".join(row[1:4]) for row in findings(3, 20)])
+    scanner.save(output)
+    assert tuples(SecretScanner.load(spark, output).scan(rows)) == tuples(scanner.scan(rows))
+
+
 def test_candidates_are_located_exactly(spark):
     values = ["a1" * 8, "a1" * 8, "hunter2!x", "Zm9v/YmFy+Zm9vYmFy=="]
     text = "é😀 {} {}\nsee db://bob:{}@host, {} ".format(*values)
