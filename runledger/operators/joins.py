@@ -94,6 +94,11 @@ def with_pushed_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows if len(values) > MOST_PUSHED_KEYS else rows.where(F.col(name).isin(values))
 
 
+def looked_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``matching_rows`` of a stored table, which skips pages if the keys are few."""
+    return matching_rows(with_pushed_keys(rows, keys), keys)
+
+
 def with_figures(groups: DataFrame, keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     """Left-join tables that have one row per key, where a null key is a group like any other."""
     aliases = {key: f"_{key}" for key in keys}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runledger.functions.events import is_terminal
 from runledger.operators import outside
 from runledger.operators.dedup import block_of
-from runledger.operators.joins import join_salted, matching_rows, with_pushed_keys
+from runledger.operators.joins import join_salted, looked_up
 from runledger.sources.batches import Batch, Written
 from runledger.sources.tables import Tables
 
@@ -60,8 +60,7 @@ def _completed(
 ) -> DataFrame:
     """The open rows and the ``missing`` ones, merged with the registry for those ``asked`` for."""
     rows = batch.open_rows(table).union(batch.closed_rows(table, missing))
-    registered = matching_rows(with_pushed_keys(registry, asked), asked)
-    return batch.keep(outside.with_registry(rows, registered)).rows
+    return batch.keep(outside.with_registry(rows, looked_up(registry, asked))).rows
 
 
 class WorkingSet(NamedTuple):

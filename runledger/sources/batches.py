@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from runledger import schemas
 from runledger.operators.dedup import first_per
-from runledger.operators.joins import matching_rows, with_pushed_keys
+from runledger.operators.joins import looked_up
 from runledger.sources import files
 
 # The threads of one application that write to the same root take turns.
@@ -104,7 +104,7 @@ class Snapshot:
         if outside:
             rows = rows.unionByName(outside(), allowMissingColumns=True)
         if matching is not None and (paths or outside):
-            rows = matching_rows(with_pushed_keys(rows, matching), matching)
+            rows = looked_up(rows, matching)
         if spec.key and len({path.rpartition("/")[0] for path in paths}) > 1:
             rows = first_per(rows, spec.key, F.desc("batch"))
         return rows.select(*spec.schema.names)

@@ -13,6 +13,7 @@ from runledger import schemas
 from runledger.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from runledger.operators import resolve
 from runledger.operators.dedup import MESSAGE_KEY, key_blocks
+from runledger.operators.joins import is_small, looked_up
 from runledger.operators.sessions import extend_sessions, session_pieces
 from runledger.operators.summaries import (
     HOST_SUMMARY_KEY,
@@ -22,6 +23,7 @@ from runledger.operators.summaries import (
 )
 from runledger.plans import views
 from runledger.plans.incremental import (
+    AWAITED_RUNS,
     IncrementalJob,
     hold_back,
     holding_tables,
@@ -29,6 +31,7 @@ from runledger.plans.incremental import (
     new_messages,
     with_released,
 )
+from runledger.plans.working_set import RUNS, job_ids
 from runledger.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
 from runledger.session import concurrently, small_table
 from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table
@@ -82,10 +85,24 @@ class EventMonitor(IncrementalJob):
             return resolve.with_outcome(needed).drop("diagnostic")
         return needed
 
+    def _registry_for(self, batch: Batch, rows: DataFrame) -> resolve.Registry:
+        """The registry. Of a large one, a small batch fetches just the runs and jobs it needs."""
+        version, named = self.tables.version(RUNS), rows.select("execution_run_id")
+        # An awaited run can only have appeared if the run table has changed.
+        if batch.notes.get("registry") != version:
+            named = named.union(batch.open_rows(AWAITED_RUNS))
+        batch.notes["registry"] = version
+        registry = views.registry(self.tables)
+        if is_small(registry.runs) or not is_small(named):
+            return registry
+        links = registry.runs.select("id", "unified_job_id")
+        runs = batch.keep(looked_up(links, named.toDF("id"))).rows
+        return registry._replace(runs=runs, jobs=looked_up(registry.jobs, job_ids(runs)))
+
     def update(self, batch: Batch, rows: DataFrame) -> None:
         messages, registry, applied = rows, None, key_blocks(rows)
         if self.needs_runs:
-            registry = views.registry(self.tables)
+            registry = self._registry_for(batch, rows)
             messages, awaited = concurrently(
                 self.spark,
                 lambda: with_released(batch, rows, registry.runs),
@@ -101,8 +118,13 @@ class EventMonitor(IncrementalJob):
         )
 
     def catch_up(self) -> None:
-        """Count the held events whose run has appeared, without waiting for another load."""
-        self.apply(self._no_messages)
+        """Count the held events whose run has appeared, without waiting for another load.
+
+        No Spark job runs unless the run table has changed.
+        """
+        seen = self.store.snapshot().notes.get("registry")
+        if self.needs_runs and seen != self.tables.version(RUNS):
+            self.apply(self._no_messages)
 
     def touched(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
         """The stored figures that have the key of a fresh one."""

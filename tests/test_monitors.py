@@ -9,6 +9,8 @@ from runledger.streaming import monitors
 from runledger.streaming.failure_links import FailureLogLinks, both_streams
 from tests.support.compare import tuples
 from tests.support.rows import TEMPLATE, at, chunk, event, frame, job, run, write_rows, write_tables
+from tests.support.settings import configured
+from tests.support.work import work_done
 
 
 @pytest.fixture
@@ -49,6 +51,22 @@ def test_events_that_come_before_their_run_are_counted_once(tables, tmp_path, ou
     assert set(tuples(monitor.read(), column)) == {(3,)}
 
 
+def test_a_large_run_table_is_read_once_and_not_at_all_while_idle(tables, tmp_path, output):
+    spark, others = tables.spark, [run(f"r{n}", n) for n in range(1, 50_000)]
+    write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, others)
+    monitor = monitors.HostSummaryMonitor(tables, output)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert after(monitor, result(1, 1, "failed", "late")) == []
+        with work_done(spark) as busy:
+            after(monitor, result(2, 1, "ok"))
+        with work_done(spark) as idle:
+            monitor.catch_up()
+        write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [*others, run("late")])
+        monitor.catch_up()
+    assert tuples(monitor.read(), "ok", "failed") == [(1, 1)]
+    assert busy.rows_read < 1.1 * len(others) and idle.jobs == 0
+
+
 def test_a_copy_counts_as_traffic_of_its_own_hour_and_a_minute_is_not_late(tables, output):
     monitor = monitors.ThroughputMonitor(tables, output)
     after(monitor, event(60, 1, "A", ts=at(0)), event(HOUR - 1, 2, "A", ts=at(HOUR - 61.5)))
