@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGE_KEY = ["execution_run_id", "seq"]
+BLOCK_KEY = ["execution_run_id", "block"]
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
 
+# A block with more messages than this is flooded with copies. So many are singled out at most.
+FLOOD_ROWS = 64 * BLOCK_SIZE
+MOST_LISTED_FLOODS = 512
+
 
 def first_per(rows: DataFrame, keys: Sequence[str | Column], *order: str | Column) -> DataFrame:
     """Keep the first row of each key in the given order.
@@ -45,6 +50,36 @@ def bit_of(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
 
 
+def with_block(messages: DataFrame) -> DataFrame:
+    """Add the ``block`` of each message's ``seq``. One without a number goes to block 0."""
+    return messages.withColumn("block", F.coalesce(block_of(F.col("seq")), F.lit(0)))
+
+
+def without_floods(messages: DataFrame) -> DataFrame:
+    """Reduce flooded blocks to their ``first_copies``, so that one task can hold any block.
+
+    This runs a job over the keys. While floods are few, no other message is shuffled.
+    """
+    block = F.xxhash64("execution_run_id", block_of(F.col("seq")))
+    sizes = messages.groupBy(block).count().where(F.col("count") > FLOOD_ROWS)
+    floods = [row[0] for row in sizes.take(MOST_LISTED_FLOODS + 1)]
+    if not floods:
+        return messages
+    if len(floods) > MOST_LISTED_FLOODS:
+        return first_copies(messages)
+    flooded = block.isin(floods)
+    return messages.where(~flooded).union(first_copies(messages.where(flooded)))
+
+
+def first_copies_by_block(messages: DataFrame) -> DataFrame:
+    """The ``first_copies``, ``with_block``, of messages that are ``without_floods``.
+
+    This suits wide rows. They are sorted only after the shuffle, in which a run's neighbors travel
+    together and compress well, and a join on ``BLOCK_KEY`` neither moves nor sorts them again.
+    """
+    return first_per(with_block(messages).repartition(*BLOCK_KEY), [*BLOCK_KEY, "seq"], "arrival")
+
+
 def key_blocks(messages: DataFrame) -> DataFrame:
     """The exact set of message keys, packed as one 64-bit mask per run and block of ``seq``.
 

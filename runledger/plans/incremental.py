@@ -52,7 +52,10 @@ class IncrementalJob(ABC):
         """Write what the prepared rows change."""
 
     def apply(self, messages: DataFrame) -> Any:
-        """Apply one load of messages, entirely or not at all."""
+        """Apply one load of messages, entirely or not at all.
+
+        The load is scanned several times, so ``materialize`` one that is costly to compute.
+        """
         return self.apply_prepared(self.prepare(messages))
 
     def apply_prepared(self, rows: DataFrame, name: str | None = None) -> Any:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Work:
     jobs: int = 0
     rows_read: int = 0
+    rows_shuffled: int = 0
     bytes_shuffled: int = 0
 
 
@@ -48,4 +49,5 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
             work.jobs += event["Event"] == "SparkListenerJobStart"
             if metrics := event.get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
+                work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

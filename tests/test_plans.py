@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.clocks import FixedClock
-from runledger.operators import resolve
+from runledger.operators import dedup, resolve
 from runledger.operators.dedup import first_copies
 from runledger.operators.joins import broadcast_if_small, join_salted
 from runledger.operators.ordered import SlicedOrder, balanced_slices
@@ -70,6 +70,16 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("listed", [0, dedup.MOST_LISTED_FLOODS])
+def test_a_flood_of_copies_never_gathers_in_its_block(spark, one_hot_run, monkeypatch, listed):
+    monkeypatch.setattr(dedup, "MOST_LISTED_FLOODS", listed)
+    flood = one_hot_run.withColumn("seq", F.least("seq", F.lit(200)))
+    with work_done(spark) as work:
+        firsts = tuples(dedup.first_copies_by_block(dedup.without_floods(flood)), "seq", "arrival")
+    assert sorted(firsts) == [(n, n) for n in range(201)]
+    assert work.rows_shuffled < 1000
+
+
 def test_run_state_reads_no_payload_and_sorts_no_events(spark, small_dir):
     plan = plan_of(events.run_state(spark, small_dir))
     assert not re.search("diagnostic|event_data|stdout_snippet", plan)
