@@ -41,7 +41,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
 ) -> DataFrame:
     """Join a lookup with few rows per key to rows among which one key may be very frequent.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.events import stored_payload, task_outcome
-from runledger.operators.dedup import distinct_messages
+from runledger.operators.dedup import BLOCK_KEY, bit_of, first_copies_by_block, with_block
 from runledger.operators.joins import (
     aggregate_apart,
     broadcast_if_small,
@@ -146,6 +146,37 @@ def resolve_hosts(events: DataFrame, messages: DataFrame, registry: Registry) ->
     )
 
 
+def hosts_per_block(messages: DataFrame) -> DataFrame:
+    """Per run and block of messages ``without_floods``: its lowest ``seq`` and its ``hosts``."""
+    blocks = with_block(messages).groupBy(*BLOCK_KEY)
+    return blocks.agg(F.min("seq").alias("seq"), F.collect_set("host").alias("hosts"))
+
+
+def resolve_blocks(named: DataFrame, seen_blocks: DataFrame, registry: Registry) -> DataFrame:
+    """``resolve_hosts`` for ``hosts_per_block``, which are far fewer than their events.
+
+    Each block of a known run gets its job, the ``host_names`` that match with their ``host_ids``,
+    and the ``bits`` of its keys that are among the ``seen_blocks``.
+    """
+    names = named.select(*BLOCK_KEY, "seq", F.explode_outer("hosts").alias("host"))
+    # Spark takes the exploded names to be as few as the blocks, and would broadcast them.
+    resolved = resolve_hosts(names.hint("merge"), names, registry).withColumn("known", F.lit(True))
+    match = F.when(F.col("host_id").isNotNull(), F.struct("host", "host_id"))
+    return (
+        resolved.unionByName(seen_blocks, allowMissingColumns=True)
+        .groupBy(*BLOCK_KEY)
+        .agg(
+            F.bool_or("known").alias("known"),
+            F.min("unified_job_id").alias("unified_job_id"),
+            F.bit_or("bits").alias("bits"),
+            F.collect_list(match).alias("matches"),
+        )
+        .where("known")
+        .withColumns({"host_names": F.col("matches.host"), "host_ids": F.col("matches.host_id")})
+        .drop("known", "matches")
+    )
+
+
 def with_outcome(messages: DataFrame) -> DataFrame:
     """Add the task ``outcome``. Do so before a shuffle, which can then leave the JSON behind."""
     return messages.withColumn("outcome", task_outcome(F.col("diagnostic")))
@@ -157,18 +188,24 @@ def with_stored_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("event_data", payload).drop("diagnostic")
 
 
-def event_log_rows(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """The log rows of ``events``, which are some of ``messages`` after ``resolve_hosts``.
+def event_log_rows(messages: DataFrame, blocks: DataFrame, *carried: str) -> DataFrame:
+    """The log rows of the unseen first copies among ``messages``, which are ``without_floods``.
 
-    Only the ids are taken from ``events``, so choosing and resolving them never carries a payload.
-    Payloads are shuffled once, by ``arrival``, on which no value is hot.
+    ``blocks`` come from ``resolve_blocks``, and hand on their ``carried`` columns. Events are
+    shuffled and sorted once, by run and block, on which no value is hot.
     """
-    chosen = events.select("arrival", "unified_job_id", "host_id")
     unreplaced_data = F.when(F.col("diagnostic").isNull(), F.col("event_data"))
-    whole = distinct_messages(messages.withColumn("event_data", unreplaced_data))
-    rows = whole.drop("unified_job_id").join(chosen.hint("merge"), "arrival")
+    events = first_copies_by_block(messages.withColumn("event_data", unreplaced_data))
+    is_unseen = F.coalesce(bit_of(F.col("seq")).bitwiseAND(F.col("bits")), F.lit(0)) == 0
+    place = F.array_position("host_names", F.col("host")).cast("int")
+    rows = (
+        events.drop("unified_job_id")
+        .join(blocks.hint("merge"), BLOCK_KEY)
+        .where(is_unseen)
+        .withColumn("host_id", F.get("host_ids", place - 1))
+    )
     shaped = with_stored_payload(with_outcome(rows)).withColumnRenamed("ts", "created_at")
-    return shaped.select(*schemas.STORED_EVENT_LOG.names)
+    return shaped.select(*schemas.STORED_EVENT_LOG.names, *carried)
 
 
 def chunk_index_rows(chunks: DataFrame) -> DataFrame:

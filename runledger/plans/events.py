@@ -9,11 +9,11 @@ from runledger import defaults, schemas
 from runledger.clocks import FixedClock
 from runledger.functions.times import instant
 from runledger.operators import lifecycle, outbox, resolve
-from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks, keys_per_run
+from runledger.operators.dedup import BLOCK_KEY, MESSAGE_KEY, first_copies, key_blocks, keys_per_run
 from runledger.operators.joins import with_counts
 from runledger.operators.summaries import host_summaries
 from runledger.plans import views
-from runledger.plans.incremental import hold_back, new_messages, record_keys
+from runledger.plans.incremental import hold_back, record_keys
 from runledger.plans.projection import EVENT_LOG, OUTBOX, Projection
 from runledger.plans.working_set import EVENT_KEYS
 from runledger.sources.files import materialize, output_folder, write_table
@@ -111,10 +111,11 @@ def job_event_log(spark: SparkSession, data_dir: str, *, output: str | None = No
     It lives in a folder of its own, because a projection takes logged events as applied.
     """
     projection = open_projection(spark, data_dir, f"{output_folder(spark, output)}/log_only")
-    messages, registry = projection.tables.event_stream, views.registry(projection.tables)
+    registry = views.registry(projection.tables)
     with projection.store.batch() as batch:
-        fresh = new_messages(batch, EVENT_KEYS, messages)
-        logged = projection.log_events(batch, fresh, messages, registry)
+        messages, named = projection.outline(batch, projection.tables.event_stream)
+        seen = batch.read(EVENT_KEYS, named.select(*BLOCK_KEY))
+        logged = projection.log_events(batch, messages, named, seen, registry)
         record_keys(batch, EVENT_KEYS, key_blocks(logged.rows))
     return projection.store.read(EVENT_LOG).select(*schemas.EVENT_LOG.names)
 

@@ -11,12 +11,11 @@ from runledger import schemas
 from runledger.clocks import Clock, SystemClock
 from runledger.operators import lifecycle, outbox, outside, resolve
 from runledger.operators.dedup import (
-    blocks_named,
-    first_copies,
+    BLOCK_KEY,
     key_blocks,
     keys_per_run,
     merged_blocks,
-    unseen,
+    without_floods,
 )
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, host_summaries
 from runledger.plans import views
@@ -106,21 +105,22 @@ class Projection(IncrementalJob):
     def update(self, batch: Batch, rows: DataFrame) -> Counters:
         version = self._registry_version()
         resync, batch.notes["registry"] = batch.notes.get("registry") != version, version
+        messages, named = self.outline(batch, rows)
         # An awaited run can only have appeared if the scheduler's tables have changed.
         awaited = batch.open_rows(AWAITED_RUNS)
-        blocks = blocks_named(rows).distinct().join(awaited, "execution_run_id", "left_anti")
+        blocks = named.select(*BLOCK_KEY).join(awaited, "execution_run_id", "left_anti")
         wanted = blocks.select("execution_run_id").union(awaited if resync else awaited.limit(0))
         state, seen = concurrently(
             self.spark,
             lambda: WorkingSet.load(batch, self.tables, wanted.toDF("id"), resync=resync),
             lambda: keys_seen(batch, blocks),
         )
-        messages = with_released(batch, rows, state.runs) if resync else rows
+        if resync and (with_held := with_released(batch, rows, state.runs)) is not rows:
+            messages, named = self.outline(batch, with_held)
 
         def project() -> Counters:
-            fresh = unseen(first_copies(messages), seen)
             registry = views.registry(self.tables)._replace(runs=state.runs, jobs=state.jobs)
-            logged = self.log_events(batch, fresh, messages, registry.mentioned_in(messages))
+            logged = self.log_events(batch, messages, named, seen, registry.mentioned_in(messages))
             if logged.count or resync:
                 return Counters(logged.count, self.derive_tables(batch, state, logged.rows))
             return Counters(0, dict.fromkeys(TERMINAL_STATES, 0))
@@ -129,12 +129,22 @@ class Projection(IncrementalJob):
         logger.info("projected %s", counters)
         return counters
 
+    def outline(self, batch: Batch, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows ``without_floods``, and their ``hosts_per_block``, on which lookups are made."""
+        messages = without_floods(rows)
+        return messages, batch.keep(resolve.hosts_per_block(messages)).rows
+
     def log_events(
-        self, batch: Batch, fresh: DataFrame, messages: DataFrame, registry: resolve.Registry
+        self,
+        batch: Batch,
+        messages: DataFrame,
+        named: DataFrame,
+        seen: DataFrame,
+        registry: resolve.Registry,
     ) -> Written:
-        """Append those of the ``fresh`` events among the messages whose run is known to the log."""
-        events = resolve.resolve_hosts(fresh, messages, registry)
-        return batch.write(EVENT_LOG, resolve.event_log_rows(events, messages))
+        """Log each event of an ``outline`` whose run is known and whose key is not ``seen``."""
+        blocks = resolve.resolve_blocks(named, seen, registry)
+        return batch.write(EVENT_LOG, resolve.event_log_rows(messages, blocks))
 
     def derive_tables(self, batch: Batch, state: WorkingSet, logged: DataFrame) -> dict[str, int]:
         """Let the newly logged events, and only these, take effect. Returns the endings."""

@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from runledger import defaults, schemas
 from runledger.functions.events import is_terminal
 from runledger.functions.times import instant
 from runledger.operators import resolve
-from runledger.operators.dedup import MESSAGE_KEY, first_copies, key_blocks, unseen
+from runledger.operators.dedup import block_of, first_copies, key_blocks, unseen, without_floods
 from runledger.operators.joins import join_salted
 from runledger.plans import views
 from runledger.session import concurrently, small_table
@@ -37,13 +37,20 @@ class Purged(NamedTuple):
     rows_kept: int
 
 
-def _inherit(children: DataFrame, parents: DataFrame, link: str, spread_by: str) -> DataFrame:
+def _inherit(
+    children: DataFrame, parents: DataFrame, link: str, spread_by: str | Column
+) -> DataFrame:
     """Give rows their parent's ``expired``. A hot parent's rows are spread over many tasks."""
     expired = parents.where("expired").select(F.col("id").alias(link), "expired")
     marked = join_salted(children, expired, [link], spread_by, "left")
     return marked.select(*children.columns, "expired")
 
 
+def _inherit_from_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Spreading by blocks of ``seq`` copies a run once per block, and not once per row."""
+    return _inherit(rows, runs, "execution_run_id", block_of(F.col("seq")))
+
+
 def mark_expired(history: History, retain_from: datetime) -> History:
     """Flag as ``expired`` the jobs that ended before ``retain_from``, and all rows below them."""
     ended_early = is_terminal(F.col("status")) & (F.col("finished_at") < instant(retain_from))
@@ -52,8 +59,8 @@ def mark_expired(history: History, retain_from: datetime) -> History:
     return History(
         jobs,
         runs,
-        _inherit(history.job_events, runs, "execution_run_id", "seq"),
-        _inherit(history.job_output_chunks, runs, "execution_run_id", "seq"),
+        _inherit_from_run(history.job_events, runs),
+        _inherit_from_run(history.job_output_chunks, runs),
     )
 
 
@@ -91,16 +98,15 @@ def stored_history(tables: Tables) -> History:
 def with_archived_streams(marked: History, stored: History, tables: Tables) -> History:
     """Add the archived messages that are not ``stored`` yet to a marked history.
 
-    Expiry is decided on the events' keys. Payloads are joined, by arrival, only to those that stay.
+    Jobs, hosts and expiry are looked up per block of events, so the events are shuffled only once.
     """
-    runs, expired = marked.execution_runs, F.col("expired").eqNullSafe(True)
-    unlogged = unseen(views.hosted_events(tables), key_blocks(stored.job_events))
-    keys = materialize(unlogged.select("arrival", *MESSAGE_KEY, "unified_job_id", "host_id"))
-    events = _inherit(keys, runs, "execution_run_id", "seq")
-    staying = resolve.event_log_rows(events.where(~expired), tables.event_stream)
-    log = staying.unionByName(events.where(expired), allowMissingColumns=True)
+    runs, messages = marked.execution_runs, without_floods(tables.event_stream)
+    named, logged = materialize(resolve.hosts_per_block(messages)), key_blocks(stored.job_events)
+    resolved = materialize(resolve.resolve_blocks(named, logged, views.registry(tables)))
+    blocks = _inherit(resolved, runs, "execution_run_id", "block")
+    log = resolve.event_log_rows(messages, blocks, "expired")
     pointers = unseen(first_copies(tables.chunk_stream), key_blocks(stored.job_output_chunks))
-    index = _inherit(resolve.chunk_index_rows(pointers), runs, "execution_run_id", "seq")
+    index = _inherit_from_run(resolve.chunk_index_rows(pointers), runs)
     return marked._replace(
         job_events=marked.job_events.union(log.select(*marked.job_events.columns)),
         job_output_chunks=marked.job_output_chunks.union(index),

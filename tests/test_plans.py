@@ -134,6 +134,30 @@ def test_a_purge_shuffles_the_payloads_of_a_hot_run_once_and_evenly(spark, tmp_p
     assert max(tuples(per_task.count(), "count"))[0] < 0.3 * count
 
 
+@pytest.mark.parametrize("query", [purge_finished_jobs, events.job_event_log])
+def test_events_are_shuffled_once_although_no_lookup_is_broadcast(spark, tmp_path, output, query):
+    runs, count, hosts = 100, 6000, ["web", "db", "gone", None]
+    messages = [
+        event(n, n // runs, "TASK_OK", f"r{n % runs}", host=hosts[n // runs % 4])
+        for n in range(count)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        unified_jobs=[job(1), job(2, status="failed", finished_at=at(0))],
+        execution_runs=[run("old", 2), *(run(f"r{n}") for n in range(runs))],
+        job_templates=[TEMPLATE],
+        hosts=[{"id": n, "inventory_id": 3, "name": hosts[n]} for n in range(2)],
+        job_event_stream=[event(count, 2, "TASK_OK", host="web"), *messages],
+    )
+    with configured(spark, AS_IF_LARGE), work_done(spark) as work:
+        log = query(spark, data_dir, output=output)
+    assert work.rows_shuffled < 1.6 * count
+    if query is purge_finished_jobs:
+        log = spark.read.parquet(f"{output}/job_events.parquet")
+    per_host = dict(tuples(log.groupBy("host_id").count()))
+    assert per_host == {0: count // 4, 1: count // 4, None: count // 2}
+
+
 def test_a_small_batch_on_open_runs_reads_no_more_with_ten_times_the_history(spark, tmp_path):
     def rows_read(finished_runs):
         result = {"host": "web", "diagnostic": '{"outcome":"ok"}'}
