@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 # So many keys at most are collected to be pushed into a scan.
 MOST_PUSHED_KEYS = 512
 
+# Ids and keys take about so many times more room as rows than their share of a Parquet file.
+KEY_EXPANSION = 8
 
-def is_small(rows: DataFrame) -> bool:
+ROWS_PER_SALT = 1 << 10
+
+
+def is_small(rows: DataFrame, expansion: int = 1) -> bool:
     """Whether the rows fit the session's broadcast threshold, by file size. Runs no job."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return expansion * int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffled_if_large(lookup: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting a lookup that fits the threshold only while it is packed.
+
+    A broadcast first gathers all its rows in one process, and a stream repeats it in every batch.
+    """
+    return lookup if is_small(lookup, KEY_EXPANSION) else lookup.hint("merge")
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame) -> DataFrame:
@@ -72,6 +85,24 @@ def busiest_values(rows: DataFrame, name: str, rows_per_salt: int) -> DataFrame:
     return F.broadcast(busiest.select(name, salts.alias("salts")))
 
 
+def with_state(rows: DataFrame, state: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``state``, with one row per key, to rows of which most keys have only a few.
+
+    Unless the state is small even when unpacked, each side is shuffled once. Only the rows of the
+    ``busiest_values`` are spread over several tasks, by the column ``spread_by``.
+    """
+    if is_small(state, KEY_EXPANSION):
+        return rows.join(F.broadcast(state), key, "left")
+    busy, salts = busiest_values(rows, key, ROWS_PER_SALT), F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(busy, key, "left").withColumn("_salt", salt).drop("salts")
+
+    copies = salted(state, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.pmod(F.hash(spread_by), salts))
+    return spread.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def matching_rows(
     rows: DataFrame, keys: DataFrame, bounded_by: DataFrame | None = None
 ) -> DataFrame:

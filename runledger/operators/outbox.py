@@ -11,7 +11,13 @@ from runledger.functions.deliveries import idempotency_key, occurrence_id, run_o
 from runledger.functions.json_text import integer_member
 from runledger.functions.times import Instant, instant
 from runledger.operators.dedup import first_per
-from runledger.operators.joins import is_small, matching_rows, with_pushed_keys
+from runledger.operators.joins import (
+    KEY_EXPANSION,
+    is_small,
+    matching_rows,
+    shuffled_if_large,
+    with_pushed_keys,
+)
 from runledger.vocabulary import MAX_ATTEMPTS, SUBJECT_NAME_LENGTH
 
 # Ids above this one are issued here alone, so no other producer's counter can run into them. They
@@ -144,9 +150,9 @@ def unqueued_notices(
     """
     notices = identify(match_policies(notifiable(transitions), jobs, subscribed))
     queued = outbox.select("idempotency_key")
-    if is_small(transitions) and not is_small(queued):
+    if is_small(transitions) and not is_small(queued, KEY_EXPANSION):
         queued = matching_rows(queued, notices.select("idempotency_key"), bounded_by=transitions)
-    return notices.join(queued, "idempotency_key", "left_anti")
+    return notices.join(shuffled_if_large(queued), "idempotency_key", "left_anti")
 
 
 def pending_deliveries(

@@ -14,6 +14,7 @@ from runledger.operators.joins import (
     busiest_values,
     is_small,
     matching_rows,
+    shuffled_if_large,
 )
 
 # In a shuffled lookup, at most 2**10 events of one run share a join key.
@@ -91,7 +92,10 @@ def resolve_jobs(
 def unknown_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct ``execution_run_id`` that messages name but that is not registered."""
     named = messages.select("execution_run_id").distinct()
-    return named.join(run_ids(runs), "execution_run_id", "left_anti")
+    # Spark would move an anti-join below the ``distinct``, and shuffle a row for every message.
+    known = shuffled_if_large(run_ids(runs).withColumn("known", F.lit(True)))
+    paired = named.join(known, "execution_run_id", "left")
+    return paired.where(F.col("known").isNull()).drop("known")
 
 
 def inventory_scopes(templates: DataFrame) -> DataFrame:

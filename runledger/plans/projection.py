@@ -17,6 +17,7 @@ from runledger.operators.dedup import (
     merged_blocks,
     without_floods,
 )
+from runledger.operators.joins import shuffled_if_large
 from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries, host_summaries
 from runledger.plans import views
 from runledger.plans.incremental import (
@@ -186,7 +187,7 @@ class Projection(IncrementalJob):
             # Once runs are stored here, no move happens twice, so none can have been queued here.
             queued = queued.union(batch.read(OUTBOX).select("idempotency_key"))
         subscribed = views.live_subscriptions(self.tables)
-        notices = outbox.unqueued_notices(moves, jobs, subscribed, queued)
+        notices = outbox.unqueued_notices(moves, shuffled_if_large(jobs), subscribed, queued)
         batch.write(OUTBOX, outbox.pending_deliveries(notices, self.clock.now(), self.max_attempts))
 
     def queued_loads(self, used_up: Container[str]) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runledger.functions.events import is_terminal
 from runledger.operators import outside
 from runledger.operators.dedup import block_of
-from runledger.operators.joins import join_salted, looked_up
+from runledger.operators.joins import looked_up, shuffled_if_large, with_state
 from runledger.sources.batches import Batch, Written
 from runledger.sources.tables import Tables
 
@@ -41,7 +41,7 @@ def _flag_blocks(blocks: DataFrame, runs: DataFrame) -> DataFrame:
         (block_of(cursor) - OPEN_BLOCKS).alias("horizon"),
     )
     is_open = ~F.col("ended") & (F.col("block") >= F.col("horizon"))
-    flagged = join_salted(blocks, horizons, ["execution_run_id"], "block", "left")
+    flagged = with_state(blocks, horizons, "execution_run_id", "block")
     return flagged.select(*blocks.columns, is_open.alias("open"))
 
 
@@ -89,14 +89,15 @@ class WorkingSet(NamedTuple):
             registered = map(outside.as_registered, (tables.runs, tables.jobs))
             return cls(*registered, batch.read(HOST_SUMMARIES), batch.read(EVENT_KEYS))
         state = cls(*map(batch.open_rows, (RUNS, JOBS, HOST_SUMMARIES, EVENT_KEYS)))
-        missing = batch.keep(runs.distinct().join(state.runs, "id", "left_anti"))
+        open_ids = shuffled_if_large(state.runs.select("id"))
+        missing = batch.keep(runs.distinct().join(open_ids, "id", "left_anti"))
         if not missing.count and jobs is None and not resync:
             return state
 
         asked = missing.rows.union(state.runs.select("id")) if resync else missing.rows
         all_runs = _completed(batch, RUNS, tables.runs, missing.rows, asked)
         wanted = job_ids(all_runs) if jobs is None else job_ids(all_runs).union(jobs)
-        more = wanted.join(job_ids(state.runs), "id", "left_anti")
+        more = wanted.join(shuffled_if_large(job_ids(state.runs)), "id", "left_anti")
         return cls(
             all_runs,
             _completed(batch, JOBS, tables.jobs, more, wanted if resync else more),
@@ -109,10 +110,10 @@ class WorkingSet(NamedTuple):
         runs = self.runs.withColumn("open", ~is_terminal(F.col("state")))
         open_jobs = job_ids(runs.where("open")).withColumn("open", F.lit(True))
         by_job = open_jobs.withColumnRenamed("id", "unified_job_id")
-        summaries = join_salted(self.summaries, by_job, ["unified_job_id"], "host_id", "left")
+        summaries = with_state(self.summaries, by_job, "unified_job_id", "host_id")
         flagged = {
             RUNS: runs,
-            JOBS: self.jobs.join(open_jobs, "id", "left"),
+            JOBS: self.jobs.join(shuffled_if_large(open_jobs), "id", "left"),
             HOST_SUMMARIES: summaries,
             EVENT_KEYS: _flag_blocks(self.keys, self.runs).fillna({"open": True}),
         }

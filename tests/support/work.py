@@ -16,6 +16,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    largest_result: int = 0
 
 
 @contextmanager
@@ -51,3 +52,4 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.largest_result = max(work.largest_result, metrics["Result Size"])

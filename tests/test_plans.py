@@ -11,7 +11,7 @@ from runledger import schemas
 from runledger.clocks import FixedClock
 from runledger.operators import dedup, resolve
 from runledger.operators.dedup import first_copies
-from runledger.operators.joins import broadcast_if_small, join_salted
+from runledger.operators.joins import broadcast_if_small, join_salted, with_state
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.plans import deliveries, events, views
 from runledger.plans.projection import Projection
@@ -183,6 +183,36 @@ def test_a_small_batch_on_open_runs_reads_no_more_with_ten_times_the_history(spa
     assert max(rows_read(300), rows_read(3000)) < 100
 
 
+def test_batches_broadcast_no_state_that_is_small_only_while_packed(spark, tmp_path, output):
+    noise, count, size = Random(0).randbytes, 20_000, 32
+    data_dir = write_tables(
+        tmp_path,
+        execution_runs=[run(), *(run(noise(size // 2).hex()) for _ in range(count))],
+        unified_jobs=[job()],
+        notification_deliveries=[
+            delivery(n, idempotency_key=noise(size // 2).hex()) for n in range(count)
+        ],
+    )
+    projection = Projection(Tables(spark, data_dir), output)
+    loads = [[event(1, 1, "JOB_STARTED")], [event(2, 2, "JOB_FAILED"), event(3, 1, "X", "unknown")]]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "300k"}):
+        with work_done(spark) as work:
+            for load in loads:
+                projection.apply(frame(spark, schemas.EVENT_MESSAGES, load))
+    assert work.largest_result < 0.25 * count * size
+    assert projection.counters().terminal_transitions["failed"] == 1
+    assert tuples(projection.held_events(), "arrival") == [(3,)]
+
+
+def test_state_is_joined_to_a_hot_key_by_many_tasks(spark, one_hot_run):
+    state = frame(spark, "host string, rack int", [("web-0", 4), ("web-1", 5)])
+    others = frame(spark, "host string, seq long", [("web-1", 0), ("unknown", 0), (None, 0)])
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = with_state(one_hot_run.select("host", "seq").union(others), state, "host", "seq")
+        assert largest_task_share(joined) < 0.4
+        assert dict(tuples(joined.groupBy("rack").count())) == {4: HOT_ROWS, 5: 1, None: 2}
+
+
 def test_a_delivery_pass_reads_no_settled_delivery(spark, tmp_path, output):
     data_dir = write_tables(
         tmp_path,
