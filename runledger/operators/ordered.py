@@ -23,6 +23,13 @@ def counter_slices(counter: Column) -> Column:
     return F.shiftright(counter, COUNTER_SLICE_BITS)
 
 
+def slice_borders(rows: DataFrame, place: Column, slices: int) -> list[tuple[int, ...]]:
+    """The values of the array ``place`` at which all slices but the first begin, by a sample."""
+    share = min(1.0, max(slices, 32) * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
+    sample = sorted(tuple(row[0]) for row in rows.sample(share, seed=1).select(place).collect())
+    return sorted({sample[len(sample) * n // slices] for n in range(1, slices) if sample})
+
+
 def balanced_slices(rows: DataFrame, *position: Column, slices: int | None = None) -> Column:
     """Slices for any order: an expression that cuts ``position`` into ranges of similar size.
 
@@ -33,9 +40,7 @@ def balanced_slices(rows: DataFrame, *position: Column, slices: int | None = Non
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = slices or min(4 * partitions, MOST_SLICES)
     place = F.array(*(part.cast("bigint") for part in position))
-    share = min(1.0, max(slices, 32) * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
-    sample = sorted(tuple(row[0]) for row in rows.sample(share, seed=1).select(place).collect())
-    borders = sorted({sample[len(sample) * n // slices] for n in range(1, slices) if sample})
+    borders = slice_borders(rows, place, slices)
     if not borders:
         return F.lit(0)
 

@@ -1,10 +1,13 @@
 """Streams of typed messages: from a watched folder, or replayed from an archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runledger.operators.ordered import balanced_slices
+from runledger.operators.ordered import slice_borders
+from runledger.session import concurrently
 from runledger.sources import files
 
 LOADS = 3
@@ -19,8 +22,8 @@ def inbox_reader(spark: SparkSession, max_batch_bytes: int | None = None) -> Dat
 class Replay:
     """Feeds an archive of messages to an inbox in order of ``arrival``, load by load.
 
-    The archive is cut into ranges of similar size in one pass and without a shuffle. Rows are
-    passed on as they are, repeats included.
+    The archive is cut into ranges of similar size by one filtered scan each, so no payload is
+    sorted or shuffled. Rows are passed on as they are, repeats included.
     """
 
     def __init__(self, archive: DataFrame, loads: int = LOADS):
@@ -30,8 +33,16 @@ class Replay:
         self._folder = files.scratch_folder(self.spark, "replay")
         self.inbox = f"{self._folder}/inbox"
         files.make_folder(self.spark, self.inbox)
-        load = balanced_slices(archive, F.col("arrival"), slices=loads)
-        archive.withColumn("load", load).write.partitionBy("load").parquet(f"{self._folder}/staged")
+        arrival = F.col("arrival")
+        borders = slice_borders(archive, F.array(arrival), loads)
+        reached = [F.lit(True), *(arrival >= border for (border,) in borders), F.lit(False)]
+
+        def stage(load: int) -> None:
+            rows = archive.where(reached[load] & (~reached[load + 1] | arrival.isNull()))
+            rows.write.parquet(f"{self._folder}/staged/load={load}")
+
+        if not archive.isEmpty():
+            concurrently(self.spark, *(partial(stage, load) for load in range(len(borders) + 1)))
 
     def stream(self) -> DataFrame:
         """The messages as a stream, which sees each load once it is released."""

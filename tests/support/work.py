@@ -17,6 +17,7 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     largest_result: int = 0
+    peak_memory: int = 0
 
 
 @contextmanager
@@ -53,3 +54,4 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.largest_result = max(work.largest_result, metrics["Result Size"])
+                work.peak_memory = max(work.peak_memory, metrics["Peak Execution Memory"])

@@ -16,6 +16,7 @@ from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.plans import deliveries, events, views
 from runledger.plans.projection import Projection
 from runledger.plans.retention import purge_finished_jobs
+from runledger.sources.streams import Replay
 from runledger.sources.tables import Tables
 from tests.support.compare import tuples
 from tests.support.rows import TEMPLATE, at, delivery, event, frame, job, run, target, write_tables
@@ -213,6 +214,19 @@ def test_state_is_joined_to_a_hot_key_by_many_tasks(spark, one_hot_run):
         assert dict(tuples(joined.groupBy("rack").count())) == {4: HOT_ROWS, 5: 1, None: 2}
 
 
+def test_a_replay_cuts_its_loads_without_holding_rows_in_memory(spark, one_hot_run):
+    with work_done(spark) as work:
+        feed = Replay(one_hot_run.union(one_hot_run))
+    assert work.peak_memory == 0
+    for load in range(feed.loads):
+        feed.release(load)
+        arrived = spark.read.option("recursiveFileLookup", True).parquet(feed.inbox)
+        count, last = arrived.agg(F.count("*"), F.max("arrival")).first()
+        assert count == 2 * (last + 1)
+        assert count / (2 * HOT_ROWS) == pytest.approx((load + 1) / feed.loads, abs=0.1)
+    assert count == 2 * HOT_ROWS
+
+
 def test_a_delivery_pass_reads_no_settled_delivery(spark, tmp_path, output):
     data_dir = write_tables(
         tmp_path,
