@@ -145,6 +145,7 @@ class Batch(Snapshot):
 
         def save(shaped: DataFrame) -> DataFrame:
             writer = (shaped.sortWithinPartitions(*flag, *order) if order else shaped).write
+            writer = writer.option("compression", files.COMPRESSION)
             writer.partitionBy(flag).parquet(path if flag else f"{path}/open=false")
             return self.folder.spark.read.schema(spec.schema).parquet(path).drop("open")
 

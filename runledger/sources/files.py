@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For tables that are written batch after batch. Snappy hardly shrinks their ids and JSON.
+COMPRESSION = "zstd"
+
 _PUBLISHING = threading.Lock()
 
 

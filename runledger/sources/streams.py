@@ -39,7 +39,7 @@ class Replay:
 
         def stage(load: int) -> None:
             rows = archive.where(reached[load] & (~reached[load + 1] | arrival.isNull()))
-            rows.write.parquet(f"{self._folder}/staged/load={load}")
+            rows.write.parquet(f"{self._folder}/staged/load={load}", compression=files.COMPRESSION)
 
         if not archive.isEmpty():
             concurrently(self.spark, *(partial(stage, load) for load in range(len(borders) + 1)))

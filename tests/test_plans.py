@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, what is broadcast, and how hot keys are spread."""
 
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from runledger.operators.dedup import first_copies
 from runledger.operators.joins import broadcast_if_small, join_salted, with_state
 from runledger.operators.ordered import SlicedOrder, balanced_slices
 from runledger.plans import deliveries, events, views
-from runledger.plans.projection import Projection
+from runledger.plans.projection import EVENT_LOG, Projection
 from runledger.plans.retention import purge_finished_jobs
 from runledger.sources.streams import Replay
 from runledger.sources.tables import Tables
@@ -227,6 +228,20 @@ def test_a_replay_cuts_its_loads_without_holding_rows_in_memory(spark, one_hot_r
     assert count == 2 * HOT_ROWS
 
 
+def test_staged_and_logged_payloads_take_less_room_than_their_text(spark, tmp_path, output):
+    noise, count, size = Random(0).randbytes, 1000, 2000
+    # The output is made-up noise in hex digits, like ids and digests.
+    rows = [event(n, n, "TASK_OK", stdout_snippet=noise(size // 2).hex()) for n in range(count)]
+    tables = Tables(spark, write_tables(tmp_path, execution_runs=[run()], job_event_stream=rows))
+    feed, projection = Replay(tables.event_stream, loads=1), Projection(tables, output)
+    feed.release(0)
+    staged = spark.read.option("recursiveFileLookup", True).parquet(feed.inbox)
+    assert projection.apply(staged).events_projected == count
+    for stored in (staged, projection.store.read(EVENT_LOG)):
+        paths = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+        assert 0 < sum(path.stat().st_size for path in paths) < 0.7 * count * size
+
+
 def test_a_delivery_pass_reads_no_settled_delivery(spark, tmp_path, output):
     data_dir = write_tables(
         tmp_path,
