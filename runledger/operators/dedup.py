@@ -15,6 +15,9 @@ BLOCK_SIZE = 1 << BLOCK_BITS
 FLOOD_ROWS = 64 * BLOCK_SIZE
 MOST_LISTED_FLOODS = 512
 
+# So many blocks with new keys at most are picked out of a stretch of redeliveries.
+MOST_LISTED_GAPS = 512
+
 
 def first_per(rows: DataFrame, keys: Sequence[str | Column], *order: str | Column) -> DataFrame:
     """Keep the first row of each key in the given order.
@@ -51,17 +54,24 @@ def bit_of(number: Column) -> Column:
 
 
 def with_block(messages: DataFrame) -> DataFrame:
-    """Add the ``block`` of each message's ``seq``. One without a number goes to block 0."""
+    """Add the ``block`` of each message's ``seq``. One without a number goes to block 0.
+
+    Messages that have theirs keep it, so Spark still knows if they are arranged by it.
+    """
+    if "block" in messages.columns:
+        return messages
     return messages.withColumn("block", F.coalesce(block_of(F.col("seq")), F.lit(0)))
 
 
-def without_floods(messages: DataFrame) -> DataFrame:
+def without_floods(messages: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Reduce flooded blocks to their ``first_copies``, so that one task can hold any block.
 
-    This runs a job over the keys. While floods are few, no other message is shuffled.
+    This runs a job over the keys, or over those of the rows that the messages were ``drawn_from``.
+    While floods are few, no other message is shuffled.
     """
     block = F.xxhash64("execution_run_id", block_of(F.col("seq")))
-    sizes = messages.groupBy(block).count().where(F.col("count") > FLOOD_ROWS)
+    counted = messages if drawn_from is None else drawn_from
+    sizes = counted.groupBy(block).count().where(F.col("count") > FLOOD_ROWS)
     floods = [row[0] for row in sizes.take(MOST_LISTED_FLOODS + 1)]
     if not floods:
         return messages
@@ -80,7 +90,7 @@ def first_copies_by_block(messages: DataFrame) -> DataFrame:
     return first_per(with_block(messages).repartition(*BLOCK_KEY), [*BLOCK_KEY, "seq"], "arrival")
 
 
-def key_blocks(messages: DataFrame) -> DataFrame:
+def key_blocks(messages: DataFrame, *figures: Column) -> DataFrame:
     """The exact set of message keys, packed as one 64-bit mask per run and block of ``seq``.
 
     A typical run fits in one row and a long run spreads over many, so this is about as small as
@@ -88,7 +98,7 @@ def key_blocks(messages: DataFrame) -> DataFrame:
     """
     seq = F.col("seq")
     return messages.groupBy("execution_run_id", block_of(seq).alias("block")).agg(
-        F.bit_or(bit_of(seq)).alias("bits")
+        F.bit_or(bit_of(seq)).alias("bits"), *figures
     )
 
 
@@ -117,3 +127,25 @@ def unseen(messages: DataFrame, seen_blocks: DataFrame) -> DataFrame:
         & (bit_of(seq).bitwiseAND(F.col("bits")) != 0)
     )
     return messages.join(seen, is_seen, "left_anti")
+
+
+def may_be_unseen(blocks: DataFrame, seen_blocks: DataFrame, up_to: int) -> Column:
+    """A condition for the scan that every ``unseen`` message meets, and few others of a replay.
+
+    ``blocks`` are the ``key_blocks``, with their lowest ``arrival``, of the messages that arrived
+    ``up_to`` a number. A job finds the gaps: the blocks that hold an unseen key. The earliest are
+    listed, and if there are more, every message from the first of those on meets the condition.
+    """
+    unseen_bits = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("seen"), F.lit(0))))
+    gaps = (
+        blocks.unionByName(seen_blocks.withColumnRenamed("bits", "seen"), allowMissingColumns=True)
+        .groupBy(*BLOCK_KEY)
+        .agg(F.min("arrival").alias("arrival"), unseen_bits.eqNullSafe(0).alias("all_seen"))
+        .where(F.col("arrival").isNotNull() & ~F.col("all_seen"))
+        .select("arrival", F.xxhash64(*BLOCK_KEY).alias("block"))
+        .orderBy("arrival")
+        .take(MOST_LISTED_GAPS + 1)
+    )
+    arrival, block = F.col("arrival"), F.xxhash64("execution_run_id", block_of(F.col("seq")))
+    later = arrival >= gaps.pop().arrival if len(gaps) > MOST_LISTED_GAPS else arrival > up_to
+    return later | arrival.isNull() | block.isin([gap.block for gap in gaps])

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 HELD_EVENTS = "held_job_events"
 AWAITED_RUNS = "awaited_runs"
 
+# Picks some of the messages, unchanged, and those of one run without regard to other runs.
+Choice = Callable[[DataFrame], DataFrame]
+
 
 class IncrementalJob(ABC):
     """Applies loads of rows to its tables. A load may be a whole backfill or one micro-batch."""
@@ -58,15 +61,18 @@ class IncrementalJob(ABC):
         """
         return self.apply_prepared(self.prepare(messages))
 
-    def apply_prepared(self, rows: DataFrame, name: str | None = None) -> Any:
-        """Like ``apply``, for rows that went through ``prepare``, and only once per ``name``."""
+    def apply_prepared(self, rows: DataFrame, name: str | None = None, **options: Any) -> Any:
+        """Like ``apply``, for rows that went through ``prepare``, and only once per ``name``.
+
+        Any ``options`` are those of the job's own ``update``.
+        """
         self.take_in_waiting()
         with self.store.batch() as batch:
             if name in batch.inputs:
                 return None
             batch.used_up += [name] if name else []
             self._check_order(batch, rows)
-            return self.update(batch, rows)
+            return self.update(batch, rows, **options)
 
     def _check_order(self, batch: Batch, rows: DataFrame) -> None:
         """Report a load that reaches back among arrivals already applied. No row is dropped."""
@@ -84,6 +90,10 @@ class IncrementalJob(ABC):
         late_loads = batch.notes.get("late_loads", 0) + behind
         batch.notes.update(highest_arrivals=highest, load_is_late=behind, late_loads=late_loads)
 
+    def highest_arrival(self, *stream: str) -> int | None:
+        """How far the finished batches got in the stream with these ``stream_columns``."""
+        return self.store.snapshot().notes.get("highest_arrivals", {}).get(str(list(stream)))
+
     def late_loads(self) -> int:
         """How many loads so far were replays or came out of order."""
         return self.store.snapshot().notes.get("late_loads", 0)
@@ -115,16 +125,20 @@ def holding_tables(messages: StructType) -> dict[str, Table]:
     }
 
 
-def hold_back(batch: Batch, messages: DataFrame, runs: DataFrame) -> DataFrame:
+def hold_back(
+    batch: Batch, messages: DataFrame, runs: DataFrame, choose: Choice | None = None
+) -> DataFrame:
     """Set aside the messages whose run is not among ``runs``. Returns all runs now awaited.
 
-    These runs are found first. They are few, so the other payloads never reach a shuffle.
+    These runs are found first. They are few, so the other payloads never reach a shuffle, not even
+    one that is needed to ``choose`` the messages that count.
     """
     named = messages.select("execution_run_id").union(batch.open_rows(AWAITED_RUNS))
     unknown = resolve.unknown_runs(named, runs).withColumn("open", F.lit(True))
     awaited = batch.write(AWAITED_RUNS, unknown)
     if awaited.count:
-        waiting = distinct_messages(matching_rows(messages, awaited.rows))
+        waiting = matching_rows(messages, awaited.rows)
+        waiting = distinct_messages(choose(waiting) if choose else waiting)
         if batch.notes.get("load_is_late", True):
             waiting = waiting.join(batch.read(HELD_EVENTS), "arrival", "left_anti")
         batch.write(HELD_EVENTS, waiting)
@@ -138,7 +152,8 @@ def with_released(batch: Batch, messages: DataFrame, runs: DataFrame) -> DataFra
     appeared = batch.keep(matching_rows(resolve.run_ids(runs), batch.open_rows(AWAITED_RUNS)))
     if not appeared.count:
         return messages
-    return messages.unionByName(batch.keep(batch.read(HELD_EVENTS, appeared.rows)).rows)
+    released = batch.keep(batch.read(HELD_EVENTS, appeared.rows)).rows
+    return messages.drop("block").unionByName(released)
 
 
 def held_messages(stored: Snapshot) -> DataFrame:

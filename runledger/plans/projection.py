@@ -22,6 +22,7 @@ from runledger.operators.summaries import HOST_SUMMARY_KEY, add_host_summaries,
 from runledger.plans import views
 from runledger.plans.incremental import (
     AWAITED_RUNS,
+    Choice,
     IncrementalJob,
     held_messages,
     hold_back,
@@ -36,6 +37,7 @@ from runledger.plans.working_set import (
     RUNS,
     WorkingSet,
     keys_seen,
+    without_replayed,
 )
 from runledger.session import concurrently, small_table
 from runledger.sources.batches import Batch, BatchFolder, Snapshot, Table, Written
@@ -103,10 +105,25 @@ class Projection(IncrementalJob):
     def _registry_version(self) -> list[str]:
         return [self.tables.version(RUNS), self.tables.version(JOBS)]
 
-    def update(self, batch: Batch, rows: DataFrame) -> Counters:
+    def apply(self, messages: DataFrame, choose: Choice | None = None) -> Counters:
+        """Apply one load of messages, or what ``choose`` picks from it, entirely or not at all.
+
+        The load is scanned several times, but the choice is computed in full only once, for the
+        log. If it is made from ``first_copies_by_block``, the log needs no shuffle of its own.
+        """
+        if not choose:
+            return super().apply(messages)
+        return self.apply_prepared(self.prepare(messages), choose=choose)
+
+    def update(self, batch: Batch, rows: DataFrame, choose: Choice | None = None) -> Counters:
         version = self._registry_version()
         resync, batch.notes["registry"] = batch.notes.get("registry") != version, version
+        if batch.notes.get("load_is_late") and not choose:
+            rows = without_replayed(batch, rows, self.highest_arrival())
+        load = choose(rows) if choose else rows
         messages, named = self.outline(batch, rows)
+        if choose:
+            messages = without_floods(load, drawn_from=rows)
         # An awaited run can only have appeared if the scheduler's tables have changed.
         awaited = batch.open_rows(AWAITED_RUNS)
         blocks = named.select(*BLOCK_KEY).join(awaited, "execution_run_id", "left_anti")
@@ -116,17 +133,22 @@ class Projection(IncrementalJob):
             lambda: WorkingSet.load(batch, self.tables, wanted.toDF("id"), resync=resync),
             lambda: keys_seen(batch, blocks),
         )
-        if resync and (with_held := with_released(batch, rows, state.runs)) is not rows:
+        if resync and (with_held := with_released(batch, load, state.runs)) is not load:
             messages, named = self.outline(batch, with_held)
 
         def project() -> Counters:
             registry = views.registry(self.tables)._replace(runs=state.runs, jobs=state.jobs)
-            logged = self.log_events(batch, messages, named, seen, registry.mentioned_in(messages))
+            # Cutting the tables down scans the messages, which would compute a choice again.
+            if not choose:
+                registry = registry.mentioned_in(messages)
+            logged = self.log_events(batch, messages, named, seen, registry)
             if logged.count or resync:
                 return Counters(logged.count, self.derive_tables(batch, state, logged.rows))
             return Counters(0, dict.fromkeys(TERMINAL_STATES, 0))
 
-        counters, _ = concurrently(self.spark, project, lambda: hold_back(batch, rows, state.runs))
+        counters, _ = concurrently(
+            self.spark, project, lambda: hold_back(batch, rows, state.runs, choose)
+        )
         logger.info("projected %s", counters)
         return counters
 

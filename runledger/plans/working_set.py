@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from runledger.functions.events import is_terminal
 from runledger.operators import outside
-from runledger.operators.dedup import block_of
-from runledger.operators.joins import looked_up, shuffled_if_large, with_state
+from runledger.operators.dedup import BLOCK_KEY, block_of, key_blocks, may_be_unseen
+from runledger.operators.joins import looked_up, matching_rows, shuffled_if_large, with_state
+from runledger.operators.resolve import unknown_runs
+from runledger.plans.incremental import AWAITED_RUNS
 from runledger.sources.batches import Batch, Written
 from runledger.sources.tables import Tables
 
@@ -55,6 +57,24 @@ def keys_seen(batch: Batch, blocks: DataFrame) -> DataFrame:
     return recent.union(batch.closed_rows(EVENT_KEYS, old.rows)) if old.count else recent
 
 
+def without_replayed(batch: Batch, messages: DataFrame, up_to: int) -> DataFrame:
+    """Thin out, at the scan, the messages that arrived ``up_to`` a number and are logged already.
+
+    Every key among them is looked up, so nothing new is lost. Messages of unknown runs all stay.
+    """
+    unknown = batch.open_rows(AWAITED_RUNS)
+    if batch.folder.tables[EVENT_KEYS].initial:
+        # An earlier system may have logged events of runs that are unknown here.
+        inherited = unknown_runs(batch.open_rows(EVENT_KEYS), batch.open_rows(RUNS))
+        unknown = batch.keep(unknown.union(inherited)).rows
+    earlier = messages.where(F.col("arrival") <= up_to)
+    blocks = batch.keep(key_blocks(earlier, F.min("arrival").alias("arrival"))).rows
+    blocks = blocks.join(unknown, "execution_run_id", "left_anti")
+    needed = may_be_unseen(blocks, keys_seen(batch, blocks.select(*BLOCK_KEY)), up_to)
+    waiting = batch.keep(matching_rows(messages.where(~needed), unknown))
+    return messages.where(needed).unionByName(waiting.rows)
+
+
 def _completed(
     batch: Batch, table: str, registry: DataFrame, missing: DataFrame, asked: DataFrame
 ) -> DataFrame:

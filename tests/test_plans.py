@@ -160,6 +160,18 @@ def test_events_are_shuffled_once_although_no_lookup_is_broadcast(spark, tmp_pat
     assert per_host == {0: count // 4, 1: count // 4, None: count // 2}
 
 
+def test_a_replay_shuffles_no_payload_that_is_logged_already(spark, tmp_path, output):
+    noise, count, size = Random(0).randbytes, 1000, 4000
+    # The output is made-up noise, which no shuffle can compress.
+    rows = [event(n, n, "TASK_OK", stdout_snippet=noise(size // 2).hex()) for n in range(count)]
+    tables = Tables(spark, write_tables(tmp_path, execution_runs=[run()], job_event_stream=rows))
+    projection = Projection(tables, output)
+    projection.apply(tables.event_stream.where(~F.col("seq").isin(1, count - 1)))
+    with work_done(spark) as work:
+        assert projection.apply(tables.event_stream).events_projected == 2
+    assert work.bytes_shuffled < 0.15 * count * size
+
+
 def test_a_small_batch_on_open_runs_reads_no_more_with_ten_times_the_history(spark, tmp_path):
     def rows_read(finished_runs):
         result = {"host": "web", "diagnostic": '{"outcome":"ok"}'}

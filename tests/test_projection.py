@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.clocks import FixedClock
+from runledger.operators import dedup
 from runledger.plans import events_sql
 from runledger.plans.chunks import CHUNK_INDEX, ChunkIndex
 from runledger.plans.events import NOTICE_COLUMNS
@@ -216,6 +217,53 @@ def test_copies_and_stragglers_are_recognized_after_their_state_was_closed(spark
     assert tuples(projection.events_per_run()) == [("r1", 4)]
 
 
+@pytest.mark.parametrize("listed", [0, 1, 10])
+def test_the_filter_for_a_replay_lets_every_unseen_message_pass(spark, monkeypatch, listed):
+    monkeypatch.setattr(dedup, "MOST_LISTED_GAPS", listed)
+    logged = [(1, "a", 1), (3, "b", 0), (6, "a", 64)]
+    gaps = [(2, "b", 63), (4, "c", -1), (5, "a", None), (7, None, 1)]
+    later = [(None, "a", 2), (9, "a", 3)]
+    columns = "arrival long, execution_run_id string, seq long"
+    rows = frame(spark, columns, logged + gaps + later)
+    blocks = dedup.key_blocks(rows.where("arrival <= 8"), F.min("arrival").alias("arrival"))
+    needed = dedup.may_be_unseen(blocks, dedup.key_blocks(frame(spark, columns, logged)), 8)
+    dropped = set(logged + gaps + later) - set(map(tuple, rows.where(needed).collect()))
+    assert dropped == ({logged[0], logged[2]} if listed >= len(gaps) else {logged[0]})
+
+
+def test_a_replay_brings_missed_events_of_ended_new_and_unknown_runs(spark, projection, tmp_path):
+    first = [event(2, 1, "JOB_FAILED"), event(4, 1, "X", "late"), event(9, 1, "X", "unknown")]
+    missed = [event(1, 2, "X"), event(3, 1, "JOB_STARTED", "late"), event(5, 2, "X", "unknown")]
+    projection.apply(messages(spark, *first, event(6, 1, "JOB_FAILED", "sync")))
+    write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run(), run("late")])
+    projection.apply(messages(spark, *first, *missed, event(6, 1, "JOB_FAILED", "sync")))
+    assert tuples(projection.store.read(EVENT_LOG), "arrival") == [(1,), (2,), (3,), (6,)]
+    assert tuples(projection.held_events(), "arrival") == [(5,), (9,)]
+
+
+def test_a_late_message_of_an_unknown_run_is_held_despite_an_earlier_log(spark, tables, output):
+    logged = {"execution_run_id": "unknown", "seq": 1}
+    write_rows(Path(tables.path(EVENT_LOG)), schemas.STORED_EVENT_LOG, [logged])
+    projection = Projection(tables, output)
+    projection.apply(messages(spark, event(2, 1, "X")))
+    projection.apply(messages(spark, event(1, 1, "X", "unknown")))
+    assert tuples(projection.held_events(), "arrival") == [(1,)]
+
+
+def test_only_chosen_messages_are_logged_or_held(spark, projection, tmp_path):
+    def odd_first_copies(rows):
+        return dedup.first_copies_by_block(rows).where(F.col("arrival") % 2 == 1)
+
+    known = [event(1, 1, "JOB_STARTED"), event(2, 2, "X"), event(3, 2, "JOB_FAILED")]
+    unknown = [event(4, 1, "X", "late"), event(5, 2, "X", "late"), event(7, 2, "X", "late")]
+    projection.apply(messages(spark, *known, *unknown), odd_first_copies)
+    assert tuples(projection.held_events(), "arrival") == [(5,)]
+
+    write_rows(tmp_path / "execution_runs.parquet", schemas.RUNS, [run(), run("late")])
+    projection.apply(messages(spark, *known, event(8, 3, "X"), event(9, 4, "X")), odd_first_copies)
+    assert tuples(projection.store.read(EVENT_LOG), "arrival") == [(1,), (5,), (9,)]
+
+
 def test_a_micro_batch_is_read_once_and_a_late_one_is_reported(spark, projection, tmp_path, caplog):
     inbox, loads = tmp_path / "inbox", [[5, 6, 7], [2, 9]]
     for number, arrivals in enumerate(loads):
